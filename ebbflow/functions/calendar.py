@@ -30,3 +30,13 @@ def analysis_months(period: Period, first: str, last: str) -> Column:
 def in_slice(period: Period) -> Column:
     """Whether ``order_date`` bears on any month of the period. Scans prune on this condition."""
     return F.col("order_date").between(period.slice_start, period.end)
+
+
+def in_period(period: Period) -> Column:
+    """Whether ``order_date`` lies in one of the period's months."""
+    return F.col("order_date").between(period.start, period.end)
+
+
+def until_end(period: Period) -> Column:
+    """Whether ``order_date`` lies in the period or anywhere before it."""
+    return F.col("order_date") <= period.end

@@ -88,3 +88,12 @@ class Period:
     def last_months(self, count: int) -> Period:
         """The ``count`` months that end with this period."""
         return self.between(first_day(self.last - count + 1), self.end)
+
+    def steps(self, length: int) -> list[Period]:
+        """This period cut into consecutive ones of at most ``length`` months."""
+        starts = range(self.first, self.last + 1, length)
+        return [self.between(first_day(start), first_day(min(start + length - 1, self.last))) for start in starts]
+
+
+# The months that queries report on unless they are given others.
+REPORTING_PERIOD = Period(HISTORY_START, date(2025, 12, 31))

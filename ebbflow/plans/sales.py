@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbflow.functions import attributes
 from ebbflow.functions.eligibility import line_checks, passes
 from ebbflow.functions.measures import MONEY
 from ebbflow.period import HISTORY_START
+from ebbflow.sources.warehouse import read_source
 
 REPORTING_NAMES = {
     "customer_gender": "gender",
@@ -48,7 +49,7 @@ def eligible_lines(order_lines: DataFrame, since: date = HISTORY_START) -> DataF
     return order_lines.where(passes(line_checks(since)))
 
 
-def sales(order_lines: DataFrame, since: date = HISTORY_START) -> DataFrame:
+def as_sales(order_lines: DataFrame, since: date = HISTORY_START) -> DataFrame:
     """The eligible lines with their calendar, payment, product, modality and age attributes.
 
     Nothing is aggregated, so a report only reads and derives the columns that it uses.
@@ -64,10 +65,15 @@ def sales(order_lines: DataFrame, since: date = HISTORY_START) -> DataFrame:
     return eligible_lines(order_lines, since).withColumns(derived).withColumnsRenamed(REPORTING_NAMES)
 
 
+def read_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sales of a source folder."""
+    return as_sales(read_source(spark, source_dir, "order_lines"))
+
+
 def prepared_lines(order_lines: DataFrame, since: date = HISTORY_START) -> DataFrame:
     """Sales with the portions of the same line added up."""
     return (
-        sales(order_lines, since)
+        as_sales(order_lines, since)
         .groupBy(*LINE_GRAIN)
         .agg(F.sum("revenue").cast(MONEY).alias("revenue"), F.sum("unit_volume").alias("unit_volume"))
     )

@@ -30,3 +30,8 @@ def read_source(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
 def read_sources(spark: SparkSession, source_dir: str) -> Sources:
     """Read the four inputs of the enriched table with their declared schemas."""
     return Sources(*(read_source(spark, source_dir, table) for table in Sources._fields))
+
+
+def read_orders_and_sessions(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Read the two inputs of attribution: order headers and web sessions."""
+    return read_source(spark, source_dir, "order_headers"), read_source(spark, source_dir, "web_sessions")
