@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ebbflow.period import Period
 
 
+def date_literal(day: date) -> Column:
+    """A date as a constant column, for any year."""
+    return F.expr(f"DATE '{day.isoformat()}'")
+
+
 def month_number(day: str) -> Column:
     """The number of the month that a date column falls in."""
     return F.expr(f"year({day}) * 12 + month({day}) - 1")
@@ -29,7 +36,7 @@ def analysis_months(period: Period, first: str, last: str) -> Column:
 
 def in_slice(period: Period) -> Column:
     """Whether ``order_date`` bears on any month of the period. Scans prune on this condition."""
-    return F.col("order_date").between(period.slice_start, period.end)
+    return F.col("order_date").between(date_literal(period.slice_start), period.end)
 
 
 def in_period(period: Period) -> Column:

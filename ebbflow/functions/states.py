@@ -14,6 +14,7 @@ CHURNED = "churned"
 RECOVERED = "recovered"
 ERROR = "error"
 STATES = (NEW, RECURRING, INACTIVE, CHURNED, RECOVERED, ERROR)
+ACTIVE_STATES = (NEW, RECURRING, INACTIVE, RECOVERED)
 
 # What reports call a customer who has no rows in the slice, and so no state.
 ABSENT = "absent"

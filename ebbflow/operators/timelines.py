@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbflow.functions import states
-from ebbflow.functions.calendar import analysis_months, in_slice, month_number
+from ebbflow.functions.calendar import analysis_months, in_slice, month_date
 from ebbflow.period import Period
 
 CUSTOMER = "customer_cpf"
@@ -45,12 +45,22 @@ def monthly_activity(
     """
     return (
         sales.where(in_slice(period))
-        .groupBy(CUSTOMER, *details, month_number("order_date").alias("month"))
+        .groupBy(CUSTOMER, *details, "month")
         .agg(F.min("order_line_id").alias("min_id"), F.max("order_line_id").alias("max_id"), *measures)
         .repartition(CUSTOMER)
     )
 
 
+def purchase_days(sales: DataFrame, measures: Sequence[Column] = (), details: Sequence[str] = ()) -> DataFrame:
+    """Aggregate sales per customer, ``details`` and ``order_date``, partitioned by customer.
+
+    The calendar bounds a customer's rows, so windows over them are safe for accounts of any size.
+    """
+    keys = [CUSTOMER, *details, "order_date"]
+    days = sales.groupBy(*keys).agg(*measures) if measures else sales.select(*keys).distinct()
+    return days.repartition(CUSTOMER)
+
+
 def with_timeline(
     activity: DataFrame, period: Period, keys: Sequence[str] = (CUSTOMER,), name: str = "timeline"
 ) -> DataFrame:
@@ -108,9 +118,9 @@ def _letters_until_next_month(period: Period) -> str:
     return f"concat({own_letter}, {quiet})"
 
 
-def with_next_month(activity: DataFrame, keys: Sequence[str] = (CUSTOMER,)) -> DataFrame:
-    """Add ``next_month``, the month of the key's next activity row; null on its last row."""
-    return activity.selectExpr("*", f"lead(month) OVER (PARTITION BY {', '.join(keys)} ORDER BY month) AS next_month")
+def with_next_month(activity: DataFrame, keys: Sequence[str] = (CUSTOMER,), name: str = "next_month") -> DataFrame:
+    """Add the month of the key's next activity row; null on its last row."""
+    return activity.selectExpr("*", f"lead(month) OVER (PARTITION BY {', '.join(keys)} ORDER BY month) AS {name}")
 
 
 def customer_timelines(sales: DataFrame, period: Period) -> DataFrame:
@@ -126,7 +136,12 @@ def months_in_slice(period: Period) -> Column:
 
 def months_as_latest(period: Period) -> Column:
     """The analysis months in whose slice a row with ``next_month`` is its key's latest."""
-    return analysis_months(period, "month", f"next_month - 1, month + {period.reach}")
+    return analysis_months(period, "month", f"least(next_month - 1, month + {period.reach})")
+
+
+def is_latest(next_month: str = "next_month") -> Column:
+    """Whether a row is its key's latest in the slice of ``analysis``. Counting such rows counts keys."""
+    return F.expr(f"{next_month} IS NULL OR analysis < {next_month}")
 
 
 def each_month(activity: DataFrame, period: Period, keys: Sequence[str] = (CUSTOMER,)) -> DataFrame:
@@ -139,6 +154,11 @@ def letter_in(period: Period, month: str = "analysis", timeline: str = "timeline
     return F.expr(f"substring({timeline}, {month} - {period.first - 1}, 1)")
 
 
+def has_state(state: str, period: Period, month: str = "analysis", timeline: str = "timeline") -> Column:
+    """Whether a timeline shows ``state`` in a numbered month of its period."""
+    return letter_in(period, month, timeline) == LETTERS[state]
+
+
 def state_of(letter: Column) -> Column:
     """The state that a letter stands for; null where there is none."""
     names = ", ".join(f"'{code}', '{state}'" for state, code in LETTERS.items())
@@ -148,3 +168,13 @@ def state_of(letter: Column) -> Column:
 def state_in(period: Period, month: str = "analysis", timeline: str = "timeline") -> Column:
     """The state of a timeline in a numbered month of its period; null where there is none."""
     return state_of(letter_in(period, month, timeline))
+
+
+def per_month_and_state(
+    rows: DataFrame, period: Period, measures: Sequence[Column], by: Sequence[str] = ()
+) -> DataFrame:
+    """Aggregate rows with a ``timeline`` and an ``analysis`` month per ``analysis_month`` and ``lifecycle_overall``."""
+    totals = rows.groupBy("analysis", letter_in(period).alias("letter"), *by).agg(*measures)
+    return totals.select(
+        month_date("analysis").alias("analysis_month"), state_of(F.col("letter")).alias("lifecycle_overall"), "*"
+    ).drop("analysis", "letter")

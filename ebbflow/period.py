@@ -76,10 +76,15 @@ class Period:
         """For how many months after its own a purchase stays in the slice."""
         return self.window_months - 1 + (self.history_months or _FOREVER)
 
+    @property
+    def slice_first(self) -> int:
+        """The number of the earliest month that bears on any of the analysis months."""
+        return max(self.first - self.reach, number_of_month(date.min))
+
     @property
     def slice_start(self) -> date:
         """The earliest order date that bears on any of the analysis months."""
-        return first_day(max(self.first - self.reach, number_of_month(date.min)))
+        return first_day(self.slice_first)
 
     def between(self, start: date, end: date) -> Period:
         """Other months under the same rules."""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbflow.functions import attributes
+from ebbflow.functions.calendar import month_number
 from ebbflow.functions.eligibility import line_checks, passes
 from ebbflow.functions.measures import MONEY
 from ebbflow.period import HISTORY_START
@@ -55,6 +56,7 @@ def as_sales(order_lines: DataFrame, since: date = HISTORY_START) -> DataFrame:
     Nothing is aggregated, so a report only reads and derives the columns that it uses.
     """
     derived = {
+        "month": month_number("order_date"),
         "order_month": F.trunc("order_date", "month"),
         "order_week": F.trunc("order_date", "week"),
         "payment_detail": attributes.payment_detail(),

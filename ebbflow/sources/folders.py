@@ -62,6 +62,11 @@ class Scratch:
         rows.write.parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
+    def keep_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """Like :meth:`keep`, and also the number of rows, which Parquet has in its footers."""
+        kept = self.keep(rows)
+        return kept, kept.count()
+
     def __enter__(self) -> Scratch:
         return self
 
