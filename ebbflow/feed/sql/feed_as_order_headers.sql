@@ -1,0 +1,7 @@
+-- The feed's accepted records as orders of one line each.
+-- uses: feed_as_order_lines
+-- stands for: order_headers
+SELECT
+    number AS order_id, customer_id, order_date::TIMESTAMP AS created_at, booking_channel, order_status,
+    NULL AS fulfilled_product_ids, order_line_id AS ordered_product_ids
+FROM order_lines

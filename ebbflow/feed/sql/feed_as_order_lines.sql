@@ -1,0 +1,6 @@
+-- The feed's accepted records as order lines.
+-- uses: order_csv_ingest
+-- stands for: order_lines
+SELECT *, NULL::VARCHAR AS cluster_name, coalesce(try_cast(regexp_extract(order_id, '\d{1,18}$') AS BIGINT), 0) AS number
+FROM order_csv_ingest
+WHERE reject_reason IS NULL

@@ -1,0 +1,6 @@
+-- The feed's accepted records that name a channel, as sessions.
+-- uses: feed_as_order_lines
+-- stands for: web_sessions
+SELECT order_date AS event_date, customer_id AS user_id, number AS ga_session_id, channel_group, campaign_non_direct
+FROM order_lines
+WHERE channel_group IS NOT NULL

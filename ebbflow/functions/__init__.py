@@ -1 +1 @@
-"""Business rules as column expressions."""
+"""Business rules as column expressions, and small numeric helpers."""

@@ -1,0 +1,14 @@
+"""Algebra on the small matrices that Spark reduces data to."""
+
+from __future__ import annotations
+
+import numpy as np
+
+
+def inverse(matrix: np.ndarray) -> np.ndarray:
+    """Invert a matrix by its singular values.
+
+    ``numpy.linalg.inv`` is not safe here: with some builds of OpenBLAS it never returns for larger
+    matrices once the process has forked, which PySpark does to start the JVM.
+    """
+    return np.linalg.pinv(matrix)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbflow.lifecycle.monthly import current_states
@@ -57,7 +58,7 @@ def journey_members(sales: DataFrame, crm_interactions: DataFrame, as_of: date,
     return lookup(members, calendars, [CUSTOMER], "inner").withColumn("repeated", repeated)
 
 
-def journey_lift(members: DataFrame, by: tuple[str, ...] = ("journey",)) -> DataFrame:
+def journey_lift(members: DataFrame, by: Sequence[str] = ("journey",), measures: Sequence[Column] = ()) -> DataFrame:
     """The sizes and repeat rates of the treated and control groups, and the difference between the rates."""
     return (
         members.groupBy(*by)
@@ -66,6 +67,7 @@ def journey_lift(members: DataFrame, by: tuple[str, ...] = ("journey",)) -> Data
             F.expr("count_if(NOT treated) AS control_customers"),
             F.expr("avg(int(repeated)) FILTER (WHERE treated) AS treated_rate"),
             F.expr("avg(int(repeated)) FILTER (WHERE NOT treated) AS control_rate"),
+            *measures,
         )
         .withColumn("lift", F.col("treated_rate") - F.col("control_rate"))
     )

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ebbflow.functions.matrices import inverse
 from ebbflow.functions.measures import ratio
 from ebbflow.operators.joins import lookup
 from ebbflow.plans.attribution import digital_orders, last_touches
@@ -78,7 +79,7 @@ def _solve(steps: DataFrame) -> DataFrame:
 
     effects = [None] * len(channels)
     if conversions.any():
-        visits = np.linalg.inv(np.eye(len(index)) - moves / totals[:, None])
+        visits = inverse(np.eye(len(index)) - moves / totals[:, None])
         converts, reached = visits @ (conversions / totals), visits[0] / visits.diagonal()
         effects = (reached * converts / converts[0])[1:]
     columns = {"channel_group": pa.array(channels, pa.string()), "removal_effect": pa.array(effects, pa.float64())}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
@@ -94,10 +95,13 @@ class Period:
         """The ``count`` months that end with this period."""
         return self.between(first_day(self.last - count + 1), self.end)
 
-    def steps(self, length: int) -> list[Period]:
-        """This period cut into consecutive ones of at most ``length`` months."""
-        starts = range(self.first, self.last + 1, length)
-        return [self.between(first_day(start), first_day(min(start + length - 1, self.last))) for start in starts]
+    def steps(self, months: Sequence[date], length: int) -> list[Period]:
+        """Ascending months cut into periods without gaps, each at most ``length`` months long."""
+        steps: list[Period] = []
+        for month in months:
+            follows = steps and steps[-1].length < length and steps[-1].last + 1 == number_of_month(month)
+            steps.append(self.between(steps.pop().start if follows else month, month))
+        return steps
 
 
 # The months that queries report on unless they are given others.

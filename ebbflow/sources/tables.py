@@ -6,7 +6,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbflow.operators.ranking import latest_per_key
@@ -16,6 +16,17 @@ from ebbflow.sources.schemas import Schema, casts, ddl
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
+def store(rows: DataFrame, path: str) -> DataFrame:
+    """Replace an unpartitioned table with ``rows``, and return them as stored."""
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
+    """An empty DataFrame with the declared columns."""
+    return spark.sql(f"SELECT {', '.join(f'CAST(NULL AS {kind}) AS {name}' for name, kind in schema.items())} LIMIT 0")
+
+
 @dataclass(frozen=True)
 class Table:
     """A Parquet folder with a declared schema, partitioned by one date or number column.
@@ -32,13 +43,18 @@ class Table:
     def read(self) -> DataFrame:
         """The table's rows, with columns in declared order; none before the first write."""
         if not folders.exists(self.spark, self.path):
-            return self._no_rows()
+            return no_rows(self.spark, self.schema)
         with _one_listing_task_per_core(self.spark):
             return self.spark.read.schema(ddl(self.schema)).parquet(self.path).select(*self.schema)
 
     def read_partitions(self, values: Sequence) -> DataFrame:
         """The rows of some partitions, without scanning the others."""
-        return self.read().where(F.col(self.partition).isin(list(values)))
+        return self.read().where(self.in_partitions(values))
+
+    def in_partitions(self, values: Sequence) -> Column:
+        """Whether a row belongs to one of the given partitions."""
+        listed = ", ".join(f"CAST('{value}' AS {self.schema[self.partition]})" for value in values)
+        return F.expr(f"{self.partition} IN ({listed or 'NULL'})")
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions that ``rows`` fall in: at most as many values as the table has folders."""
@@ -52,14 +68,19 @@ class Table:
         """Replace the whole table."""
         self._write(rows, "static")
 
+    def replace_partition(self, rows: DataFrame, value) -> None:
+        """Replace one partition with ``rows``, which need no partition column."""
+        columns = {name: kind for name, kind in self.schema.items() if name != self.partition}
+        rows.selectExpr(*casts(columns)).write.mode("overwrite").parquet(self._folder(value))
+
     def replace_partitions(self, rows: DataFrame, values: Iterable) -> None:
         """Replace the given partitions with ``rows``, emptying those that get none."""
-        earlier = {path: folders.names_in(self.spark, path) for path in map(self._folder, values)}
+        earlier = {value: folders.names_in(self.spark, self._folder(value)) for value in values}
         self._write(rows, "dynamic")
-        for path, files in earlier.items():
+        for value, files in earlier.items():
             # Every write names its files anew, so the same names mean that no row came.
-            if files and files == folders.names_in(self.spark, path):
-                self._no_rows().drop(self.partition).write.mode("overwrite").parquet(path)
+            if files and files == folders.names_in(self.spark, self._folder(value)):
+                self.replace_partition(no_rows(self.spark, self.schema), value)
 
     def rewrite_partitions(self, rows: DataFrame, values: Iterable = ()) -> None:
         """Replace partitions with rows that were computed from those same partitions.
@@ -98,9 +119,6 @@ class Table:
     def _folder(self, value) -> str:
         return f"{self.path}/{self.partition}={value}"
 
-    def _no_rows(self) -> DataFrame:
-        return self.spark.range(0).selectExpr(*(f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.schema.items()))
-
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         writer = rows.selectExpr(*casts(self.schema)).write.mode("overwrite").partitionBy(self.partition)
         writer.option("partitionOverwriteMode", overwrite_mode).parquet(self.path)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pathlib import Path
 
 import duckdb
-import pytest
+import numpy as np
 from pyspark.sql import DataFrame
 
 from ebbflow.sources.schemas import SOURCE_TABLES
@@ -41,8 +41,8 @@ def assert_matches_sql(result: DataFrame, sql: str, source_dir: str) -> int:
             assert extra.fetchall() == [], f"rows that are only {left}: {extra.fetchall()}"
         for name in doubles:
             actual, expected = (
-                [value for (value,) in connection.sql(f"SELECT {name} FROM {table} ORDER BY {exact}").fetchall()]
+                connection.sql(f"SELECT {name} FROM {table} ORDER BY {exact}").fetchall()
                 for table in ("actual", "expected")
             )
-            assert actual == pytest.approx(expected, rel=1e-9, abs=1e-9), name
+            np.testing.assert_allclose(np.array(actual, float), np.array(expected, float), 1e-9, 1e-9, err_msg=name)
         return connection.sql("SELECT count(*) FROM expected").fetchall()[0][0]
