@@ -40,6 +40,11 @@ def churned_customer_profile(spark: SparkSession, source_dir: str, period: Perio
     return retention.churned_profile(read_sales(spark, source_dir), period)
 
 
+def brand_switching(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How customers move between retail brands from one buying month to their next."""
+    return retention.brand_switching(read_sales(spark, source_dir))
+
+
 def purchase_gap_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact percentiles of the days between repeat purchases per product type, for timing reminders."""
     return retention.purchase_gaps(read_sales(spark, source_dir))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbflow.functions.calendar import month_date, month_number, until_end
-from ebbflow.functions.measures import money, money_sum, ratio, whole_sum
+from ebbflow.functions.measures import money, money_sum, ratio, share_within, whole_sum
 from ebbflow.functions.states import CHURNED
 from ebbflow.operators.timelines import (
     CUSTOMER,
@@ -80,6 +80,24 @@ def churned_profile(sales: DataFrame, period: Period) -> DataFrame:
     )
 
 
+def brand_switching(sales: DataFrame) -> DataFrame:
+    """Customers by their main brand in one buying month and in their next. The main brand has the most revenue."""
+    main_brand = F.min(F.struct(-F.col("revenue"), "brand"))["brand"]
+    return (
+        sales.where("brand IS NOT NULL")
+        .groupBy(CUSTOMER, "order_month", "brand")
+        .agg(money_sum().alias("revenue"))
+        .repartition(CUSTOMER)
+        .groupBy(CUSTOMER, "order_month")
+        .agg(main_brand.alias("to_brand"))
+        .withColumn("from_brand", F.lag("to_brand").over(Window.partitionBy(CUSTOMER).orderBy("order_month")))
+        .where("from_brand IS NOT NULL")
+        .groupBy("order_month", "from_brand", "to_brand")
+        .agg(F.count("*").alias("customers"))
+        .withColumn("share", share_within("customers", ["order_month", "from_brand"]))
+    )
+
+
 def purchase_gaps(sales: DataFrame, percents: Sequence[int] = (50, 90, 99), long_gap: int = 730) -> DataFrame:
     """Mean and exact percentiles of the days between a customer's purchases, per product type."""
     previous = F.lag("order_date").over(Window.partitionBy(CUSTOMER, "product_type").orderBy("order_date"))
