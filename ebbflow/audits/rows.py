@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ebbflow.functions import eligibility
 from ebbflow.functions.attributes import NAMED_PAYMENT_METHODS, PLAN_PAYMENT_METHOD
 from ebbflow.functions.measures import ratio, share_within
-from ebbflow.operators.timelines import CUSTOMER
+from ebbflow.operators.activity import CUSTOMER
 from ebbflow.sources.warehouse import Sources
 
 

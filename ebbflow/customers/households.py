@@ -6,17 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbflow.functions.measures import whole_sum
+from ebbflow.operators.activity import CUSTOMER, is_latest, monthly_activity, months_in_slice, with_next_month
 from ebbflow.operators.components import linked_groups
 from ebbflow.operators.joins import lookup
-from ebbflow.operators.timelines import (
-    CUSTOMER,
-    is_latest,
-    monthly_activity,
-    months_in_slice,
-    per_month_and_state,
-    with_next_month,
-    with_timeline,
-)
+from ebbflow.operators.timelines import per_month_and_state, with_timeline
 from ebbflow.period import Period
 from ebbflow.sources.folders import Scratch
 

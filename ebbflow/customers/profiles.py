@@ -10,8 +10,8 @@ from ebbflow.functions.calendar import date_literal, in_period, month_date, mont
 from ebbflow.functions.measures import money_sum
 from ebbflow.functions.states import ABSENT, RECURRING
 from ebbflow.lifecycle.monthly import current_state, current_states
+from ebbflow.operators.activity import CUSTOMER
 from ebbflow.operators.ranking import top_per_group, with_rank
-from ebbflow.operators.timelines import CUSTOMER
 from ebbflow.period import Period
 from ebbflow.sources.folders import Scratch
 

@@ -15,14 +15,8 @@ from pyspark.sql import functions as F
 from ebbflow.functions.calendar import month_date, month_number, until_end
 from ebbflow.functions.measures import money, money_sum, ratio, share_within, whole_sum
 from ebbflow.functions.states import CHURNED
-from ebbflow.operators.timelines import (
-    CUSTOMER,
-    each_month,
-    has_state,
-    monthly_activity,
-    purchase_days,
-    with_timeline,
-)
+from ebbflow.operators.activity import CUSTOMER, each_month, monthly_activity, purchase_days
+from ebbflow.operators.timelines import state_in, with_timeline
 from ebbflow.period import Period
 
 
@@ -70,7 +64,7 @@ def churned_profile(sales: DataFrame, period: Period) -> DataFrame:
     )
     return (
         each_month(histories, period)
-        .where(has_state(CHURNED, period))
+        .where(state_in(period) == CHURNED)
         .groupBy(month_date("analysis").alias("analysis_month"), "buyer_kind")
         .agg(
             F.count("*").alias("customers"),

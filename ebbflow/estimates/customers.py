@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbflow.functions.calendar import analysis_months, month_date, month_number
-from ebbflow.operators.timelines import CUSTOMER
+from ebbflow.operators.activity import CUSTOMER
 from ebbflow.period import Period
 
 # 2^14 HyperLogLog registers have a standard error of 0.8 percent.

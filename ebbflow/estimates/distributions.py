@@ -8,10 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ebbflow.functions.calendar import month_date
 from ebbflow.functions.eligibility import PLACEHOLDER_TAX_IDS
 from ebbflow.functions.measures import money_sum
 from ebbflow.lifecycle.distributions import slice_revenue
-from ebbflow.operators.timelines import CUSTOMER, per_month_and_state
+from ebbflow.operators.activity import CUSTOMER
+from ebbflow.operators.timelines import state_in
 from ebbflow.period import Period
 
 
@@ -19,10 +21,15 @@ def spend_quantiles(
     sales: DataFrame, period: Period, percents: Sequence[int] = (50, 90, 99), rank_error: float = 0.002
 ) -> DataFrame:
     """Per month and state, quantiles of what customers spent in the slice, within ``rank_error`` of their rank."""
-    spends = slice_revenue(sales, period).groupBy(CUSTOMER, "analysis", "timeline").agg(money_sum().alias("spend"))
     quantiles = F.percentile_approx("spend", [percent / 100 for percent in percents], math.ceil(1 / rank_error))
     measures = [quantiles[index].alias(f"p{percent}") for index, percent in enumerate(percents)]
-    return per_month_and_state(spends, period, [F.count("*").alias("customers"), *measures])
+    return (
+        slice_revenue(sales, period)
+        .groupBy(CUSTOMER, "analysis", state_in(period).alias("lifecycle_overall"))
+        .agg(money_sum().alias("spend"))
+        .groupBy(month_date("analysis").alias("analysis_month"), "lifecycle_overall")
+        .agg(F.count("*").alias("customers"), *measures)
+    )
 
 
 def heavy_tax_ids(order_lines: DataFrame, share: float = 0.005, error: float = 0.0005) -> DataFrame:

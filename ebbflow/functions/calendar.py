@@ -25,7 +25,7 @@ def month_date(month: str) -> Column:
     return F.expr(f"make_date(({month}) div 12, ({month}) % 12 + 1, 1)")
 
 
-def analysis_months(period: Period, first: str, last: str) -> Column:
+def analysis_months(period: Period, first: str = "null", last: str = "null") -> Column:
     """The numbers of the period's months from ``first`` through ``last``; null if there are none.
 
     Both bounds are SQL expressions. A null bound leaves that end open.

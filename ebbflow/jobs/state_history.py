@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ebbflow.functions.calendar import date_literal, month_number
 from ebbflow.lifecycle.monthly import current_states
 from ebbflow.lifecycle.movements import spells
-from ebbflow.operators.timelines import CUSTOMER
+from ebbflow.operators.activity import CUSTOMER
 from ebbflow.period import Period
 from ebbflow.sources.schemas import Schema
 from ebbflow.sources.tables import Table

@@ -11,21 +11,22 @@ from ebbflow.functions.attributes import HOME_DELIVERY
 from ebbflow.functions.calendar import month_date
 from ebbflow.functions.measures import ratio
 from ebbflow.functions.states import ACTIVE_STATES, CHURNED, NEW, RECURRING
-from ebbflow.operators.timelines import CUSTOMER, each_month, has_state, monthly_activity, state_in, with_timeline
+from ebbflow.operators.activity import CUSTOMER, each_month, monthly_activity
+from ebbflow.operators.timelines import state_in, with_timeline
 from ebbflow.period import Period
 
 
 def brand_churn(sales: DataFrame, period: Period) -> DataFrame:
     """Per month and brand: its customers, those who churned from it, and those of them who have not churned overall."""
     activity = _own_and_overall_timelines(sales, period, "brand").where("brand IS NOT NULL")
-    left_brand = has_state(CHURNED, period, timeline="own_timeline")
+    left_brand = state_in(period, timeline="own_timeline") == CHURNED
     return (
         each_month(activity, period, [CUSTOMER, "brand"])
         .groupBy("analysis", "brand")
         .agg(
             F.count("*").alias("customers"),
             F.count_if(left_brand).alias("churned_customers"),
-            F.count_if(left_brand & ~has_state(CHURNED, period)).alias("still_active"),
+            F.count_if(left_brand & (state_in(period) != CHURNED)).alias("still_active"),
         )
         .select(month_date("analysis").alias("analysis_month"), "*")
         .withColumn("churn_rate_pct", ratio(100 * F.col("churned_customers"), "customers"))
@@ -41,7 +42,7 @@ def cross_sell_paths(sales: DataFrame, period: Period) -> DataFrame:
         _own_and_overall_timelines(sales, period, "product_type")
         .withColumn("types_bought", types_bought)
         .where(F.col("month") >= period.first)
-        .where(has_state(RECURRING, period, "month") & has_state(NEW, period, "month", "own_timeline"))
+        .where((state_in(period, "month") == RECURRING) & (state_in(period, "month", "own_timeline") == NEW))
         .select(
             month_date("month").alias("analysis_month"),
             F.explode("types_bought").alias("from_type"),
@@ -65,7 +66,7 @@ def modality_lapses(sales: DataFrame, period: Period) -> DataFrame:
     other_timeline = F.when(at_home, timeline_where(~at_home)).otherwise(timeline_where(at_home))
     return (
         each_month(activity.withColumn("other_timeline", other_timeline), period, keys)
-        .where(has_state(CHURNED, period, timeline="own_timeline"))
+        .where(state_in(period, timeline="own_timeline") == CHURNED)
         .select(
             month_date("analysis").alias("analysis_month"),
             CUSTOMER,

@@ -8,18 +8,17 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ebbflow.functions.calendar import analysis_months
 from ebbflow.functions.measures import money_sum
-from ebbflow.operators.timelines import (
+from ebbflow.operators.activity import (
     CUSTOMER,
-    each_month,
     is_latest,
     monthly_activity,
     months_as_latest,
     months_in_slice,
-    per_month_and_state,
     with_next_month,
-    with_timeline,
 )
+from ebbflow.operators.timelines import customer_timelines, per_month_and_state, with_timeline
 from ebbflow.period import Period
 
 # The levels of the store hierarchy, with the columns that tell their groups apart.
@@ -44,13 +43,12 @@ def revenue_by_state(sales: DataFrame, period: Period) -> DataFrame:
 
 def window_sensitivity(sales: DataFrame, period: Period, windows: Sequence[int] = (6, 12, 24)) -> DataFrame:
     """Customers per month and state under several window lengths, from one pass over the sales."""
-    widest = replace(period, window_months=max(windows))
-    activity = monthly_activity(sales, widest)
-    for months in windows:
-        activity = with_timeline(activity, replace(period, window_months=months), name=f"timeline_{months}")
+    periods = {f"timeline_{months}": replace(period, window_months=months) for months in windows}
     timelines = ", ".join(f"{months}, timeline_{months}" for months in windows)
-    customers = each_month(activity, widest).selectExpr(
-        "analysis", f"stack({len(windows)}, {timelines}) AS (window_months, timeline)"
+    customers = (
+        customer_timelines(sales, **periods)
+        .selectExpr(f"stack({len(windows)}, {timelines}) AS (window_months, timeline)")
+        .withColumn("analysis", F.explode(analysis_months(period)))
     )
     return (
         per_month_and_state(customers, period, [F.count("*").alias("customers")], ["window_months"])

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from ebbflow.functions.calendar import analysis_months, in_slice, month_date, month_number
 from ebbflow.functions.measures import whole_sum
 from ebbflow.functions.states import ABSENT, slice_parts, state_agg
+from ebbflow.operators.activity import CUSTOMER, is_latest, monthly_activity, months_in_slice, with_next_month
 from ebbflow.operators.rolling_counts import rolling_counts
-from ebbflow.operators.timelines import CUSTOMER, is_latest, monthly_activity, months_in_slice, with_next_month
 from ebbflow.period import Period
 from ebbflow.plans.labels import DIMENSIONS
 

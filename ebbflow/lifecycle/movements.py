@@ -4,49 +4,48 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbflow.functions.calendar import month_date
+from ebbflow.functions.calendar import analysis_months, month_date
 from ebbflow.functions.measures import share_within
 from ebbflow.functions.states import ABSENT, STATES
-from ebbflow.operators.timelines import CUSTOMER, NO_STATE, customer_timelines, letter_in, state_of
+from ebbflow.operators.activity import CUSTOMER
+from ebbflow.operators.timelines import customer_timelines, state_in
 from ebbflow.period import Period, first_day
 
 
 def transitions(sales: DataFrame, period: Period) -> DataFrame:
     """Customers by their state in the month before and in the month itself, from the period's second month."""
-    steps = (
-        _month_by_month(sales, period)
-        .where(F.col("analysis") > period.first)
-        .groupBy("analysis", letter_in(period, "analysis - 1").alias("before"), letter_in(period).alias("after"))
+    states = ["from_state", "to_state"]
+    return (
+        customer_timelines(sales, timeline=period)
+        .withColumn("analysis", F.explode(analysis_months(period, f"{period.first + 1}")))
+        .groupBy("analysis", state_in(period, "analysis - 1").alias("from_state"), state_in(period).alias("to_state"))
         .agg(F.count("*").alias("customers"))
-        .where((F.col("before") != NO_STATE) | (F.col("after") != NO_STATE))
+        .select(month_date("analysis").alias("analysis_month"), *states, "customers")
+        .dropna("all", subset=states)
+        .fillna(ABSENT, states)
+        .withColumn("share", share_within("customers", ["analysis_month", "from_state"]))
     )
-    return steps.select(
-        month_date("analysis").alias("analysis_month"),
-        state_of(F.col("before")).alias("from_state"),
-        state_of(F.col("after")).alias("to_state"),
-        "customers",
-        share_within("customers", ["analysis", "before"]).alias("share"),
-    ).fillna(ABSENT, ["from_state", "to_state"])
 
 
 def spells(sales: DataFrame, period: Period) -> DataFrame:
     """Every customer's longest runs of consecutive months in one state."""
-    starts_run = (F.col("analysis") == period.first) | (F.col("letter") != letter_in(period, "analysis - 1"))
-    rest = f"substring(timeline, analysis - {period.first - 1})"
+    next_change = F.lead("analysis", 1, period.last + 1).over(Window.partitionBy(CUSTOMER).orderBy("analysis"))
     runs = (
-        _month_by_month(sales, period)
-        .withColumn("letter", letter_in(period))
-        .where((F.col("letter") != NO_STATE) & starts_run)
-        .withColumn("until", F.expr(f"{period.last} - length(trim(LEADING letter FROM {rest}))"))
+        customer_timelines(sales, timeline=period)
+        .withColumn("analysis", F.explode(analysis_months(period)))
+        .withColumn("lifecycle_overall", state_in(period))
+        .where(~F.col("lifecycle_overall").eqNullSafe(state_in(period, "analysis - 1")))
+        .withColumn("until", next_change - 1)
+        .where("lifecycle_overall IS NOT NULL")
     )
     return runs.select(
         CUSTOMER,
         month_date("analysis").alias("valid_from"),
         month_date("until").alias("valid_to"),
-        state_of(F.col("letter")).alias("lifecycle_overall"),
+        "lifecycle_overall",
         F.expr("until - analysis + 1 AS months"),
         F.expr(f"until = {period.last} AS is_current"),
     )
@@ -80,9 +79,3 @@ def state_forecast(sales: DataFrame, period: Period, months_ahead: int = 12, mon
             for state, expected in zip(STATES, customers)
         ]
     return sales.sparkSession.createDataFrame(pa.Table.from_pylist(forecast))
-
-
-def _month_by_month(sales: DataFrame, period: Period) -> DataFrame:
-    """Every customer's timeline, once for each ``analysis`` month."""
-    months = F.expr(f"explode(sequence({period.first}, {period.last}))")
-    return customer_timelines(sales, period).withColumn("analysis", months)

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbflow.functions.measures import money_sum, ratio
+from ebbflow.operators.activity import CUSTOMER, purchase_days
 from ebbflow.operators.joins import as_of_lookup, lookup
-from ebbflow.operators.timelines import CUSTOMER, purchase_days
 from ebbflow.period import HISTORY_START
 from ebbflow.plans.attribution import (
     TOUCH_KEY,

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbflow.lifecycle.monthly import current_states
+from ebbflow.operators.activity import CUSTOMER
 from ebbflow.operators.joins import lookup
 from ebbflow.operators.ranking import with_rank
-from ebbflow.operators.timelines import CUSTOMER
 from ebbflow.period import Period
 from ebbflow.plans.enrichment import CRM_KEY
 

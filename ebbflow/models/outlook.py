@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ebbflow.functions.calendar import month_date
 from ebbflow.functions.measures import money_sum
 from ebbflow.models import regression
-from ebbflow.operators.timelines import CUSTOMER, purchase_days
+from ebbflow.operators.activity import CUSTOMER, purchase_days
 from ebbflow.period import number_of_month
 from ebbflow.sources.folders import Scratch
 

@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbflow.functions.matrices import inverse
+from ebbflow.operators.activity import CUSTOMER
 from ebbflow.operators.joins import lookup
 from ebbflow.operators.ranking import top_per_group, with_rank
-from ebbflow.operators.timelines import CUSTOMER
 from ebbflow.sources.folders import Scratch
 
 CATEGORY = "product_category"

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from ebbflow.functions.calendar import date_literal, in_period
 from ebbflow.functions.measures import money_sum
-from ebbflow.operators.timelines import CUSTOMER
+from ebbflow.operators.activity import CUSTOMER
 from ebbflow.period import Period
+from ebbflow.session import concurrently
 from ebbflow.sources.folders import Scratch
 
 FEATURES = ("recency", "frequency", "spend")
@@ -57,10 +58,12 @@ def _centres(cells: DataFrame, segments: int, starts: int) -> list[list[float]]:
     cells = cells.repartition(CELL_PARTITIONS, "cell").sortWithinPartitions("cell")
     cells = cells.select(array_to_vector("cell").alias("features"), "count").persist()
     try:
-        if cells.isEmpty():
-            return [[0.0] * len(FEATURES)]
-        models = [KMeans(k=segments, seed=seed, weightCol="count", maxIter=50, tol=0.1).fit(cells) for seed in range(starts)]
-        best = min(models, key=lambda model: float(f"{model.summary.trainingCost:.9g}"))
-        return sorted((centre.tolist() for centre in best.clusterCenters()), key=lambda centre: centre[::-1])
+        if cells.count() <= segments:
+            centres = [row.features.toArray() for row in cells.collect()]
+        else:
+            runs = [KMeans(k=segments, seed=seed, weightCol="count", maxIter=50, tol=0.1) for seed in range(starts)]
+            models = concurrently(cells.sparkSession, lambda run: run.fit(cells), runs)
+            centres = min(models, key=lambda model: float(f"{model.summary.trainingCost:.9g}")).clusterCenters()
     finally:
         cells.unpersist()
+    return sorted((centre.tolist() for centre in centres), key=lambda centre: centre[::-1]) or [[0.0] * len(FEATURES)]

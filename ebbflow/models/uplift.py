@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from ebbflow.functions.calendar import until_end
 from ebbflow.marketing.experiments import journey_lift, journey_members
 from ebbflow.models import regression
+from ebbflow.operators.activity import CUSTOMER
 from ebbflow.operators.joins import lookup
 from ebbflow.operators.ranking import with_rank
-from ebbflow.operators.timelines import CUSTOMER
 from ebbflow.period import Period
 from ebbflow.sources.folders import Scratch
 

@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins and shuffles that stay balanced when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
@@ -8,6 +8,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def partitioned_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows that are about to be multiplied, into as many parts as the session starts a shuffle with.
+
+    Left to itself, adaptive execution would merge the parts by their present size, which says
+    little about the work that follows.
+    """
+    settings = rows.sparkSession.conf
+    parts = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return rows.repartition(int(parts or settings.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", nulls_match: bool = False
 ) -> DataFrame:

@@ -1,14 +1,18 @@
-"""Lifecycle states for all months at once, as one short string per customer.
+"""Lifecycle states for all months at once, as a few bit masks per customer.
 
-A *timeline* has a letter for every analysis month, for example ``..NIIRRRRIIC....``. It is
-computed from *activity*: one row per customer and month with purchases, which holds the smallest
-and the greatest line id of that month. Those two ids are all the lifecycle rule needs, since it only
-tells none, one and several purchases apart.
+The lifecycle rule only tells none, one and several purchases apart. A *timeline* answers that for
+every analysis month, with one bit per month in each of five masks:
 
-The work therefore grows with the months in which customers bought, not with the months they are
-looked at. Activity is aggregated on the map side, so an account with a third of all order lines
-reaches the windows below as a few rows per month, like any other. Reports combine timelines of
-several levels on the same rows, and unfold them into months last, after all shuffles.
+    rows     the slice has a row, even one without a line id
+    hist     the history part has a line id
+    roll     the rolling part has a line id
+    twice    the rolling part has two different line ids
+    curr     the month itself has a line id
+
+Each row of :func:`~ebbflow.operators.activity.monthly_activity` sets the bits of the months that it
+bears on, and the timeline is their OR. So the work grows with the months in which customers bought,
+not with the months they are looked at. Reports combine timelines of several levels on the same
+rows, and unfold them into months last, after all shuffles.
 """
 
 from __future__ import annotations
@@ -18,163 +22,86 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbflow.functions import states
-from ebbflow.functions.calendar import analysis_months, in_slice, month_date
+from ebbflow.functions.calendar import month_date
+from ebbflow.functions.states import lifecycle_state
+from ebbflow.operators.activity import CUSTOMER, monthly_activity
 from ebbflow.period import Period
 
-CUSTOMER = "customer_cpf"
-
-LETTERS = {
-    states.NEW: "N",
-    states.RECURRING: "R",
-    states.INACTIVE: "I",
-    states.CHURNED: "C",
-    states.RECOVERED: "V",
-    states.ERROR: "E",
-}
-NO_STATE = "."
-
-
-def monthly_activity(
-    sales: DataFrame, period: Period, details: Sequence[str] = (), measures: Sequence[Column] = ()
-) -> DataFrame:
-    """Aggregate sales per customer, ``details`` and ``month`` into ``min_id``, ``max_id`` and measures.
-
-    ``details`` are columns with few values per customer, such as the brand. The result is partitioned
-    by customer, which serves every window, aggregation and join that follows.
-    """
-    return (
-        sales.where(in_slice(period))
-        .groupBy(CUSTOMER, *details, "month")
-        .agg(F.min("order_line_id").alias("min_id"), F.max("order_line_id").alias("max_id"), *measures)
-        .repartition(CUSTOMER)
-    )
-
-
-def purchase_days(sales: DataFrame, measures: Sequence[Column] = (), details: Sequence[str] = ()) -> DataFrame:
-    """Aggregate sales per customer, ``details`` and ``order_date``, partitioned by customer.
-
-    The calendar bounds a customer's rows, so windows over them are safe for accounts of any size.
-    """
-    keys = [CUSTOMER, *details, "order_date"]
-    days = sales.groupBy(*keys).agg(*measures) if measures else sales.select(*keys).distinct()
-    return days.repartition(CUSTOMER)
+# A mask is a bigint for every five years of the period.
+MONTHS_PER_WORD = 60
 
 
 def with_timeline(
     activity: DataFrame, period: Period, keys: Sequence[str] = (CUSTOMER,), name: str = "timeline"
 ) -> DataFrame:
-    """Give every activity row the timeline of all rows that share its ``keys``.
-
-    Each month with activity writes the letters from itself up to the next such month. Two running
-    values settle them: the latest month with a purchase, and the latest month from which on there
-    are two different line ids.
-    """
-    by_month = f"PARTITION BY {', '.join(keys)} ORDER BY month"
-    purchase = "if(min_id IS NULL, null, named_struct('month', month, 'id', max_id))"
-    neighbours = activity.selectExpr(
-        "*",
-        f"lag({purchase}) IGNORE NULLS OVER ({by_month}) AS _previous",
-        f"lead(month, 1, {period.last + 1}) OVER ({by_month}) AS _next_month",
-    )
-    bought = "if(min_id IS NULL, null, month)"
-    bought_twice = "CASE WHEN min_id < max_id THEN month WHEN min_id != _previous.id THEN _previous.month END"
-    running = neighbours.selectExpr(
-        "*",
-        f"max({bought}) OVER ({by_month} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS _bought_before",
-        f"max({bought}) OVER ({by_month}) AS _bought",
-        f"max({bought_twice}) OVER ({by_month}) AS _bought_twice",
-    )
-    all_months = f"{by_month} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    pieces = f"collect_list(if(_next_month > month, {_letters_until_next_month(period)}, null)) OVER ({all_months})"
-    return running.selectExpr(
-        *activity.columns, f"lpad(array_join({pieces}, ''), {period.length}, '{NO_STATE}') AS {name}"
-    )
-
-
-def _letters_until_next_month(period: Period) -> str:
-    """SQL for the letters of an activity month and of the quiet months that follow it."""
-    rolling = period.window_months - 1
-    has_purchase = "(_bought <=> month)"
-    own_letter = f"""CASE
-        WHEN NOT {has_purchase} OR month < {period.first} THEN ''
-        WHEN month - _bought_before <= {rolling} THEN '{LETTERS[states.RECURRING]}'
-        WHEN month - _bought_before <= {period.reach} THEN '{LETTERS[states.RECOVERED]}'
-        ELSE '{LETTERS[states.NEW]}'
-    END"""
-
-    # Without further purchases a customer passes through these states, each up to the month given.
-    decline = [
-        (LETTERS[states.RECURRING], f"_bought_twice + {rolling}"),
-        (LETTERS[states.INACTIVE], f"_bought + {rolling}"),
-        (LETTERS[states.CHURNED], f"_bought + {period.reach}"),
-        (LETTERS[states.ERROR], f"month + {period.reach}"),
-        (NO_STATE, f"{period.last}"),
-    ]
-    first_quiet_month = f"greatest(month + int({has_purchase}), {period.first})"
-    quiet = "''"
-    for letter, until in decline:
-        quiet = f"rpad({quiet}, least(coalesce({until}, 0) + 1, _next_month) - {first_quiet_month}, '{letter}')"
-    return f"concat({own_letter}, {quiet})"
-
-
-def with_next_month(activity: DataFrame, keys: Sequence[str] = (CUSTOMER,), name: str = "next_month") -> DataFrame:
-    """Add the month of the key's next activity row; null on its last row."""
-    return activity.selectExpr("*", f"lead(month) OVER (PARTITION BY {', '.join(keys)} ORDER BY month) AS {name}")
-
-
-def customer_timelines(sales: DataFrame, period: Period) -> DataFrame:
-    """One overall ``timeline`` for every customer with rows in any of the period's slices."""
-    activity = with_timeline(with_next_month(monthly_activity(sales, period)), period)
-    return activity.where("next_month IS NULL").select(CUSTOMER, "timeline")
+    """Give every activity row the timeline of all rows that share its ``keys``."""
+    timeline = _timeline(period, f"OVER (PARTITION BY {', '.join(keys)})")
+    return _with_twice_since(activity, keys).selectExpr(*activity.columns, f"{timeline} AS {name}")
 
 
-def months_in_slice(period: Period) -> Column:
-    """The analysis months whose slice holds an activity row."""
-    return analysis_months(period, "month", f"month + {period.reach}")
+def customer_timelines(sales: DataFrame, **periods: Period) -> DataFrame:
+    """One row per customer with rows in any slice, with their overall timeline under each of the named periods."""
+    widest = max(periods.values(), key=lambda period: period.reach)
+    timelines = [F.expr(_timeline(period)).alias(name) for name, period in periods.items()]
+    return _with_twice_since(monthly_activity(sales, widest), [CUSTOMER]).groupBy(CUSTOMER).agg(*timelines)
 
 
-def months_as_latest(period: Period) -> Column:
-    """The analysis months in whose slice a row with ``next_month`` is its key's latest."""
-    return analysis_months(period, "month", f"least(next_month - 1, month + {period.reach})")
-
-
-def is_latest(next_month: str = "next_month") -> Column:
-    """Whether a row is its key's latest in the slice of ``analysis``. Counting such rows counts keys."""
-    return F.expr(f"{next_month} IS NULL OR analysis < {next_month}")
-
-
-def each_month(activity: DataFrame, period: Period, keys: Sequence[str] = (CUSTOMER,)) -> DataFrame:
-    """One row per key and numbered ``analysis`` month with rows in the slice: the latest of them."""
-    return with_next_month(activity, keys).withColumn("analysis", F.explode(months_as_latest(period)))
-
+def state_in(period: Period, month: str = "analysis", timeline: str = "timeline") -> Column:
+    """The state of a timeline in a numbered month; null where there is none, and outside its period."""
 
-def letter_in(period: Period, month: str = "analysis", timeline: str = "timeline") -> Column:
-    """The letter of a timeline for a numbered month of its period."""
-    return F.expr(f"substring({timeline}, {month} - {period.first - 1}, 1)")
+    def bit(mask: str) -> str:
+        word = None
+        for start in _words(period):
+            shifted = f"shiftright({timeline}.{mask}_{start}, ({month}) - {start})"
+            word = f"if(({month}) >= {start}, {shifted}, {word})" if word else shifted
+        return f"({word} & 1)"
 
+    has_state = F.expr(f"{bit('rows')} = 1 AND ({month}) >= {period.first} AND ({month}) <= {period.last}")
+    return F.when(has_state, lifecycle_state(bit("hist"), f"({bit('roll')} + {bit('twice')})", bit("curr")))
 
-def has_state(state: str, period: Period, month: str = "analysis", timeline: str = "timeline") -> Column:
-    """Whether a timeline shows ``state`` in a numbered month of its period."""
-    return letter_in(period, month, timeline) == LETTERS[state]
 
+def per_month_and_state(
+    rows: DataFrame, period: Period, measures: Sequence[Column], by: Sequence[str] = ()
+) -> DataFrame:
+    """Aggregate rows with a ``timeline`` and an ``analysis`` month per ``analysis_month`` and ``lifecycle_overall``."""
+    totals = rows.groupBy("analysis", state_in(period).alias("lifecycle_overall"), *by).agg(*measures)
+    return totals.select(month_date("analysis").alias("analysis_month"), "*").drop("analysis")
 
-def state_of(letter: Column) -> Column:
-    """The state that a letter stands for; null where there is none."""
-    names = ", ".join(f"'{code}', '{state}'" for state, code in LETTERS.items())
-    return F.try_element_at(F.expr(f"map({names})"), letter)
 
+def _with_twice_since(activity: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the month from which on a row and the purchase before it show two different line ids, if they do.
 
-def state_in(period: Period, month: str = "analysis", timeline: str = "timeline") -> Column:
-    """The state of a timeline in a numbered month of its period; null where there is none."""
-    return state_of(letter_in(period, month, timeline))
+    A stretch of months has two different ids exactly if one of its rows has, or two neighbours differ.
+    """
+    purchase = "if(min_id IS NULL, null, named_struct('month', month, 'id', max_id))"
+    previous = f"lag({purchase}) IGNORE NULLS OVER (PARTITION BY {', '.join(keys)} ORDER BY month)"
+    since = "CASE WHEN min_id < max_id THEN month WHEN min_id != _previous.id THEN _previous.month END"
+    return activity.selectExpr("*", f"{previous} AS _previous").selectExpr("*", f"{since} AS _twice_since")
+
+
+def _timeline(period: Period, over: str = "") -> str:
+    """SQL that aggregates activity rows into their timeline."""
+    window, leaves = period.window_months, period.reach + 1
+    # For each mask: which rows set bits, from which month on, and up to but excluding which month.
+    spans = {
+        "rows": ("true", "month", f"month + {leaves}"),
+        "hist": ("min_id IS NOT NULL", f"month + {window}", f"month + {leaves}"),
+        "roll": ("min_id IS NOT NULL", "month + 1", f"month + {window}"),
+        "twice": (f"month < _twice_since + {window}", "month + 1", f"_twice_since + {window}"),
+        "curr": ("min_id IS NOT NULL", "month", "month + 1"),
+    }
+
+    def place(month: str, start: int) -> str:
+        return f"shiftleft(1L, least(greatest({month} - {start}, 0), {MONTHS_PER_WORD}))"
+
+    fields = [
+        f"bit_or(if({applies}, {place(end, start)} - {place(begin, start)}, 0L)) {over} AS {mask}_{start}"
+        for mask, (applies, begin, end) in spans.items()
+        for start in _words(period)
+    ]
+    return f"struct({', '.join(fields)})"
 
 
-def per_month_and_state(
-    rows: DataFrame, period: Period, measures: Sequence[Column], by: Sequence[str] = ()
-) -> DataFrame:
-    """Aggregate rows with a ``timeline`` and an ``analysis`` month per ``analysis_month`` and ``lifecycle_overall``."""
-    totals = rows.groupBy("analysis", letter_in(period).alias("letter"), *by).agg(*measures)
-    return totals.select(
-        month_date("analysis").alias("analysis_month"), state_of(F.col("letter")).alias("lifecycle_overall"), "*"
-    ).drop("analysis", "letter")
+def _words(period: Period) -> range:
+    """The first month of each word of a mask."""
+    return range(period.first, period.last + 1, MONTHS_PER_WORD)

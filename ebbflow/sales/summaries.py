@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbflow.functions.measures import money, money_sum, whole_sum
-from ebbflow.operators.timelines import CUSTOMER
+from ebbflow.operators.activity import CUSTOMER
+from ebbflow.operators.joins import partitioned_by
 
 MIX_DIMENSIONS = ("order_year", "payment_detail", "product_type", "fulfillment_modality", "age_bracket")
 
@@ -43,7 +44,7 @@ def mix_cube(sales: DataFrame, dimensions: Sequence[str] = MIX_DIMENSIONS) -> Da
     """
     sales = sales.withColumn("order_year", F.year("order_date"))
     amounts = sales.groupBy(*dimensions).agg(*_amounts())
-    buyers = sales.select(CUSTOMER, *dimensions).distinct().repartition(CUSTOMER)
+    buyers = partitioned_by(sales.select(CUSTOMER, *dimensions).distinct(), CUSTOMER)
     customers = (
         _in_every_subset(buyers, dimensions)
         .distinct()

@@ -1,7 +1,11 @@
-"""The Spark session that the command line runs jobs in."""
+"""Starting a Spark session, and running independent actions in it side by side."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -20,3 +24,10 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     """Start a session with the recommended settings; ``spark-submit`` names the master by default."""
     builder = SparkSession.builder.appName("ebbflow").config(map=SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def concurrently(spark: SparkSession, action: Callable, *arguments: Iterable) -> list:
+    """Like ``map`` for a few independent Spark actions, which fill the cores that each other's last tasks leave idle."""
+    with ThreadPoolExecutor() as threads:
+        runs = [threads.submit(inheritable_thread_target(spark)(action), *values) for values in zip(*arguments)]
+    return [run.result() for run in runs]

@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ebbflow.session import concurrently
+
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system that serves ``path``, and the path as that file system takes it."""
@@ -62,6 +64,10 @@ class Scratch:
         rows.write.parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
+    def keep_all(self, *tables: DataFrame) -> list[DataFrame]:
+        """:meth:`keep` several independent tables at the same time."""
+        return concurrently(self._spark, self.keep, tables)
+
     def keep_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
         """Like :meth:`keep`, and also the number of rows, which Parquet has in its footers."""
         kept = self.keep(rows)

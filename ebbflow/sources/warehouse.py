@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ebbflow.sources.schemas import SOURCE_TABLES, ddl
 
@@ -22,6 +24,11 @@ class Sources(NamedTuple):
         return Sources(*(source.where(condition) for source in self))
 
 
+def loaded_since(moment: datetime) -> Column:
+    """Whether a source row reached the warehouse at ``moment`` or later. Neither has a time zone."""
+    return F.expr(f"loaded_at >= TIMESTAMP_NTZ '{moment.isoformat(' ')}'")
+
+
 def read_source(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """Read one source with its declared schema."""
     return spark.read.schema(ddl(SOURCE_TABLES[table])).parquet(f"{source_dir}/{table}.parquet")

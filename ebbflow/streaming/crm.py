@@ -47,10 +47,12 @@ class CrmMatches(StreamJob):
     def writer(self, order_lines: DataFrame, crm_interactions: DataFrame) -> DataStreamWriter:
         lines = self._timed(eligible_lines(order_lines), "line").withColumn("salt", (F.rand() * self._salts).cast("int"))
         contacts = self._timed(crm_interactions, "crm").withColumn("salt", F.explode(F.lit(list(range(self._salts)))))
-        span = f"INTERVAL {24 * self._within_days} HOURS"
+        # The bounds on instants tell Spark what to forget. Daylight saving shifts them, so they are a day wider.
+        kept, paired = f"INTERVAL {self._within_days + 1} DAYS", f"INTERVAL {self._within_days} DAYS"
         return (
             lines.join(contacts, [*CRM_KEY, "salt"])
-            .where(f"crm_time >= line_time - {span} AND crm_time <= line_time + {span}")
+            .where(f"crm_time >= line_time - {kept} AND crm_time <= line_time + {kept}")
+            .where(f"abs(crm_loaded_at - line_loaded_at) <= {paired}")
             .select(*CRM_MATCHES)
             .writeStream.format("parquet")
             .option("path", self.path)

@@ -24,7 +24,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, output_dir: str):
         self.spark = spark
         self.path = f"{output_dir}/{self.name}"
-        self._progress = f"{output_dir}/progress/{self.name}"
+        self.progress_dir = f"{output_dir}/progress/{self.name}"
 
     @abstractmethod
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
@@ -45,7 +45,7 @@ class StreamJob(ABC):
             for name in self.sources
         ]
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return self.writer(*streams).option("checkpointLocation", self._progress).trigger(**trigger).start()
+        return self.writer(*streams).option("checkpointLocation", self.progress_dir).trigger(**trigger).start()
 
     def catch_up(self, landing_dir: str) -> None:
         """Work through the files that have arrived since the last run, then stop."""

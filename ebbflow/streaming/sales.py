@@ -16,7 +16,7 @@ from ebbflow.functions.calendar import in_slice
 from ebbflow.functions.measures import MONEY, money_sum, whole_sum
 from ebbflow.functions.states import lifecycle_state, slice_parts
 from ebbflow.lifecycle.monthly import TOTALS
-from ebbflow.operators.timelines import CUSTOMER
+from ebbflow.operators.activity import CUSTOMER
 from ebbflow.period import Period
 from ebbflow.plans.sales import as_sales
 from ebbflow.sources.schemas import Schema

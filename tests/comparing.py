@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from pathlib import Path
 
 import duckdb
@@ -9,6 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from ebbflow.sources.schemas import SOURCE_TABLES
+from ebbflow.sources.tables import Table
 
 
 def connect(source_dir: str) -> duckdb.DuckDBPyConnection:
@@ -46,3 +48,14 @@ def assert_matches_sql(result: DataFrame, sql: str, source_dir: str) -> int:
             )
             np.testing.assert_allclose(np.array(actual, float), np.array(expected, float), 1e-9, 1e-9, err_msg=name)
         return connection.sql("SELECT count(*) FROM expected").fetchall()[0][0]
+
+
+def multiset(rows: DataFrame) -> Counter:
+    """A result's rows with their numbers of copies."""
+    return Counter(tuple(row.values()) for row in rows.toArrow().to_pylist())
+
+
+def partition_files(table: Table) -> dict[str, set[str]]:
+    """The data files in each partition of a table. Spark names the files of every write anew."""
+    folders = Path(table.path.removeprefix("file:")).glob(f"{table.partition}=*")
+    return {folder.name.partition("=")[2]: {path.name for path in folder.glob("*.parquet")} for folder in folders}
