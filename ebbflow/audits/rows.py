@@ -12,6 +12,7 @@ from ebbflow.functions import eligibility
 from ebbflow.functions.attributes import NAMED_PAYMENT_METHODS, PLAN_PAYMENT_METHOD
 from ebbflow.functions.measures import ratio, share_within
 from ebbflow.operators.activity import CUSTOMER
+from ebbflow.sources.tables import store_all
 from ebbflow.sources.warehouse import Sources
 
 
@@ -28,12 +29,10 @@ def filter_outcomes(sources: Sources) -> dict[str, DataFrame]:
 
 def audit_filters(sources: Sources, quarantine_dir: str) -> DataFrame:
     """Write each source's dropped rows to ``quarantine_dir/<source>``, and count all rows by outcome."""
-    counts = []
-    for name, rows in filter_outcomes(sources).items():
-        rows.where(F.col("outcome") != eligibility.KEPT).write.mode("overwrite").parquet(f"{quarantine_dir}/{name}")
-        counts.append(rows.select(F.lit(name).alias("source"), "outcome"))
+    judged = filter_outcomes(sources)
+    store_all({name: rows.where(F.col("outcome") != eligibility.KEPT) for name, rows in judged.items()}, quarantine_dir)
     return (
-        reduce(DataFrame.union, counts)
+        reduce(DataFrame.union, (rows.select(F.lit(name).alias("source"), "outcome") for name, rows in judged.items()))
         .groupBy("source", "outcome")
         .agg(F.count("*").alias("row_count"))
         .withColumn("share", share_within("row_count", ["source"]))

@@ -2,7 +2,7 @@
 
 Beside each query's code, a file in ``sql/`` states its result as directly as DuckDB allows, with no
 regard for cost. The tests hold the Spark jobs to these definitions. A file can build on others,
-which it names in a ``-- uses:`` line, and take the place of a source table with ``-- stands for:``.
+which it names in a ``-- uses:`` line. To apply one to other inputs, it embeds it as ``${name}``.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import re
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
-_STANDS_FOR = re.compile(r"^-- stands for: (.+)$", re.MULTILINE)
+_EMBEDS = re.compile(r"\$\{(\w+)\}")
 
 
 def definition_files(*more_folders: Path) -> dict[str, Path]:
@@ -29,8 +29,7 @@ def definition(name: str, *more_folders: Path) -> str:
         for line in _USES.findall(text):
             for used in line.split(", "):
                 include(used)
-        source_table = _STANDS_FOR.search(text)
-        texts.setdefault(source_table[1] if source_table else part, text)
+        texts.setdefault(part, _EMBEDS.sub(lambda embedded: definition(embedded[1], *more_folders), text))
 
     include(name)
     relations = ",\n".join(f"{part} AS (\n{text})" for part, text in texts.items())

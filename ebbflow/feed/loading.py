@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from ebbflow.feed.parsing import accepted, parse_lines, rejected
 from ebbflow.sources import schemas
 from ebbflow.sources.schemas import casts
-from ebbflow.sources.tables import no_rows, store
+from ebbflow.sources.tables import no_rows, store_all
 from ebbflow.sources.warehouse import Sources
 
 
 def ingest(lines: DataFrame, output_dir: str) -> tuple[DataFrame, DataFrame]:
     """Write the good lines to the typed table ``flat_orders`` and the bad ones to a quarantine; return both."""
     parsed = parse_lines(lines)
-    typed = store(accepted(parsed), f"{output_dir}/flat_orders")
-    return typed, store(rejected(parsed), f"{output_dir}/quarantine/order_csv_lines")
+    tables = {"flat_orders": accepted(parsed), "quarantine/order_csv_lines": rejected(parsed)}
+    typed, quarantined = store_all(tables, output_dir).values()
+    return typed, quarantined
 
 
 def as_order_lines(flat_orders: DataFrame) -> DataFrame:

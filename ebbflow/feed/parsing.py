@@ -40,10 +40,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     values, faults = [], []
     for position, (name, kind) in enumerate(FLAT_ORDERS.items()):
         text = f"get(fields, {position})"
-        values.append(f"if(outcome = '{ACCEPTED}' AND {text} != '', try_cast({text} AS {kind}), null) AS {name}")
+        values.append(f"try_cast({text} AS {kind}) AS {name}")
         if kind in _FORMS:
             is_valid = rf"{text} RLIKE r'\A{_FORMS[kind]}\z' AND try_cast({text} AS {kind}) IS NOT NULL"
-            faults.append(f"NOT ({text} = '' OR {is_valid})")
+            faults.append(f"NOT ({text} IS NULL OR {is_valid})")
     outcome = f"""CASE
         WHEN line_text IN ('', '{HEADER}') THEN '{SKIPPED}'
         WHEN NOT size(fields) <=> {len(FLAT_ORDERS)} THEN '{BAD_SHAPE}'
@@ -51,7 +51,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         ELSE '{ACCEPTED}'
     END"""
     judged = lines.withColumn("fields", _once(_fields())).withColumn("outcome", _once(F.expr(outcome)))
-    return judged.selectExpr(*lines.columns, "outcome", *values)
+    good_fields = F.when(F.col("outcome") == ACCEPTED, F.col("fields"))
+    return judged.withColumn("fields", good_fields).selectExpr(*lines.columns, "outcome", *values)
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -66,11 +67,12 @@ def rejected(parsed: DataFrame) -> DataFrame:
 
 
 def _fields() -> Column:
-    """The unquoted fields of a line; null if its quoting is broken. Most lines have no quotes and are just split."""
+    """A line's unquoted fields, with null for empty ones; null if its quoting is broken."""
     line = F.col("line_text")
     quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"{_FIELD},"))
     unquoted = F.transform(quoted_fields, lambda field: F.regexp_replace(field, r'\A"|"(")|"\z', "$1"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), unquoted)
+    fields = F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), unquoted)
+    return F.transform(fields, lambda field: F.when(field != "", field))
 
 
 def _once(value: Column) -> Column:

@@ -1,7 +1,21 @@
--- The enriched table with the feed in the place of the sources, and no CRM interactions.
--- uses: feed_as_order_headers, feed_as_web_sessions, order_lines_prepared, latest_order_per_line
-SELECT
-    line.*, channel_group, campaign_non_direct, coalesce(order_origin, 'IN_STORE') AS order_origin,
-    NULL::VARCHAR AS crm_journey, NULL::VARCHAR AS crm_channel, NULL::VARCHAR AS crm_interaction_group
-FROM order_lines_prepared AS line
-LEFT JOIN latest_order_per_line ON order_line_id = product_order_id
+-- The enriched table with the feed in the place of the sources: each record is a line, an order and a session.
+-- uses: order_csv_ingest
+WITH
+order_lines AS (
+    SELECT *, NULL::VARCHAR AS cluster_name, ('0' || regexp_extract(coalesce(order_id, ''), '\d{1,18}$'))::BIGINT AS number
+    FROM order_csv_ingest
+    WHERE reject_reason IS NULL
+),
+order_headers AS (
+    SELECT
+        number AS order_id, customer_id, order_date::TIMESTAMP AS created_at, booking_channel, order_status,
+        NULL::VARCHAR AS fulfilled_product_ids, order_line_id AS ordered_product_ids
+    FROM order_lines
+),
+web_sessions AS (
+    SELECT order_date AS event_date, customer_id AS user_id, number AS ga_session_id, channel_group, campaign_non_direct
+    FROM order_lines
+    WHERE channel_group IS NOT NULL
+),
+crm_interactions AS (FROM crm_interactions WHERE false)
+FROM (${customer_orders})

@@ -19,21 +19,32 @@ ACTIVE_STATES = (NEW, RECURRING, INACTIVE, RECOVERED)
 # What reports call a customer who has no rows in the slice, and so no state.
 ABSENT = "absent"
 
+# The lifecycle rule. A state follows from three facts about the distinct line ids of a slice:
+#   roll  the rolling part has one
+#   more  the current month has one, or the rolling part a second
+#   hist  the history part has one
+# A slice whose rows all lack a line id has nothing to count and is an error.
+RULE = {
+    (0, 0, 0): ERROR,
+    (0, 0, 1): CHURNED,
+    (0, 1, 0): NEW,
+    (0, 1, 1): RECOVERED,
+    (1, 0, 0): INACTIVE,
+    (1, 0, 1): INACTIVE,
+    (1, 1, 0): RECURRING,
+    (1, 1, 1): RECURRING,
+}
 
-def lifecycle_state(hist: str = "total_hist", roll: str = "total_roll", curr: str = "total_curr") -> Column:
-    """The state for the numbers of distinct order lines in the history, rolling and current parts.
 
-    Without a rolling purchase, the history and the current month decide between new, recovered and
-    churned. With one, it only matters whether there is a second. A slice whose rows all lack a
-    line id has nothing to count and is an ``'error'``.
-    """
-    return F.expr(
-        f"""CASE
-            WHEN {roll} > 0 THEN if({roll} + {curr} > 1, '{RECURRING}', '{INACTIVE}')
-            WHEN {curr} > 0 THEN if({hist} > 0, '{RECOVERED}', '{NEW}')
-            ELSE if({hist} > 0, '{CHURNED}', '{ERROR}')
-        END"""
-    )
+def state_from_facts(roll: str, more: str, hist: str, rows: str = "1") -> Column:
+    """Look up the rule with SQL expressions that are 0 or 1. Without any ``rows`` in the slice the state is null."""
+    states = ", ".join(f"'{RULE[facts]}'" for facts in sorted(RULE))
+    return F.expr(f"get(array(null, {states}), int({rows} + 4 * {roll} + 2 * {more} + {hist}))")
+
+
+def lifecycle_state() -> Column:
+    """The state for the numbers of distinct order lines in ``total_hist``, ``total_roll`` and ``total_curr``."""
+    return state_from_facts("int(total_roll > 0)", "int(total_curr > 0 OR total_roll > 1)", "int(total_hist > 0)")
 
 
 def slice_parts(age: str, period: Period) -> dict[str, str]:
@@ -53,10 +64,10 @@ def state_agg(
     The rule only tells none, one and several ids apart, and the smallest and greatest id do that
     exactly. Unlike a distinct count they merge on the map side, in constant space.
     """
-    counts = []
-    for part in slice_parts(age, period).values():
-        low = f"min({min_id}) FILTER (WHERE {part} AND {where})"
-        high = f"max({max_id}) FILTER (WHERE {part} AND {where})"
-        counts.append(f"(CASE WHEN {low} < {high} THEN 2 WHEN {low} = {high} THEN 1 ELSE 0 END)")
-    present = F.expr(f"bool_or(({age}) BETWEEN 0 AND {period.reach} AND {where})")
-    return F.when(present, lifecycle_state(*counts))
+    hist, roll, curr = (f"FILTER (WHERE {part} AND {where})" for part in slice_parts(age, period).values())
+    return state_from_facts(
+        roll=f"int(min({min_id}) {roll} IS NOT NULL)",
+        more=f"if(count({min_id}) {curr} > 0 OR min({min_id}) {roll} < max({max_id}) {roll}, 1, 0)",
+        hist=f"int(count({min_id}) {hist} > 0)",
+        rows=f"int(bool_or(({age}) BETWEEN 0 AND {period.reach} AND {where}))",
+    )

@@ -32,12 +32,13 @@ def transitions(sales: DataFrame, period: Period) -> DataFrame:
 
 def spells(sales: DataFrame, period: Period) -> DataFrame:
     """Every customer's longest runs of consecutive months in one state."""
+    state_before = F.when(F.col("analysis") > period.first, state_in(period, "analysis - 1"))
     next_change = F.lead("analysis", 1, period.last + 1).over(Window.partitionBy(CUSTOMER).orderBy("analysis"))
     runs = (
         customer_timelines(sales, timeline=period)
         .withColumn("analysis", F.explode(analysis_months(period)))
         .withColumn("lifecycle_overall", state_in(period))
-        .where(~F.col("lifecycle_overall").eqNullSafe(state_in(period, "analysis - 1")))
+        .where(~F.col("lifecycle_overall").eqNullSafe(state_before))
         .withColumn("until", next_change - 1)
         .where("lifecycle_overall IS NOT NULL")
     )

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def partitioned_by(rows: DataFrame, *keys: str) -> DataFrame:
+def partitioned_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Partition rows that are about to be multiplied, into as many parts as the session starts a shuffle with.
 
     Left to itself, adaptive execution would merge the parts by their present size, which says

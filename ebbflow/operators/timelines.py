@@ -1,13 +1,7 @@
 """Lifecycle states for all months at once, as a few bit masks per customer.
 
-The lifecycle rule only tells none, one and several purchases apart. A *timeline* answers that for
-every analysis month, with one bit per month in each of five masks:
-
-    rows     the slice has a row, even one without a line id
-    hist     the history part has a line id
-    roll     the rolling part has a line id
-    twice    the rolling part has two different line ids
-    curr     the month itself has a line id
+A *timeline* holds the facts that :data:`~ebbflow.functions.states.RULE` asks for, ``roll``, ``more``
+and ``hist``, and whether the slice has ``rows`` at all. Each is a mask with one bit per analysis month.
 
 Each row of :func:`~ebbflow.operators.activity.monthly_activity` sets the bits of the months that it
 bears on, and the timeline is their OR. So the work grows with the months in which customers bought,
@@ -23,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbflow.functions.calendar import month_date
-from ebbflow.functions.states import lifecycle_state
+from ebbflow.functions.states import state_from_facts
 from ebbflow.operators.activity import CUSTOMER, monthly_activity
 from ebbflow.period import Period
 
@@ -47,7 +41,7 @@ def customer_timelines(sales: DataFrame, **periods: Period) -> DataFrame:
 
 
 def state_in(period: Period, month: str = "analysis", timeline: str = "timeline") -> Column:
-    """The state of a timeline in a numbered month; null where there is none, and outside its period."""
+    """The state of a timeline in a numbered month of its period; null where there is none."""
 
     def bit(mask: str) -> str:
         word = None
@@ -56,8 +50,7 @@ def state_in(period: Period, month: str = "analysis", timeline: str = "timeline"
             word = f"if(({month}) >= {start}, {shifted}, {word})" if word else shifted
         return f"({word} & 1)"
 
-    has_state = F.expr(f"{bit('rows')} = 1 AND ({month}) >= {period.first} AND ({month}) <= {period.last}")
-    return F.when(has_state, lifecycle_state(bit("hist"), f"({bit('roll')} + {bit('twice')})", bit("curr")))
+    return state_from_facts(bit("roll"), bit("more"), bit("hist"), bit("rows"))
 
 
 def per_month_and_state(
@@ -81,24 +74,26 @@ def _with_twice_since(activity: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _timeline(period: Period, over: str = "") -> str:
     """SQL that aggregates activity rows into their timeline."""
-    window, leaves = period.window_months, period.reach + 1
-    # For each mask: which rows set bits, from which month on, and up to but excluding which month.
-    spans = {
-        "rows": ("true", "month", f"month + {leaves}"),
-        "hist": ("min_id IS NOT NULL", f"month + {window}", f"month + {leaves}"),
-        "roll": ("min_id IS NOT NULL", "month + 1", f"month + {window}"),
-        "twice": (f"month < _twice_since + {window}", "month + 1", f"_twice_since + {window}"),
-        "curr": ("min_id IS NOT NULL", "month", "month + 1"),
-    }
-
-    def place(month: str, start: int) -> str:
-        return f"shiftleft(1L, least(greatest({month} - {start}, 0), {MONTHS_PER_WORD}))"
-
-    fields = [
-        f"bit_or(if({applies}, {place(end, start)} - {place(begin, start)}, 0L)) {over} AS {mask}_{start}"
-        for mask, (applies, begin, end) in spans.items()
-        for start in _words(period)
-    ]
+    fields = []
+    for start in _words(period):
+        # Subtracting the bit of one month from that of a later one sets the bits from the first up to the second.
+        own, following, ages, leaves, pair_ages = (
+            f"shiftleft(1L, least(greatest({month} + {offset - start}, 0), {MONTHS_PER_WORD}))"
+            for month, offset in (
+                ("month", 0),
+                ("month", 1),
+                ("month", period.window_months),
+                ("month", period.reach + 1),
+                ("_twice_since", period.window_months),
+            )
+        )
+        masks = {
+            "rows": f"{leaves} - {own}",
+            "roll": f"if(min_id IS NULL, 0L, {ages} - {following})",
+            "more": f"if(min_id IS NULL, 0L, greatest({following}, {pair_ages}) - {own})",
+            "hist": f"if(min_id IS NULL, 0L, {leaves} - {ages})",
+        }
+        fields += [f"bit_or({bits}) {over} AS {mask}_{start}" for mask, bits in masks.items()]
     return f"struct({', '.join(fields)})"
 
 

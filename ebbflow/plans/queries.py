@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from ebbflow.functions.attributes import APP
 from ebbflow.period import REPORTING_PERIOD, Period
-from ebbflow.plans import attribution, labels, marts
+from ebbflow.plans import attribution, marts
 from ebbflow.plans.classification import Classification
 from ebbflow.plans.enrichment import enrich
+from ebbflow.plans.labels import Labels
 from ebbflow.plans.sales import prepared_lines, read_sales
 from ebbflow.sources.folders import Scratch
 from ebbflow.sources.warehouse import read_orders_and_sessions, read_source, read_sources
@@ -38,7 +39,7 @@ def latest_order_per_line(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def line_labels_at_purchase(spark: SparkSession, source_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
     """Every purchase with the five states that its buyer had in that month."""
-    return labels.labels_at_purchase(read_sales(spark, source_dir), period).withColumnRenamed("brand", "brand_name")
+    return Labels(period).of_purchases(read_sales(spark, source_dir)).withColumnRenamed("brand", "brand_name")
 
 
 def customer_classification_counted_once(
@@ -49,8 +50,11 @@ def customer_classification_counted_once(
 
 
 def mart_lifecycle_distribution(spark: SparkSession, source_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
-    """Dashboard mart: customers and revenue per month and overall state."""
-    return marts.lifecycle_distribution(_classification(spark, source_dir, period))
+    """Dashboard mart: customers and revenue per month and overall state.
+
+    Customers and revenue survive a roll-up, so the classification is not broken down by details first.
+    """
+    return marts.lifecycle_distribution(_classification(spark, source_dir, period, details=["order_month"]))
 
 
 def mart_cross_sell_candidates(spark: SparkSession, source_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
@@ -58,7 +62,7 @@ def mart_cross_sell_candidates(spark: SparkSession, source_dir: str, period: Per
 
     A customer is only ever new in a month with a purchase, so the labels of those months suffice.
     """
-    return marts.cross_sell_candidates(labels.buying_month_labels(read_sales(spark, source_dir), period, ["product"]))
+    return marts.cross_sell_candidates(Labels(period, ["product_type"]).of_buying_months(read_sales(spark, source_dir)))
 
 
 def mart_churn_rate_by_brand(spark: SparkSession, source_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
@@ -66,5 +70,5 @@ def mart_churn_rate_by_brand(spark: SparkSession, source_dir: str, period: Perio
     return marts.churn_rate_by_brand(_classification(spark, source_dir, period))
 
 
-def _classification(spark: SparkSession, source_dir: str, period: Period, multiply_pairs: bool = True) -> DataFrame:
-    return Classification(enrich(read_sources(spark, source_dir)), period, Scratch(spark), multiply_pairs).rows()
+def _classification(spark: SparkSession, source_dir: str, period: Period, **options) -> DataFrame:
+    return Classification(enrich(read_sources(spark, source_dir)), period, Scratch(spark), **options).rows()

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbflow.operators.ranking import latest_per_key
+from ebbflow.session import concurrently
 from ebbflow.sources import folders
 from ebbflow.sources.schemas import Schema, casts, ddl
 
@@ -22,6 +23,12 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def store_all(tables: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """:func:`store` several independent tables under their names in a folder, at the same time."""
+    spark = next(iter(tables.values())).sparkSession
+    return dict(zip(tables, concurrently(spark, store, tables.values(), [f"{folder}/{name}" for name in tables])))
+
+
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     """An empty DataFrame with the declared columns."""
     return spark.sql(f"SELECT {', '.join(f'CAST(NULL AS {kind}) AS {name}' for name, kind in schema.items())} LIMIT 0")
