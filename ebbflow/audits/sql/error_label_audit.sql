@@ -2,7 +2,7 @@
 -- uses: sales
 WITH causes AS (
     SELECT order_month, customer_cpf, month_rows, unnest([
-        if(coalesce(lower(payment_method), '') NOT IN ('credit_card', 'store_wallet', 'health_plan'), 'payment_unknown', NULL),
+        if(lower(payment_method) IN ('credit_card', 'store_wallet', 'health_plan'), NULL, 'payment_unknown'),
         if(payment_detail IS NULL, 'plan_missing', NULL),
         if(customer_birthdate IS NULL, 'birthdate_missing', NULL),
         if(customer_birthdate IS NOT NULL AND age_bracket = 'error', 'born_after_order', NULL),

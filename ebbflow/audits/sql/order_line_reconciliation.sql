@@ -7,8 +7,11 @@ WITH listed AS (
 )
 SELECT
     order_line_id,
-    CASE WHEN orders IS NULL THEN 'no_order' WHEN billed IS NULL THEN 'no_line' WHEN orders > 1 THEN 'several_orders' END
-        AS finding,
+    CASE
+        WHEN orders IS NULL THEN 'no_order'
+        WHEN billed IS NULL THEN 'no_line'
+        WHEN orders > 1 THEN 'several_orders'
+    END AS finding,
     coalesce(billed, 0) AS line_rows, coalesce(orders, 0) AS order_count
 FROM (SELECT order_line_id FROM eligible_lines UNION SELECT order_line_id FROM listed)
 LEFT JOIN listed USING (order_line_id)

@@ -9,7 +9,19 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-PACKAGES = ("plans", "jobs", "lifecycle", "customers", "marketing", "sales", "audits", "feed", "estimates", "models")
+PACKAGES = (
+    "plans",
+    "jobs",
+    "lifecycle",
+    "customers",
+    "marketing",
+    "sales",
+    "audits",
+    "feed",
+    "estimates",
+    "models",
+    "streaming",
+)
 
 Query = Callable[..., DataFrame]
 

@@ -43,8 +43,8 @@ def household_states(sales: DataFrame, period: Period, scratch: Scratch) -> Data
         F.count_if(is_latest()).alias("households"),
         whole_sum(F.when(is_latest("members_next_month"), F.col("members"))).alias("customers"),
     ]
-    totals = per_month_and_state(households.withColumn("analysis", F.explode(months_in_slice(period))), period, measures)
-    return totals.withColumnRenamed("lifecycle_overall", "state")
+    months = households.withColumn("analysis", F.explode(months_in_slice(period)))
+    return per_month_and_state(months, period, measures).withColumnRenamed("lifecycle_overall", "state")
 
 
 def _with_household(rows: DataFrame, groups: DataFrame) -> DataFrame:

@@ -21,20 +21,21 @@ RFM_MERITS = {"r_score": "-recency_days", "f_score": "frequency", "m_score": "mo
 
 def snapshot(sales: DataFrame, period: Period) -> DataFrame:
     """One row per customer: current state, first and last purchase, totals, brands and last store."""
-    customers = (
-        sales.where(until_end(period))
-        .groupBy(CUSTOMER)
-        .agg(
-            current_state(period),
-            F.min("order_date").alias("first_order_date"),
-            F.max("order_date").alias("last_order_date"),
-            F.count_distinct("order_line_id").alias("order_line_count"),
-            money_sum().alias("revenue"),
-            F.sort_array(F.collect_set("brand")).alias("brands"),
-            _last_store().alias("last_store"),
-        )
+    customers = sales.where(until_end(period)).groupBy(CUSTOMER)
+    purchases = customers.agg(
+        current_state(period),
+        F.min("order_date").alias("first_order_date"),
+        F.max("order_date").alias("last_order_date"),
+        F.sort_array(F.collect_set("brand")).alias("brands"),
+        _last_store().alias("last_store"),
+    )
+    # A distinct count shuffles a row per line id, so the wide measures are kept out of it.
+    totals = customers.agg(F.count_distinct("order_line_id").alias("order_line_count"), money_sum().alias("revenue"))
+    return (
+        purchases.join(totals, CUSTOMER)
+        .fillna(ABSENT, "lifecycle_overall")
+        .select(*purchases.columns[:-2], "order_line_count", "revenue", "brands", "last_store")
     )
-    return customers.fillna(ABSENT, "lifecycle_overall")
 
 
 def cross_sell_targets(sales: DataFrame, period: Period) -> DataFrame:

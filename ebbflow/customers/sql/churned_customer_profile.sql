@@ -3,7 +3,8 @@
 WITH churned AS (
     SELECT
         analysis_month, customer_cpf,
-        if(min(order_date) = max(order_date) FILTER (order_month <= analysis_month), 'one_time', 'repeat') AS buyer_kind,
+        if(min(order_date) = max(order_date) FILTER (order_month <= analysis_month), 'one_time', 'repeat')
+            AS buyer_kind,
         sum(amount) FILTER (order_month <= analysis_month) AS past_revenue,
         bool_or(order_month > analysis_month) AS returned
     FROM overall_states

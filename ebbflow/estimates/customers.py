@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbflow.estimates.merging import lane
 from ebbflow.functions.calendar import analysis_months, month_date, month_number
 from ebbflow.operators.activity import CUSTOMER
 from ebbflow.period import Period
+from ebbflow.sources.folders import Scratch
 
 # 2^14 HyperLogLog registers have a standard error of 0.8 percent.
 HLL_BITS = 14
@@ -18,7 +20,12 @@ THETA_BITS = 16
 
 def store_monthly_sketches(sales: DataFrame, path: str) -> None:
     """Write a HyperLogLog sketch of the customers of every month and brand."""
-    sketches = sales.groupBy("order_month", "brand").agg(F.hll_sketch_agg(_customer(), HLL_BITS).alias("customers"))
+    sketches = (
+        sales.groupBy("order_month", "brand", lane())
+        .agg(F.hll_sketch_agg(_customer(), HLL_BITS).alias("customers"))
+        .groupBy("order_month", "brand")
+        .agg(F.hll_union_agg("customers").alias("customers"))
+    )
     sketches.write.mode("overwrite").parquet(path)
 
 
@@ -39,16 +46,18 @@ def rolling_customers(sketches: DataFrame, period: Period) -> DataFrame:
     )
 
 
-def store_overlap(sales: DataFrame, blocks: int = 8) -> DataFrame:
+def store_overlap(sales: DataFrame, scratch: Scratch, blocks: int = 8) -> DataFrame:
     """For every two stores, the estimated customers of either and of both.
 
     Only the stores' sketches are compared, never customers. Stores are hashed into ``blocks`` and
     every two blocks meet in one tile, so a sketch is sent once per block instead of once per partner.
     """
-    stores = (
+    stores = scratch.keep(
         sales.where("store IS NOT NULL")
-        .groupBy("store")
+        .groupBy("store", lane())
         .agg(F.theta_sketch_agg(_customer(), THETA_BITS).alias("sketch"))
+        .groupBy("store")
+        .agg(F.theta_union_agg("sketch", THETA_BITS).alias("sketch"))
     )
 
     def side(own: str, other: str) -> DataFrame:

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ebbflow.estimates.merging import lane
 from ebbflow.functions.calendar import month_date
 from ebbflow.functions.eligibility import PLACEHOLDER_TAX_IDS
 from ebbflow.functions.measures import money_sum
@@ -43,8 +44,11 @@ def heavy_tax_ids(order_lines: DataFrame, share: float = 0.005, error: float = 0
     counters = max(math.ceil(3.5 / error), most_reported)
     return (
         order_lines.dropna(subset=["order_date", CUSTOMER])
-        .groupBy(F.year("order_date").alias("order_year"))
-        .agg(F.count("*").alias("year_rows"), F.expr(f"approx_top_k({CUSTOMER}, {most_reported}, {counters}) AS top"))
+        .groupBy(F.year("order_date").alias("order_year"), lane())
+        .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate({CUSTOMER}, {counters}) AS sketch"))
+        .groupBy("order_year")
+        .agg(F.sum("rows").alias("year_rows"), F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"))
+        .withColumn("top", F.expr(f"approx_top_k_estimate(sketch, {most_reported})"))
         .select("order_year", F.inline("top").alias(CUSTOMER, "rows_estimate"), "year_rows")
         .where(F.expr(f"rows_estimate >= {share}BD * year_rows"))
         .withColumn("is_placeholder", F.col(CUSTOMER).isin(*PLACEHOLDER_TAX_IDS))

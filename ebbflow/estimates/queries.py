@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ebbflow.estimates import customers, distributions
 from ebbflow.period import REPORTING_PERIOD, Period
 from ebbflow.plans.sales import read_sales
-from ebbflow.sources.folders import new_folder
+from ebbflow.sources.folders import Scratch, new_folder
 from ebbflow.sources.warehouse import read_source
 
 
@@ -22,7 +22,7 @@ def approx_rolling_customers(
 
 def approx_store_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many customers every two stores share, to see which stores draw on the same people."""
-    return customers.store_overlap(read_sales(spark, source_dir))
+    return customers.store_overlap(read_sales(spark, source_dir), Scratch(spark))
 
 
 def approx_spend_quantiles(spark: SparkSession, source_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:

@@ -2,7 +2,9 @@
 -- uses: order_csv_ingest
 WITH
 order_lines AS (
-    SELECT *, NULL::VARCHAR AS cluster_name, ('0' || regexp_extract(coalesce(order_id, ''), '\d{1,18}$'))::BIGINT AS number
+    SELECT
+        *, NULL::VARCHAR AS cluster_name,
+        ('0' || regexp_extract(coalesce(order_id, ''), '\d{1,18}$'))::BIGINT AS number
     FROM order_csv_ingest
     WHERE reject_reason IS NULL
 ),

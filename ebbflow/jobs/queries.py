@@ -1,32 +1,42 @@
-"""The table builds over a folder of source tables. Without an ``output_dir`` they write to a new shared folder."""
+"""The table jobs over a folder of source tables, each from nothing to its finished table.
+
+The builds write to ``output_dir``, or to a new shared folder. The incremental jobs are rehearsed: a new
+shared folder gets the table as it was at an earlier time, and the job brings it up to date from there.
+"""
 
 from __future__ import annotations
 
+from datetime import date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbflow.jobs.classification import classification_table, load_months
-from ebbflow.jobs.enriched import build, enriched_table
+from ebbflow.jobs import order_headers, state_history
+from ebbflow.jobs.classification import classification_table, load_month, load_months
+from ebbflow.jobs.enriched import build, enriched_table, merge_late_rows
 from ebbflow.jobs.refresh import refresh
-from ebbflow.period import REPORTING_PERIOD, Period
+from ebbflow.period import REPORTING_PERIOD, Period, last_day, number_of_month
 from ebbflow.plans.marts import stacked
+from ebbflow.plans.sales import read_sales
 from ebbflow.sources.folders import new_folder
-from ebbflow.sources.warehouse import read_sources
+from ebbflow.sources.tables import Table
+from ebbflow.sources.warehouse import loaded_since, read_source, read_sources
+
+# The times that rehearsals use unless they are given others.
+RUN_DATE = date(2025, 12, 15)
+SECOND_LOAD_FROM = datetime(2025, 7, 1)
 
 
 def customer_orders_build(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the enriched order-line table from the four sources, replacing the previous one, and return its rows."""
-    table = enriched_table(spark, output_dir or new_folder(spark, "tables"))
-    build(read_sources(spark, source_dir), table)
-    return table.read()
+    enriched, _ = _built_tables(spark, source_dir, output_dir)
+    return enriched.read()
 
 
 def customer_classification_backfill(
     spark: SparkSession, source_dir: str, period: Period = REPORTING_PERIOD, output_dir: str | None = None
 ) -> DataFrame:
     """Build the enriched table, label its purchases for every month of the period, and return the stored rows."""
-    output_dir = output_dir or new_folder(spark, "tables")
-    enriched, classification = enriched_table(spark, output_dir), classification_table(spark, output_dir)
-    build(read_sources(spark, source_dir), enriched)
+    enriched, classification = _built_tables(spark, source_dir, output_dir)
     load_months(enriched, classification, period)
     return classification.read()
 
@@ -36,3 +46,46 @@ def scheduled_refresh(
 ) -> DataFrame:
     """Run the whole chain for the period, and return the three published marts as one list."""
     return stacked(refresh(spark, source_dir, output_dir or new_folder(spark, "tables"), period.start, period.end))
+
+
+def customer_classification_month_load(spark: SparkSession, source_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Rehearse the load of the run date's month, and its retry, on a table that holds the month before."""
+    enriched, classification = _built_tables(spark, source_dir)
+    for day in (last_day(number_of_month(run_date) - 1), run_date, run_date):
+        load_month(enriched, classification, day)
+    return classification.read()
+
+
+def customer_orders_late_merge(
+    spark: SparkSession, source_dir: str, loaded_from: datetime = SECOND_LOAD_FROM
+) -> DataFrame:
+    """Rehearse merging the later source rows into the enriched table, and return what changed per order date."""
+    sources, table = read_sources(spark, source_dir), enriched_table(spark, new_folder(spark, "tables"))
+    build(sources.where(~loaded_since(loaded_from)), table)
+    return merge_late_rows(sources, loaded_from, table)
+
+
+def order_headers_upsert(spark: SparkSession, source_dir: str, loaded_from: datetime = SECOND_LOAD_FROM) -> DataFrame:
+    """Rehearse applying the header records in two loads, and return the current record of every order."""
+    records = read_source(spark, source_dir, "order_headers")
+    table = order_headers.current_orders_table(spark, new_folder(spark, "tables"))
+    order_headers.apply_load(records.where(~loaded_since(loaded_from)), table)
+    order_headers.apply_load(records.where(loaded_since(loaded_from)), table)
+    return table.read().drop("bucket")
+
+
+def lifecycle_state_history(spark: SparkSession, source_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
+    """Rehearse extending the history of customers' spells in a state by the period's last month, and return it."""
+    sales, table = read_sales(spark, source_dir), state_history.history_table(spark, new_folder(spark, "tables"))
+    if period.length > 1:
+        state_history.rebuild(sales, period.between(period.start, last_day(period.last - 1)), table)
+    state_history.merge_month(sales, period, table)
+    return table.read()
+
+
+def _built_tables(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> tuple[Table, Table]:
+    """A freshly built enriched table, and the classification table beside it."""
+    output_dir = output_dir or new_folder(spark, "tables")
+    enriched = enriched_table(spark, output_dir)
+    build(read_sources(spark, source_dir), enriched)
+    return enriched, classification_table(spark, output_dir)

@@ -80,7 +80,8 @@ def modality_lapses(sales: DataFrame, period: Period) -> DataFrame:
 
 def _own_timelines(sales: DataFrame, period: Period, column: str, measures: Sequence[Column] = ()) -> DataFrame:
     """Activity per value of ``column``, with the customer's ``own_timeline`` within that value."""
-    return with_timeline(monthly_activity(sales, period, [column], measures), period, [CUSTOMER, column], "own_timeline")
+    activity = monthly_activity(sales, period, [column], measures)
+    return with_timeline(activity, period, [CUSTOMER, column], "own_timeline")
 
 
 def _own_and_overall_timelines(sales: DataFrame, period: Period, column: str) -> DataFrame:

@@ -67,9 +67,10 @@ def store_rollup(sales: DataFrame, period: Period) -> DataFrame:
     levels = []
     for level, columns in reversed(STORE_LEVELS.items()):
         activity = with_next_month(activity, [CUSTOMER, *columns], f"next_in_{level}")
-        levels += [f"'{level}'", *(name if name in columns else "null" for name in places), f"next_in_{level}"]
-    stacked = f"stack({len(STORE_LEVELS)}, {', '.join(levels)}) AS (level, {', '.join(places)}, next_month)"
-    members = activity.selectExpr("timeline", "month", stacked).withColumn("analysis", F.explode(months_as_latest(period)))
+        group = [F.when(F.lit(name in columns), F.col(name)).alias(name) for name in places]
+        levels.append(F.struct(F.lit(level).alias("level"), *group, F.col(f"next_in_{level}").alias("next_month")))
+    on_each_level = activity.select("timeline", "month", F.inline(F.array(*levels)))
+    members = on_each_level.withColumn("analysis", F.explode(months_as_latest(period)))
     return per_month_and_state(members, period, [F.count("*").alias("customers")], ["level", *places])
 
 
@@ -78,5 +79,5 @@ def buyer_demographics(sales: DataFrame, period: Period) -> DataFrame:
     groups = ["gender", "age_bracket"]
     activity = with_timeline(monthly_activity(sales, period, groups, [money_sum().alias("revenue")]), period)
     buyers = activity.withColumn("analysis", F.col("month")).where(F.col("analysis") >= period.first)
-    totals = per_month_and_state(buyers, period, [F.count("*").alias("customers"), money_sum().alias("revenue")], groups)
-    return totals.withColumnRenamed("analysis_month", "order_month")
+    measures = [F.count("*").alias("customers"), money_sum().alias("revenue")]
+    return per_month_and_state(buyers, period, measures, groups).withColumnRenamed("analysis_month", "order_month")

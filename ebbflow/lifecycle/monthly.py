@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -87,13 +88,11 @@ def restated_states(sales: DataFrame, period: Period) -> DataFrame:
         }
     ).where("doubt_from IS NOT NULL")
     months = analysis_months(period, "greatest(month, doubt_from)", f"least(month + {period.reach}, doubt_to)")
+    state = partial(state_agg, "analysis - month", period, "min_id", "max_id")
     return (
         in_doubt.withColumn("analysis", F.explode(months))
         .groupBy(month_date("analysis").alias("analysis_month"), CUSTOMER)
-        .agg(
-            state_agg("analysis - month", period, "min_id", "max_id", "known_from <= analysis").alias("published_state"),
-            state_agg("analysis - month", period, "min_id", "max_id").alias("final_state"),
-        )
+        .agg(state(where="known_from <= analysis").alias("published_state"), state().alias("final_state"))
         .fillna(ABSENT, ["published_state", "final_state"])
         .where("published_state != final_state")
     )

@@ -16,7 +16,9 @@ projection (step, state, expected_customers) AS (
     LEFT JOIN overall_states ON lifecycle_overall = state AND analysis_month = DATE '2025-12-01'
     GROUP BY state
     UNION ALL
-    SELECT step + 1, states.state, coalesce(max(inflow.per_month), 0) + coalesce(sum(expected_customers * rates.rate), 0)
+    SELECT
+        step + 1, states.state,
+        coalesce(max(inflow.per_month), 0) + coalesce(sum(expected_customers * rates.rate), 0)
     FROM projection
     JOIN states ON step < 12
     LEFT JOIN rates ON rates.from_state = projection.state AND rates.to_state = states.state

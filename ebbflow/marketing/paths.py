@@ -18,8 +18,8 @@ from ebbflow.operators.joins import lookup
 from ebbflow.plans.attribution import digital_orders, last_touches
 from ebbflow.sources.folders import Scratch
 
-# A chain with at most this many kinds of step is solved as one matrix, a larger one by iteration.
-MATRIX_STEPS = 2_000
+# A chain with at most this many channels is collected and solved as one matrix, a larger one by iteration in Spark.
+MATRIX_CHANNELS = 500
 
 
 def path_steps(order_headers: DataFrame, web_sessions: DataFrame) -> DataFrame:
@@ -54,10 +54,11 @@ def path_steps(order_headers: DataFrame, web_sessions: DataFrame) -> DataFrame:
     )
 
 
-def removal_effects(steps: DataFrame, scratch: Scratch, matrix_steps: int = MATRIX_STEPS) -> DataFrame:
+def removal_effects(steps: DataFrame, scratch: Scratch, matrix_channels: int = MATRIX_CHANNELS) -> DataFrame:
     """Every channel's ``removal_effect`` and its ``credit_share`` of them all; null if nobody converts."""
-    steps, count = scratch.keep_counted(steps)
-    effects = _solve(steps) if count <= matrix_steps else _iterate(steps, scratch)
+    steps = scratch.keep(steps)
+    (channels,) = steps.agg(F.count_distinct("source")).first()
+    effects = _solve(steps) if channels <= matrix_channels else _iterate(steps, scratch)
     (total,) = effects.agg(F.sum("removal_effect")).first()
     return effects.withColumn("credit_share", ratio("removal_effect", F.lit(total)))
 

@@ -23,10 +23,9 @@ def fit(examples: DataFrame, label: str, features: Sequence[str], family: str, p
     negative. If the examples are too few or all alike to learn from, their mean is predicted.
     """
     names = {f"x{number}": feature for number, feature in enumerate(features)}
-    table = examples.selectExpr(f"double({label}) AS label", *(f"double({sql}) AS {name}" for name, sql in names.items()))
-    summary = table.selectExpr(
-        "count(*) AS examples", "avg(label) AS mean", *(f"min({name}) < max({name}) AS {name}" for name in table.columns)
-    ).first()
+    table = examples.selectExpr(*(f"double({sql}) AS {name}" for name, sql in {"label": label, **names}.items()))
+    varies = [f"min({name}) < max({name}) AS {name}" for name in table.columns]
+    summary = table.selectExpr("count(*) AS examples", "avg(label) AS mean", *varies).first()
     varying = [name for name in names if summary[name]]
     if not (summary.label and varying and summary.examples > len(varying)):
         return F.lit(round(summary.mean or 0.0, _DECIMALS))

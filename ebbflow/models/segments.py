@@ -41,9 +41,8 @@ def behavioural_segments(
         )
     )
     deviations = customers.select(*(F.round(F.stddev_pop(name), 6) for name in FEATURES)).first()
-    position = [
-        f"{name} * {CELLS_PER_DEVIATION / deviation if deviation else 0}D" for name, deviation in zip(FEATURES, deviations)
-    ]
+    scales = [CELLS_PER_DEVIATION / deviation if deviation else 0 for deviation in deviations]
+    position = [f"{name} * {scale}D" for name, scale in zip(FEATURES, scales)]
     cells = customers.groupBy(F.array(*(F.rint(F.expr(axis)) for axis in position)).alias("cell")).count()
     distances = [
         F.expr(" + ".join(f"pow({axis} - {value:.4f}D, 2)" for axis, value in zip(position, centre)))

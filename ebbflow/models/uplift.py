@@ -79,7 +79,7 @@ class UpliftModel:
 
 
 def _with_habits(customers: DataFrame) -> DataFrame:
-    """Replace ``order_dates`` by the purchase days in the 90 and 730 days before ``anchor``, and the pause before it."""
+    """Replace ``order_dates`` by the purchase days in the 90 and 730 days before ``anchor``, and the last pause."""
     ages = "filter(transform(order_dates, day -> datediff(anchor, day)), age -> age BETWEEN 1 AND 730)"
     habits = {
         "days_730": F.size("ages"),

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbflow.functions.calendar import analysis_months, in_slice
-from ebbflow.operators.joins import partitioned_by
 from ebbflow.period import Period
 
 CUSTOMER = "customer_cpf"
@@ -21,14 +20,14 @@ CUSTOMER = "customer_cpf"
 def monthly_activity(
     sales: DataFrame, period: Period, details: Sequence[str] = (), measures: Sequence[Column] = ()
 ) -> DataFrame:
-    """Aggregate sales per customer, ``details`` and ``month`` into the line ids' ``min_id`` and ``max_id``, and measures.
+    """Aggregate sales per customer, ``details`` and ``month`` into line ids ``min_id``, ``max_id`` and measures.
 
     ``details`` are columns with few values per customer, such as the brand. The result is partitioned
     by customer, which serves every window and aggregation that follows.
     """
     months = sales.where(in_slice(period)).groupBy(CUSTOMER, *details, "month")
     activity = months.agg(F.min("order_line_id").alias("min_id"), F.max("order_line_id").alias("max_id"), *measures)
-    return partitioned_by(activity, CUSTOMER)
+    return activity.repartition(CUSTOMER)
 
 
 def purchase_days(sales: DataFrame, measures: Sequence[Column] = (), details: Sequence[str] = ()) -> DataFrame:

@@ -1,24 +1,14 @@
-"""Joins and shuffles that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def partitioned_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Partition rows that are about to be multiplied, into as many parts as the session starts a shuffle with.
-
-    Left to itself, adaptive execution would merge the parts by their present size, which says
-    little about the work that follows.
-    """
-    settings = rows.sparkSession.conf
-    parts = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return rows.repartition(int(parts or settings.get("spark.sql.shuffle.partitions")), *keys)
-
-
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", nulls_match: bool = False
 ) -> DataFrame:
@@ -37,6 +27,28 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def fan_out(rows: DataFrame, table: DataFrame, keys: Sequence[str], matches_per_task: int = 1_000_000) -> DataFrame:
+    """A left :func:`lookup` in a table that may hold any number of rows for one key.
+
+    Spark cannot split the right side of a left join, so its keys are counted first. The rows of a key
+    with too many are salted, and the left rows with that key are repeated for every salt. Only such
+    keys are collected: fewer than one per ``matches_per_task`` rows.
+    """
+    key = F.struct(*keys)
+    counts = table.dropna(subset=list(keys)).groupBy(key).count()
+    hot = dict(counts.where(F.col("count") > matches_per_task).collect())
+    if not hot:
+        return lookup(rows, table, keys)
+
+    is_hot = key.isin([F.struct(*(F.lit(values[name]).alias(name) for name in keys)) for values in hot])
+    salts = F.when(is_hot, math.ceil(max(hot.values()) / matches_per_task)).otherwise(1)
+    salt = F.pmod(F.hash(*table.columns, F.spark_partition_id()), salts)
+    salted = table.withColumns({"_salt": salt, "_matched": F.lit(True)})
+    repeated = rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    # A hot key has matches, though not under every salt.
+    return lookup(repeated, salted, [*keys, "_salt"]).where(F.col("_matched") | (salts == 1)).drop("_salt", "_matched")
+
+
 def as_of_lookup(
     rows: DataFrame, events: DataFrame, key: str, row_date: str, event_date: str, max_days: int
 ) -> DataFrame:

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from ebbflow.functions.calendar import in_slice, month_date, month_number
 from ebbflow.functions.states import lifecycle_state, slice_parts
 from ebbflow.operators.activity import months_in_slice
-from ebbflow.operators.joins import partitioned_by
 from ebbflow.period import Period
 
 
@@ -33,7 +32,8 @@ def rolling_counts(sales: DataFrame, period: Period, keys: Sequence[str]) -> Dat
         for part in in_part
     ]
     return (
-        partitioned_by(_occurrences(sales.where(in_slice(period)), keys), *keys)
+        _occurrences(sales.where(in_slice(period)), keys)
+        .repartition(*keys)
         .withColumn("analysis", F.explode(months_in_slice(period)))
         .groupBy(*keys, "analysis")
         .agg(*totals, F.min("first_date").alias("first_order_date"), F.max("last_date").alias("last_order_date"))

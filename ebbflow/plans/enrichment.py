@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from ebbflow.operators.joins import lookup
+from ebbflow.operators.joins import fan_out
 from ebbflow.period import HISTORY_START
 from ebbflow.plans.attribution import latest_orders, with_attribution
 from ebbflow.plans.sales import prepared_lines
@@ -26,4 +26,4 @@ def enrich(sources: Sources, since: date = HISTORY_START) -> DataFrame:
     contacts = sources.crm_interactions.selectExpr(
         *CRM_KEY, "journey AS crm_journey", "channel AS crm_channel", "interaction_group AS crm_interaction_group"
     )
-    return lookup(attributed, contacts, CRM_KEY).select(*CUSTOMER_ORDERS)
+    return fan_out(attributed, contacts, CRM_KEY).select(*CUSTOMER_ORDERS)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from ebbflow.functions.measures import money, money_sum, whole_sum
 from ebbflow.operators.activity import CUSTOMER
-from ebbflow.operators.joins import partitioned_by
 
 MIX_DIMENSIONS = ("order_year", "payment_detail", "product_type", "fulfillment_modality", "age_bracket")
 
@@ -44,7 +43,7 @@ def mix_cube(sales: DataFrame, dimensions: Sequence[str] = MIX_DIMENSIONS) -> Da
     """
     sales = sales.withColumn("order_year", F.year("order_date"))
     amounts = sales.groupBy(*dimensions).agg(*_amounts())
-    buyers = partitioned_by(sales.select(CUSTOMER, *dimensions).distinct(), CUSTOMER)
+    buyers = sales.select(CUSTOMER, *dimensions).distinct().repartition(CUSTOMER)
     customers = (
         _in_every_subset(buyers, dimensions)
         .distinct()
@@ -60,7 +59,8 @@ def mix_cube(sales: DataFrame, dimensions: Sequence[str] = MIX_DIMENSIONS) -> Da
 
 def _in_every_subset(rows: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """Repeat rows per bit mask ``rolled_up``, with its dimensions null. Unlike ``cube`` this keeps the partitioning."""
-    masked = {name: F.expr(f"if(getbit(rolled_up, {bit}) = 0, {name}, null)") for bit, name in enumerate(dimensions[::-1])}
+    bits = enumerate(reversed(dimensions))
+    masked = {name: F.expr(f"if(getbit(rolled_up, {bit}) = 0, {name}, null)") for bit, name in bits}
     return rows.withColumn("rolled_up", F.expr(f"explode(sequence(0, {2 ** len(dimensions) - 1}))")).withColumns(masked)
 
 

@@ -27,7 +27,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 
 def concurrently(spark: SparkSession, action: Callable, *arguments: Iterable) -> list:
-    """Like ``map`` for a few independent Spark actions, which fill the cores that each other's last tasks leave idle."""
+    """Like ``map`` for a few independent Spark actions, each of which uses the cores that the others leave idle."""
     with ThreadPoolExecutor() as threads:
         runs = [threads.submit(inheritable_thread_target(spark)(action), *values) for values in zip(*arguments)]
     return [run.result() for run in runs]

@@ -50,13 +50,16 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 class Scratch:
     """Intermediate tables in a new shared folder, where they outlive any executor.
 
-    Used as a context manager it removes that folder on exit. Otherwise the tables stay, as a
-    DataFrame that is returned to a caller may still have to read them.
+    Used as a context manager it removes that folder on exit. Otherwise the tables stay until the
+    application ends, as a DataFrame that is returned to a caller may still have to read them.
     """
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._folder = new_folder(spark, "scratch")
+        self._file_system, self._location = hadoop_path(spark, self._folder)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` now and return them as a stored table, cut off from their lineage."""
@@ -77,5 +80,4 @@ class Scratch:
         return self
 
     def __exit__(self, *error) -> None:
-        file_system, location = hadoop_path(self._spark, self._folder)
-        file_system.delete(location, True)
+        self._file_system.delete(self._location, True)

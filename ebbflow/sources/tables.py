@@ -38,8 +38,8 @@ def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
 class Table:
     """A Parquet folder with a declared schema, partitioned by one date or number column.
 
-    One job writes to a table at a time. Spark swaps partitions only when a write has succeeded, so
-    lost executors and failed tasks leave the table as it was.
+    One job writes to a table at a time. Only the files of successful tasks are ever published, so
+    lost executors do no harm. Partitions are swapped one by one once a write has succeeded.
     """
 
     spark: SparkSession
@@ -72,7 +72,7 @@ class Table:
         return rows.hint("rebalance", self.partition)
 
     def replace(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
+        """Replace the whole table. If the job fails for good, the table is empty until it is run again."""
         self._write(rows, "static")
 
     def replace_partition(self, rows: DataFrame, value) -> None:

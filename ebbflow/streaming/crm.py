@@ -45,8 +45,9 @@ class CrmMatches(StreamJob):
         self._within_days, self._disorder_days, self._salts = within_days, disorder_days, salts
 
     def writer(self, order_lines: DataFrame, crm_interactions: DataFrame) -> DataStreamWriter:
-        lines = self._timed(eligible_lines(order_lines), "line").withColumn("salt", (F.rand() * self._salts).cast("int"))
-        contacts = self._timed(crm_interactions, "crm").withColumn("salt", F.explode(F.lit(list(range(self._salts)))))
+        any_salt, every_salt = (F.rand() * self._salts).cast("int"), F.explode(F.lit(list(range(self._salts))))
+        lines = self._timed(eligible_lines(order_lines), "line").withColumn("salt", any_salt)
+        contacts = self._timed(crm_interactions, "crm").withColumn("salt", every_salt)
         # The bounds on instants tell Spark what to forget. Daylight saving shifts them, so they are a day wider.
         kept, paired = f"INTERVAL {self._within_days + 1} DAYS", f"INTERVAL {self._within_days} DAYS"
         return (

@@ -42,11 +42,11 @@ class FeedIngest(StreamJob):
         self.orders = self._table("orders", FLAT_ORDERS)
         self.quarantine = self._table("quarantine", {"line_text": "string", "reject_reason": "string"})
         self._loads = self._table("loads", LOADS)
-        self._line_separator = line_separator
+        self.line_separator = line_separator
 
     def watch(self, reader: DataStreamReader, source: str, folder: str) -> DataFrame:
         """The lines of the folder's text files. Any usual line end separates them, unless one was named."""
-        lines = reader.text(folder, lineSep=self._line_separator, recursiveFileLookup=True)
+        lines = reader.text(folder, lineSep=self.line_separator, recursiveFileLookup=True)
         return lines.select(_file_name().alias("file_name"), F.col("value").alias("line_text"))
 
     def writer(self, lines: DataFrame) -> DataStreamWriter:

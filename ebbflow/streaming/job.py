@@ -38,11 +38,16 @@ class StreamJob(ABC):
         """A source's Parquet files as a stream with its declared schema."""
         return reader.schema(ddl(SOURCE_TABLES[source])).parquet(folder)
 
-    def start(self, landing_dir: str, every: str | None = None, files_per_batch: int = 10_000) -> StreamingQuery:
-        """Look for new files at an interval such as ``'5 minutes'``; without one, stop when all are done."""
+    def start(self, landing_dir: str, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
+        """Look for new files at an interval such as ``'5 minutes'``; without one, stop when all are done.
+
+        A batch takes all new files unless ``files_per_batch`` is given. Files are then taken in the
+        order of their modification times, which a job with a watermark relies on.
+        """
+        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
         streams = [
-            self.watch(self.spark.readStream.option("maxFilesPerTrigger", files_per_batch), name, f"{landing_dir}/{name}")
-            for name in self.sources
+            self.watch(self.spark.readStream.options(**limit), source, f"{landing_dir}/{source}")
+            for source in self.sources
         ]
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return self.writer(*streams).option("checkpointLocation", self.progress_dir).trigger(**trigger).start()

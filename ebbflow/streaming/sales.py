@@ -98,8 +98,12 @@ class CustomerStates(StreamJob):
         states = (
             first_sightings.unionByName(sales.select(CUSTOMER, "order_date"), allowMissingColumns=True)
             .groupBy(CUSTOMER)
-            .agg(*(F.count_if(part).alias(f"total_{part}") for part in parts), F.max("order_date").alias("last_order_date"))
-            .withColumns({"lifecycle_overall": lifecycle_state(), "bucket": F.pmod(F.xxhash64(CUSTOMER), CUSTOMER_BUCKETS)})
+            .agg(
+                *(F.count_if(part).alias(f"total_{part}") for part in parts),
+                F.max("order_date").alias("last_order_date"),
+            )
+            .withColumn("lifecycle_overall", lifecycle_state())
+            .withColumn("bucket", F.pmod(F.xxhash64(CUSTOMER), CUSTOMER_BUCKETS))
         )
         growing = [*TOTALS, "last_order_date"]
         return for_each_batch(states, lambda changed, _: self.table.upsert(changed, [CUSTOMER], growing))

@@ -45,7 +45,7 @@ LINE_VALUES = {
         "Tea\r\nwith a \\ note\n",
         "",
     ],
-    "payment_method": ["credit_card", "credit_card", "Credit_Card", "store_wallet", "HEALTH_PLAN", "cash", "store_wallet "],
+    "payment_method": ["credit_card"] * 2 + ["Credit_Card", "store_wallet", "HEALTH_PLAN", "cash", "store_wallet "],
     "health_plan_name": ["Basic", "error", ""],
     "fulfillment_type": ["Counter", "Counter", "By DELIVERY"],
     "cluster_name": ["Street"] * 4 + ["At-Home"],

@@ -9,6 +9,7 @@ import pytest
 
 from ebbflow.definitions import definition
 from ebbflow.estimates import customers, distributions, queries
+from ebbflow.sources.folders import Scratch
 from tests.comparing import run_sql
 
 
@@ -52,15 +53,15 @@ def test_spend_quantiles_are_real_spends_within_one_percent_of_their_rank(spark,
 
 
 def test_store_overlap_covers_every_pair(spark, source_dir):
-    sql = f"SELECT store_name, list(customer_cpf) FROM ({definition('sales')}) WHERE store_name IS NOT NULL GROUP BY ALL"
-    buyers = {store: set(tax_ids) for store, tax_ids in run_sql(sql, source_dir)}
+    sql = f"SELECT store_name, list(customer_cpf) FROM ({definition('sales')}) GROUP BY ALL"
+    buyers = {store: set(tax_ids) for store, tax_ids in run_sql(sql, source_dir) if store is not None}
     assert_overlaps(queries.approx_store_overlap(spark, source_dir), buyers)
 
 
 def test_store_overlap_holds_its_bounds_once_the_sketches_sample(spark):
     spans = {"all": (0, 400_000), "most": (20_000, 400_000), "half": (0, 200_000), "few": (399_990, 400_010)}
     ranges = " UNION ALL ".join(f"SELECT '{store}', string(id) FROM range{span}" for store, span in spans.items())
-    estimates = customers.store_overlap(spark.sql(ranges).toDF("store", "customer_cpf"))
+    estimates = customers.store_overlap(spark.sql(ranges).toDF("store", "customer_cpf"), Scratch(spark))
     assert_overlaps(estimates, {store: set(range(*span)) for store, span in spans.items()})
 
 
@@ -79,7 +80,9 @@ def test_heavy_tax_ids_are_those_above_the_share(spark, source_dir):
 
 
 def test_heavy_tax_ids_stand_out_from_more_ids_than_the_sketch_holds(spark):
-    tax_id = "CASE WHEN id % 200 = 0 THEN 'just' WHEN id % 400 = 1 THEN 'light' WHEN id % 3 = 0 THEN '-1' ELSE string(id) END"
+    tax_id = """CASE
+        WHEN id % 200 = 0 THEN 'just' WHEN id % 400 = 1 THEN 'light' WHEN id % 3 = 0 THEN '-1' ELSE string(id)
+    END"""
     lines = spark.range(0, 600_000, 1, 6).selectExpr("DATE '2024-05-05' AS order_date", f"{tax_id} AS customer_cpf")
     found = {row.customer_cpf: row.rows_estimate for row in distributions.heavy_tax_ids(lines).collect()}
     assert found == pytest.approx({"just": 3_000, "-1": 198_500}, abs=600)

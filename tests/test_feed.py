@@ -114,7 +114,7 @@ def test_sample_orders_depend_on_the_seed_alone(spark):
 def test_sample_orders_follow_their_distributions(spark):
     orders = sample.sample_orders(spark, 20_000)
     assert dict(orders.dtypes) == FLAT_ORDERS
-    rows = orders.withColumn("type", product_type()).withColumn("price", F.col("revenue_amount").cast("double")).toPandas()
+    rows = orders.withColumns({"type": product_type(), "price": F.col("revenue_amount").cast("double")}).toPandas()
 
     assert len(rows) / 20_000 == pytest.approx(3.35, abs=0.08)
     assert rows.order_line_id.is_unique

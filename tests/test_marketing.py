@@ -48,11 +48,11 @@ def test_removal_effects_agree_with_brute_force(spark, request, sources):
     assert {row.channel_group: row.credit_share * sum(effects.values()) for row in rows} == pytest.approx(effects)
 
 
-@pytest.mark.parametrize("matrix_steps", [paths.MATRIX_STEPS, 0], ids=["solved", "iterated"])
+@pytest.mark.parametrize("matrix_channels", [paths.MATRIX_CHANNELS, 0], ids=["solved", "iterated"])
 @pytest.mark.parametrize(
     ("buyers", "effects"), [(["ana"], {"Search": 0.5, "Mail": 1.0}), ([], {"Search": None, "Mail": None})]
 )
-def test_removal_effects_of_a_small_chain(spark, matrix_steps, buyers, effects):
+def test_removal_effects_of_a_small_chain(spark, matrix_channels, buyers, effects):
     sessions = [
         visit(1, "2022-01-01", "Search"),
         visit(2, "2022-01-02", "Mail"),
@@ -62,7 +62,7 @@ def test_removal_effects_of_a_small_chain(spark, matrix_steps, buyers, effects):
     orders = frame(spark, "order_headers", [header(1, "2022-01-02", "a", buyer) for buyer in buyers])
     with Scratch(spark) as scratch:
         steps = paths.path_steps(orders, frame(spark, "web_sessions", sessions))
-        rows = paths.removal_effects(steps, scratch, matrix_steps).collect()
+        rows = paths.removal_effects(steps, scratch, matrix_channels).collect()
     assert {row.channel_group: row.removal_effect for row in rows} == pytest.approx(effects)
 
 
@@ -81,7 +81,7 @@ def test_a_tenth_of_every_state_is_held_out_whatever_the_order_of_rows(spark, me
 
 
 def test_the_control_group_is_unrelated_to_tax_ids_and_recency(spark, medium_dir):
-    groups = {row.customer_cpf: row.interaction_group for row in queries.crm_holdout_sample(spark, medium_dir).collect()}
+    groups = dict(queries.crm_holdout_sample(spark, medium_dir).drop("lifecycle_overall").collect())
     for order in ("customer_cpf", "last_order_date, customer_cpf"):
         sql = f"SELECT customer_cpf FROM ({definition('current_states')}) ORDER BY {order}"
         in_control = [groups[tax_id] == "control" for (tax_id,) in run_sql(sql, medium_dir)]

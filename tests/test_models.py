@@ -22,7 +22,7 @@ from ebbflow.sources.folders import Scratch
 from tests.comparing import assert_matches_sql, multiset, run_sql
 from tests.rows import contact, frame, line
 
-SALES = f"(SELECT *, order_date > '{BACKTEST_CUTOFF}' AS later FROM ({definition('sales')}) WHERE order_date < '2026-01-01')"
+SALES = f"(SELECT *, order_date > '2025-06-30' AS later FROM ({definition('sales')}) WHERE year(order_date) <= 2025)"
 ACTIVE = f"FROM {SALES} GROUP BY customer_cpf HAVING bool_or(order_date >= '2023-07-01' AND NOT later)"
 
 
@@ -61,7 +61,9 @@ def test_future_spend_model_beats_the_mean_and_adds_up(spark, medium_dir):
         (Outlook.future_spend, "sum(if(later, amount, 0)) AS actual_revenue", 1e9),
     ],
 )
-def test_predictions_cover_all_active_customers_and_ignore_later_rows(spark, messy_dir, scratch, predict, outcome, highest):
+def test_predictions_cover_all_active_customers_and_ignore_later_rows(
+    spark, messy_dir, scratch, predict, outcome, highest
+):
     sales = read_sales(spark, messy_dir)
     result = predict(Outlook(sales, BACKTEST_CUTOFF, scratch))
     _, prediction, actual = result.columns
@@ -174,4 +176,4 @@ def test_uplift_model_scores_every_current_customer_for_every_journey(spark, mes
         SELECT DISTINCT customer_cpf, unnest(['welcome', 'refill', 'it''s time']) AS journey
         FROM {SALES} WHERE year(order_date) >= 2024"""
     assert_matches_sql(targets.select("customer_cpf", "journey"), sql, messy_dir)
-    assert targets.toPandas()[["control_probability", "treated_probability"]].apply(lambda p: p.between(0, 1)).all(axis=None)
+    assert all(0 <= row.control_probability <= 1 and 0 <= row.treated_probability <= 1 for row in targets.collect())

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ebbflow.operators.components import FINAL_EDGES, linked_groups
-from ebbflow.operators.joins import as_of_lookup, lookup
+from ebbflow.operators.joins import as_of_lookup, fan_out, lookup
 from ebbflow.operators.ranking import latest_per_key, top_per_group, with_rank
 from ebbflow.sources.folders import Scratch
 from tests.comparing import multiset
@@ -40,12 +40,21 @@ def test_lookup_lets_spark_split_a_hot_key_against_an_aggregate(spark, settings,
         }
     )
     rows = spark.range(0, 90_000, 1, 8).selectExpr("if(id % 3 = 0, -1, id) AS key", "xxhash64(id) AS payload")
-    joined = lookup(rows, rows.groupBy("key").count(), ["key"]).agg(F.max("count"), F.count("payload"), F.max("payload"))
+    joined = lookup(rows, rows.groupBy("key").count(), ["key"]).agg(F.max("count"), F.count("*"), F.max("payload"))
     assert joined.collect()[0][:2] == (30_000, 90_000)
     joined.explain()
     assert "skew=true" in capsys.readouterr().out
 
 
+def test_fan_out_spreads_the_matches_of_a_hot_key_and_keeps_them_all(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = spark.createDataFrame([(-1, "a"), (-1, "b"), (1, "c"), (-5, "d"), (None, "e")], "key long, name string")
+    table = spark.range(0, 3000, 1, 6).selectExpr("if(id % 3 = 0, -1, nullif(id, 2)) AS key", "id % 2 AS payload")
+    joined = fan_out(rows, table, ["key"], matches_per_task=50)
+    assert multiset(joined) == multiset(rows.join(table, "key", "left"))
+    assert max(multiset(joined.select(F.spark_partition_id())).values()) < 1200
+
+
 def test_as_of_lookup_agrees_with_brute_force(spark):
     random, keys = Random(1), ["a", "b", None]
     days = [date(1969, 11, 1) + timedelta(number) for number in range(150)]
@@ -53,7 +62,8 @@ def test_as_of_lookup_agrees_with_brute_force(spark):
     rows = [(key, day) for key in [*keys, "c"] for day in days]
 
     def latest(key: str | None, day: date) -> date | None:
-        return max((seen for other, seen in events if key and other == key and 0 <= (day - seen).days <= 9), default=None)
+        recent = [seen for other, seen in events if key and other == key and 0 <= (day - seen).days <= 9]
+        return max(recent, default=None)
 
     found = as_of_lookup(
         spark.createDataFrame(rows, "key string, day date"),

@@ -8,7 +8,6 @@ from itertools import product
 from random import Random
 
 import pytest
-from pyspark.sql import functions as F
 
 from ebbflow.functions.states import lifecycle_state
 from ebbflow.lifecycle.monthly import current_states
@@ -100,8 +99,8 @@ def test_customer_stories(spark):
     rows = [line(line_id, day, story) for story, bought in purchases.items() for line_id, day in bought]
     runs = spells(as_sales(frame(spark, "order_lines", rows)), Period(date(2022, 1, 1), date(2027, 12, 1)))
     stories = defaultdict(list)
-    for story, text in runs.orderBy("valid_from").select(CUSTOMER, F.expr("months || ' ' || lifecycle_overall")).collect():
-        stories[story].append(text)
+    for run in runs.orderBy("valid_from").collect():
+        stories[run.customer_cpf].append(f"{run.months} {run.lifecycle_overall}")
     assert stories == {
         "once": ["1 new", "23 inactive", "1 churned"],
         "twice in a month": ["1 new", "23 recurring", "1 churned"],

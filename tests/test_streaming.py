@@ -12,9 +12,10 @@ from ebbflow.streaming.attribution import LastTouches, OrderAttribution
 from ebbflow.streaming.crm import CrmMatches
 from ebbflow.streaming.feed import FeedIngest
 from ebbflow.streaming.job import StreamJob
+from ebbflow.streaming.replay import replay
 from ebbflow.streaming.sales import CustomerStates, DailySales
 from tests.comparing import multiset, partition_files
-from tests.rows import contact, header, land, line, visit
+from tests.rows import contact, header, land, line, visit, write_sources
 from tests.test_feed import record
 
 
@@ -60,7 +61,8 @@ def test_orders_are_attributed_whichever_side_comes_first(spark, output, landing
     job = OrderAttribution(spark, output)
     orders = [header(1, "2022-01-01", "a"), header(3, "2022-03-01", "c", customer_id=None)]
     job.catch_up(land(landing, order_headers=orders, web_sessions=[visit(1, "2022-02-01", "Search")]))
-    assert multiset(job.result().select("order_id", "channel_group")) == {(1, "Unidentified"): 1, (3, "Unidentified"): 1}
+    attributed = multiset(job.result().select("order_id", "channel_group"))
+    assert attributed == {(1, "Unidentified"): 1, (3, "Unidentified"): 1}
 
     orders += [header(2, "2022-02-01", "b"), header(1, "2022-01-01", "a", order_status="CANCELLED")]
     sessions = [visit(1, "2022-01-01", "Mail"), visit(0, "2022-02-01", "Social")]
@@ -100,11 +102,13 @@ def test_crm_matches_span_exactly_thirty_days_and_old_rows_are_forgotten(spark,
     settings({"spark.sql.session.timeZone": "Europe/Lisbon"})
     job = CrmMatches(spark, output, salts=salts)
     lines = [line("a", "2022-03-01")] * 5 + [line(None, "2022-03-01")]
-    job.catch_up(land(landing, order_lines=lines, crm_interactions=[contact(name, "2022-03-01") for name in ("b", None)]))
+    contacts = [contact("b", "2022-03-01"), contact(None, "2022-03-01")]
+    job.catch_up(land(landing, order_lines=lines, crm_interactions=contacts))
 
     lines = [line("b", "2022-03-31"), line("b", "2022-03-31", loaded_at="2022-03-31 00:00:00.000001")]
     contacts = [contact("a", "2022-03-31")] * 2 + [contact("a", "2022-03-31 00:00:00.000001")]
-    land(landing, order_lines=[*lines, line("y", "2023-01-01")], crm_interactions=[*contacts, contact("z", "2023-01-01")])
+    land(landing, order_lines=lines, crm_interactions=contacts)
+    land(landing, order_lines=[line("y", "2023-01-01")], crm_interactions=[contact("z", "2023-01-01")])
     query = job.start(str(landing))
     query.awaitTermination()
 
@@ -133,3 +137,12 @@ def test_every_feed_file_is_loaded_once(spark, output, landing):
         ('"open', "shape"): 1,
         (record(quantity="many"), "value"): 1,
     }
+
+
+def test_a_job_goes_on_after_a_replay_but_refuses_a_second_one(spark, tmp_path, output, landing):
+    job, history = DailySales(spark, output), write_sources(tmp_path / "history", order_lines=[line("a", "2022-01-01")])
+    replay(job, history, str(landing), deliveries=1)
+    job.catch_up(land(landing, order_lines=[line("b", "2022-01-01")]))
+    with pytest.raises(ValueError, match="new folders"):
+        replay(job, history, str(landing))
+    assert job.result().select("line_rows").collect() == [(2,)]
