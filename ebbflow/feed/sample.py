@@ -19,7 +19,7 @@ from ebbflow.period import REPORTING_PERIOD, Period
 from ebbflow.sources.schemas import FLAT_ORDERS, casts
 
 # The values that are drawn: evenly from a tuple, by weight from a dictionary.
-BRANDS = ("Harbour Premium", "Harbour Express", "Harbour Pro")
+BRANDS = ("Brightwell", "Corner Care", "Fitworks")
 REGIONS = ("Coast", "Highlands", "Islands", "Plains", "Valley")
 STORES = 30
 GENDERS = ("F", "M", "U")
