@@ -53,6 +53,18 @@ def run_refresh(
     refresh.refresh(spark, sources, output, start, run_date)
 
 
+def run_update(
+    spark: SparkSession,
+    sources: str,
+    output: str,
+    loaded_from: datetime,
+    start: date = HISTORY_START,
+    run_date: date | None = None,
+) -> None:
+    """Merge newly loaded rows, then classify and publish the months that they bear on."""
+    refresh.update(spark, sources, output, loaded_from, start, run_date)
+
+
 def run_build(spark: SparkSession, sources: str, output: str) -> None:
     """Replace the enriched table."""
     enriched.build(read_sources(spark, sources), enriched.enriched_table(spark, output))
@@ -136,6 +148,7 @@ def run_sample(spark: SparkSession, output: str, customers: int = 800, seed: int
 
 COMMANDS = {
     "refresh": run_refresh,
+    "update": run_update,
     "build": run_build,
     "merge-late": run_merge_late,
     "load-month": run_load_month,

@@ -9,7 +9,7 @@ WITH churned AS (
         bool_or(order_month > analysis_month) AS returned
     FROM overall_states
     JOIN sales USING (customer_cpf)
-    WHERE lifecycle_overall = 'churned'
+    WHERE lifecycle_overall = 'churned' AND year(order_date) <= 2025
     GROUP BY analysis_month, customer_cpf
 )
 SELECT

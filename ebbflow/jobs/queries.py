@@ -62,7 +62,7 @@ def customer_orders_late_merge(
     """Rehearse merging the later source rows into the enriched table, and return what changed per order date."""
     sources, table = read_sources(spark, source_dir), enriched_table(spark, new_folder(spark, "tables"))
     build(sources.where(~loaded_since(loaded_from)), table)
-    return merge_late_rows(sources, loaded_from, table)
+    return merge_late_rows(sources, loaded_from, table).changes
 
 
 def order_headers_upsert(spark: SparkSession, source_dir: str, loaded_from: datetime = SECOND_LOAD_FROM) -> DataFrame:

@@ -5,39 +5,43 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import SparkConf, SparkContext, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# Settings that cannot be changed once the session has started.
+STARTUP_SETTINGS = {
+    # The classification alone generates more classes than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python call site of every column costs more than building the column.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
+# Settings that apply unless the cluster or ``spark-submit`` names other values. No result depends on them.
+RECOMMENDED_SETTINGS = {
     # Adaptive execution sizes shuffle partitions and splits the hot keys of joins.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Shuffled rows are unfolded into months afterwards, so even small partitions are worth a task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # The classification alone generates more classes than Spark keeps by default.
-    "spark.sql.codegen.cache.maxEntries": "1000",
     # Streaming state is kept on disk, where it can outgrow the executors' memory.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
-    # Recording the Python call site of every column costs more than building the column.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start a session with ``settings``, then those of ``spark-submit``, then the recommended ones."""
-    given = (settings or {}) | ({"spark.master": master} if master else {})
-    # A configuration only shows what was submitted once the JVM has been reached.
-    SparkContext._ensure_initialized(conf=SparkConf().setAll(given.items()))
-    conf = SparkConf().setAll(given.items())
-    for key, value in SETTINGS.items():
-        conf.setIfMissing(key, value)
-    return SparkSession.builder.appName("ebbflow").config(conf=conf).getOrCreate()
+    """Start a session with the recommended settings; ``spark-submit`` names the master by default."""
+    builder = SparkSession.builder.appName("ebbflow").config(map=STARTUP_SETTINGS | (settings or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    named = spark.sparkContext.getConf()
+    for key, value in RECOMMENDED_SETTINGS.items():
+        if not named.contains(key):
+            spark.conf.set(key, value)
+    return spark
 
 
 def concurrently(spark: SparkSession, action: Callable, *arguments: Iterable) -> list:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from ebbflow.sources import folders
 from ebbflow.sources.schemas import Schema, casts, ddl
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_LISTING_LOCK = Lock()
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
@@ -134,9 +136,10 @@ class Table:
 @contextmanager
 def _one_listing_task_per_core(spark: SparkSession) -> Iterator[None]:
     """List partitions in one wave of tasks; Spark's default of a task per folder takes far longer."""
-    configured = spark.conf.get(_LISTING_TASKS)
-    spark.conf.set(_LISTING_TASKS, min(int(configured), spark.sparkContext.defaultParallelism))
-    try:
-        yield
-    finally:
-        spark.conf.set(_LISTING_TASKS, configured)
+    with _LISTING_LOCK:
+        configured = spark.conf.get(_LISTING_TASKS)
+        spark.conf.set(_LISTING_TASKS, min(int(configured), spark.sparkContext.defaultParallelism))
+        try:
+            yield
+        finally:
+            spark.conf.set(_LISTING_TASKS, configured)

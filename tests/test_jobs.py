@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ebbflow.definitions import definition
 from ebbflow.jobs import classification, enriched, order_headers, state_history
-from ebbflow.jobs.refresh import refresh
+from ebbflow.jobs.refresh import refresh, update
 from ebbflow.lifecycle.movements import spells
 from ebbflow.period import Period
 from ebbflow.plans.sales import as_sales, read_sales
@@ -85,6 +85,25 @@ def test_a_refresh_replaces_what_an_earlier_one_left(spark, tmp_path):
     assert classification.classification_table(spark, output).read().count() == 1
 
 
+def test_an_interrupted_update_ends_where_a_full_refresh_would(spark, tmp_path):
+    early = [line("a", "2022-01-10"), line("b", "2022-04-10", "bo")]
+    late = [line("c", "2022-03-10", loaded_at="2022-06-01", product_category="Device"), line("d", "2022-06-10", "cy")]
+    output, last_run = str(tmp_path / "output"), datetime(2022, 4, 30)
+    refresh(spark, write_sources(tmp_path / "then", order_lines=early), output, run_date=last_run.date())
+    table = classification.classification_table(spark, output)
+    files = partition_files(table)
+
+    # The first attempt stops after its merge, so the second finds the enriched table up to date.
+    source_dir = write_sources(tmp_path / "now", order_lines=early + late)
+    enriched.merge_late_rows(read_sources(spark, source_dir), last_run, enriched.enriched_table(spark, output))
+    marts = update(spark, source_dir, output, last_run, run_date=date(2025, 12, 31))
+
+    assert_holds_months(table, source_dir, "2022-01-01", "2025-12-01")
+    for name, rows in marts.items():
+        assert_matches_sql(spark.read.parquet(f"{output}/{name}").select(rows.columns), definition(name), source_dir)
+    assert {month for month in files if partition_files(table)[month] == files[month]} == {"2022-01-01", "2022-02-01"}
+
+
 def test_a_failed_stage_stops_the_refresh(spark, tmp_path):
     with pytest.raises(AnalysisException):
         refresh(spark, str(tmp_path / "missing"), str(tmp_path / "output"))
@@ -97,7 +116,7 @@ def test_merging_late_rows_equals_a_rebuild_and_reports_the_difference(spark, me
     enriched.build(sources.where(~loaded_since(cutoff)), table)
     before, files = multiset(table.read()), partition_files(table)
 
-    report = multiset(enriched.merge_late_rows(sources, cutoff, table))
+    report = multiset(enriched.merge_late_rows(sources, cutoff, table).changes)
 
     assert_matches_sql(table.read(), definition("customer_orders"), messy_dir)
     after = multiset(table.read())
@@ -107,7 +126,7 @@ def test_merging_late_rows_equals_a_rebuild_and_reports_the_difference(spark, me
     merged_files = partition_files(table)
     assert {day for day in merged_files if merged_files[day] != files.get(day)} == {str(day) for day in changed}
 
-    assert enriched.merge_late_rows(sources, cutoff, table).isEmpty()
+    assert enriched.merge_late_rows(sources, cutoff, table).changes.isEmpty()
     assert partition_files(table) == merged_files
 
 
@@ -125,7 +144,7 @@ def test_every_kind_of_late_row_changes_its_old_date_and_no_other(spark, tmp_pat
     enriched.build(sources.where(F.year("loaded_at") == 2022), table)
     calm = partition_files(table)[days["calm"]]
 
-    report = enriched.merge_late_rows(sources, datetime(2023, 1, 1), table)
+    report = enriched.merge_late_rows(sources, datetime(2023, 1, 1), table).changes
     assert sorted(tuple(row[1:]) for row in report.collect()) == [(1, 1, 1, 1)] * 3 + [(1, 2, 2, 1)]
     assert partition_files(table)[days["calm"]] == calm
 
