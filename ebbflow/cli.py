@@ -127,13 +127,13 @@ def run_query(
     start: date = REPORTING_PERIOD.start,
     end: date | None = None,
 ) -> None:
-    """Run a query from the list; store its result under its name, or show the first rows."""
+    """Run a query from the list; store its result in <output>/results, or show the first rows."""
     query = all_queries()[name]
     settings = {"period": Period(start, end or REPORTING_PERIOD.end), "cutoff": end, "output_dir": output}
     taken = inspect.signature(query).parameters
     result = query(spark, sources, **{key: value for key, value in settings.items() if value and key in taken})
     if output:
-        store(result, f"{output}/{name}")
+        store(result, f"{output}/results/{name}")
     else:
         result.show(truncate=40)
 

@@ -2,6 +2,14 @@
 
 A *timeline* holds the facts that :data:`~ebbflow.functions.states.RULE` asks for, ``roll``, ``more``
 and ``hist``, and whether the slice has ``rows`` at all. Each is a mask with one bit per analysis month.
+For example, with a window of four months, and purchases in February and April:
+
+           Jan  Feb  Mar       Apr        May        Jun       Jul       Aug      Sep
+    rows   0    1    1         1          1          1         1         1        0
+    roll   0    0    1         1          1          1         1         0        0
+    more   0    1    0         1          1          0         0         0        0
+    hist   0    0    0         0          0          1         0         1        0
+    state       new  inactive  recurring  recurring  inactive  inactive  churned
 
 Each row of :func:`~ebbflow.operators.activity.monthly_activity` sets the bits of the months that it
 bears on, and the timeline is their OR. So the work grows with the months in which customers bought,
@@ -74,29 +82,32 @@ def _with_twice_since(activity: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _timeline(period: Period, over: str = "") -> str:
     """SQL that aggregates activity rows into their timeline."""
-    fields = []
-    for start in _words(period):
-        # Subtracting the bit of one month from that of a later one sets the bits from the first up to the second.
-        own, following, ages, leaves, pair_ages = (
-            f"shiftleft(1L, least(greatest({month} + {offset - start}, 0), {MONTHS_PER_WORD}))"
-            for month, offset in (
-                ("month", 0),
-                ("month", 1),
-                ("month", period.window_months),
-                ("month", period.reach + 1),
-                ("_twice_since", period.window_months),
-            )
-        )
-        masks = {
-            "rows": f"{leaves} - {own}",
-            "roll": f"if(min_id IS NULL, 0L, {ages} - {following})",
-            "more": f"if(min_id IS NULL, 0L, greatest({following}, {pair_ages}) - {own})",
-            "hist": f"if(min_id IS NULL, 0L, {leaves} - {ages})",
-        }
-        fields += [f"bit_or({bits}) {over} AS {mask}_{start}" for mask, bits in masks.items()]
+    fields = [
+        f"bit_or({bits}) {over} AS {mask}_{start}"
+        for start in _words(period)
+        for mask, bits in _bits_of_row(period, start).items()
+    ]
     return f"struct({', '.join(fields)})"
 
 
+def _bits_of_row(period: Period, start: int) -> dict[str, str]:
+    """SQL for the bits that an activity row sets in each mask's word that begins with month ``start``."""
+
+    def months(first: str, until: str) -> str:
+        """The bits of the months from ``first`` up to but excluding ``until``."""
+        low, high = (f"least(greatest({month} - {start}, 0), {MONTHS_PER_WORD})" for month in (first, until))
+        return f"shiftleft(1L, {high}) - shiftleft(1L, {low})"
+
+    enters_history, leaves_slice = f"month + {period.window_months}", f"month + {period.reach + 1}"
+    facts = {
+        "roll": months("month + 1", enters_history),
+        "more": months("month", f"greatest(month + 1, _twice_since + {period.window_months})"),
+        "hist": months(enters_history, leaves_slice),
+    }
+    of_line_ids = {name: f"if(min_id IS NULL, 0L, {bits})" for name, bits in facts.items()}
+    return of_line_ids | {"rows": months("month", leaves_slice)}
+
+
 def _words(period: Period) -> range:
     """The first month of each word of a mask."""
     return range(period.first, period.last + 1, MONTHS_PER_WORD)

@@ -10,60 +10,75 @@ from pyspark.sql import DataFrame, SparkSession
 from ebbflow.session import concurrently
 
 
-def hadoop_path(spark: SparkSession, path: str):
-    """The Hadoop file system that serves ``path``, and the path as that file system takes it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+def exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a path or glob pattern."""
+    file_system, location = _hadoop_path(spark, pattern)
+    return bool(file_system.globStatus(location))
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at ``path``."""
-    file_system, location = hadoop_path(spark, path)
-    return file_system.exists(location)
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    file_system, location = _hadoop_path(spark, pattern)
+    return [entry.getPath().toString() for entry in file_system.globStatus(location) or ()]
 
 
-def names_in(spark: SparkSession, folder: str) -> set[str]:
-    """The names of a folder's entries; none if it does not exist."""
-    file_system, location = hadoop_path(spark, folder)
-    if not file_system.exists(location):
-        return set()
-    return {entry.getPath().getName() for entry in file_system.listStatus(location)}
+def first_matching(spark: SparkSession, pattern: str) -> str | None:
+    """One of the paths that match a glob pattern, however many do."""
+    file_system, location = _hadoop_path(spark, pattern)
+    entries = file_system.globStatus(location)
+    return entries[0].getPath().toString() if entries else None
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
-    file_system, location = hadoop_path(spark, path)
+    file_system, location = _hadoop_path(spark, path)
     file_system.create(location).close()
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path below ``spark.checkpoint.dir``, the folder that all executors share."""
+def shared_folder(spark: SparkSession) -> str:
+    """``spark.checkpoint.dir``, which all executors share. Only a local session may do without the setting."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ebbflow-"))
         root = spark.sparkContext.getCheckpointDir()
-    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return root.rstrip("/")
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+class OwnFolder:
+    """A folder that is created here, under a new name. Such folders are all that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        self.path = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+        self._file_system, self._location = _hadoop_path(spark, self.path)
+        self._file_system.mkdirs(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder with all that was put in it."""
+        self._file_system.delete(self._location, True)
 
 
-class Scratch:
-    """Intermediate tables in a new shared folder, where they outlive any executor.
+class Scratch(OwnFolder):
+    """Intermediate tables in the shared folder, where they outlive any executor.
 
-    Used as a context manager it removes that folder on exit. Otherwise the tables stay until the
-    application ends, as a DataFrame that is returned to a caller may still have to read them.
+    Used as a context manager it removes them on exit. Otherwise they stay until the application
+    ends, as a DataFrame that is returned to a caller may still have to read them.
     """
 
     def __init__(self, spark: SparkSession):
+        super().__init__(spark, shared_folder(spark), "scratch")
         self._spark = spark
-        self._folder = new_folder(spark, "scratch")
-        self._file_system, self._location = hadoop_path(spark, self._folder)
-        self._file_system.mkdirs(self._location)
         self._file_system.deleteOnExit(self._location)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` now and return them as a stored table, cut off from their lineage."""
-        path = f"{self._folder}/{uuid.uuid4().hex}"
+        path = f"{self.path}/{uuid.uuid4().hex}"
         rows.write.parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -80,4 +95,10 @@ class Scratch:
         return self
 
     def __exit__(self, *error) -> None:
-        self._file_system.delete(self._location, True)
+        self.remove()
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    """The Hadoop file system that serves ``path``, and the path as that file system takes it."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

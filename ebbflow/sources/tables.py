@@ -51,14 +51,11 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table's rows, with columns in declared order; none before the first write."""
-        if not folders.exists(self.spark, self.path):
-            return no_rows(self.spark, self.schema)
-        with _one_listing_task_per_core(self.spark):
-            return self.spark.read.schema(ddl(self.schema)).parquet(self.path).select(*self.schema)
+        return self._read(self.path)
 
     def read_partitions(self, values: Sequence) -> DataFrame:
-        """The rows of some partitions, without scanning the others."""
-        return self.read().where(self.in_partitions(values))
+        """The rows of some partitions, without listing the files of the others."""
+        return self._read(self._folder("{" + ",".join(map(str, values)) + "}"))
 
     def in_partitions(self, values: Sequence) -> Column:
         """Whether a row belongs to one of the given partitions."""
@@ -84,27 +81,33 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame, values: Iterable) -> None:
         """Replace the given partitions with ``rows``, emptying those that get none."""
-        earlier = {value: folders.names_in(self.spark, self._folder(value)) for value in values}
+        earlier = {value: folders.first_matching(self.spark, f"{self._folder(value)}/part-*") for value in values}
         self._write(rows, "dynamic")
-        for value, files in earlier.items():
-            # Every write names its files anew, so the same names mean that no row came.
-            if files and files == folders.names_in(self.spark, self._folder(value)):
+        for value, file in earlier.items():
+            # Every write names its files anew, so an earlier file is only left where no row came.
+            if file and folders.exists(self.spark, file):
                 self.replace_partition(no_rows(self.spark, self.schema), value)
 
     def rewrite_partitions(self, rows: DataFrame, values: Iterable = ()) -> None:
         """Replace partitions with rows that were computed from those same partitions.
 
-        Such rows cannot be computed again once the swap has begun, so they are stored first. If the
-        process dies during the swap, :meth:`recover` completes it from that copy.
+        Such rows cannot be computed again once the swap has begun, so they are staged first and marked
+        as pending. If the process dies during the swap, :meth:`recover` completes it from that copy.
         """
-        self.clustered(rows.selectExpr(*casts(self.schema))).write.mode("overwrite").parquet(self._staged)
-        self._publish_staged(values)
+        staged = folders.OwnFolder(self.spark, self.path, "_staged")
+        stored = store(self.clustered(rows.selectExpr(*casts(self.schema))), f"{staged.path}/rows")
+        pending = folders.OwnFolder(self.spark, staged.path, "pending")
+        self.replace_partitions(stored, values)
+        pending.remove()
+        staged.remove()
 
     def recover(self) -> None:
         """Complete an interrupted :meth:`rewrite_partitions`. Call it before reading rows to rewrite."""
-        markers = folders.names_in(self.spark, self._staged)
-        if "_SUCCESS" in markers and "_PUBLISHED" not in markers:
-            self._publish_staged(())
+        for pending in folders.matching(self.spark, f"{self.path}/_staged-*/pending-*"):
+            if not folders.exists(self.spark, f"{pending}/recovered"):
+                staged = f"{pending.rpartition('/')[0]}/rows"
+                self.replace_partitions(self.spark.read.schema(ddl(self.schema)).parquet(staged), ())
+                folders.touch(self.spark, f"{pending}/recovered")
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
         """Insert new keys and keep, for known ones, the row that is greatest by ``order``.
@@ -117,13 +120,12 @@ class Table:
         if touched := self.partitions_of(rows):
             self.rewrite_partitions(latest_per_key(self.read_partitions(touched).union(rows), keys, order))
 
-    @property
-    def _staged(self) -> str:
-        return f"{self.path}/_staged"
-
-    def _publish_staged(self, values: Iterable) -> None:
-        self.replace_partitions(self.spark.read.schema(ddl(self.schema)).parquet(self._staged), values)
-        folders.touch(self.spark, f"{self._staged}/_PUBLISHED")
+    def _read(self, pattern: str) -> DataFrame:
+        if not folders.exists(self.spark, pattern):
+            return no_rows(self.spark, self.schema)
+        with _one_listing_task_per_core(self.spark):
+            reader = self.spark.read.schema(ddl(self.schema)).option("basePath", self.path)
+            return reader.parquet(pattern).selectExpr(*self.schema)
 
     def _folder(self, value) -> str:
         return f"{self.path}/{self.partition}={value}"

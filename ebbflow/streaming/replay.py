@@ -6,10 +6,13 @@ each and then stops, so each later run resumes from saved progress, as the live
 
 from __future__ import annotations
 
+from datetime import datetime, time
+from itertools import pairwise
+
 from pyspark.sql import functions as F
 
 from ebbflow.sources import folders
-from ebbflow.sources.warehouse import read_source
+from ebbflow.sources.warehouse import loaded_since, read_source
 from ebbflow.streaming.feed import FeedIngest
 from ebbflow.streaming.job import StreamJob
 
@@ -20,13 +23,12 @@ def replay(job: StreamJob, source_dir: str, landing_dir: str, deliveries: int =
     """Deliver the job's sources in the order of ``loaded_at``, all cut at the same days into parts of similar size."""
     _require_unused(job, landing_dir)
     sources = {name: read_source(job.spark, source_dir, name) for name in job.sources}
-    day = F.unix_date(F.to_date("loaded_at"))
-    quantiles = F.percentile_approx(day, [part / deliveries for part in range(deliveries)], 100)
-    (starts,) = sources[job.sources[0]].agg(quantiles).first()
-    delivery_of_row = sum(((day >= start).cast("int") for start in (starts or [])[1:]), F.lit(0))
-    for delivery in range(deliveries):
+    quantiles = F.percentile_approx(F.to_date("loaded_at"), [part / deliveries for part in range(deliveries)], 100)
+    (first_days,) = sources[job.sources[0]].agg(quantiles).first()
+    cuts = [loaded_since(datetime.combine(day, time.min)) for day in (first_days or [])[1:]]
+    for from_cut, from_next_cut in pairwise([F.lit(True), *cuts, F.lit(False)]):
         for name, rows in sources.items():
-            rows.where(delivery_of_row == delivery).write.mode("append").parquet(f"{landing_dir}/{name}")
+            rows.where(from_cut & ~from_next_cut).write.mode("append").parquet(f"{landing_dir}/{name}")
         job.catch_up(landing_dir)
 
 

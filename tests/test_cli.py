@@ -46,5 +46,5 @@ def test_every_command_runs_on_sample_data(spark, tmp_path):
     classification = classification_table(spark, str(output))
     assert classification.partitions_of(classification.read()) == [date(2024, month, 1) for month in (1, 2, 3, 4)]
     assert rows("customer_orders") == rows("current_orders") == rows("order_feed/orders") > 12
-    assert rows("customer_snapshot") == 12
+    assert rows("results/customer_snapshot") == 12
     assert rows("state_history") > 0

@@ -29,6 +29,11 @@ def test_a_table_is_empty_before_its_first_write(spark, tmp_path):
     assert (rows.dtypes, rows.count()) == ([("day", "date"), ("name", "string")], 0)
 
 
+@pytest.mark.parametrize(("parts", "keys"), [([], ""), ([9], ""), ([2], "b"), ([1, 3, 9], "ac")])
+def test_reading_partitions_skips_those_that_do_not_exist(table, parts, keys):
+    assert sorted(row.key for row in table.read_partitions(parts).collect()) == list(keys)
+
+
 def test_replace_leaves_no_old_partitions_whatever_the_session_says(table, settings):
     settings({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
     table.replace(rows_for(table, "(3, 'z', 1)"))
@@ -48,6 +53,7 @@ def test_upsert_keeps_the_greater_row_and_can_be_repeated(table):
         table.upsert(rows_for(table, "(1, 'a', 0), (2, 'b', 2), (2, 'b', 2), (4, 'd', 1)"), ["key"], ["version"])
         assert multiset(table.read()) == {(1, "a", 1): 1, (2, "b", 2): 1, (3, "c", 1): 1, (4, "d", 1): 1}
     assert partition_files(table)["3"] == before["3"]
+    assert list(Path(table.path).glob("_staged*")) == []
 
 
 def test_a_partition_lost_in_the_middle_of_a_swap_is_recovered(table, monkeypatch):
@@ -59,8 +65,9 @@ def test_a_partition_lost_in_the_middle_of_a_swap_is_recovered(table, monkeypatc
         patch.setattr(Table, "replace_partitions", die_between_delete_and_rename)
         table.upsert(rows_for(table, "(1, 'n', 1)"), ["key"], ["version"])
 
-    table.upsert(rows_for(table, "(1, 'n', 1)"), ["key"], ["version"])
-    assert multiset(table.read_partitions([1])) == {(1, "a", 1): 1, (1, "n", 1): 1}
+    for later_load in ("(1, 'n', 2)", "(2, 'b', 2)"):
+        table.upsert(rows_for(table, later_load), ["key"], ["version"])
+        assert multiset(table.read_partitions([1])) == {(1, "a", 1): 1, (1, "n", 2): 1}
 
 
 def test_scratch_removes_its_own_folder_and_no_other(spark):
