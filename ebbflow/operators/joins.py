@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ebbflow.operators.salting import ROWS_PER_TASK, Salts, hot_keys
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", nulls_match: bool = False
@@ -27,26 +28,19 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def fan_out(rows: DataFrame, table: DataFrame, keys: Sequence[str], matches_per_task: int = 1_000_000) -> DataFrame:
+def fan_out(rows: DataFrame, table: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """A left :func:`lookup` in a table that may hold any number of rows for one key.
 
-    Spark cannot split the right side of a left join, so its keys are counted first. The rows of a key
-    with too many are salted, and the left rows with that key are repeated for every salt. Only such
-    keys are collected: fewer than one per ``matches_per_task`` rows.
+    Spark cannot split the right side of a left join, so its keys are counted first and the hot ones salted.
     """
-    key = F.struct(*keys)
-    counts = table.dropna(subset=list(keys)).groupBy(key).count()
-    hot = dict(counts.where(F.col("count") > matches_per_task).collect())
-    if not hot:
+    salts = Salts(hot_keys(table, keys, rows_per_task))
+    if not salts.needed:
         return lookup(rows, table, keys)
-
-    is_hot = key.isin([F.struct(*(F.lit(values[name]).alias(name) for name in keys)) for values in hot])
-    salts = F.when(is_hot, math.ceil(max(hot.values()) / matches_per_task)).otherwise(1)
-    salt = F.pmod(F.hash(*table.columns, F.spark_partition_id()), salts)
-    salted = table.withColumns({"_salt": salt, "_matched": F.lit(True)})
-    repeated = rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    lot = F.hash(*table.columns, F.spark_partition_id())
+    salted = table.withColumns({"_salt": salts.one(lot), "_matched": F.lit(True)})
+    joined = lookup(rows.withColumn("_salt", salts.every()), salted, [*keys, "_salt"])
     # A hot key has matches, though not under every salt.
-    return lookup(repeated, salted, [*keys, "_salt"]).where(F.col("_matched") | (salts == 1)).drop("_salt", "_matched")
+    return joined.where(F.col("_matched") | ~salts.is_hot).drop("_salt", "_matched")
 
 
 def as_of_lookup(

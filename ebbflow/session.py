@@ -1,9 +1,11 @@
-"""Starting a Spark session, and running independent actions in it side by side."""
+"""Starting a Spark session, changing its settings, and running independent actions in it side by side."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import RLock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -32,6 +34,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_SETTING_LOCK = RLock()
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; ``spark-submit`` names the master by default."""
@@ -44,6 +48,18 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return spark
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: int | str) -> Iterator[None]:
+    """Change a setting for a call that reads it at once. Threads take turns, so that each restores the right value."""
+    with _SETTING_LOCK:
+        configured = spark.conf.get(key)
+        spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(key, configured)
+
+
 def concurrently(spark: SparkSession, action: Callable, *arguments: Iterable) -> list:
     """Like ``map`` for a few independent Spark actions, each of which uses the cores that the others leave idle."""
     with ThreadPoolExecutor() as threads:

@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbflow.operators.ranking import latest_per_key
-from ebbflow.session import concurrently
+from ebbflow.session import concurrently, setting
 from ebbflow.sources import folders
 from ebbflow.sources.schemas import Schema, casts, ddl
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_LISTING_LOCK = Lock()
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
@@ -38,7 +35,7 @@ def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet folder with a declared schema, partitioned by one date or number column.
+    """A Parquet folder with a declared schema, partitioned by one column of dates, numbers or plain words.
 
     One job writes to a table at a time. Only the files of successful tasks are ever published, so
     lost executors do no harm. Partitions are swapped one by one once a write has succeeded.
@@ -123,7 +120,8 @@ class Table:
     def _read(self, pattern: str) -> DataFrame:
         if not folders.exists(self.spark, pattern):
             return no_rows(self.spark, self.schema)
-        with _one_listing_task_per_core(self.spark):
+        # Folders are listed in one wave of tasks. Spark's default of a task for each takes far longer.
+        with setting(self.spark, _LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
             reader = self.spark.read.schema(ddl(self.schema)).option("basePath", self.path)
             return reader.parquet(pattern).selectExpr(*self.schema)
 
@@ -133,15 +131,3 @@ class Table:
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         writer = rows.selectExpr(*casts(self.schema)).write.mode("overwrite").partitionBy(self.partition)
         writer.option("partitionOverwriteMode", overwrite_mode).parquet(self.path)
-
-
-@contextmanager
-def _one_listing_task_per_core(spark: SparkSession) -> Iterator[None]:
-    """List partitions in one wave of tasks; Spark's default of a task per folder takes far longer."""
-    with _LISTING_LOCK:
-        configured = spark.conf.get(_LISTING_TASKS)
-        spark.conf.set(_LISTING_TASKS, min(int(configured), spark.sparkContext.defaultParallelism))
-        try:
-            yield
-        finally:
-            spark.conf.set(_LISTING_TASKS, configured)

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from ebbflow.operators.salting import ROWS_PER_TASK, Salts, hot_keys
 from ebbflow.plans.enrichment import CRM_KEY
 from ebbflow.plans.sales import eligible_lines
 from ebbflow.sources.schemas import Schema, ddl
+from ebbflow.sources.tables import Table
 from ebbflow.streaming.job import StreamJob
 
 CRM_MATCHES: Schema = {
@@ -22,6 +24,7 @@ CRM_MATCHES: Schema = {
     "interaction_group": "string",
     "crm_loaded_at": "timestamp_ntz",
 }
+HOT_KEYS: Schema = {"side": "string", **dict.fromkeys(CRM_KEY, "string"), "salts": "bigint"}
 
 
 class CrmMatches(StreamJob):
@@ -30,28 +33,36 @@ class CrmMatches(StreamJob):
     Files are expected in the order of ``loaded_at``, give or take ``disorder_days``. Watermarks then
     let the join forget the rows that can no longer find a partner.
 
-    The join's key is a single line, which spreads large accounts. If a source repeats one line in
-    bulk, ``salts`` splits its copies over that many tasks, at the price of as many copies of each
-    interaction in the state. It cannot be changed once the job has saved progress.
+    The join's key is a single line, which spreads large accounts. Lines that a source repeats in bulk
+    are salted, if :meth:`prepare` has found them in its history.
     """
 
     name = "crm_matches"
     sources = ("order_lines", "crm_interactions")
 
-    def __init__(
-        self, spark: SparkSession, output_dir: str, within_days: int = 30, disorder_days: int = 2, salts: int = 1
-    ):
+    def __init__(self, spark: SparkSession, output_dir: str, within_days: int = 30, disorder_days: int = 2):
         super().__init__(spark, output_dir)
-        self._within_days, self._disorder_days, self._salts = within_days, disorder_days, salts
+        self._within_days, self._disorder_days = within_days, disorder_days
+        # The saved state is laid out by these keys, so they are stored with it.
+        self._hot_keys = Table(spark, f"{self.progress_dir}/hot_keys", HOT_KEYS, "side")
+
+    def prepare(self, order_lines: DataFrame, crm_interactions: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> None:
+        of_lines = hot_keys(eligible_lines(order_lines), CRM_KEY, rows_per_task).withColumn("side", F.lit("line"))
+        of_contacts = hot_keys(crm_interactions, CRM_KEY, rows_per_task).withColumn("side", F.lit("crm"))
+        self._hot_keys.replace(of_lines.union(of_contacts))
 
     def writer(self, order_lines: DataFrame, crm_interactions: DataFrame) -> DataStreamWriter:
-        any_salt, every_salt = (F.rand() * self._salts).cast("int"), F.explode(F.lit(list(range(self._salts))))
-        lines = self._timed(eligible_lines(order_lines), "line").withColumn("salt", any_salt)
-        contacts = self._timed(crm_interactions, "crm").withColumn("salt", every_salt)
+        sides = {"line": self._timed(eligible_lines(order_lines), "line"), "crm": self._timed(crm_interactions, "crm")}
+        for own, other in (("line", "crm"), ("crm", "line")):
+            salts = Salts(self._hot_keys.read_partitions([own]).drop("side"))
+            sides[own] = sides[own].withColumn(f"{own}_salt", salts.one(F.hash(F.rand())))
+            sides[other] = sides[other].withColumn(f"{own}_salt", salts.every())
+
         # The bounds on instants tell Spark what to forget. Daylight saving shifts them, so they are a day wider.
         kept, paired = f"INTERVAL {self._within_days + 1} DAYS", f"INTERVAL {self._within_days} DAYS"
         return (
-            lines.join(contacts, [*CRM_KEY, "salt"])
+            sides["line"]
+            .join(sides["crm"], [*CRM_KEY, "line_salt", "crm_salt"])
             .where(f"crm_time >= line_time - {kept} AND crm_time <= line_time + {kept}")
             .where(f"abs(crm_loaded_at - line_loaded_at) <= {paired}")
             .select(*CRM_MATCHES)

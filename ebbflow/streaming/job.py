@@ -8,8 +8,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from ebbflow.session import setting
 from ebbflow.sources.schemas import SOURCE_TABLES, ddl
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class StreamJob(ABC):
     """A job that reads new files from ``<landing_dir>/<source>`` and keeps a table in ``output_dir`` current.
@@ -25,6 +28,8 @@ class StreamJob(ABC):
         self.spark = spark
         self.path = f"{output_dir}/{self.name}"
         self.progress_dir = f"{output_dir}/progress/{self.name}"
+        # The first run fixes how many partitions the state has, for as long as the progress is kept.
+        self.state_partitions = int(spark.conf.get(_PARTITIONS))
 
     @abstractmethod
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
@@ -34,6 +39,9 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored table as it is now."""
 
+    def prepare(self, *history: DataFrame) -> None:
+        """Look at the stored rows of each source before the first run. Most jobs have no need to."""
+
     def watch(self, reader: DataStreamReader, source: str, folder: str) -> DataFrame:
         """A source's Parquet files as a stream with its declared schema."""
         return reader.schema(ddl(SOURCE_TABLES[source])).parquet(folder)
@@ -50,7 +58,9 @@ class StreamJob(ABC):
             for source in self.sources
         ]
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return self.writer(*streams).option("checkpointLocation", self.progress_dir).trigger(**trigger).start()
+        writer = self.writer(*streams).option("checkpointLocation", self.progress_dir).trigger(**trigger)
+        with setting(self.spark, _PARTITIONS, self.state_partitions):
+            return writer.start()
 
     def catch_up(self, landing_dir: str) -> None:
         """Work through the files that have arrived since the last run, then stop."""

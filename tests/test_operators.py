@@ -50,7 +50,7 @@ def test_fan_out_spreads_the_matches_of_a_hot_key_and_keeps_them_all(spark, sett
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.createDataFrame([(-1, "a"), (-1, "b"), (1, "c"), (-5, "d"), (None, "e")], "key long, name string")
     table = spark.range(0, 3000, 1, 6).selectExpr("if(id % 3 = 0, -1, nullif(id, 2)) AS key", "id % 2 AS payload")
-    joined = fan_out(rows, table, ["key"], matches_per_task=50)
+    joined = fan_out(rows, table, ["key"], rows_per_task=50)
     assert multiset(joined) == multiset(rows.join(table, "key", "left"))
     assert max(multiset(joined.select(F.spark_partition_id())).values()) < 1200
 

@@ -15,7 +15,7 @@ from ebbflow.streaming.job import StreamJob
 from ebbflow.streaming.replay import replay
 from ebbflow.streaming.sales import CustomerStates, DailySales
 from tests.comparing import multiset, partition_files
-from tests.rows import contact, header, land, line, visit, write_sources
+from tests.rows import contact, frame, header, land, line, visit, write_sources
 from tests.test_feed import record
 
 
@@ -96,12 +96,15 @@ def test_customer_states_count_an_id_once_per_part_across_batches(spark, output,
     }
 
 
-@pytest.mark.parametrize("salts", [1, 3])
-def test_crm_matches_span_exactly_thirty_days_and_old_rows_are_forgotten(spark, settings, output, landing, salts):
+@pytest.mark.parametrize("salted", [False, True])
+def test_crm_matches_span_exactly_thirty_days_and_old_rows_are_forgotten(spark, settings, output, landing, salted):
     # Clocks change in this zone within the thirty days, which must not move their end.
     settings({"spark.sql.session.timeZone": "Europe/Lisbon"})
-    job = CrmMatches(spark, output, salts=salts)
+    job = CrmMatches(spark, output)
     lines = [line("a", "2022-03-01")] * 5 + [line(None, "2022-03-01")]
+    if salted:
+        history = frame(spark, "order_lines", lines), frame(spark, "crm_interactions", [contact("a", "2022-01-01")] * 3)
+        job.prepare(*history, rows_per_task=1)
     contacts = [contact("b", "2022-03-01"), contact(None, "2022-03-01")]
     job.catch_up(land(landing, order_lines=lines, crm_interactions=contacts))
 
@@ -109,11 +112,11 @@ def test_crm_matches_span_exactly_thirty_days_and_old_rows_are_forgotten(spark,
     contacts = [contact("a", "2022-03-31")] * 2 + [contact("a", "2022-03-31 00:00:00.000001")]
     land(landing, order_lines=lines, crm_interactions=contacts)
     land(landing, order_lines=[line("y", "2023-01-01")], crm_interactions=[contact("z", "2023-01-01")])
-    query = job.start(str(landing))
+    query = CrmMatches(spark, output).start(str(landing))
     query.awaitTermination()
 
     assert multiset(job.result().select("order_line_id")) == {("a",): 10, ("b",): 1}
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 1 + salts
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 2
 
 
 def test_every_feed_file_is_loaded_once(spark, output, landing):
