@@ -1,9 +1,9 @@
 """Whom a CRM journey moves to buy again.
 
-One logistic model predicts a repeat purchase from a customer's habits and the journey, with a
-second set of the same terms for treated customers. The *uplift* is the difference between its
-predictions with and without treatment. It is a causal effect as far as control groups were drawn
-at random.
+One logistic model predicts a repeat purchase from a customer's habits, the purchase that began the
+journey, and the journey itself, with a second set of the same terms for treated customers. The
+*uplift* is the difference between its predictions with and without treatment. It is a causal effect
+as far as control groups were drawn at random.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ebbflow.functions.attributes import HOME_DELIVERY, NAMED_PAYMENT_METHODS, PLAN_PAYMENT_METHOD, PRODUCT_TYPES
 from ebbflow.functions.calendar import until_end
 from ebbflow.marketing.experiments import journey_lift, journey_members
 from ebbflow.models import regression
@@ -22,6 +23,13 @@ from ebbflow.sources.folders import Scratch
 
 HABITS = ("days_730 = 0", "log1p(days_730)", "log1p(days_90)", "pause_days / 365")
 
+# What the purchases of the anchor day were like.
+TRAITS = {
+    **{f"by_{name}": f"lower(payment_method) <=> '{name}'" for name in (*NAMED_PAYMENT_METHODS, PLAN_PAYMENT_METHOD)},
+    **{f"has_{name.lower()}": f"product_type = '{name}'" for name in PRODUCT_TYPES},
+    "at_home": f"fulfillment_modality = '{HOME_DELIVERY}'",
+}
+
 # The largest journeys get terms of their own; any others share the common terms.
 MODELLED_JOURNEYS = 32
 
@@ -34,7 +42,7 @@ class UpliftModel:
 
     def __init__(self, sales: DataFrame, crm_interactions: DataFrame, period: Period, scratch: Scratch):
         self._sales, self._period = sales.where(until_end(period)), period
-        members = scratch.keep(_with_habits(journey_members(self._sales, crm_interactions, period.end)))
+        members = scratch.keep(self._described(journey_members(self._sales, crm_interactions, period.end)))
         sizes = members.groupBy("journey").agg((-F.count("*")).alias("smallness"), F.lit(0).alias("all"))
         ranked = with_rank(sizes, ["all"], ["smallness", "journey"], F.col("smallness"), F.lit(1))
         self._journeys, self._count = scratch.keep_counted(ranked.selectExpr("journey", "ahead AS slot"))
@@ -48,7 +56,7 @@ class UpliftModel:
             .agg(F.collect_set("order_date").alias("order_dates"), F.max("order_date").alias("anchor"))
             .where(F.col("anchor") >= window.start)
         )
-        options = _with_habits(customers).withColumn("slot", F.expr(f"explode(sequence(0L, {self._count - 1}))"))
+        options = self._described(customers).withColumn("slot", F.expr(f"explode(sequence(0L, {self._count - 1}))"))
         scored = lookup(self._score(options, self._members), self._journeys, ["slot"], "inner")
         return scored.select(CUSTOMER, "journey", "control_probability", "treated_probability", "uplift")
 
@@ -66,9 +74,15 @@ class UpliftModel:
         banded = ranked.withColumn("band", F.expr(f"int(1 + {bands} * ahead div total)"))
         return journey_lift(banded, ["band"], [F.avg("uplift").alias("predicted_lift")])
 
+    def _described(self, customers: DataFrame) -> DataFrame:
+        """Customers with their habits before their ``anchor`` and the traits of that day."""
+        traits = [F.expr(f"bool_or({condition}) AS {name}") for name, condition in TRAITS.items()]
+        days = self._sales.groupBy(CUSTOMER, F.col("order_date").alias("anchor")).agg(*traits)
+        return lookup(_with_habits(customers), days, [CUSTOMER, "anchor"], "inner")
+
     def _score(self, rows: DataFrame, examples: DataFrame) -> DataFrame:
         """Add to ``rows`` the two probabilities and the uplift that ``examples`` teach."""
-        terms = [*HABITS, *(f"slot = {slot}" for slot in range(min(self._count, MODELLED_JOURNEYS)))]
+        terms = [*HABITS, *TRAITS, *(f"slot = {slot}" for slot in range(min(self._count, MODELLED_JOURNEYS)))]
         features = [*terms, "treated", *(f"if(treated, double({term}), 0)" for term in terms)]
         probability = regression.fit(examples, "repeated", features, "binomial", PENALTY)
         rows = rows.withColumnRenamed("treated", "was_treated")

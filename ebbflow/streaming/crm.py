@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ebbflow.operators.salting import ROWS_PER_TASK, Salts, hot_keys
 from ebbflow.plans.enrichment import CRM_KEY
 from ebbflow.plans.sales import eligible_lines
 from ebbflow.sources.schemas import Schema, ddl
-from ebbflow.sources.tables import Table
+from ebbflow.streaming.hot_lines import HotLines
 from ebbflow.streaming.job import StreamJob
 
 CRM_MATCHES: Schema = {
@@ -24,7 +23,6 @@ CRM_MATCHES: Schema = {
     "interaction_group": "string",
     "crm_loaded_at": "timestamp_ntz",
 }
-HOT_KEYS: Schema = {"side": "string", **dict.fromkeys(CRM_KEY, "string"), "salts": "bigint"}
 
 
 class CrmMatches(StreamJob):
@@ -43,18 +41,15 @@ class CrmMatches(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str, within_days: int = 30, disorder_days: int = 2):
         super().__init__(spark, output_dir)
         self._within_days, self._disorder_days = within_days, disorder_days
-        # The saved state is laid out by these keys, so they are stored with it.
-        self._hot_keys = Table(spark, f"{self.progress_dir}/hot_keys", HOT_KEYS, "side")
+        self.hot_lines = HotLines(spark, self.progress_dir)
 
-    def prepare(self, order_lines: DataFrame, crm_interactions: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> None:
-        of_lines = hot_keys(eligible_lines(order_lines), CRM_KEY, rows_per_task).withColumn("side", F.lit("line"))
-        of_contacts = hot_keys(crm_interactions, CRM_KEY, rows_per_task).withColumn("side", F.lit("crm"))
-        self._hot_keys.replace(of_lines.union(of_contacts))
+    def prepare(self, order_lines: DataFrame, crm_interactions: DataFrame) -> None:
+        self.hot_lines.find(line=eligible_lines(order_lines), crm=crm_interactions)
 
     def writer(self, order_lines: DataFrame, crm_interactions: DataFrame) -> DataStreamWriter:
         sides = {"line": self._timed(eligible_lines(order_lines), "line"), "crm": self._timed(crm_interactions, "crm")}
         for own, other in (("line", "crm"), ("crm", "line")):
-            salts = Salts(self._hot_keys.read_partitions([own]).drop("side"))
+            salts = self.hot_lines.salts(own)
             sides[own] = sides[own].withColumn(f"{own}_salt", salts.one(F.hash(F.rand())))
             sides[other] = sides[other].withColumn(f"{own}_salt", salts.every())
 
@@ -74,8 +69,11 @@ class CrmMatches(StreamJob):
         return self.spark.read.schema(ddl(CRM_MATCHES)).parquet(self.path)
 
     def _timed(self, rows: DataFrame, side: str) -> DataFrame:
-        """Rows with both keys, and their arrival read as UTC, since a watermark needs an instant."""
-        instant = F.expr("timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', loaded_at))")
+        """Rows with both keys, and their arrival as the instant that a watermark needs.
+
+        It is counted from the year 0, as Spark would take anything up to 1970 for late from the start.
+        """
+        instant = F.expr("timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '0000-01-01', loaded_at))")
         return (
             rows.dropna(subset=list(CRM_KEY))
             .withColumns({f"{side}_time": instant, f"{side}_loaded_at": F.col("loaded_at")})

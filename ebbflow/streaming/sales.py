@@ -21,6 +21,7 @@ from ebbflow.period import Period
 from ebbflow.plans.sales import as_sales
 from ebbflow.sources.schemas import Schema
 from ebbflow.sources.tables import Table
+from ebbflow.streaming.hot_lines import HotLines
 from ebbflow.streaming.job import StreamJob, for_each_batch
 
 DAY_KEY = ("order_date", "brand", "product_type")
@@ -85,18 +86,24 @@ class CustomerStates(StreamJob):
         run_date = run_date or date.today()
         super().__init__(spark, f"{output_dir}/{run_date:%Y-%m}")
         self.table = Table(spark, self.path, CUSTOMER_STATES, "bucket")
+        self.hot_lines = HotLines(spark, self.progress_dir)
         self._month = Period(run_date, run_date)
 
+    def prepare(self, order_lines: DataFrame) -> None:
+        self.hot_lines.find(line=as_sales(order_lines).where(in_slice(self._month)))
+
     def writer(self, order_lines: DataFrame) -> DataStreamWriter:
         sales = as_sales(order_lines).where(in_slice(self._month))
         parts = slice_parts(f"{self._month.last} - month", self._month)
-        first_sightings = (
-            sales.where("order_line_id IS NOT NULL")
-            .selectExpr(CUSTOMER, "order_line_id", *(f"{inside} AS {part}" for part, inside in parts.items()))
-            .dropDuplicates()
+        sightings = sales.where("order_line_id IS NOT NULL").selectExpr(
+            CUSTOMER, "order_line_id", *(f"{inside} AS {part}" for part, inside in parts.items())
         )
+        salts = self.hot_lines.salts("line")
+        if salts.needed:
+            sightings = sightings.withColumn("salt", salts.one(F.hash(F.rand()))).dropDuplicates().drop("salt")
         states = (
-            first_sightings.unionByName(sales.select(CUSTOMER, "order_date"), allowMissingColumns=True)
+            sightings.dropDuplicates()
+            .unionByName(sales.select(CUSTOMER, "order_date"), allowMissingColumns=True)
             .groupBy(CUSTOMER)
             .agg(
                 *(F.count_if(part).alias(f"total_{part}") for part in parts),

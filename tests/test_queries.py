@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 import pytest
 
-from ebbflow.catalog import all_queries
+from ebbflow.catalog import all_queries, queries_in
 from ebbflow.definitions import definition, definition_files
+from ebbflow.jobs import queries as table_jobs
+from ebbflow.streaming import queries as streams
 from tests.comparing import assert_matches_sql
 
 QUERIES = all_queries()
@@ -14,9 +18,13 @@ DEFINED = [name for name in QUERIES if name in definition_files()]
 # Physical operators that do not scale: joins that compare all pairs, and Python called row by row.
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
+# The sample data has a thousand order dates, and tables with that many partitions are slow on one machine.
+ON_SAMPLE_DATA = [name for name in DEFINED if name not in queries_in(table_jobs) | queries_in(streams)]
+
 
-@pytest.mark.parametrize("sources", ["messy_dir", "small_dir"])
-@pytest.mark.parametrize("name", DEFINED)
+@pytest.mark.parametrize(
+    ("name", "sources"), [*product(DEFINED, ["messy_dir"]), *product(ON_SAMPLE_DATA, ["small_dir"])]
+)
 def test_query_returns_what_its_definition_states(spark, request, capsys, name, sources):
     source_dir = request.getfixturevalue(sources)
     result = QUERIES[name](spark, source_dir)

@@ -83,11 +83,16 @@ def test_daily_sales_count_repeated_rows_but_not_repeated_batches(spark, output,
     }
 
 
-def test_customer_states_count_an_id_once_per_part_across_batches(spark, output, landing):
-    job = CustomerStates(spark, output, date(2025, 12, 15))
-    land(landing, order_lines=[line("a", "2024-05-01"), line("b", "2023-12-01", "bo"), line("c", "2023-11-30", "cy")])
+@pytest.mark.parametrize("salted", [False, True])
+def test_customer_states_count_an_id_once_per_part_across_batches(spark, output, landing, salted):
+    job, copies = CustomerStates(spark, output, date(2025, 12, 15)), [line("a", "2024-05-01")] * 20
+    if salted:
+        job.hot_lines.find(rows_per_task=5, line=frame(spark, "order_lines", copies))
+    land(landing, order_lines=[*copies, line("b", "2023-12-01", "bo"), line("c", "2023-11-30", "cy")])
     land(landing, order_lines=[line("a", "2025-02-01"), line("b", "2025-12-31", "bo"), line(None, "2025-01-01", "di")])
-    job.start(str(landing), files_per_batch=1).awaitTermination()
+    query = job.start(str(landing), files_per_batch=1)
+    query.awaitTermination()
+    assert len(query.lastProgress.stateOperators) == 2 + salted
     repeat_last_batch(job, landing)
     assert multiset(job.result()) == {
         ("ana", 0, 1, 0, "inactive", date(2025, 2, 1)): 1,
@@ -103,8 +108,8 @@ def test_crm_matches_span_exactly_thirty_days_and_old_rows_are_forgotten(spark,
     job = CrmMatches(spark, output)
     lines = [line("a", "2022-03-01")] * 5 + [line(None, "2022-03-01")]
     if salted:
-        history = frame(spark, "order_lines", lines), frame(spark, "crm_interactions", [contact("a", "2022-01-01")] * 3)
-        job.prepare(*history, rows_per_task=1)
+        repeated = frame(spark, "crm_interactions", [contact("a", "2022-01-01")] * 3)
+        job.hot_lines.find(rows_per_task=1, line=frame(spark, "order_lines", lines), crm=repeated)
     contacts = [contact("b", "2022-03-01"), contact(None, "2022-03-01")]
     job.catch_up(land(landing, order_lines=lines, crm_interactions=contacts))
 
@@ -119,6 +124,13 @@ def test_crm_matches_span_exactly_thirty_days_and_old_rows_are_forgotten(spark,
     assert query.lastProgress.stateOperators[0].numRowsTotal == 2
 
 
+def test_crm_matches_include_rows_with_a_placeholder_arrival(spark, output, landing):
+    job = CrmMatches(spark, output)
+    lines, contacts = [line("a", "2022-03-01", loaded_at="1970-01-01")], [contact("a", "1969-12-31")]
+    job.catch_up(land(landing, order_lines=lines, crm_interactions=contacts))
+    assert job.result().count() == 1
+
+
 def test_every_feed_file_is_loaded_once(spark, output, landing):
     job, folder = FeedIngest(spark, output), landing / "order_csv"
     folder.mkdir(parents=True)
