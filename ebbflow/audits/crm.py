@@ -22,10 +22,11 @@ def match_outcomes(order_lines: DataFrame, crm_interactions: DataFrame) -> DataF
         WHEN known_line THEN 'other_customer'
         ELSE 'unknown_line'
     END"""
+    messages = crm_interactions.groupBy(*CRM_KEY, "journey", "channel").count()
     return (
-        lookup(lookup(crm_interactions, pairs, CRM_KEY), line_ids, ["order_line_id"])
+        lookup(lookup(messages, pairs, CRM_KEY), line_ids, ["order_line_id"])
         .groupBy("journey", "channel", F.expr(outcome).alias("outcome"))
-        .agg(F.count("*").alias("interactions"))
+        .agg(F.sum("count").alias("interactions"))
         .withColumn("share", share_within("interactions", ["journey", "channel"]))
     )
 
@@ -33,13 +34,14 @@ def match_outcomes(order_lines: DataFrame, crm_interactions: DataFrame) -> DataF
 def fanout(sales: DataFrame, crm_interactions: DataFrame) -> DataFrame:
     """Per month, the revenue as billed and as the enriched table shows it, once for each interaction."""
     multiplied = crm_interactions.groupBy(*CRM_KEY).agg(F.count("*").alias("weight")).where("weight > 1")
+    lines = sales.groupBy(*CRM_KEY, "order_month").agg(F.count("*").alias("rows"), money_sum().alias("revenue"))
     return (
-        lookup(sales, multiplied, CRM_KEY)
+        lookup(lines, multiplied, CRM_KEY)
         .fillna(1, "weight")
         .groupBy("order_month")
         .agg(
-            F.count("*").alias("line_rows"),
-            F.count_if(F.col("weight") > 1).alias("multiplied_rows"),
+            F.sum("rows").alias("line_rows"),
+            F.expr("sum(if(weight > 1, rows, 0)) AS multiplied_rows"),
             F.max("weight").alias("max_weight"),
             money_sum().alias("revenue"),
             money_sum(F.col("revenue") * F.col("weight")).alias("enriched_revenue"),

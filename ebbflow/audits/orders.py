@@ -42,11 +42,12 @@ def rebooking_chains(order_headers: DataFrame, scratch: Scratch) -> DataFrame:
     line_ids = F.split(F.concat_ws(";", "fulfilled_product_ids", "ordered_product_ids"), ";")
     holdings = order_headers.select("order_id", F.explode(F.array_remove(line_ids, "")).alias("line_id"))
     members = linked_groups(holdings, "order_id", "line_id", scratch).withColumnRenamed("group_id", "chain_id")
+    orders = order_headers.groupBy("order_id").agg(F.max("created_at").alias("created_at"))
     chains = (
-        lookup(order_headers, members, ["order_id"], "inner")
+        lookup(orders, members, ["order_id"], "inner")
         .groupBy("chain_id")
         .agg(
-            F.count_distinct("order_id").alias("chain_size"),
+            F.count("*").alias("chain_size"),
             F.max(F.struct("created_at", "order_id"))["order_id"].alias("last_order_id"),
         )
     )

@@ -52,17 +52,22 @@ def label_errors(sales: DataFrame) -> DataFrame:
     }
     # Sound rows only add to their month's total, so they go without their customer.
     affected_customer = F.when(reduce(or_, causes.values()), F.col(CUSTOMER))
-    totals = ", ".join(f"'{name}', struct(sum({name}), count_if({name} > 0))" for name in causes)
+    totals = [
+        F.struct(
+            F.lit(name).alias("cause"),
+            F.sum(name).alias("row_count"),
+            F.count_if(F.col(name) > 0).alias("customers"),
+            ratio(F.sum(name), F.sum("rows")).alias("share"),
+        )
+        for name in causes
+    ]
     return (
         sales.groupBy("order_month", affected_customer)
         .agg(F.count("*").alias("rows"), *(F.count_if(applies).alias(name) for name, applies in causes.items()))
         .groupBy("order_month")
-        .agg(F.sum("rows").alias("month_rows"), F.expr(f"map({totals}) AS causes"))
-        .select("*", F.explode("causes").alias("cause", "totals"))
-        .selectExpr("order_month", "cause", "totals.col1 AS row_count", "totals.col2 AS customers", "month_rows")
+        .agg(F.array(*totals).alias("causes"))
+        .select("order_month", F.inline("causes"))
         .where("row_count > 0")
-        .withColumn("share", ratio("row_count", "month_rows"))
-        .drop("month_rows")
     )
 
 

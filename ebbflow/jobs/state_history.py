@@ -49,9 +49,9 @@ def merge_month(sales: DataFrame, period: Period, table: Table) -> None:
         .where(F.col("valid_from") <= before)
         .select(CUSTOMER, "lifecycle_overall", "valid_from", date_literal(before).alias("valid_to"))
     )
-    states = current_states(sales, period).select("*", date_literal(month), date_literal(month))
+    states = current_states(sales, period).withColumns(dict.fromkeys(("valid_from", "valid_to"), date_literal(month)))
     merged = (
-        open_spells.union(states)
+        open_spells.unionByName(states)
         .groupBy(CUSTOMER, "lifecycle_overall")
         .agg(F.min("valid_from").alias("valid_from"), F.max("valid_to").alias("valid_to"))
         .withColumn("months", month_number("valid_to") - month_number("valid_from") + 1)

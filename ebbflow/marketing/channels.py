@@ -24,8 +24,9 @@ from ebbflow.plans.attribution import (
 def campaign_revenue(sales: DataFrame, latest_order: DataFrame) -> DataFrame:
     """Lines, customers, first-time customers and revenue per month, origin, channel and campaign."""
     first_days = sales.groupBy(CUSTOMER).agg(F.min("order_date").alias("order_date"), F.lit(True).alias("is_first_day"))
+    lines = sales.groupBy(CUSTOMER, "order_line_id", "order_date", "order_month").agg(money_sum().alias("revenue"))
     return (
-        with_attribution(lookup(sales, first_days, [CUSTOMER, "order_date"]), latest_order)
+        with_attribution(lookup(lines, first_days, [CUSTOMER, "order_date"]), latest_order)
         .groupBy("order_month", "order_origin", "channel_group", "campaign_non_direct")
         .agg(
             F.count_distinct("order_line_id").alias("line_count"),

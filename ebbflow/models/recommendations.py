@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ebbflow.functions.matrices import inverse
 from ebbflow.operators.activity import CUSTOMER
 from ebbflow.operators.joins import lookup
-from ebbflow.operators.ranking import top_per_group, with_rank
+from ebbflow.operators.ranking import top_per_group, with_rank_by
 from ebbflow.sources.folders import Scratch
 
 CATEGORY = "product_category"
@@ -47,10 +47,8 @@ def next_categories(
 
 
 def _by_popularity(bought: DataFrame) -> DataFrame:
-    """The categories with a ``rank`` from 0, by falling number of buyers. A hash spreads and settles the ties."""
-    categories = bought.groupBy(CATEGORY).agg((-F.count("*")).alias("rarity")).withColumn("lot", F.xxhash64(CATEGORY))
-    band = F.col("rarity") * 256 + F.shiftright("lot", 56)
-    ranked = with_rank(categories.withColumn("all", F.lit(0)), ["all"], ["rarity", "lot", CATEGORY], band, F.lit(1))
+    """The categories with a ``rank`` from 0, by falling number of buyers."""
+    ranked = with_rank_by(bought.groupBy(CATEGORY).count(), -F.col("count"), [CATEGORY])
     return ranked.select(CATEGORY, F.col("ahead").alias("rank"))
 
 

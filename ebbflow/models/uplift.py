@@ -17,7 +17,7 @@ from ebbflow.marketing.experiments import journey_lift, journey_members
 from ebbflow.models import regression
 from ebbflow.operators.activity import CUSTOMER
 from ebbflow.operators.joins import lookup
-from ebbflow.operators.ranking import with_rank
+from ebbflow.operators.ranking import with_rank_by
 from ebbflow.period import Period
 from ebbflow.sources.folders import Scratch
 
@@ -43,9 +43,8 @@ class UpliftModel:
     def __init__(self, sales: DataFrame, crm_interactions: DataFrame, period: Period, scratch: Scratch):
         self._sales, self._period = sales.where(until_end(period)), period
         members = scratch.keep(self._described(journey_members(self._sales, crm_interactions, period.end)))
-        sizes = members.groupBy("journey").agg((-F.count("*")).alias("smallness"), F.lit(0).alias("all"))
-        ranked = with_rank(sizes, ["all"], ["smallness", "journey"], F.col("smallness"), F.lit(1))
-        self._journeys, self._count = scratch.keep_counted(ranked.selectExpr("journey", "ahead AS slot"))
+        ranked = with_rank_by(members.groupBy("journey").count(), -F.col("count"), ["journey"])
+        self._journeys, self._slots = scratch.keep_counted(ranked.selectExpr("journey", "ahead AS slot"))
         self._members = lookup(members, self._journeys, ["journey"], "inner")
 
     def targets(self) -> DataFrame:
@@ -56,7 +55,7 @@ class UpliftModel:
             .agg(F.collect_set("order_date").alias("order_dates"), F.max("order_date").alias("anchor"))
             .where(F.col("anchor") >= window.start)
         )
-        options = self._described(customers).withColumn("slot", F.expr(f"explode(sequence(0L, {self._count - 1}))"))
+        options = self._described(customers).withColumn("slot", F.expr(f"explode(sequence(0L, {self._slots - 1}))"))
         scored = lookup(self._score(options, self._members), self._journeys, ["slot"], "inner")
         return scored.select(CUSTOMER, "journey", "control_probability", "treated_probability", "uplift")
 
@@ -68,9 +67,7 @@ class UpliftModel:
         first_half = F.xxhash64(CUSTOMER) < 0
         one, other = self._members.where(first_half), self._members.where(~first_half)
         scored = self._score(one, other).union(self._score(other, one))
-        order = {"fall": -F.floor(F.col("uplift") * 10_000), "lot": F.xxhash64(CUSTOMER, "journey"), "all": F.lit(0)}
-        spread = F.col("fall") * 256 + F.shiftright("lot", 56)
-        ranked = with_rank(scored.withColumns(order), ["all"], ["fall", "lot", CUSTOMER, "journey"], spread, F.lit(1))
+        ranked = with_rank_by(scored, -F.floor(F.col("uplift") * 10_000), [CUSTOMER, "journey"])
         banded = ranked.withColumn("band", F.expr(f"int(1 + {bands} * ahead div total)"))
         return journey_lift(banded, ["band"], [F.avg("uplift").alias("predicted_lift")])
 
@@ -82,14 +79,13 @@ class UpliftModel:
 
     def _score(self, rows: DataFrame, examples: DataFrame) -> DataFrame:
         """Add to ``rows`` the two probabilities and the uplift that ``examples`` teach."""
-        terms = [*HABITS, *TRAITS, *(f"slot = {slot}" for slot in range(min(self._count, MODELLED_JOURNEYS)))]
-        features = [*terms, "treated", *(f"if(treated, double({term}), 0)" for term in terms)]
+        terms = [*HABITS, *TRAITS, *(f"slot = {slot}" for slot in range(min(self._slots, MODELLED_JOURNEYS)))]
+        features = [*terms, "contacted", *(f"if(contacted, double({term}), 0)" for term in terms)]
+        examples = examples.withColumn("contacted", F.col("treated"))
         probability = regression.fit(examples, "repeated", features, "binomial", PENALTY)
-        rows = rows.withColumnRenamed("treated", "was_treated")
-        for treated, name in ((False, "control_probability"), (True, "treated_probability")):
-            rows = rows.withColumn("treated", F.lit(treated)).withColumn(name, probability).drop("treated")
-        uplift = F.col("treated_probability") - F.col("control_probability")
-        return rows.withColumnRenamed("was_treated", "treated").withColumn("uplift", uplift)
+        for contacted, name in ((False, "control_probability"), (True, "treated_probability")):
+            rows = rows.withColumn("contacted", F.lit(contacted)).withColumn(name, probability)
+        return rows.drop("contacted").withColumn("uplift", F.col("treated_probability") - F.col("control_probability"))
 
 
 def _with_habits(customers: DataFrame) -> DataFrame:

@@ -20,6 +20,9 @@ def lookup(
     all rows of the hot key would meet in one task. Null-safe equality partitions on different
     expressions than the aggregation did, which gives each side a shuffle of its own. Spark still
     broadcasts a side that it finds to be small.
+
+    It tells hot keys by their compressed size, and exact copies of a row compress to almost nothing.
+    So aggregate such copies before joining them.
     """
     if not nulls_match:
         table = table.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))

@@ -35,7 +35,7 @@ def with_rank(rows: DataFrame, group: Sequence[str], order: Sequence[str], band:
 
     ``band`` cuts the order into a limited number of ranges and must never decrease along it. Rows
     are ranked within their band, and only the bands' totals are accumulated per group, so no task
-    sees a whole group. ``order`` must be unique within a group.
+    sees a whole group. ``order`` must be unique within a group. With no ``group``, all rows form one.
     """
     banded = rows.withColumns({"_band": band, "_weight": weight})
     by_group = Window.partitionBy(*group)
@@ -55,3 +55,13 @@ def with_rank(rows: DataFrame, group: Sequence[str], order: Sequence[str], band:
         .withColumn("ahead", F.col("ahead") + F.col("_offset"))
         .drop("_band", "_weight", "_offset")
     )
+
+
+def with_rank_by(rows: DataFrame, level: Column, keys: Sequence[str]) -> DataFrame:
+    """:func:`with_rank` over all rows by rising ``level``, a whole number with a limited number of values.
+
+    Rows of one level may be many. A hash of their unique ``keys`` orders them and spreads them over bands.
+    """
+    ordered = rows.withColumns({"_level": level, "_lot": F.xxhash64(*keys)})
+    band = F.col("_level") * 256 + F.shiftright("_lot", 56)
+    return with_rank(ordered, [], ["_lot", *keys], band, F.lit(1)).drop("_level", "_lot")

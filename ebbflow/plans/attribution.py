@@ -62,36 +62,44 @@ def reported_channel() -> Column:
     return F.coalesce("channel_group", F.lit(UNIDENTIFIED))
 
 
-def attributed_lines(order_headers: DataFrame, web_sessions: DataFrame, since: date = HISTORY_START) -> DataFrame:
-    """One row per line id listed by a valid record, with the order's origin, channel and campaign.
+def listed_lines(order_headers: DataFrame, since: date = HISTORY_START) -> DataFrame:
+    """Every valid order with each line id that it lists, as ``product_order_id``, without repeats."""
+    line_id = F.explode(attributes.listed_line_ids()).alias("product_order_id")
+    orders = valid_orders(order_headers, since)
+    return orders.select("order_date", "customer_id", "order_id", "order_origin", line_id).distinct()
 
-    Only digital orders get a channel, while the campaign of the day is kept for every origin.
-    Records are attributed before their lists are split, so the join handles each of them once.
+
+def attributed_lines(listed: DataFrame, last_touch: DataFrame) -> DataFrame:
+    """Listed lines with the channel and campaign of their order's day.
+
+    Only digital orders get a channel, while the campaign is kept for every origin.
     """
-    orders = valid_orders(order_headers, since).select(
-        "order_date", "customer_id", "order_id", "order_origin", attributes.listed_line_ids().alias("line_ids")
-    )
     is_digital = F.col("order_origin") == DIGITAL
-    return with_same_day_touch(orders, last_touches(web_sessions, since)).select(
+    return with_same_day_touch(listed, last_touch).select(
         "order_date",
         "customer_id",
         "order_id",
         "campaign_non_direct",
-        F.explode("line_ids").alias("product_order_id"),
+        "product_order_id",
         F.when(is_digital, APP).otherwise(CALL_CENTER).alias("booking_origin_type"),
         F.when(is_digital, reported_channel()).alias("channel_group"),
         "order_origin",
     )
 
 
-def latest_orders(order_headers: DataFrame, web_sessions: DataFrame, since: date = HISTORY_START) -> DataFrame:
-    """For every listed line id, the most recent valid order with its attribution."""
-    candidates = attributed_lines(order_headers, web_sessions, since).select(
+def latest_of(attributed: DataFrame) -> DataFrame:
+    """For every line id of attributed lines, the most recent order."""
+    candidates = attributed.select(
         "product_order_id", "order_id", "order_date", "order_origin", "channel_group", "campaign_non_direct"
     )
     return latest_per_key(candidates, ["product_order_id"], LATEST_ORDER)
 
 
+def latest_orders(order_headers: DataFrame, web_sessions: DataFrame, since: date = HISTORY_START) -> DataFrame:
+    """For every listed line id, the most recent valid order with its attribution."""
+    return latest_of(attributed_lines(listed_lines(order_headers, since), last_touches(web_sessions, since)))
+
+
 def with_attribution(lines: DataFrame, latest_order: DataFrame) -> DataFrame:
     """Add channel, campaign and origin to order lines. A line without an order was sold in store."""
     by_line = latest_order.selectExpr(

@@ -17,13 +17,17 @@ CRM_KEY = ("customer_cpf", "order_line_id")
 
 
 def enrich(sources: Sources, since: date = HISTORY_START) -> DataFrame:
+    """The enriched rows of the four sources."""
+    latest_order = latest_orders(sources.order_headers, sources.web_sessions, since)
+    return enrich_lines(prepared_lines(sources.order_lines, since), latest_order, sources.crm_interactions)
+
+
+def enrich_lines(lines: DataFrame, latest_order: DataFrame, crm_interactions: DataFrame) -> DataFrame:
     """Every prepared line, once per CRM interaction about it, or once if there is none.
 
     Each copy carries the line's full revenue. Attribution never multiplies a line.
     """
-    latest_order = latest_orders(sources.order_headers, sources.web_sessions, since)
-    attributed = with_attribution(prepared_lines(sources.order_lines, since), latest_order)
-    contacts = sources.crm_interactions.selectExpr(
+    contacts = crm_interactions.selectExpr(
         *CRM_KEY, "journey AS crm_journey", "channel AS crm_channel", "interaction_group AS crm_interaction_group"
     )
-    return fan_out(attributed, contacts, CRM_KEY).select(*CUSTOMER_ORDERS)
+    return fan_out(with_attribution(lines, latest_order), contacts, CRM_KEY).select(*CUSTOMER_ORDERS)

@@ -29,7 +29,8 @@ def web_last_touch(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def orders_attributed(spark: SparkSession, source_dir: str) -> DataFrame:
     """The lines of all valid orders with origin, channel and campaign; a rebooked line is under each order."""
-    return attribution.attributed_lines(*read_orders_and_sessions(spark, source_dir)).distinct()
+    order_headers, web_sessions = read_orders_and_sessions(spark, source_dir)
+    return attribution.attributed_lines(attribution.listed_lines(order_headers), attribution.last_touches(web_sessions))
 
 
 def latest_order_per_line(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -53,6 +53,7 @@ def eligible_lines(order_lines: DataFrame, since: date = HISTORY_START) -> DataF
 def as_sales(order_lines: DataFrame, since: date = HISTORY_START) -> DataFrame:
     """The eligible lines with their calendar, payment, product, modality and age attributes.
 
+    This is what every report means by ``sales``; ``month`` is the number of the order's month.
     Nothing is aggregated, so a report only reads and derives the columns that it uses.
     """
     derived = {
