@@ -1,16 +1,19 @@
 """Groups of things that are tied together through shared links, along chains of any length.
 
 Members of a link are not paired with each other but with the link's smallest member, so a link
-with n members makes n - 1 edges. The graph is then shrunk in passes: every node merges into the
-neighbour with the lowest hash (Bögeholz, Brand and Todor, "In-database connected component
-analysis", 2020). A pass removes a fixed share of the nodes on average, so even a single long chain
-takes only logarithmically many. Each pass is stored, which cuts its lineage.
+with n members makes n - 1 edges. The graph is then contracted in passes until no edge is left.
+Every task merges the nodes that its own share of the edges connects, and names each such piece
+after its node with the lowest hash. Pieces that share a node are the edges of the next pass. The
+hashes are drawn anew each time, so even a single long chain loses a fixed share of its nodes per
+pass. Each pass is stored, which cuts its lineage.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import batched
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,61 +21,60 @@ from pyspark.sql import functions as F
 from ebbflow.operators.joins import lookup
 from ebbflow.sources.folders import Scratch
 
-# A graph that has shrunk to this many edges is finished in one task, within seconds.
-FINAL_EDGES = 500_000
+# How many Arrow batches of edges a task holds at once.
+_BATCHES_AT_ONCE = 50
 
 
-def linked_groups(
-    memberships: DataFrame, member: str, link: str, scratch: Scratch, final_edges: int = FINAL_EDGES
-) -> DataFrame:
+def linked_groups(memberships: DataFrame, member: str, link: str, scratch: Scratch) -> DataFrame:
     """The members that share a link with another, each with its group's smallest member as ``group_id``."""
     pairs = memberships.select(member, link).dropna().distinct()
     shared = pairs.groupBy(link).agg(F.min(member).alias("b"), F.count("*").alias("members")).where("members > 1")
     edges = lookup(pairs, shared, [link], "inner").select(F.col(member).alias("a"), "b").where("a != b")
-    nodes = scratch.keep(connected_components(edges, scratch, final_edges))
-    smallest = nodes.groupBy("component").agg(F.min("node").alias("group_id"))
-    return lookup(nodes, smallest, ["component"], "inner").select(F.col("node").alias(member), "group_id")
-
-
-def connected_components(
-    edges: DataFrame, scratch: Scratch, final_edges: int = FINAL_EDGES, passes_done: int = 0
-) -> DataFrame:
-    """Label every ``node`` of the edges ``(a, b)`` with a ``component``: some node that it is connected to."""
-    edges, count = scratch.keep_counted(edges)
-    if count <= final_edges:
-        return _finish(edges)
-
-    neighbours = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
-    lowest = F.min(F.struct(F.xxhash64(F.lit(passes_done), "neighbour"), "neighbour"))["neighbour"]
-    merges = scratch.keep(neighbours.groupBy("node").agg(lowest.alias("merged")))
-    for end in ("a", "b"):
-        edges = lookup(edges, merges.toDF(end, f"merged_{end}"), [end], "inner")
-    remaining = edges.where("merged_a != merged_b").select(
-        F.least("merged_a", "merged_b").alias("a"), F.greatest("merged_a", "merged_b").alias("b")
-    )
-    labels = scratch.keep(connected_components(remaining.distinct(), scratch, final_edges, passes_done + 1))
-    labelled = lookup(merges, labels.withColumnRenamed("node", "merged"), ["merged"])
-    return labelled.select("node", F.coalesce("component", "merged").alias("component"))
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    """Label the nodes of a graph that is known to be small, by union-find."""
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents = {}
-
-        def root(node):
-            while parents.setdefault(node, node) != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                parents[root(a)] = root(b)
-        if parents:
-            columns = {"node": list(parents), "component": [root(node) for node in parents]}
-            yield pa.record_batch({name: pa.array(values, batch["a"].type) for name, values in columns.items()})
+    return connected_components(edges, scratch).toDF(member, "group_id")
+
+
+def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
+    """Label every ``node`` of the edges ``(a, b)`` with its ``component``: the smallest node it is connected to."""
+    merges = []
+    while not merges or not edges.isEmpty():
+        pieces = _pieces(edges, seed=len(merges)).groupBy("node").agg(F.collect_set("piece").alias("pieces"))
+        pieces = scratch.keep(pieces.withColumn("piece", F.array_min("pieces")))
+        merges.append(pieces.select("node", "piece"))
+        edges = pieces.selectExpr("explode(array_remove(pieces, piece)) AS a", "piece AS b")
+
+    labels = merges.pop()
+    for earlier in reversed(merges):
+        merged = lookup(earlier, labels.toDF("piece", "merged"), ["piece"])
+        labels = scratch.keep(merged.selectExpr("node", "coalesce(merged, piece) AS piece"))
+    smallest = labels.groupBy("piece").agg(F.min("node").alias("component"))
+    return lookup(labels, smallest, ["piece"], "inner").select("node", "component")
+
+
+def lowest_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """For use within a task: the lowest node that the edges ``(a, b)`` connect to each of ``range(nodes)``."""
+    labels = np.arange(nodes)
+    while (apart := labels[a] != labels[b]).any():
+        a, b = labels[a[apart]], labels[b[apart]]
+        np.minimum.at(labels, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(labels, jumped := labels[labels]):
+            labels = jumped
+    return labels
+
+
+def _pieces(edges: DataFrame, seed: int) -> DataFrame:
+    """Every ``node`` with the ``piece`` that it belongs to, once for each share of the edges that holds it."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for share in map(pa.concat_batches, batched(batches, _BATCHES_AT_ONCE)):
+            ends = pa.concat_arrays([share["a"], share["b"]])
+            by_hash = np.argsort(np.concatenate([share["hash_a"], share["hash_b"]]))
+            encoded = ends.take(by_hash).dictionary_encode()
+            numbers = np.empty(len(ends), np.int64)
+            numbers[by_hash] = encoded.indices
+            nodes = encoded.dictionary
+            labels = lowest_connected(*np.split(numbers, 2), len(nodes))
+            yield pa.record_batch({"node": nodes, "piece": nodes.take(labels)})
 
     kind = edges.schema["a"].dataType.simpleString()
-    return edges.coalesce(1).mapInArrow(label, f"node {kind}, component {kind}")
+    hashes = [F.xxhash64(F.lit(seed), end).alias(f"hash_{end}") for end in ("a", "b")]
+    return edges.hint("rebalance", "b").select("a", "b", *hashes).mapInArrow(contract, f"node {kind}, piece {kind}")

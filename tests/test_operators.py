@@ -8,7 +8,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from ebbflow.operators.components import FINAL_EDGES, linked_groups
+from ebbflow.operators.components import linked_groups
 from ebbflow.operators.joins import as_of_lookup, fan_out, lookup
 from ebbflow.operators.ranking import latest_per_key, top_per_group, with_rank
 from ebbflow.sources.folders import Scratch
@@ -94,13 +94,14 @@ def test_top_per_group_is_limited_before_the_shuffle(spark, capsys):
     assert "2, Partial" in capsys.readouterr().out
 
 
-@pytest.mark.parametrize("final_edges", [0, 30, FINAL_EDGES])
-def test_linked_groups_follow_long_chains_and_large_links(spark, final_edges):
-    chain = Random(2).sample(range(100, 1000), 60)
+@pytest.mark.parametrize("chain", [Random(2).sample(range(100, 1000), 60), range(100, 400)], ids=["mixed", "sorted"])
+@pytest.mark.parametrize("few_tasks", ["true", "false"])
+def test_linked_groups_follow_long_chains_and_large_links(spark, settings, chain, few_tasks):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": few_tasks})
     memberships = [(member, f"link {place + step}") for place, member in enumerate(chain) for step in (0, 1)]
     memberships += [(member, "hub") for member in range(2000, 2300)] * 2
     memberships += [(1, "pair"), (2, "pair"), (3, "alone"), (4, None), (5, None), (None, "alone")]
     with Scratch(spark) as scratch:
         table = spark.createDataFrame(memberships, "member long, link string")
-        groups = multiset(linked_groups(table, "member", "link", scratch, final_edges))
+        groups = multiset(linked_groups(table, "member", "link", scratch))
     assert groups == {(member, min(group)): 1 for group in (chain, range(2000, 2300), (1, 2)) for member in group}
