@@ -4,6 +4,13 @@ Order lines are enriched with web attribution and CRM contacts, and every custom
 month by month as new, recurring, inactive, churned or recovered.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 from ebbflow.period import Period
 
 __all__ = ["Period"]
+
+# Code that runs in tasks travels with them, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

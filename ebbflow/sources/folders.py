@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,8 +43,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not root:
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ebbflow-"))
-        root = spark.sparkContext.getCheckpointDir()
+        root = _local_folder()
     return root.rstrip("/")
 
 
@@ -98,6 +99,12 @@ class Scratch(OwnFolder):
         self.remove()
 
 
+@cache
+def _local_folder() -> str:
+    """The stand-in for a shared folder where everything runs on one machine."""
+    return Path(tempfile.mkdtemp(prefix="ebbflow-")).as_uri()
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system that serves ``path``, and the path as that file system takes it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
