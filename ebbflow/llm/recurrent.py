@@ -32,7 +32,7 @@ class Pass:
     def __init__(self, weights: Weights, inputs: np.ndarray, present: np.ndarray):
         steps, _, sequences = inputs.shape
         hidden = weights["recurrent"].shape[2]
-        self._weights, self._inputs = weights, _both_ways(inputs, inputs)
+        self._weights, self._inputs, self._present = weights, _both_ways(inputs, inputs), present
         self._states = np.zeros((steps + 1, 2, hidden, sequences), inputs.dtype)
         self._gates = []
         for step, state in enumerate(self._states[:-1]):
@@ -55,7 +55,7 @@ class Pass:
         """Propagate a loss back through time. Returns the gradients of the weights and those of the inputs."""
         weights = self._weights
         of_pooled = np.outer(weights["output"], of_logits)
-        of_interest = self._shares * np.einsum("tfs,fs->ts", self._outputs - self._pooled, of_pooled)
+        of_interest = self._present * self._shares * np.einsum("tfs,fs->ts", self._outputs - self._pooled, of_pooled)
         of_outputs = self._shares[:, None] * of_pooled + weights["attention"][:, None] * of_interest[:, None]
         of_states = _both_ways(*np.split(of_outputs, 2, axis=1))
 
