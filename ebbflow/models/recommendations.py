@@ -1,23 +1,16 @@
-"""Which product categories to offer a customer next.
+"""Which product categories to offer a customer next, by naive Bayes on co-purchases.
 
-Every category is predicted from the others that a customer has bought, by ridge regression. All
-these regressions have one closed form in the matrix of common buyers (Steck, "Embarrassingly
-shallow autoencoders for sparse data", 2019), so training is a single pass over the customers.
-
-The matrix covers a fixed number of the most popular categories. The long tail has too few buyers to
-learn from; it is offered by popularity, to the customers who have run out of popular categories.
+A category's score is the log of its number of buyers, plus its affinity to every category that the
+customer has: the log of how much more often the two share a buyer than chance would have it. Only
+pairs with a common buyer are stored, and they are counted and applied by joins, so the catalogue
+may be of any size and no basket, however large, has to fit one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbflow.functions.matrices import inverse
 from ebbflow.operators.activity import CUSTOMER
 from ebbflow.operators.joins import lookup
 from ebbflow.operators.ranking import top_per_group, with_rank_by
@@ -25,95 +18,61 @@ from ebbflow.sources.folders import Scratch
 
 CATEGORY = "product_category"
 
+# Added to the seen and the expected buyers of a pair, so that a few chance buyers make no affinity.
+PRIOR_BUYERS = 10
+
+# A basket is paired with itself in parts of about this many categories.
+CATEGORIES_PER_PART = 256
 
-def next_categories(
-    history: DataFrame, scratch: Scratch, count: int = 3, modelled: int = 128, penalty: float = 100.0
-) -> DataFrame:
+
+def next_categories(history: DataFrame, scratch: Scratch, count: int = 3) -> DataFrame:
     """For every customer of the sales in ``history``, the ``count`` best categories that they have not bought."""
     bought = scratch.keep(history.select(CUSTOMER, CATEGORY).dropna().distinct())
-    catalogue, categories = scratch.keep_counted(_by_popularity(bought))
-    size = min(categories, modelled)
-    bought = lookup(bought, catalogue, [CATEGORY], "inner").drop(CATEGORY)
-    baskets = scratch.keep(
-        bought.groupBy(CUSTOMER).agg(
-            F.expr(f"collect_list(if(rank < {size}, int(rank), null)) AS basket"),
-            F.expr(f"count_if(rank >= {size}) AS rare_bought"),
-        )
+    catalogue, sizes = scratch.keep_all(_by_popularity(bought), bought.groupBy(CUSTOMER).agg(F.count("*").alias("size")))
+    bought = lookup(lookup(bought, catalogue, [CATEGORY], "inner"), sizes, [CUSTOMER], "inner")
+    bought = scratch.keep(bought.select(CUSTOMER, "rank", F.ceil(F.col("size") / CATEGORIES_PER_PART).alias("parts")))
+
+    # Rows multiply from here on, so they are spread first.
+    related = lookup(bought.repartition(CUSTOMER, _part()), scratch.keep(_affinities(bought, scratch)), ["rank"], "inner")
+    # Who has bought n categories lacks at least ``count`` of the n + ``count`` most popular.
+    popular = sizes.selectExpr(CUSTOMER, f"explode(sequence(0L, size + {count - 1}))", "0L", "false")
+    candidates = (
+        related.selectExpr(CUSTOMER, "other AS rank", "affinity", "false AS owned")
+        .union(popular)
+        .union(bought.selectExpr(CUSTOMER, "rank", "0L", "true"))
+        .groupBy(CUSTOMER, "rank")
+        .agg(F.sum("affinity").alias("affinity"), F.bool_or("owned").alias("owned"))
     )
-    offers = _best_unbought(baskets, _weights(_common_buyers(baskets, size), penalty), count)
-    if categories > size:
-        offers = offers.union(_rare_offers(baskets, bought, size, count))
-    return lookup(offers, catalogue, ["rank"], "inner").select(CUSTOMER, "position", CATEGORY)
+    scored = lookup(candidates.where("NOT owned"), catalogue, ["rank"], "inner")
+    best_first = [F.desc(F.col("affinity") + _exact_log(F.col("buyers"))), F.asc("rank")]
+    return top_per_group(scored, [CUSTOMER], best_first, count).select(CUSTOMER, "position", CATEGORY)
 
 
 def _by_popularity(bought: DataFrame) -> DataFrame:
-    """The categories with a ``rank`` from 0, by falling number of buyers."""
+    """The categories with their ``buyers``, and a ``rank`` from 0 by falling number of those."""
     ranked = with_rank_by(bought.groupBy(CATEGORY).count(), -F.col("count"), [CATEGORY])
-    return ranked.select(CATEGORY, F.col("ahead").alias("rank"))
-
-
-def _indicators(size: int) -> Callable[[pa.ListArray], np.ndarray]:
-    """A function that turns baskets into rows of 0 and 1, with a last column of ones for the intercept."""
-
-    def indicators(baskets: pa.ListArray) -> np.ndarray:
-        matrix = np.zeros((len(baskets), size + 1))
-        matrix[baskets.value_parent_indices().to_numpy(), baskets.flatten().to_numpy()] = 1
-        matrix[:, size] = 1
-        return matrix
-
-    return indicators
+    return ranked.selectExpr(CATEGORY, "count AS buyers", "ahead AS rank")
 
 
-def _common_buyers(baskets: DataFrame, size: int) -> np.ndarray:
-    """How many customers bought both of any two modelled categories. Each task sends one matrix."""
-    indicators = _indicators(size)
+def _affinities(bought: DataFrame, scratch: Scratch) -> DataFrame:
+    """The ``affinity`` of a category ``rank`` to every ``other`` that one of its buyers has."""
+    everywhere = bought.selectExpr(CUSTOMER, "rank AS other", "explode(sequence(0L, parts - 1)) AS part")
+    together = bought.withColumn("part", _part()).join(everywhere, [CUSTOMER, "part"]).where("rank != other")
+    pairs = scratch.keep(together.groupBy("rank", "other").agg(F.count("*").alias("common")))
 
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((size + 1, size + 1))
-        for batch in batches:
-            matrix = indicators(batch["basket"])
-            total += matrix.T @ matrix
-        cells = np.flatnonzero(total)
-        yield pa.record_batch({"cell": cells, "buyers": total.flat[cells].astype(np.int64)})
+    (total,) = pairs.agg(F.sum("common")).first()
+    margins = pairs.groupBy("rank").sum("common")
+    for side in ("rank", "other"):
+        pairs = lookup(pairs, margins.toDF(side, f"with_{side}"), [side], "inner")
+    expected = F.col("with_rank") / F.lit(total) * F.col("with_other")
+    affinity = _exact_log((F.col("common") + PRIOR_BUYERS) / (expected + PRIOR_BUYERS))
+    return pairs.select("rank", "other", affinity.alias("affinity"))
 
-    sums = baskets.select("basket").mapInArrow(multiply, "cell long, buyers long").groupBy("cell").sum("buyers")
-    common = np.zeros((size + 1, size + 1))
-    for cell, buyers in sums.collect():
-        common.flat[cell] = buyers
-    return common
 
+def _part() -> Column:
+    return F.pmod(F.xxhash64("rank"), "parts")
 
-def _weights(common_buyers: np.ndarray, penalty: float) -> np.ndarray:
-    """What having each category adds to the score of each other, in millionths, so that scores add up exactly."""
-    precision = inverse(common_buyers + penalty * np.eye(len(common_buyers)))
-    return np.rint(-1e6 * precision / precision.diagonal())
 
-
-def _best_unbought(baskets: DataFrame, weights: np.ndarray, count: int) -> DataFrame:
-    """The ``rank`` and ``position`` of each customer's best-scoring modelled categories outside their basket."""
-    indicators = _indicators(len(weights) - 1)
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            has = indicators(batch["basket"])
-            best = np.argsort(np.where(has, np.inf, -has @ weights), axis=1, kind="stable")[:, :count]
-            rows, places = np.nonzero(np.take_along_axis(has, best, axis=1) == 0)
-            columns = [batch[0].take(rows), pa.array(places + 1, pa.int32()), pa.array(best[rows, places])]
-            yield pa.record_batch(columns, names=[CUSTOMER, "position", "rank"])
-
-    return baskets.select(CUSTOMER, "basket").mapInArrow(choose, f"{CUSTOMER} string, position int, rank long")
-
-
-def _rare_offers(baskets: DataFrame, bought: DataFrame, size: int, count: int) -> DataFrame:
-    """Fill short lists from the long tail. Who has bought n rare categories needs only its first n + ``count``."""
-    candidates = (
-        baskets.withColumn("offered", size - F.size("basket"))
-        .where(F.col("offered") < count)
-        .selectExpr(CUSTOMER, "offered", f"explode(sequence({size}L, rare_bought + {size + count - 1})) AS rank")
-    )
-    unbought = lookup(candidates, bought.where(F.col("rank") >= size), [CUSTOMER, "rank"], "anti")
-    return (
-        top_per_group(unbought, [CUSTOMER], [F.col("rank")], count)
-        .selectExpr(CUSTOMER, "position + offered AS position", "rank")
-        .where(F.col("position") <= count)
-    )
+def _exact_log(value: Column) -> Column:
+    """A logarithm in millionths, so that sums do not depend on the order of rows."""
+    return F.round(F.ln(value) * 1e6).cast("long")
