@@ -7,19 +7,16 @@ happen if entering it lost the user.
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbflow.functions.matrices import inverse
 from ebbflow.functions.measures import ratio
 from ebbflow.operators.joins import lookup
 from ebbflow.plans.attribution import digital_orders, last_touches
 from ebbflow.sources.folders import Scratch
 
-# A chain with at most this many channels is collected and solved as one matrix, a larger one by iteration in Spark.
-MATRIX_CHANNELS = 500
+# Paths are followed until the chances of being still on the way, from all states together, are below this.
+TOLERANCE = 1e-14
 
 
 def path_steps(order_headers: DataFrame, web_sessions: DataFrame) -> DataFrame:
@@ -54,59 +51,45 @@ def path_steps(order_headers: DataFrame, web_sessions: DataFrame) -> DataFrame:
     )
 
 
-def removal_effects(steps: DataFrame, scratch: Scratch, matrix_channels: int = MATRIX_CHANNELS) -> DataFrame:
-    """Every channel's ``removal_effect`` and its ``credit_share`` of them all; null if nobody converts."""
-    steps = scratch.keep(steps)
-    (channels,) = steps.agg(F.count_distinct("source")).first()
-    effects = _solve(steps) if channels <= matrix_channels else _iterate(steps, scratch)
+def removal_effects(steps: DataFrame, scratch: Scratch) -> DataFrame:
+    """Every channel's ``removal_effect`` and its ``credit_share`` of them all; null if nobody converts.
+
+    Removing a channel loses the paths that reach it and would have converted from there. Both
+    chances follow from the expected visits between states, so the chain is solved only once.
+    """
+    totals = steps.groupBy("source").agg(F.sum("steps").alias("total"))
+    chain = scratch.keep(lookup(steps, totals, ["source"], "inner", nulls_match=True))
+    visits = _expected_visits(chain, scratch)
+    exits = chain.where("target IS NULL").selectExpr("source AS target", "conversions / total AS converts")
+    returns = F.when(F.expr("source = target"), F.col("visits"))
+    states = scratch.keep(
+        lookup(visits, exits, ["target"])
+        .groupBy(F.col("source").alias("channel_group"))
+        .agg(F.expr("coalesce(sum(visits * converts), 0) AS converts"), F.sum(returns).alias("returns"))
+    )
+    (from_start,) = states.where("channel_group IS NULL").agg(F.sum("converts")).first()
+    arrivals = visits.where("source IS NULL").selectExpr("target AS channel_group", "visits")
+    lost = ratio(F.expr("coalesce(visits, 0) / returns * converts"), F.lit(from_start)).alias("removal_effect")
+    effects = lookup(states.dropna(subset="channel_group"), arrivals, ["channel_group"]).select("channel_group", lost)
     (total,) = effects.agg(F.sum("removal_effect")).first()
     return effects.withColumn("credit_share", ratio("removal_effect", F.lit(total)))
 
 
-def _solve(steps: DataFrame) -> DataFrame:
-    """All removal effects from the chain's fundamental matrix, the expected visits between any two states.
+def _expected_visits(chain: DataFrame, scratch: Scratch) -> DataFrame:
+    """How many ``visits`` a path from ``source`` pays to ``target``, by repeated squaring of the sparse chain.
 
-    Removing a channel loses the paths that reach it and would have converted from there.
+    The table holds the visits within n steps and the ``chance`` of being at the target after exactly
+    n. One join with itself doubles n, so even very long paths take few passes.
     """
-    rows = steps.collect()
-    channels = sorted({row.source for row in rows} - {None})
-    index = {channel: number for number, channel in enumerate([None, *channels])}
-    moves, conversions, totals = np.zeros((len(index), len(index))), np.zeros(len(index)), np.zeros(len(index))
-    for row in rows:
-        totals[index[row.source]] += row.steps
-        conversions[index[row.source]] += row.conversions
-        if row.target is not None:
-            moves[index[row.source], index[row.target]] = row.steps
-
-    effects = [None] * len(channels)
-    if conversions.any():
-        visits = inverse(np.eye(len(index)) - moves / totals[:, None])
-        converts, reached = visits @ (conversions / totals), visits[0] / visits.diagonal()
-        effects = (reached * converts / converts[0])[1:]
-    columns = {"channel_group": pa.array(channels, pa.string()), "removal_effect": pa.array(effects, pa.float64())}
-    return steps.sparkSession.createDataFrame(pa.table(columns))
-
-
-def _iterate(steps: DataFrame, scratch: Scratch, tolerance: float = 1e-12) -> DataFrame:
-    """Let users flow through the chain once per ``removed`` channel, and once with none, until all have left it."""
-    totals = steps.groupBy("source").agg(F.sum("steps").alias("total"))
-    chain = scratch.keep(lookup(steps, totals, ["source"], "inner", nulls_match=True))
-    flows = totals.selectExpr("source AS removed", "string(null) AS source", "1d AS moving", "0d AS converted")
-    while not flows.where(F.col("moving") > tolerance).isEmpty():
-        moved = lookup(flows.where("moving > 0"), chain, ["source"], "inner", nulls_match=True).selectExpr(
-            "removed",
-            "target AS source",
-            "if(target IS NULL OR target = removed, 0, moving * steps / total) AS moving",
-            "moving * conversions / total AS converted",
+    staying = chain.select("source").distinct().selectExpr("source", "source AS target", "0D AS chance", "1D AS visits")
+    parts = staying.union(chain.where("target IS NOT NULL").selectExpr("source", "target", "steps / total", "0D"))
+    while True:
+        sums = (F.sum(name).alias(name) for name in ("chance", "visits"))
+        table = scratch.keep(parts.groupBy("source", "target").agg(*sums))
+        if (table.agg(F.sum("chance")).first()[0] or 0) < TOLERANCE:
+            return table
+        onward = table.where("chance > 0").selectExpr("source AS target", "target AS beyond", "chance AS onward")
+        further = lookup(table, onward, ["target"], "inner", nulls_match=True)
+        parts = table.withColumn("chance", F.lit(0.0)).union(
+            further.selectExpr("source", "beyond", "chance * onward", "visits * onward")
         )
-        flows = scratch.keep(
-            moved.unionByName(flows.withColumn("moving", F.lit(0.0)))
-            .groupBy("removed", "source")
-            .agg(F.sum("moving").alias("moving"), F.sum("converted").alias("converted"))
-        )
-    (with_all_channels,) = flows.where("removed IS NULL").agg(F.sum("converted")).first()
-    return (
-        flows.where("removed IS NOT NULL")
-        .groupBy(F.col("removed").alias("channel_group"))
-        .agg((1 - ratio(F.sum("converted"), F.lit(with_all_channels))).alias("removal_effect"))
-    )

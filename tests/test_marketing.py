@@ -48,11 +48,10 @@ def test_removal_effects_agree_with_brute_force(spark, request, sources):
     assert {row.channel_group: row.credit_share * sum(effects.values()) for row in rows} == pytest.approx(effects)
 
 
-@pytest.mark.parametrize("matrix_channels", [paths.MATRIX_CHANNELS, 0], ids=["solved", "iterated"])
 @pytest.mark.parametrize(
     ("buyers", "effects"), [(["ana"], {"Search": 0.5, "Mail": 1.0}), ([], {"Search": None, "Mail": None})]
 )
-def test_removal_effects_of_a_small_chain(spark, matrix_channels, buyers, effects):
+def test_removal_effects_of_a_small_chain(spark, buyers, effects):
     sessions = [
         visit(1, "2022-01-01", "Search"),
         visit(2, "2022-01-02", "Mail"),
@@ -62,10 +61,27 @@ def test_removal_effects_of_a_small_chain(spark, matrix_channels, buyers, effect
     orders = frame(spark, "order_headers", [header(1, "2022-01-02", "a", buyer) for buyer in buyers])
     with Scratch(spark) as scratch:
         steps = paths.path_steps(orders, frame(spark, "web_sessions", sessions))
-        rows = paths.removal_effects(steps, scratch, matrix_channels).collect()
+        rows = paths.removal_effects(steps, scratch).collect()
     assert {row.channel_group: row.removal_effect for row in rows} == pytest.approx(effects)
 
 
+def test_removal_effects_of_a_ring_with_many_channels(spark):
+    ring = [f"channel {number}" for number in range(600)]
+    steps = {START: Counter({ring[0]: 3, ring[598]: 1})}
+    for number, channel in enumerate(ring):
+        onward = {channel: 1, ring[number - 1]: 2, ring[number - 599]: 4}
+        steps[channel] = Counter({**onward, CONVERTED: 15 + number % 3, LOST: 1})
+    rows = [(source or None, target, n, 0) for source in steps for target, n in steps[source].items() if target in ring]
+    rows += [(channel, None, steps[channel][CONVERTED] + 1, steps[channel][CONVERTED]) for channel in ring]
+    with Scratch(spark) as scratch:
+        table = spark.createDataFrame(rows, "source string, target string, steps long, conversions long")
+        effects = dict(paths.removal_effects(table, scratch).drop("credit_share").collect())
+    assert effects.keys() == set(ring)
+    whole = conversion_chance(steps, None)
+    for channel in (ring[0], ring[3], ring[599]):
+        assert effects[channel] == pytest.approx(1 - conversion_chance(steps, channel) / whole)
+
+
 def test_a_tenth_of_every_state_is_held_out_whatever_the_order_of_rows(spark, messy_dir):
     sales = read_sales(spark, messy_dir)
     draw = holdout_sample(sales, REPORTING_PERIOD)
