@@ -29,9 +29,6 @@ HABITS = (
     *(f"log1p(days_{months})" for months in (3, 6, 12, ACTIVE_MONTHS)),
 )
 
-# Spending can at most teach the model this growth, so that one exploding account cannot outweigh all others.
-GREATEST_GROWTH = 20
-
 
 class Outlook:
     """The customers who are active at the end of the month of ``cutoff``, and predictions for them."""
@@ -56,7 +53,7 @@ class Outlook:
         """
         (typical,) = self._examples.selectExpr("round(exp(avg(log1p(spend / days_24))), 2)").first()
         base = f"(spend + {typical or 1}D)"
-        growth = f"least(greatest(actual_revenue, 0) / {base}, {GREATEST_GROWTH})"
+        growth = f"greatest(actual_revenue, 0) / {base}"
         predicted = regression.fit(self._examples, growth, [*HABITS, f"ln{base}"], "poisson") * F.expr(base)
         return self._customers.select(CUSTOMER, predicted.alias("predicted_revenue"), "actual_revenue")
 

@@ -43,16 +43,21 @@ def customer_segments(spark: SparkSession, source_dir: str, period: Period = REP
     return behavioural_segments(read_sales(spark, source_dir), period, Scratch(spark))
 
 
-def crm_uplift_model(spark: SparkSession, source_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
-    """By how much each CRM journey would raise each current customer's chance of buying again within 90 days."""
-    return _uplift_model(spark, source_dir, period).targets()
+def crm_uplift_model(spark: SparkSession, source_dir: str, cutoff: date = BACKTEST_CUTOFF) -> DataFrame:
+    """By how much each CRM journey would raise each active customer's chance of buying again within 90 days."""
+    return _uplift_model(spark, source_dir, cutoff).targets()
+
+
+def crm_next_best_journey(spark: SparkSession, source_dir: str, cutoff: date = BACKTEST_CUTOFF) -> DataFrame:
+    """The next campaign's audience: the journey that moves each active customer most, or none if no journey helps."""
+    return _uplift_model(spark, source_dir, cutoff).next_best_journeys()
 
 
 def crm_uplift_validation(spark: SparkSession, source_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
-    """The uplift model's predictions against the lift observed on held-out customers, to decide whether to trust it."""
-    return _uplift_model(spark, source_dir, period).validation()
+    """The uplift model's predictions against the campaigns of the last six months, to decide whether to trust it."""
+    return _uplift_model(spark, source_dir, last_day(period.last - 6)).validation(period.end)
 
 
-def _uplift_model(spark: SparkSession, source_dir: str, period: Period) -> UpliftModel:
-    crm_interactions = read_source(spark, source_dir, "crm_interactions")
-    return UpliftModel(read_sales(spark, source_dir), crm_interactions, period, Scratch(spark))
+def _uplift_model(spark: SparkSession, source_dir: str, cutoff: date) -> UpliftModel:
+    crm_sends = read_source(spark, source_dir, "crm_sends")
+    return UpliftModel(read_sales(spark, source_dir), crm_sends, cutoff, Scratch(spark))

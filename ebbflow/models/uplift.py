@@ -1,99 +1,184 @@
 """Whom a CRM journey moves to buy again.
 
-One logistic model predicts a repeat purchase from a customer's habits, the purchase that began the
-journey, and the journey itself, with a second set of the same terms for treated customers. The
-*uplift* is the difference between its predictions with and without treatment. It is a causal effect
-as far as control groups were drawn at random.
+A *trial* is a campaign message that was sent or withheld by the toss of a coin. Its outcome is
+whether the customer bought in the 90 days after. Every journey gets two linear models on what its
+customers had bought before: one of the outcome, and one of the difference that the message makes
+to it, the *uplift* (the R-learner of Nie and Wager, 2021).
+
+Effects are small beside their noise. So each journey's differences between customers are shrunk by
+the penalty that does best on folds of its own trials, down to one flat effect if none holds up.
+Spark reduces the trials to sums of products per journey, which is all that a fit needs.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterator
+from datetime import date, timedelta
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbflow.functions.attributes import HOME_DELIVERY, NAMED_PAYMENT_METHODS, PLAN_PAYMENT_METHOD, PRODUCT_TYPES
-from ebbflow.functions.calendar import until_end
-from ebbflow.marketing.experiments import journey_lift, journey_members
-from ebbflow.models import regression
-from ebbflow.operators.activity import CUSTOMER
+from ebbflow.marketing.experiments import CONTROL, RESPONSE_DAYS, TREATED, journey_lift
+from ebbflow.operators.activity import CUSTOMER, purchase_days
 from ebbflow.operators.joins import lookup
-from ebbflow.operators.ranking import with_rank_by
-from ebbflow.period import Period
+from ebbflow.operators.ranking import top_per_group, with_rank_by
 from ebbflow.sources.folders import Scratch
 
-HABITS = ("days_730 = 0", "log1p(days_730)", "log1p(days_90)", "pause_days / 365")
+# A customer is active, and described, by the purchases of this many months.
+ACTIVE_MONTHS = 24
 
-# What the purchases of the anchor day were like.
+# What a day's purchases can be like.
 TRAITS = {
-    **{f"by_{name}": f"lower(payment_method) <=> '{name}'" for name in (*NAMED_PAYMENT_METHODS, PLAN_PAYMENT_METHOD)},
+    **{f"by_{name}": f"lower(payment_method) = '{name}'" for name in (*NAMED_PAYMENT_METHODS, PLAN_PAYMENT_METHOD)},
     **{f"has_{name.lower()}": f"product_type = '{name}'" for name in PRODUCT_TYPES},
     "at_home": f"fulfillment_modality = '{HOME_DELIVERY}'",
+    "premium": "market_segment = 'PREMIUM'",
 }
 
-# The largest journeys get terms of their own; any others share the common terms.
-MODELLED_JOURNEYS = 32
+# What is known of a customer, from their purchase days. Terms are yes or no, so no account can outweigh the others.
+TERMS = (
+    "true",
+    *(f"min(days_ago) <= {days}" for days in (30, 90, 180, 365)),
+    *(f"count(days_ago) >= {days}" for days in (2, 4, 8, 16)),
+    *(f"bool_or({name} AND days_ago IS NOT NULL)" for name in TRAITS),
+    *(f"2 * count_if({name} AND days_ago IS NOT NULL) > count(days_ago)" for name in TRAITS),
+)
 
-# Treatment effects are small beside their noise, so the terms are shrunk more than usual.
-PENALTY = 3e-3
+# The penalties to choose from, in trials' worth of evidence against any difference between customers.
+PENALTIES = (1e12, 30_000, 10_000, 3000, 1000, 300, 100, 30)
+FOLDS = 5
 
 
-class UpliftModel:
-    """Past members of the CRM journeys, and what they tell about the customers at the period's end."""
+def randomized_sends(crm_sends: DataFrame) -> DataFrame:
+    """The messages whose group was drawn at random, each once: customer, ``journey``, ``day`` and ``treated``."""
+    drawn = crm_sends.where(F.col("is_randomized") & F.col("interaction_group").isin(TREATED, CONTROL))
+    sends = drawn.selectExpr(CUSTOMER, "journey", "date(sent_at) AS day", f"interaction_group = '{TREATED}' AS treated")
+    return sends.dropna().distinct()
 
-    def __init__(self, sales: DataFrame, crm_interactions: DataFrame, period: Period, scratch: Scratch):
-        self._sales, self._period = sales.where(until_end(period)), period
-        members = scratch.keep(self._described(journey_members(self._sales, crm_interactions, period.end)))
-        ranked = with_rank_by(members.groupBy("journey").count(), -F.col("count"), ["journey"])
-        self._journeys, self._slots = scratch.keep_counted(ranked.selectExpr("journey", "ahead AS slot"))
-        self._members = lookup(members, self._journeys, ["journey"], "inner")
 
-    def targets(self) -> DataFrame:
-        """Every customer of the current window under every journey, as if it began at their latest purchase."""
-        window = self._period.last_months(self._period.window_months)
-        customers = (
-            self._sales.groupBy(CUSTOMER)
-            .agg(F.collect_set("order_date").alias("order_dates"), F.max("order_date").alias("anchor"))
-            .where(F.col("anchor") >= window.start)
+class UpliftModel:
+    """What the trials that were complete at ``cutoff`` tell about every journey. No later row affects it."""
+
+    def __init__(self, sales: DataFrame, crm_sends: DataFrame, cutoff: date, scratch: Scratch):
+        self._cutoff, self._scratch = cutoff, scratch
+        traits = [F.expr(f"bool_or(({condition}) <=> true) AS {name}") for name, condition in TRAITS.items()]
+        self._days, self._sends = scratch.keep_all(purchase_days(sales, traits), randomized_sends(crm_sends))
+
+        fold = F.pmod(F.xxhash64(CUSTOMER), F.lit(FOLDS)).alias("fold")
+        trials = self._trials(self._sends, cutoff).select("journey", fold, "treated", "terms", "repeated")
+        sums = trials.mapInPandas(_products, "journey string, cell long, total long").groupBy("journey", "cell")
+        per_journey = sums.agg(F.sum("total").alias("total")).groupBy("journey")
+        self._journeys = scratch.keep(
+            per_journey.applyInPandas(_fit, "journey string, outcome array<double>, effect array<double>")
         )
-        options = self._described(customers).withColumn("slot", F.expr(f"explode(sequence(0L, {self._slots - 1}))"))
-        scored = lookup(self._score(options, self._members), self._journeys, ["slot"], "inner")
+
+    def targets(self) -> DataFrame:
+        """Every active customer's chances with and without each journey, were it sent the day after the cutoff."""
+        numbered = with_rank_by(self._journeys, F.lit(0), ["journey"]).withColumnRenamed("ahead", "slot")
+        journeys, count = self._scratch.keep_counted(numbered)
+        customers = self._days.select(CUSTOMER, F.lit(self._cutoff + timedelta(1)).alias("day")).distinct()
+        options = self._described(customers).withColumn("slot", F.expr(f"explode(sequence(0L, {count - 1}))"))
+        scored = _scored(lookup(options, journeys, ["slot"], "inner"))
         return scored.select(CUSTOMER, "journey", "control_probability", "treated_probability", "uplift")
 
-    def validation(self, bands: int = 4) -> DataFrame:
-        """Predicted against observed lift, per ``band`` of members from the highest predicted uplift down.
+    def next_best_journeys(self) -> DataFrame:
+        """Every active customer with the journey that moves them most and its uplift; both null if none helps."""
+        best = top_per_group(self.targets().where("uplift > 0"), [CUSTOMER], [F.desc("uplift"), F.asc("journey")], 1)
+        first_day = F.add_months(F.lit(self._cutoff + timedelta(1)), -ACTIVE_MONTHS)
+        customers = self._days.where(F.col("order_date").between(first_day, self._cutoff)).select(CUSTOMER).distinct()
+        return customers.join(best.select(CUSTOMER, "journey", "uplift"), CUSTOMER, "left")
+
+    def validation(self, as_of: date, bands: int = 4) -> DataFrame:
+        """Predicted against observed lift in the trials after the cutoff, per ``band`` from the highest uplift down."""
+        later = self._trials(self._sends.where(F.col("day") > self._cutoff), as_of)
+        scored = _scored(lookup(later, self._journeys, ["journey"], "inner"))
+        keys = [CUSTOMER, "journey", "day", "treated"]
+        scored = self._scratch.keep(scored.select(*keys, "repeated", "uplift"))
+        ranked = with_rank_by(scored, -F.floor(F.col("uplift") * 1000), keys)
+        banded = ranked.withColumn("band", F.expr(f"int(1 + {bands} * ahead div total)"))
+        variance = " + ".join(f"{group}_rate * (1 - {group}_rate) / {group}_customers" for group in (TREATED, CONTROL))
+        lifts = journey_lift(banded, ["band"], [F.avg("uplift").alias("predicted_lift")])
+        return lifts.withColumn("standard_error", F.when(F.isnotnull("lift"), F.sqrt(F.expr(variance))))
 
-        Customers are hashed into two halves, and each half is scored by a model of the other.
+    def _trials(self, sends: DataFrame, as_of: date) -> DataFrame:
+        """The sends to active customers whose outcome is known by ``as_of``, described."""
+        complete = sends.where(F.col("day") <= as_of - timedelta(RESPONSE_DAYS))
+        described = self._described(complete.select(CUSTOMER, "day").distinct())
+        return complete.join(described, [CUSTOMER, "day"])
+
+    def _described(self, customer_days: DataFrame) -> DataFrame:
+        """The customers who were active before their ``day``, with their ``terms`` and whether they ``repeated``.
+
+        Both sides of the join have a row per customer and day at most, so the calendar bounds it.
         """
-        first_half = F.xxhash64(CUSTOMER) < 0
-        one, other = self._members.where(first_half), self._members.where(~first_half)
-        scored = self._score(one, other).union(self._score(other, one))
-        ranked = with_rank_by(scored, -F.floor(F.col("uplift") * 10_000), [CUSTOMER, "journey"])
-        banded = ranked.withColumn("band", F.expr(f"int(1 + {bands} * ahead div total)"))
-        return journey_lift(banded, ["band"], [F.avg("uplift").alias("predicted_lift")])
-
-    def _described(self, customers: DataFrame) -> DataFrame:
-        """Customers with their habits before their ``anchor`` and the traits of that day."""
-        traits = [F.expr(f"bool_or({condition}) AS {name}") for name, condition in TRAITS.items()]
-        days = self._sales.groupBy(CUSTOMER, F.col("order_date").alias("anchor")).agg(*traits)
-        return lookup(_with_habits(customers), days, [CUSTOMER, "anchor"], "inner")
-
-    def _score(self, rows: DataFrame, examples: DataFrame) -> DataFrame:
-        """Add to ``rows`` the two probabilities and the uplift that ``examples`` teach."""
-        terms = [*HABITS, *TRAITS, *(f"slot = {slot}" for slot in range(min(self._slots, MODELLED_JOURNEYS)))]
-        features = [*terms, "contacted", *(f"if(contacted, double({term}), 0)" for term in terms)]
-        examples = examples.withColumn("contacted", F.col("treated"))
-        probability = regression.fit(examples, "repeated", features, "binomial", PENALTY)
-        for contacted, name in ((False, "control_probability"), (True, "treated_probability")):
-            rows = rows.withColumn("contacted", F.lit(contacted)).withColumn(name, probability)
-        return rows.drop("contacted").withColumn("uplift", F.col("treated_probability") - F.col("control_probability"))
-
-
-def _with_habits(customers: DataFrame) -> DataFrame:
-    """Replace ``order_dates`` by the purchase days in the 90 and 730 days before ``anchor``, and the last pause."""
-    ages = "filter(transform(order_dates, day -> datediff(anchor, day)), age -> age BETWEEN 1 AND 730)"
-    habits = {
-        "days_730": F.size("ages"),
-        "days_90": F.expr("size(filter(ages, age -> age <= 90))"),
-        "pause_days": F.expr("coalesce(array_min(ages), 730)"),
-    }
-    return customers.withColumn("ages", F.expr(ages)).withColumns(habits).drop("ages", "order_dates")
+        earliest, latest = F.add_months("day", -ACTIVE_MONTHS), F.date_add("day", RESPONSE_DAYS)
+        return (
+            customer_days.join(self._days, CUSTOMER)
+            .where(F.col("order_date").between(earliest, latest))
+            .withColumn("days_ago", F.expr("if(order_date < day, datediff(day, order_date), null)"))
+            .groupBy(CUSTOMER, "day")
+            .agg(
+                F.expr(f"array({', '.join(TERMS)}) AS terms"),
+                F.expr("bool_or(order_date > day) AS repeated"),
+                F.expr("count(days_ago) > 0 AS active"),
+            )
+            .where("active")
+        )
+
+
+def _scored(rows: DataFrame) -> DataFrame:
+    """Apply a journey's two models to the ``terms`` beside them, keeping both probabilities within 0 and 1."""
+
+    def predicted(model: str) -> str:
+        return " + ".join(f"if(terms[{place}], {model}[{place}], 0)" for place in range(len(TERMS)))
+
+    with_uplift = rows.withColumn("uplift", F.expr(f"greatest(least({predicted('effect')}, 1), -1)"))
+    control = F.expr(f"greatest(least({predicted('outcome')} - uplift / 2, 1, 1 - uplift), 0, -uplift)")
+    treated = F.expr("least(control_probability + uplift, 1)")
+    return with_uplift.withColumn("control_probability", control).withColumn("treated_probability", treated)
+
+
+_SUMS_SHAPE = (FOLDS, 2, len(TERMS) + 1, len(TERMS) + 1)
+
+
+def _products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """A task's sums of products of the terms and the outcome, per journey, fold and group, as numbered cells."""
+    sums = defaultdict(lambda: np.zeros(_SUMS_SHAPE))
+    for batch in batches:
+        for (journey, fold, treated), trials in batch.groupby(["journey", "fold", "treated"]):
+            values = np.column_stack([np.stack(trials.terms.to_numpy()), trials.repeated]).astype(float)
+            sums[journey][fold, int(treated)] += values.T @ values
+    for journey, own in sums.items():
+        cells = np.flatnonzero(own)
+        yield pd.DataFrame({"journey": journey, "cell": cells, "total": own.flat[cells].astype(np.int64)})
+
+
+def _fit(cells: pd.DataFrame) -> pd.DataFrame:
+    """The coefficients of one journey's two models. Its sums are whole numbers, so reruns agree exactly."""
+    sums = np.zeros(_SUMS_SHAPE)
+    sums.flat[cells.cell.to_numpy()] = cells.total.to_numpy()
+    grams, outcomes = sums[..., :-1, :-1], sums[..., :-1, -1]
+    outcome = _ridge(grams.sum(axis=(0, 1)), outcomes.sum(axis=(0, 1)), min(PENALTIES))
+
+    # Twice what the outcome model leaves unexplained, with the sign of the group, is on average the uplift.
+    unexplained = outcomes - grams @ outcome
+    signals, grams = 2 * (unexplained[:, 1] - unexplained[:, 0]), grams.sum(axis=1)
+
+    def held_out_error(penalty: float) -> float:
+        error = 0
+        for gram, signal in zip(grams, signals):
+            effect = _ridge(grams.sum(axis=0) - gram, signals.sum(axis=0) - signal, penalty)
+            error += effect @ gram @ effect - 2 * effect @ signal
+        return error
+
+    effect = _ridge(grams.sum(axis=0), signals.sum(axis=0), min(PENALTIES, key=held_out_error))
+    return pd.DataFrame({"journey": [cells.journey.iloc[0]], "outcome": [outcome.round(6)], "effect": [effect.round(6)]})
+
+
+def _ridge(gram: np.ndarray, products: np.ndarray, penalty: float) -> np.ndarray:
+    """Least squares with a penalty on every term but the constant, which has only a single trial's worth."""
+    return np.linalg.solve(gram + np.diag([1] + [penalty] * (len(gram) - 1)), products)

@@ -55,6 +55,16 @@ CRM_INTERACTIONS: Schema = {
     "loaded_at": "timestamp_ntz",
 }
 
+CRM_SENDS: Schema = {
+    "send_id": "bigint",
+    "customer_cpf": "string",
+    "journey": "string",
+    "interaction_group": "string",
+    "is_randomized": "boolean",
+    "sent_at": "timestamp_ntz",
+    "loaded_at": "timestamp_ntz",
+}
+
 ORDER_CSV_LINES: Schema = {
     "record_id": "bigint",
     "file_name": "string",
@@ -67,6 +77,7 @@ SOURCE_TABLES: dict[str, Schema] = {
     "order_headers": ORDER_HEADERS,
     "web_sessions": WEB_SESSIONS,
     "crm_interactions": CRM_INTERACTIONS,
+    "crm_sends": CRM_SENDS,
     "order_csv_lines": ORDER_CSV_LINES,
 }
 

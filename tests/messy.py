@@ -57,7 +57,7 @@ LINE_VALUES = {
 
 
 def messy_tables(seed: int = 7, lines: int = 900) -> dict[str, list[dict]]:
-    """The rows of all five sources."""
+    """The rows of all sources."""
     random = Random(seed)
     order_lines = []
     for number in range(lines):
@@ -70,7 +70,8 @@ def messy_tables(seed: int = 7, lines: int = 900) -> dict[str, list[dict]]:
         "crm_interactions": [_interaction(random, random.choice(order_lines)) for _ in range(lines // 2)],
     }
     tables = {name: _spoiled(random, rows) for name, rows in tables.items()}
-    return tables | {"order_csv_lines": _feed(random, tables["order_lines"][: lines // 2])}
+    tables["order_csv_lines"] = _feed(random, tables["order_lines"][: lines // 2])
+    return tables | {"crm_sends": _spoiled(random, [_send(random, number) for number in range(lines)])}
 
 
 def _arrival(random: Random, day: date) -> datetime:
@@ -134,6 +135,19 @@ def _interaction(random: Random, line: dict) -> dict:
     }
 
 
+def _send(random: Random, number: int) -> dict:
+    day = random.choice(DAYS)
+    return {
+        "send_id": number,
+        "customer_cpf": random.choice([*BUYERS, "house", "-1"]),
+        "journey": random.choice(["welcome", "refill", "it's time"]),
+        "interaction_group": random.choice(["treated", "treated", "control", "control", "Control"]),
+        "is_randomized": random.random() < 0.8,
+        "sent_at": f"{day} 23:59:59",
+        "loaded_at": _arrival(random, day),
+    }
+
+
 def _spoiled(random: Random, rows: list[dict]) -> list[dict]:
     """The rows with nulls here and there, and some of them twice."""
     chances = {"order_line_id": 0.1} | dict.fromkeys(NEVER_NULL, 0)

@@ -82,6 +82,18 @@ def contact(line_id: str | None, day: str, customer: str = "ana", **changes) ->
     } | changes
 
 
+def send(customer: str, day: str, journey: str, treated: bool, **changes) -> dict:
+    """A campaign message whose group was drawn at random."""
+    return {
+        "customer_cpf": customer,
+        "journey": journey,
+        "interaction_group": "treated" if treated else "control",
+        "is_randomized": True,
+        "sent_at": day,
+        "loaded_at": day,
+    } | changes
+
+
 def arrow_table(table: str, rows: list[dict]) -> pa.Table:
     """Rows with a source's declared columns. Dates and amounts may be text, and missing columns are null."""
     columns = {}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from random import Random
 
 import numpy as np
@@ -19,8 +20,9 @@ from ebbflow.models.uplift import UpliftModel
 from ebbflow.period import REPORTING_PERIOD
 from ebbflow.plans.sales import as_sales, read_sales
 from ebbflow.sources.folders import Scratch
+from ebbflow.sources.warehouse import read_source
 from tests.comparing import assert_matches_sql, multiset, run_sql
-from tests.rows import contact, frame, line
+from tests.rows import frame, line, send
 
 SALES = f"(SELECT *, order_date > '2025-06-30' AS later FROM ({definition('sales')}) WHERE year(order_date) <= 2025)"
 ACTIVE = f"FROM {SALES} GROUP BY customer_cpf HAVING bool_or(order_date >= '2023-07-01' AND NOT later)"
@@ -131,12 +133,11 @@ def test_recommendations_hit_more_often_than_the_most_popular_categories(spark,
     assert hits > 1.2 * baseline
 
 
-@pytest.mark.parametrize("modelled", [128, 3])
-def test_every_customer_gets_three_unbought_categories_or_all_that_are_left(spark, messy_dir, scratch, modelled):
+def test_every_customer_gets_three_unbought_categories_or_all_that_are_left(spark, messy_dir, scratch):
     sales = read_sales(spark, messy_dir).dropna(subset="product_category")
     history = dict(sales.groupBy("customer_cpf").agg(F.collect_set("product_category")).collect())
     catalogue = set().union(*history.values())
-    offers = multiset(next_categories(sales, scratch, modelled=modelled))
+    offers = multiset(next_categories(sales, scratch))
 
     for customer, bought in history.items():
         own = {position: category for name, position, category in offers if name == customer}
@@ -144,36 +145,71 @@ def test_every_customer_gets_three_unbought_categories_or_all_that_are_left(spar
         assert sorted(own) == [1, 2, 3][: len(unbought)]
         assert len(set(own.values()) & unbought) == len(own)
     assert offers.total() == sum(min(3, len(catalogue) - len(bought)) for bought in history.values())
-    assert multiset(next_categories(sales.union(sales).repartition(3), scratch, modelled=modelled)) == offers
-
-
-def test_uplift_model_finds_an_effect_planted_on_first_time_buyers(spark, scratch):
-    random, lines, contacts = Random(5), [], []
-    for number in range(8000):
-        kind, journey = random.choice(["first", "regular"]), random.choice(["welcome", "idle"])
-        customer, group = f"{kind} {number}", random.choice(["treated", "control"])
+    assert multiset(next_categories(sales.union(sales).repartition(3), scratch)) == offers
+
+
+def test_a_category_far_down_the_long_tail_is_learned_and_recommended(spark, scratch):
+    bought = [(f"regular {number}", f"common {(number + step) % 300}") for number in range(3000) for step in range(4)]
+    bought += [(f"fan {number}", category) for number in range(30) for category in ("rare tea", "rare pot")]
+    bought += [("newcomer", "rare tea"), *(("house", f"common {number}") for number in range(300))]
+    history = spark.createDataFrame(bought, "customer_cpf string, product_category string")
+    offers = multiset(next_categories(history, scratch))
+    assert ("newcomer", 1, "rare pot") in offers
+    assert {category for customer, _, category in offers if customer == "house"} == {"rare tea", "rare pot"}
+
+
+def learned_uplifts(spark, scratch, journeys: list[str], effect: Callable[[str, str], float]) -> dict:
+    """What the model makes of one trial for each of the journeys, with a planted effect by kind of customer."""
+    random, sends = Random(5), []
+    lines = [line(day, day, "regular") for day in ("2025-01-01", "2025-02-01", "2025-06-30")]
+    lines.append(line("only", "2025-06-30", "first"))
+    for number, journey in enumerate(journeys):
+        kind, treated = random.choice(["first", "regular"]), random.random() < 0.5
         days = ["2025-03-01"] + (["2024-09-01", "2024-10-01"] if kind == "regular" else [])
-        if random.random() < (0.6 if (kind, journey, group) == ("first", "welcome", "treated") else 0.2):
+        if random.random() < 0.2 + treated * effect(kind, journey):
             days.append("2025-04-01")
-        lines += [line(f"{number} {day}", day, customer) for day in days]
-        contacts.append(contact(f"{number} {days[0]}", days[0], customer, journey=journey, interaction_group=group))
-    lines += [line(f"r {day}", day, "regular") for day in ("2025-06-01", "2025-07-01", "2025-12-01")]
-    sales = as_sales(frame(spark, "order_lines", [*lines, line("f", "2025-12-01", "first")]))
-    model = UpliftModel(sales, frame(spark, "crm_interactions", contacts), REPORTING_PERIOD, scratch)
+        lines += [line(f"{number} {day}", day, f"{kind} {number}") for day in days]
+        sends.append(send(f"{kind} {number}", "2025-03-02", journey, treated))
+        # Staff picked those who were going to buy anyway, which must teach nothing.
+        sends.append(send(f"{kind} {number}", "2025-03-03", journey, "2025-04-01" in days, is_randomized=False))
+    sales = as_sales(frame(spark, "order_lines", lines))
+    targets = UpliftModel(sales, frame(spark, "crm_sends", sends), BACKTEST_CUTOFF, scratch).targets()
+    return {row[:2]: row.uplift for row in targets.where("customer_cpf IN ('first', 'regular')").collect()}
 
-    targets = model.targets().where("customer_cpf IN ('first', 'regular')").collect()
+
+def test_uplift_model_finds_an_effect_planted_on_first_time_buyers(spark, scratch):
     expected = {("first", "welcome"): 0.4, ("first", "idle"): 0, ("regular", "welcome"): 0, ("regular", "idle"): 0}
-    assert {row[:2]: row.uplift for row in targets} == pytest.approx(expected, abs=0.13)
+    uplifts = learned_uplifts(spark, scratch, ["welcome", "idle"] * 4000, lambda *trial: expected[trial])
+    assert uplifts == pytest.approx(expected, abs=0.06)
+
 
-    best, *others = model.validation().orderBy("band").collect()
-    assert best.lift > 0.3
-    assert all(band.lift < 0.1 for band in others)
+def test_uplift_model_stays_flat_where_the_effect_is(spark, scratch):
+    first, regular = learned_uplifts(spark, scratch, ["welcome"] * 6000, lambda *_: 0.15).values()
+    assert first == pytest.approx(0.15, abs=0.03) and regular == pytest.approx(first, abs=0.02)
 
 
-def test_uplift_model_scores_every_current_customer_for_every_journey(spark, messy_dir):
+def test_uplift_model_finds_an_effect_on_the_smallest_of_forty_journeys(spark, scratch):
+    journeys = [f"idle {number}" for number in range(39)] * 200 + ["small"] * 190
+    uplifts = learned_uplifts(spark, scratch, journeys, lambda _, journey: 0.7 * (journey == "small"))
+    assert len(uplifts) == 80
+    assert {key for key, uplift in uplifts.items() if uplift > 0.4} == {("first", "small"), ("regular", "small")}
+
+
+def test_every_active_customer_gets_every_journey_scored_and_the_best_one_chosen(spark, messy_dir, scratch):
     targets = queries.crm_uplift_model(spark, messy_dir)
-    sql = f"""
-        SELECT DISTINCT customer_cpf, unnest(['welcome', 'refill', 'it''s time']) AS journey
-        FROM {SALES} WHERE year(order_date) >= 2024"""
+    sql = f"SELECT customer_cpf, unnest(['welcome', 'refill', 'it''s time']) AS journey {ACTIVE}"
     assert_matches_sql(targets.select("customer_cpf", "journey"), sql, messy_dir)
-    assert all(0 <= row.control_probability <= 1 and 0 <= row.treated_probability <= 1 for row in targets.collect())
+    rows = sorted(targets.collect(), key=lambda row: (-row.uplift, row.journey), reverse=True)
+    assert all(0 <= row.control_probability <= 1 and 0 <= row.treated_probability <= 1 for row in rows)
+
+    best = {row.customer_cpf: (row.journey, row.uplift) if row.uplift > 0 else (None, None) for row in rows}
+    sales = read_sales(spark, messy_dir).where(F.col("order_date") <= BACKTEST_CUTOFF)
+    sends = read_source(spark, messy_dir, "crm_sends").where(F.to_date("sent_at") <= BACKTEST_CUTOFF).repartition(3)
+    chosen = UpliftModel(sales, sends, BACKTEST_CUTOFF, scratch).next_best_journeys()
+    assert multiset(chosen) == {(customer, *choice): 1 for customer, choice in best.items()}
+
+
+def test_predicted_lifts_hold_in_the_campaigns_after_the_cutoff(spark, medium_dir):
+    bands = queries.crm_uplift_validation(spark, medium_dir).orderBy("band").collect()
+    assert bands[0].lift - bands[-1].lift > 2 * bands[0].standard_error
+    assert all(abs(band.lift - band.predicted_lift) < 3 * band.standard_error for band in bands)
