@@ -31,6 +31,11 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows with one of the keys. If these are stored and few, Spark applies them before any shuffle."""
+    return lookup(rows, keys, keys.columns, "semi")
+
+
 def fan_out(rows: DataFrame, table: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """A left :func:`lookup` in a table that may hold any number of rows for one key.
 

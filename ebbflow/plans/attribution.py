@@ -62,11 +62,15 @@ def reported_channel() -> Column:
     return F.coalesce("channel_group", F.lit(UNIDENTIFIED))
 
 
-def listed_lines(order_headers: DataFrame, since: date = HISTORY_START) -> DataFrame:
-    """Every valid order with each line id that it lists, as ``product_order_id``, without repeats."""
+def listings(order_headers: DataFrame, since: date = HISTORY_START) -> DataFrame:
+    """Every valid order record with each line id that it lists, as ``product_order_id``."""
     line_id = F.explode(attributes.listed_line_ids()).alias("product_order_id")
-    orders = valid_orders(order_headers, since)
-    return orders.select("order_date", "customer_id", "order_id", "order_origin", line_id).distinct()
+    return valid_orders(order_headers, since).select("order_date", "customer_id", "order_id", "order_origin", line_id)
+
+
+def listed_lines(order_headers: DataFrame, since: date = HISTORY_START) -> DataFrame:
+    """The :func:`listings` without repeats."""
+    return listings(order_headers, since).distinct()
 
 
 def attributed_lines(listed: DataFrame, last_touch: DataFrame) -> DataFrame:

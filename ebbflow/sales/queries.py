@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbflow.plans.sales import read_sales
-from ebbflow.sales import summaries
+from ebbflow.sales import baskets, summaries
+from ebbflow.sources.folders import Scratch
+from ebbflow.sources.warehouse import read_source
 
 
 def weekly_sales_trend(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -16,3 +18,9 @@ def weekly_sales_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 def sales_mix_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers, revenue and units by year, payment, product type, modality and age, with all subtotals."""
     return summaries.mix_cube(read_sales(spark, source_dir))
+
+
+def category_basket_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The product categories that are bought together in one order, as rules for planning bundles."""
+    contents = baskets.basket_contents(read_sales(spark, source_dir), read_source(spark, source_dir, "order_headers"))
+    return baskets.basket_rules(contents, Scratch(spark))
