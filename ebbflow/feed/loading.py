@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbflow.feed.parsing import accepted, parse_lines, rejected
+from ebbflow.functions.attributes import DIGITAL, IN_STORE, order_origin
+from ebbflow.functions.eligibility import header_checks, passes
+from ebbflow.plans.attribution import reported_channel
+from ebbflow.plans.sales import prepared_lines
 from ebbflow.sources import schemas
 from ebbflow.sources.schemas import casts
 from ebbflow.sources.tables import no_rows, store_all
@@ -26,11 +30,30 @@ def as_order_lines(flat_orders: DataFrame) -> DataFrame:
     return flat_orders.withColumns(missing).selectExpr(*casts(schemas.ORDER_LINES))
 
 
+def as_customer_orders(flat_orders: DataFrame) -> DataFrame:
+    """Flat orders in the layout of the enriched table, each with the channel and campaign that it states.
+
+    As in the warehouse, only digital orders have a channel, and a cancelled or trade order counts
+    as sold in store. The feed has no CRM interactions.
+    """
+    orders = flat_orders.withColumns({"cluster_name": F.lit(None).cast("string"), "created_at": F.col("order_date")})
+    is_valid = passes(header_checks())
+    attribution = {
+        "channel_group": F.when(is_valid & (order_origin() == DIGITAL), reported_channel()),
+        "campaign_non_direct": F.when(is_valid, F.col("campaign_non_direct")),
+        "order_origin": F.when(is_valid, order_origin()).otherwise(IN_STORE),
+    }
+    lines = prepared_lines(orders.withColumns(attribution), also_by=list(attribution))
+    missing = {name: F.lit(None) for name in schemas.CUSTOMER_ORDERS if name not in lines.columns}
+    return lines.withColumns(missing).selectExpr(*casts(schemas.CUSTOMER_ORDERS))
+
+
 def as_sources(flat_orders: DataFrame) -> Sources:
     """Flat orders as the four sources, so that every job of the main chain can run on them.
 
     Each row is a line, an order that lists this line, and a session if it names a channel. The digits
-    that end its order id number the order and the session. The feed has no CRM interactions.
+    that end its order id number the order and the session. The chain then attributes by last
+    touch of the day; :func:`as_customer_orders` keeps what each row states.
     """
     numbered = flat_orders.withColumns(
         {

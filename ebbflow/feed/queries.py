@@ -8,10 +8,9 @@ from ebbflow.feed import loading
 from ebbflow.feed.parsing import accepted, parse_lines
 from ebbflow.lifecycle.distributions import revenue_by_state
 from ebbflow.period import REPORTING_PERIOD, Period
-from ebbflow.plans.enrichment import enrich
 from ebbflow.plans.sales import as_sales, eligible_lines
 from ebbflow.sources.csv_files import read_csv, write_csv
-from ebbflow.sources.folders import Scratch, new_folder
+from ebbflow.sources.folders import new_folder
 from ebbflow.sources.schemas import FLAT_ORDERS
 from ebbflow.sources.warehouse import read_source
 
@@ -31,7 +30,7 @@ def order_csv_lifecycle(spark: SparkSession, source_dir: str, period: Period = R
 
 def order_csv_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
     """The flat order feed in the layout of the enriched table, ready to be classified like the warehouse's rows."""
-    return enrich(loading.as_sources(Scratch(spark).keep(_flat_orders(spark, source_dir))))
+    return loading.as_customer_orders(_flat_orders(spark, source_dir))
 
 
 def order_lines_csv_export(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,10 +74,10 @@ def read_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return as_sales(read_source(spark, source_dir, "order_lines"))
 
 
-def prepared_lines(order_lines: DataFrame, since: date = HISTORY_START) -> DataFrame:
-    """Sales with the portions of the same line added up."""
+def prepared_lines(order_lines: DataFrame, since: date = HISTORY_START, also_by: Sequence[str] = ()) -> DataFrame:
+    """Sales with the portions of the same line added up, as far as they also agree on any further columns."""
     return (
         as_sales(order_lines, since)
-        .groupBy(*LINE_GRAIN)
+        .groupBy(*LINE_GRAIN, *also_by)
         .agg(F.sum("revenue").cast(MONEY).alias("revenue"), F.sum("unit_volume").alias("unit_volume"))
     )

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ebbflow.feed import loading, sample
-from ebbflow.feed.parsing import HEADER, parse_lines
+from ebbflow.feed.parsing import HEADER, accepted, parse_lines
 from ebbflow.functions.attributes import product_type
 from ebbflow.sources.csv_files import read_csv, write_csv
 from ebbflow.sources.schemas import FLAT_ORDERS
@@ -84,6 +84,16 @@ def test_ingest_sets_bad_lines_aside_and_can_be_repeated(spark, tmp_path):
     assert quarantined.collect() == [(2, "a.csv", 3, "too,short", "shape")]
 
 
+def test_enriched_feed_rows_keep_the_channel_that_they_state(spark):
+    sale = {"order_date": "2024-01-02", "customer_cpf": "007", "market_segment": "B2C", "is_excluded": "False"}
+    sale |= {"booking_channel": "DIGITAL", "order_status": "FULFILLED"}
+    stated = [("a", "ana", "Mail", "spring"), ("b", "ana", "Search", "summer"), ("c", "", "Social", "autumn")]
+    names = ("order_line_id", "customer_id", "channel_group", "campaign_non_direct")
+    lines = feed(spark, [record(**sale, **dict(zip(names, row))) for row in stated])
+    enriched = loading.as_customer_orders(accepted(parse_lines(lines)))
+    assert multiset(enriched.select(*names).fillna("")) == dict.fromkeys(stated, 1)
+
+
 def test_awkward_text_survives_an_export_for_spark_and_for_other_readers(spark, tmp_path):
     pieces = ["", " ", ",", '"', "\\", "\n", "\r", "#", "\t", "é", "007"]
     texts = sorted({"".join(parts) for parts in product(pieces, repeat=3)})
