@@ -47,7 +47,7 @@ def customer_classification_counted_once(
     spark: SparkSession, source_dir: str, period: Period = REPORTING_PERIOD
 ) -> DataFrame:
     """The classification without pairing, whose revenue adds up to that of the enriched rows in each slice."""
-    return _classification(spark, source_dir, period, multiply_pairs=False)
+    return _classification(spark, source_dir, period, multiply_pairs=False).rows()
 
 
 def mart_lifecycle_distribution(spark: SparkSession, source_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
@@ -55,7 +55,7 @@ def mart_lifecycle_distribution(spark: SparkSession, source_dir: str, period: Pe
 
     Customers and revenue survive a roll-up, so the classification is not broken down by details first.
     """
-    return marts.lifecycle_distribution(_classification(spark, source_dir, period, details=["order_month"]))
+    return marts.lifecycle_distribution(_classification(spark, source_dir, period, details=["order_month"]).rows())
 
 
 def mart_cross_sell_candidates(spark: SparkSession, source_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
@@ -68,8 +68,8 @@ def mart_cross_sell_candidates(spark: SparkSession, source_dir: str, period: Per
 
 def mart_churn_rate_by_brand(spark: SparkSession, source_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
     """Dashboard mart: the churn rate per month and brand."""
-    return marts.churn_rate_by_brand(_classification(spark, source_dir, period))
+    return marts.churn_rate_without_table(_classification(spark, source_dir, period))
 
 
-def _classification(spark: SparkSession, source_dir: str, period: Period, **options) -> DataFrame:
-    return Classification(enrich(read_sources(spark, source_dir)), period, Scratch(spark), **options).rows()
+def _classification(spark: SparkSession, source_dir: str, period: Period, **options) -> Classification:
+    return Classification(enrich(read_sources(spark, source_dir)), period, Scratch(spark), **options)
