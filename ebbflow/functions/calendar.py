@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbflow.period import Period
@@ -15,6 +16,16 @@ def date_literal(day: date) -> Column:
     return F.expr(f"DATE '{day.isoformat()}'")
 
 
+def days_of(rows: DataFrame, day: str = "order_date") -> list[date]:
+    """The distinct dates in a column. The calendar bounds their number."""
+    return sorted(row[0] for row in rows.select(day).dropna().distinct().collect())
+
+
+def on_days(day: str, days: Sequence[date]) -> Column:
+    """Whether a date column holds one of the days. Scans prune on this condition."""
+    return F.expr(f"{day} IN ({', '.join(f"DATE '{value}'" for value in days) or 'NULL'})")
+
+
 def month_number(day: str) -> Column:
     """The number of the month that a date column falls in."""
     return F.expr(f"year({day}) * 12 + month({day}) - 1")

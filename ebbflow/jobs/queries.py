@@ -6,16 +6,16 @@ shared folder gets the table as it was at an earlier time, and the job brings it
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbflow.jobs import order_headers, state_history
-from ebbflow.jobs.classification import classification_table, load_month, load_months
+from ebbflow.jobs.classification import classification_table, load_month, load_months, reload_for_dates
 from ebbflow.jobs.enriched import build, enriched_table, merge_late_rows
-from ebbflow.jobs.refresh import refresh
+from ebbflow.jobs.refresh import classify_and_publish, mart_table, publish_marts, refresh
 from ebbflow.period import REPORTING_PERIOD, Period, last_day, number_of_month
-from ebbflow.plans.marts import stacked
+from ebbflow.plans.marts import MARTS, stacked
 from ebbflow.plans.sales import read_sales
 from ebbflow.sources.folders import new_folder
 from ebbflow.sources.tables import Table
@@ -65,6 +65,34 @@ def customer_orders_late_merge(
     return merge_late_rows(sources, loaded_from, table).changes
 
 
+def customer_classification_late_reload(
+    spark: SparkSession, source_dir: str, period: Period = REPORTING_PERIOD, loaded_from: datetime = SECOND_LOAD_FROM
+) -> DataFrame:
+    """Rehearse replacing only the months that a late merge bears on, and return the table with those marked."""
+    sources, folder = read_sources(spark, source_dir), new_folder(spark, "tables")
+    enriched, classification = enriched_table(spark, folder), classification_table(spark, folder)
+    build(sources.where(~loaded_since(loaded_from)), enriched)
+    load_months(enriched, classification, period)
+
+    changed_dates = enriched.partitions_of(merge_late_rows(sources, loaded_from, enriched).changes)
+    reloaded = reload_for_dates(enriched, classification, period, changed_dates)
+    return classification.read().withColumn("reloaded", classification.in_partitions(reloaded).eqNullSafe(True))
+
+
+def mart_month_load(spark: SparkSession, source_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Rehearse updating the stored marts for the run date's month alone, and return them whole as one list."""
+    sources, folder = read_sources(spark, source_dir), new_folder(spark, "tables")
+    enriched, classification = enriched_table(spark, folder), classification_table(spark, folder)
+    period, last_run = Period(REPORTING_PERIOD.start, run_date), datetime.combine(run_date, time.min)
+    build(sources.where(~loaded_since(last_run)), enriched)
+    classify_and_publish(enriched, folder, period, period.months)
+
+    merge_late_rows(sources, last_run, enriched)
+    load_month(enriched, classification, run_date)
+    publish_marts(classification, folder, period.months[-1:])
+    return stacked({name: mart_table(spark, folder, name).read() for name in MARTS})
+
+
 def order_headers_upsert(spark: SparkSession, source_dir: str, loaded_from: datetime = SECOND_LOAD_FROM) -> DataFrame:
     """Rehearse applying the header records in two loads, and return the current record of every order."""
     records = read_source(spark, source_dir, "order_headers")
@@ -79,7 +107,9 @@ def lifecycle_state_history(spark: SparkSession, source_dir: str, period: Period
     sales, table = read_sales(spark, source_dir), state_history.history_table(spark, new_folder(spark, "tables"))
     if period.length > 1:
         state_history.rebuild(sales, period.between(period.start, last_day(period.last - 1)), table)
-    state_history.merge_month(sales, period, table)
+        state_history.merge_month(sales, period, table)
+    else:
+        state_history.rebuild(sales, period, table)
     return table.read()
 
 

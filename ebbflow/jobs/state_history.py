@@ -11,7 +11,7 @@ from ebbflow.lifecycle.movements import spells
 from ebbflow.operators.activity import CUSTOMER
 from ebbflow.period import Period
 from ebbflow.sources.schemas import Schema
-from ebbflow.sources.tables import Table
+from ebbflow.sources.tables import Table, VersionedTable
 
 STATE_HISTORY: Schema = {
     CUSTOMER: "string",
@@ -23,12 +23,12 @@ STATE_HISTORY: Schema = {
 }
 
 
-def history_table(spark: SparkSession, output_dir: str) -> Table:
+def history_table(spark: SparkSession, output_dir: str) -> VersionedTable:
     """The spells, partitioned by their last month, so that closed ones are never rewritten."""
-    return Table(spark, f"{output_dir}/state_history", STATE_HISTORY, "valid_to")
+    return VersionedTable(spark, f"{output_dir}/state_history", STATE_HISTORY, "valid_to")
 
 
-def rebuild(sales: DataFrame, period: Period, table: Table) -> None:
+def rebuild(sales: DataFrame, period: Period, table: VersionedTable) -> None:
     """Replace the history with the spells of the period."""
     table.replace(table.clustered(spells(sales, period)))
 

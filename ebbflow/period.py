@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
@@ -95,6 +95,12 @@ class Period:
         """The ``count`` months that end with this period."""
         return self.between(first_day(self.last - count + 1), self.end)
 
+    def months_holding(self, days: Iterable[date]) -> list[date]:
+        """The analysis months whose slice holds any of the order dates."""
+        bought = {number_of_month(day) for day in days}
+        ages = {month: [number_of_month(month) - number for number in bought] for month in self.months}
+        return [month for month in self.months if any(0 <= age <= self.reach for age in ages[month])]
+
     def steps(self, months: Sequence[date], length: int) -> list[Period]:
         """Ascending months cut into periods without gaps, each at most ``length`` months long."""
         steps: list[Period] = []

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,9 @@ from ebbflow.session import concurrently, setting
 from ebbflow.sources import folders
 from ebbflow.sources.schemas import Schema, casts, ddl
 
+# After how many batches the deltas of a keyed table are folded into it.
+DELTAS = 32
+
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -46,9 +50,14 @@ class Table:
     schema: Schema
     partition: str
 
+    @property
+    def folder(self) -> str:
+        """The folder that holds the partitions."""
+        return self.path
+
     def read(self) -> DataFrame:
         """The table's rows, with columns in declared order; none before the first write."""
-        return self._read(self.path)
+        return self._read(self.folder)
 
     def read_partitions(self, values: Sequence) -> DataFrame:
         """The rows of some partitions, without listing the files of the others."""
@@ -67,9 +76,9 @@ class Table:
         """Bring each partition's rows together, so they fill few files; large ones are split."""
         return rows.hint("rebalance", self.partition)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Replace the whole table. If the job fails for good, the table is empty until it is run again."""
-        self._write(rows, "static")
+    def exists(self) -> bool:
+        """Whether the table has ever been written to, even if without rows."""
+        return folders.exists(self.spark, self.path)
 
     def replace_partition(self, rows: DataFrame, value) -> None:
         """Replace one partition with ``rows``, which need no partition column."""
@@ -79,7 +88,7 @@ class Table:
     def replace_partitions(self, rows: DataFrame, values: Iterable) -> None:
         """Replace the given partitions with ``rows``, emptying those that get none."""
         earlier = {value: folders.first_matching(self.spark, f"{self._folder(value)}/part-*") for value in values}
-        self._write(rows, "dynamic")
+        self._write(rows, self.folder, "dynamic")
         for value, file in earlier.items():
             # Every write names its files anew, so an earlier file is only left where no row came.
             if file and folders.exists(self.spark, file):
@@ -91,7 +100,7 @@ class Table:
         Such rows cannot be computed again once the swap has begun, so they are staged first and marked
         as pending. If the process dies during the swap, :meth:`recover` completes it from that copy.
         """
-        staged = folders.OwnFolder(self.spark, self.path, "_staged")
+        staged = folders.OwnFolder(self.spark, self.folder, "_staged")
         stored = store(self.clustered(rows.selectExpr(*casts(self.schema))), f"{staged.path}/rows")
         pending = folders.OwnFolder(self.spark, staged.path, "pending")
         self.replace_partitions(stored, values)
@@ -100,11 +109,14 @@ class Table:
 
     def recover(self) -> None:
         """Complete an interrupted :meth:`rewrite_partitions`. Call it before reading rows to rewrite."""
-        for pending in folders.matching(self.spark, f"{self.path}/_staged-*/pending-*"):
-            if not folders.exists(self.spark, f"{pending}/recovered"):
-                staged = f"{pending.rpartition('/')[0]}/rows"
-                self.replace_partitions(self.spark.read.schema(ddl(self.schema)).parquet(staged), ())
-                folders.touch(self.spark, f"{pending}/recovered")
+        for pending, rows in zip(self._interrupted(), self.staged()):
+            self.replace_partitions(rows, ())
+            folders.touch(self.spark, f"{pending}/recovered")
+
+    def staged(self) -> list[DataFrame]:
+        """The rows that an interrupted :meth:`rewrite_partitions` was about to swap in."""
+        copies = [f"{pending.rpartition('/')[0]}/rows" for pending in self._interrupted()]
+        return [self.spark.read.schema(ddl(self.schema)).parquet(copy) for copy in copies]
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
         """Insert new keys and keep, for known ones, the row that is greatest by ``order``.
@@ -117,17 +129,95 @@ class Table:
         if touched := self.partitions_of(rows):
             self.rewrite_partitions(latest_per_key(self.read_partitions(touched).union(rows), keys, order))
 
+    def _interrupted(self) -> list[str]:
+        pending = folders.matching(self.spark, f"{self.folder}/_staged-*/pending-*")
+        return [mark for mark in pending if not folders.exists(self.spark, f"{mark}/recovered")]
+
     def _read(self, pattern: str) -> DataFrame:
         if not folders.exists(self.spark, pattern):
             return no_rows(self.spark, self.schema)
         # Folders are listed in one wave of tasks. Spark's default of a task for each takes far longer.
         with setting(self.spark, _LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
-            reader = self.spark.read.schema(ddl(self.schema)).option("basePath", self.path)
+            reader = self.spark.read.schema(ddl(self.schema)).option("basePath", self.folder)
             return reader.parquet(pattern).selectExpr(*self.schema)
 
     def _folder(self, value) -> str:
-        return f"{self.path}/{self.partition}={value}"
+        return f"{self.folder}/{self.partition}={value}"
 
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
+    def _write(self, rows: DataFrame, folder: str, overwrite_mode: str) -> None:
         writer = rows.selectExpr(*casts(self.schema)).write.mode("overwrite").partitionBy(self.partition)
-        writer.option("partitionOverwriteMode", overwrite_mode).parquet(self.path)
+        writer.option("partitionOverwriteMode", overwrite_mode).parquet(folder)
+
+
+class TableNotReady(RuntimeError):
+    """A table that a job needs is absent or unfinished."""
+
+
+class VersionedTable(Table):
+    """A table that is replaced all or nothing, and cannot be read before its first build has finished.
+
+    Builds alternate between two folders. One that succeeds is published by creating a single empty
+    file with its number. One that fails has touched nothing that readers see, and the next build
+    writes over what it left. Readers of the version before can finish until that next build begins.
+    """
+
+    @property
+    def folder(self) -> str:
+        """The folder of the published version."""
+        if not (version := self._published()):
+            raise TableNotReady(f"no build of {self.path} has finished")
+        return self._version_folder(version)
+
+    def read(self) -> DataFrame:
+        """The rows of the published version, with columns in declared order."""
+        if self._interrupted():
+            raise TableNotReady(f"a change to {self.path} was interrupted; run that job again")
+        return super().read()
+
+    def replace(self, rows: DataFrame) -> None:
+        """Replace the whole table."""
+        version = self._published() + 1
+        self._write(rows, self._version_folder(version), "static")
+        folders.touch(self.spark, f"{self.path}/_published/{version}")
+
+    def _published(self) -> int:
+        marks = folders.matching(self.spark, f"{self.path}/_published/[0-9]*")
+        return max((int(mark.rpartition("/")[2]) for mark in marks), default=0)
+
+    def _version_folder(self, version: int) -> str:
+        return f"{self.path}/{('even', 'odd')[version % 2]}"
+
+
+class KeyedTable:
+    """The greatest row of every key by ``order``, for a stream that changes a few keys at a time.
+
+    A batch writes only its own rows, as a delta, and reading picks the greatest row per key. The
+    deltas take turns in a fixed number of folders, and are folded into the main table before the
+    first is used again. As the greatest row wins, no step minds being repeated.
+    """
+
+    def __init__(self, main: Table, keys: Sequence[str], order: Sequence[str], deltas: int = DELTAS):
+        self._main, self._keys, self._order, self._slots = main, keys, order, deltas
+        self._deltas = Table(main.spark, f"{main.path}_deltas", main.schema | {"slot": "int"}, "slot")
+
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        """Insert or update the rows of a batch. Batches are numbered without gaps."""
+        slot = batch % self._slots
+        if slot == 0 and self._deltas.exists():
+            self._main.upsert(self._deltas.read(), self._keys, self._order)
+        self._deltas.replace_partition(self.latest(rows), slot)
+
+    def versions(self, partitions: Sequence | None = None) -> DataFrame:
+        """All stored rows, or those of some partitions, with several for a key that has changed lately."""
+        deltas = reduce(DataFrame.unionByName, self._main.staged(), self._deltas.read().drop("slot"))
+        if partitions is None:
+            return self._main.read().union(deltas)
+        return self._main.read_partitions(partitions).union(deltas.where(self._main.in_partitions(partitions)))
+
+    def latest(self, versions: DataFrame) -> DataFrame:
+        """The greatest of the given rows for each key."""
+        return latest_per_key(versions.selectExpr(*casts(self._main.schema)), self._keys, self._order)
+
+    def read(self) -> DataFrame:
+        """The current row of every key."""
+        return self.latest(self.versions())

@@ -3,24 +3,24 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from ebbflow.sources.schemas import SOURCE_TABLES
 from ebbflow.sources.tables import Table
 
 
 def connect(source_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view for every source table in the folder."""
+    """An in-process DuckDB with a view for every table in the folder."""
     connection = duckdb.connect()
-    for table in SOURCE_TABLES:
-        path = Path(source_dir, f"{table}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{files}'")
+    for path in Path(source_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
     return connection
 
 
@@ -50,6 +50,22 @@ def assert_matches_sql(result: DataFrame, sql: str, source_dir: str) -> int:
         return connection.sql("SELECT count(*) FROM expected").fetchall()[0][0]
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that afterwards holds the physical plans of everything that ran, writes and stream batches included."""
+    history, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def newest_first() -> Iterator:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = history.executionsList()
+        return (executions.apply(place) for place in reversed(range(executions.size())))
+
+    last = next((execution.executionId() for execution in newest_first()), -1)
+    yield plans
+    since = takewhile(lambda execution: execution.executionId() > last, newest_first())
+    plans.extend(execution.physicalPlanDescription() for execution in since)
+
+
 def multiset(rows: DataFrame) -> Counter:
     """A result's rows with their numbers of copies."""
     return Counter(tuple(row.values()) for row in rows.toArrow().to_pylist())
@@ -57,5 +73,10 @@ def multiset(rows: DataFrame) -> Counter:
 
 def partition_files(table: Table) -> dict[str, set[str]]:
     """The data files in each partition of a table. Spark names the files of every write anew."""
-    folders = Path(table.path.removeprefix("file:")).glob(f"{table.partition}=*")
+    folders = Path(table.folder.removeprefix("file:")).glob(f"{table.partition}=*")
     return {folder.name.partition("=")[2]: {path.name for path in folder.glob("*.parquet")} for folder in folders}
+
+
+def data_files(folder: str) -> set[Path]:
+    """All Parquet files below a folder."""
+    return set(Path(folder).rglob("*.parquet"))

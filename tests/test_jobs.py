@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import shutil
 from collections import Counter
+from collections.abc import Iterator
 from datetime import date, datetime
 from pathlib import Path
 
@@ -13,13 +14,16 @@ from pyspark.sql import functions as F
 
 from ebbflow.definitions import definition
 from ebbflow.jobs import classification, enriched, order_headers, state_history
-from ebbflow.jobs.refresh import refresh, update
+from ebbflow.jobs.refresh import mart_table, publish_marts, refresh, update
 from ebbflow.lifecycle.movements import spells
-from ebbflow.period import Period
+from ebbflow.period import REPORTING_PERIOD, Period
+from ebbflow.plans.classification import Classification
+from ebbflow.plans.marts import MARTS
 from ebbflow.plans.sales import as_sales, read_sales
-from ebbflow.sources.tables import Table
+from ebbflow.sources.folders import Scratch
+from ebbflow.sources.tables import Table, TableNotReady
 from ebbflow.sources.warehouse import loaded_since, read_sources
-from tests.comparing import assert_matches_sql, multiset, partition_files
+from tests.comparing import assert_matches_sql, data_files, multiset, partition_files
 from tests.rows import contact, frame, header, line, visit, write_sources
 
 
@@ -44,7 +48,7 @@ def test_loading_a_month_reads_only_its_slice_and_replaces_only_that_month(spark
 
     # These files are corrupted on purpose, so that reading them would fail.
     for day in ("2023-11-30", "2026-01-01"):
-        Path(source.path, f"order_date={day}", "broken.parquet").write_text("not Parquet")
+        Path(source.folder, f"order_date={day}", "broken.parquet").write_text("not Parquet")
     for _ in range(2):
         classification.load_month(source, target, date(2025, 12, 15))
 
@@ -104,6 +108,69 @@ def test_an_interrupted_update_ends_where_a_full_refresh_would(spark, tmp_path):
     assert {month for month in files if partition_files(table)[month] == files[month]} == {"2022-01-01", "2022-02-01"}
 
 
+def test_a_late_row_reloads_only_the_months_whose_slice_holds_it(spark, tmp_path):
+    early = [line("a", "2022-01-10"), line("b", "2024-01-10", "bo")]
+    output, run_date = str(tmp_path / "output"), date(2024, 6, 30)
+    refresh(spark, write_sources(tmp_path / "then", order_lines=early), output, run_date=run_date)
+    tables = [classification.classification_table(spark, output), *(mart_table(spark, output, name) for name in MARTS)]
+    before = [partition_files(table) for table in tables]
+
+    source_dir = write_sources(tmp_path / "now", order_lines=[*early, line("c", "2022-02-10", loaded_at="2024-06-20")])
+    update(spark, source_dir, output, datetime(2024, 6, 15), run_date=run_date)
+
+    assert_holds_months(tables[0], source_dir, "2022-01-01", "2024-06-01")
+    for table, files in zip(tables, before):
+        untouched = {month for month, own in partition_files(table).items() if own == files.get(month)}
+        assert untouched == {"2022-01-01", "2024-03-01", "2024-04-01", "2024-05-01"} & files.keys()
+
+
+def test_jobs_refuse_an_absent_input_and_leave_their_table_alone(spark, enriched_table, tmp_path):
+    output, elsewhere, month = str(tmp_path / "output"), str(tmp_path / "elsewhere"), date(2025, 12, 1)
+    target = classification.classification_table(spark, output)
+    classification.load_month(enriched_table, target, month)
+    publish_marts(target, output, [month])
+    files = data_files(output)
+
+    with pytest.raises(TableNotReady):
+        classification.load_month(enriched.enriched_table(spark, elsewhere), target, month)
+    with pytest.raises(TableNotReady):
+        publish_marts(classification.classification_table(spark, elsewhere), output, [month])
+    assert data_files(output) == files
+
+
+def test_the_files_of_a_month_follow_its_rows(spark, enriched_table, tmp_path):
+    target, period = classification.classification_table(spark, str(tmp_path)), REPORTING_PERIOD
+    with Scratch(spark) as scratch:
+        rows = Classification(enriched_table.read(), period, scratch, multiply_pairs=False).rows(rows_per_task=400)
+        target.replace_partitions(rows, period.months)
+    files, counts = partition_files(target), dict(target.read().groupBy("analysis_month").count().collect())
+    assert len({name[:10] for own in files.values() for name in own}) > 30
+    assert all(count / 200 <= len(files[str(month)]) <= count / 60 + 1 for month, count in counts.items())
+
+
+def test_a_late_merge_cuts_every_source_down_before_it_aggregates(spark, settings, messy_dir, tmp_path, monkeypatch):
+    sources, table, plans = read_sources(spark, messy_dir), enriched.enriched_table(spark, str(tmp_path)), []
+    enriched.build(sources, table)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+    def keep(scratch: Scratch, rows, keep=Scratch.keep):
+        plans.append(rows._jdf.queryExecution().optimizedPlan())
+        return keep(scratch, rows)
+
+    def aggregated_whole(node, under_aggregate: bool = False) -> Iterator[bool]:
+        text = node.simpleString(1000)
+        if node.nodeName() == "LogicalRelation" and "loaded_at" in text:
+            yield under_aggregate
+        cuts_down = "LeftSemi" in text or (node.nodeName() == "Filter" and "loaded_at" in text)
+        under_aggregate = node.nodeName() == "Aggregate" or (under_aggregate and not cuts_down)
+        for place in range(node.children().size()):
+            yield from aggregated_whole(node.children().apply(place), under_aggregate)
+
+    monkeypatch.setattr(Scratch, "keep", keep)
+    enriched.merge_late_rows(sources, datetime(2025, 12, 1), table)
+    assert {whole for plan in plans for whole in aggregated_whole(plan)} == {False}
+
+
 def test_a_failed_stage_stops_the_refresh(spark, tmp_path):
     with pytest.raises(AnalysisException):
         refresh(spark, str(tmp_path / "missing"), str(tmp_path / "output"))

@@ -7,15 +7,18 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from ebbflow.sources import folders
-from ebbflow.sources.tables import Table
-from tests.comparing import multiset, partition_files
+from ebbflow.sources.tables import KeyedTable, Table, TableNotReady, VersionedTable
+from tests.comparing import data_files, multiset, partition_files
+
+SCHEMA = {"part": "int", "key": "string", "version": "int"}
 
 
 @pytest.fixture
-def table(spark, tmp_path) -> Table:
-    table = Table(spark, str(tmp_path / "table"), {"part": "int", "key": "string", "version": "int"}, "part")
+def table(spark, tmp_path) -> VersionedTable:
+    table = VersionedTable(spark, str(tmp_path / "table"), SCHEMA, "part")
     table.replace(rows_for(table, "(1, 'a', 1), (2, 'b', 1), (3, 'c', 1)"))
     return table
 
@@ -36,8 +39,48 @@ def test_reading_partitions_skips_those_that_do_not_exist(table, parts, keys):
 
 def test_replace_leaves_no_old_partitions_whatever_the_session_says(table, settings):
     settings({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
-    table.replace(rows_for(table, "(3, 'z', 1)"))
-    assert multiset(table.read()) == {(3, "z", 1): 1}
+    for part in (3, 4):
+        table.replace(rows_for(table, f"({part}, 'z', 1)"))
+        assert multiset(table.read()) == {(part, "z", 1): 1}
+
+
+def fail_to_replace(table: VersionedTable) -> None:
+    version = "if(id < 99, 1, int(raise_error('staged for the test'))) AS version"
+    with pytest.raises(SparkRuntimeException, match="staged"):
+        table.replace(table.spark.range(0, 100, 1, 4).selectExpr("id div 10 AS part", "'new' AS key", version))
+
+
+def test_a_failed_replacement_leaves_the_old_rows_and_nothing_piles_up(table):
+    before, reader = multiset(table.read()), table.read()
+    fail_to_replace(table)
+    assert multiset(table.read()) == before
+
+    table.replace(rows_for(table, "(7, 'z', 1)"))
+    assert multiset(table.read()) == {(7, "z", 1): 1}
+    assert multiset(reader) == before
+    fail_to_replace(table)
+    table.replace(rows_for(table, "(8, 'z', 1)"))
+    assert len(data_files(table.path)) == 2
+
+
+def test_a_table_whose_first_build_has_not_finished_cannot_be_read(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), SCHEMA, "part")
+    fail_to_replace(table)
+    with pytest.raises(TableNotReady):
+        table.read()
+
+
+def test_a_keyed_table_writes_only_its_batch_until_the_deltas_are_folded(spark, tmp_path):
+    main = Table(spark, str(tmp_path / "main"), SCHEMA, "part")
+    keyed, expected = KeyedTable(main, ["key"], ["version"], deltas=3), {}
+    batches = [(0, "a", 2), (1, "b", 1), (2, "a", 1), (3, "c", 1), (3, "c", 1), (4, "b", 5), (5, "d", 1), (6, "a", 3)]
+    for batch, key, version in batches:
+        before = data_files(str(tmp_path))
+        keyed.apply(rows_for(main, f"({ord(key)}, '{key}', {version})"), batch)
+        expected[key] = max(expected.get(key, 0), version)
+        assert multiset(keyed.read().drop("part")) == dict.fromkeys(expected.items(), 1)
+        assert (before < data_files(str(tmp_path))) == (batch < 3)
+    assert len(data_files(f"{main.path}_deltas")) == 3
 
 
 def test_replacing_partitions_empties_those_without_rows_and_spares_the_others(table):
@@ -58,13 +101,15 @@ def test_upsert_keeps_the_greater_row_and_can_be_repeated(table):
 
 def test_a_partition_lost_in_the_middle_of_a_swap_is_recovered(table, monkeypatch):
     def die_between_delete_and_rename(*_):
-        shutil.rmtree(f"{table.path}/part=1")
+        shutil.rmtree(f"{table.folder}/part=1")
         raise OSError("staged for the test")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="staged"):
         patch.setattr(Table, "replace_partitions", die_between_delete_and_rename)
         table.upsert(rows_for(table, "(1, 'n', 1)"), ["key"], ["version"])
 
+    with pytest.raises(TableNotReady, match="interrupted"):
+        table.read()
     for later_load in ("(1, 'n', 2)", "(2, 'b', 2)"):
         table.upsert(rows_for(table, later_load), ["key"], ["version"])
         assert multiset(table.read_partitions([1])) == {(1, "a", 1): 1, (1, "n", 2): 1}
