@@ -22,10 +22,13 @@ from ebbflow.sources.tables import store
 from ebbflow.sources.warehouse import loaded_since, read_source, read_sources
 from ebbflow.streaming.attribution import LastTouches, OrderAttribution
 from ebbflow.streaming.crm import CrmMatches
-from ebbflow.streaming.feed import FeedIngest
+from ebbflow.streaming.feed import FeedFolderIngest, FeedIngest
 from ebbflow.streaming.sales import CustomerStates, DailySales
 
-STREAMS = {job.name: job for job in (LastTouches, OrderAttribution, DailySales, CustomerStates, CrmMatches, FeedIngest)}
+STREAMS = {
+    job.name: job
+    for job in (LastTouches, OrderAttribution, DailySales, CustomerStates, CrmMatches, FeedIngest, FeedFolderIngest)
+}
 
 # How the commands' parameters are read. Each is an option of the same name, required unless it has a default.
 OPTIONS = {
@@ -81,6 +84,12 @@ def run_load_month(spark: SparkSession, output: str, run_date: date | None = Non
     classification.load_month(*tables, run_date)
 
 
+def run_load_marts(spark: SparkSession, output: str, run_date: date | None = None) -> None:
+    """Replace one month of the three marts from the classification table."""
+    month = (run_date or date.today()).replace(day=1)
+    refresh.publish_marts(classification.classification_table(spark, output), output, [month])
+
+
 def run_backfill(
     spark: SparkSession,
     output: str,
@@ -116,7 +125,7 @@ def run_state_history(
 
 def run_stream(spark: SparkSession, job: str, landing: str, output: str, every: str | None = None) -> None:
     """Run a streaming job over the files of a landing folder."""
-    STREAMS[job](spark, output).start(landing, every).awaitTermination()
+    STREAMS[job].serve(spark, landing, output, every)
 
 
 def run_query(
@@ -152,6 +161,7 @@ COMMANDS = {
     "build": run_build,
     "merge-late": run_merge_late,
     "load-month": run_load_month,
+    "load-marts": run_load_marts,
     "backfill": run_backfill,
     "upsert-orders": run_upsert_orders,
     "state-history": run_state_history,

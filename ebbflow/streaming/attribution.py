@@ -1,7 +1,7 @@
 """Last touches and order attribution, kept current however late a session comes.
 
-No watermark could bound that lateness, so the stored tables are the jobs' only state. A batch reads
-and rewrites the months that it has rows for.
+No watermark could bound that lateness, so the stored tables are the jobs' only state. A batch
+writes rows only for the users and days that it has news about.
 """
 
 from __future__ import annotations
@@ -10,34 +10,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ebbflow.plans.attribution import (
-    TOUCH_KEY,
-    TOUCH_ORDER,
-    digital_orders,
-    reported_channel,
-    touches,
-    with_same_day_touch,
-)
+from ebbflow.functions.calendar import days_of, on_days
+from ebbflow.operators.joins import among, lookup
+from ebbflow.plans.attribution import TOUCH_KEY, TOUCH_ORDER, digital_orders, reported_channel, touches
+from ebbflow.sources.folders import Scratch
 from ebbflow.sources.schemas import Schema
-from ebbflow.sources.tables import Table
+from ebbflow.sources.tables import KeyedTable, Table
 from ebbflow.streaming.job import StreamJob, for_each_batch
 
-LAST_TOUCHES: Schema = {
-    "user_id": "string",
-    "attribution_date": "date",
-    "ga_session_id": "bigint",
-    "channel_group": "string",
-    "campaign_non_direct": "string",
-    "month": "date",
-}
+TOUCH: Schema = {"ga_session_id": "bigint", "channel_group": "string", "campaign_non_direct": "string"}
+LAST_TOUCHES: Schema = {"user_id": "string", "attribution_date": "date", **TOUCH, "month": "date"}
 
-ORDER_KEY = ("order_id", "customer_id", "order_date")
+ORDER_DAY = ("customer_id", "order_date")
+ORDER_KEY = ("order_id", *ORDER_DAY)
 ATTRIBUTED_ORDERS: Schema = {
     "order_id": "bigint",
     "customer_id": "string",
     "order_date": "date",
-    "channel_group": "string",
-    "campaign_non_direct": "string",
+    **TOUCH,
     "month": "date",
 }
 
@@ -50,11 +40,10 @@ class LastTouches(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
-        self.table = Table(spark, self.path, LAST_TOUCHES, "month")
+        self.table = _touch_table(spark, self.path)
 
     def writer(self, web_sessions: DataFrame) -> DataStreamWriter:
-        candidates = _with_month(touches(web_sessions), "attribution_date")
-        return for_each_batch(candidates, lambda batch, _: self.table.upsert(batch, TOUCH_KEY, TOUCH_ORDER))
+        return _with_month(touches(web_sessions), "attribution_date").writeStream.foreachBatch(self.table.apply)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("month")
@@ -68,25 +57,38 @@ class OrderAttribution(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
-        self.table = Table(spark, self.path, ATTRIBUTED_ORDERS, "month")
-        self._touches = Table(spark, f"{self.path}_touches", LAST_TOUCHES, "month")
+        self.table = KeyedTable(Table(spark, self.path, ATTRIBUTED_ORDERS, "month"), ORDER_KEY, TOUCH_ORDER)
+        self._touches = _touch_table(spark, f"{self.path}_touches")
 
     def writer(self, order_headers: DataFrame, web_sessions: DataFrame) -> DataStreamWriter:
-        orders = _with_month(digital_orders(order_headers), "order_date")
-        sessions = _with_month(touches(web_sessions), "attribution_date")
-        return for_each_batch(orders.unionByName(sessions, allowMissingColumns=True), self._apply)
+        sessions = touches(web_sessions).withColumns(dict(zip(ORDER_DAY, map(F.col, TOUCH_KEY))))
+        events = digital_orders(order_headers).unionByName(sessions, allowMissingColumns=True)
+        return for_each_batch(_with_month(events, "order_date"), self._apply)
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("month")
+        return self.table.read().select(*ORDER_KEY, reported_channel().alias("channel_group"), "campaign_non_direct")
+
+    def _apply(self, events: DataFrame, batch: int) -> None:
+        """Store the batch's sessions, then attribute the orders of just the customers and days that it names."""
+        self._touches.apply(events.where("attribution_date IS NOT NULL"), batch)
+        with Scratch(self.spark) as scratch:
+            named = scratch.keep(events.select(*ORDER_DAY).distinct())
+            days = days_of(named)
+            months = sorted({day.replace(day=1) for day in days})
+
+            stored = among(self.table.versions(months).where(on_days("order_date", days)), named)
+            arrived = events.where("attribution_date IS NULL")
+            orders = stored.select(*ORDER_KEY, "month").union(arrived.select(*ORDER_KEY, "month")).distinct()
+
+            sessions = self._touches.versions(months).where(on_days("attribution_date", days))
+            last_touch = self._touches.latest(among(sessions, named.toDF(*TOUCH_KEY))).drop("month")
+            attributed = lookup(orders, last_touch.withColumnsRenamed(dict(zip(TOUCH_KEY, ORDER_DAY))), ORDER_DAY)
+            # These rows come from the table that they go to, so they are stored in between.
+            self.table.apply(scratch.keep(attributed), batch)
+
 
-    def _apply(self, events: DataFrame, _: int) -> None:
-        self._touches.upsert(events.where("attribution_date IS NOT NULL"), TOUCH_KEY, TOUCH_ORDER)
-        self.table.recover()
-        if months := self.table.partitions_of(events):
-            arrived = events.where("order_date IS NOT NULL").select(*ORDER_KEY)
-            orders = self.table.read_partitions(months).select(*ORDER_KEY).union(arrived).distinct()
-            attributed = with_same_day_touch(_with_month(orders, "order_date"), self._touches.read_partitions(months))
-            self.table.rewrite_partitions(attributed.withColumn("channel_group", reported_channel()))
+def _touch_table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(Table(spark, path, LAST_TOUCHES, "month"), TOUCH_KEY, TOUCH_ORDER)
 
 
 def _with_month(rows: DataFrame, day: str) -> DataFrame:

@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ebbflow.plans.enrichment import CRM_KEY
 from ebbflow.plans.sales import eligible_lines
-from ebbflow.sources.schemas import Schema, ddl
+from ebbflow.sources.schemas import Schema
+from ebbflow.sources.tables import Table
 from ebbflow.streaming.hot_lines import HotLines
-from ebbflow.streaming.job import StreamJob
+from ebbflow.streaming.job import StreamJob, for_each_batch
+
+log = logging.getLogger(__name__)
+
+SIDES = ("line", "crm")
 
 CRM_MATCHES: Schema = {
     "customer_cpf": "string",
@@ -29,7 +37,8 @@ class CrmMatches(StreamJob):
     """Every eligible line with each interaction about it that was loaded at most ``within_days`` before or after.
 
     Files are expected in the order of ``loaded_at``, give or take ``disorder_days``. Watermarks then
-    let the join forget the rows that can no longer find a partner.
+    let the join forget the rows that can no longer find a partner. A row that comes later than that
+    may miss some of its pairs, so it is logged and kept in ``quarantine``, with its own side's columns.
 
     The join's key is a single line, which spreads large accounts. Lines that a source repeats in bulk
     are salted, if :meth:`prepare` has found them in its history.
@@ -42,40 +51,64 @@ class CrmMatches(StreamJob):
         super().__init__(spark, output_dir)
         self._within_days, self._disorder_days = within_days, disorder_days
         self.hot_lines = HotLines(spark, self.progress_dir)
+        self.table = Table(spark, self.path, CRM_MATCHES | {"batch": "bigint"}, "batch")
+        self.quarantine = Table(spark, f"{self.path}_quarantine", self.table.schema, "batch")
+        # The latest arrival on each side up to every batch, in microseconds.
+        self._seen = Table(spark, f"{self.progress_dir}/seen", dict.fromkeys([*SIDES, "batch"], "bigint"), "batch")
 
     def prepare(self, order_lines: DataFrame, crm_interactions: DataFrame) -> None:
         self.hot_lines.find(line=eligible_lines(order_lines), crm=crm_interactions)
 
     def writer(self, order_lines: DataFrame, crm_interactions: DataFrame) -> DataStreamWriter:
         sides = {"line": self._timed(eligible_lines(order_lines), "line"), "crm": self._timed(crm_interactions, "crm")}
-        for own, other in (("line", "crm"), ("crm", "line")):
+        arrivals = [rows.select(*(name for name in CRM_MATCHES if name in rows.columns)) for rows in sides.values()]
+        for own, other in (SIDES, SIDES[::-1]):
             salts = self.hot_lines.salts(own)
             sides[own] = sides[own].withColumn(f"{own}_salt", salts.one(F.hash(F.rand())))
             sides[other] = sides[other].withColumn(f"{own}_salt", salts.every())
 
         # The bounds on instants tell Spark what to forget. Daylight saving shifts them, so they are a day wider.
         kept, paired = f"INTERVAL {self._within_days + 1} DAYS", f"INTERVAL {self._within_days} DAYS"
-        return (
+        events = (
             sides["line"]
             .join(sides["crm"], [*CRM_KEY, "line_salt", "crm_salt"])
             .where(f"crm_time >= line_time - {kept} AND crm_time <= line_time + {kept}")
             .where(f"abs(crm_loaded_at - line_loaded_at) <= {paired}")
             .select(*CRM_MATCHES)
-            .writeStream.format("parquet")
-            .option("path", self.path)
         )
+        for rows in arrivals:
+            events = events.unionByName(rows, allowMissingColumns=True)
+        return for_each_batch(events, self._store).outputMode("append")
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(ddl(CRM_MATCHES)).parquet(self.path)
+        return self.table.read().drop("batch")
+
+    def _store(self, events: DataFrame, batch: int) -> None:
+        """Store a batch's pairs, and those of its single rows that lie behind what both sides had reached before."""
+        is_pair = F.expr("line_loaded_at IS NOT NULL AND crm_loaded_at IS NOT NULL")
+        self.table.replace_partition(events.where(is_pair), batch)
+
+        arrivals = events.where(~is_pair).withColumns({side: _microseconds(f"{side}_loaded_at") for side in SIDES})
+        before = self._seen.read_partitions([batch - 1]).select(*SIDES)
+        if (reached := before.dropna().first()) is not None:
+            allowed = min(reached) - timedelta(self._disorder_days) // timedelta(microseconds=1)
+            late = arrivals.where(F.coalesce(*SIDES) <= allowed)
+            if count := late.count():
+                log.warning("%d rows came out of order and may lack pairs; see %s", count, self.quarantine.path)
+                self.quarantine.replace_partition(late, batch)
+        latest = arrivals.select(*SIDES).union(before).agg(*(F.max(side).alias(side) for side in SIDES))
+        self._seen.replace_partition(latest, batch)
 
     def _timed(self, rows: DataFrame, side: str) -> DataFrame:
-        """Rows with both keys, and their arrival as the instant that a watermark needs.
-
-        It is counted from the year 0, as Spark would take anything up to 1970 for late from the start.
-        """
-        instant = F.expr("timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '0000-01-01', loaded_at))")
+        """Rows with both keys, and their arrival as the instant that a watermark needs."""
+        instant = F.timestamp_micros(_microseconds("loaded_at"))
         return (
             rows.dropna(subset=list(CRM_KEY))
             .withColumns({f"{side}_time": instant, f"{side}_loaded_at": F.col("loaded_at")})
             .withWatermark(f"{side}_time", f"{self._disorder_days} days")
         )
+
+
+def _microseconds(moment: str) -> Column:
+    """A time without a zone, counted from the year 0, as Spark would take anything up to 1970 for late at once."""
+    return F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '0000-01-01', {moment})")

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from ebbflow.feed import parsing
 from ebbflow.functions.measures import MONEY, money_sum
+from ebbflow.sources import folders
 from ebbflow.sources.schemas import FLAT_ORDERS, Schema
 from ebbflow.sources.tables import Table
 from ebbflow.streaming.job import StreamJob, for_each_batch
 
+log = logging.getLogger(__name__)
+
 # The counts of the load report, and the outcome that each of them counts.
 LINE_COUNTS = {
     "skipped_lines": parsing.SKIPPED,
@@ -25,29 +30,24 @@ LOADS: Schema = {
     "first_order_date": "date",
     "last_order_date": "date",
 }
+QUARANTINE: Schema = {"line_number": "bigint", "line_text": "string", "reject_reason": "string"}
 
 
 class FeedIngest(StreamJob):
-    """Load every new CSV file once: good lines into ``orders``, bad ones into ``quarantine``, and a report.
+    """Load every new record once: good ones into ``orders``, bad ones into ``quarantine``, and a report per file.
 
-    A large file may also arrive in parts, in a folder called ``file_name=<its name>``. Each batch writes
-    a partition of its own in all three tables, which it replaces if it is repeated.
+    Records land as rows that name their file, so they may hold any text, line breaks included. Each
+    batch writes a partition of its own in all three tables, which it replaces if it is repeated.
     """
 
-    name = "order_feed"
-    sources = ("order_csv",)
+    name = "order_feed_records"
+    sources = ("order_csv_lines",)
 
-    def __init__(self, spark: SparkSession, output_dir: str, line_separator: str | None = None):
+    def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
         self.orders = self._table("orders", FLAT_ORDERS)
-        self.quarantine = self._table("quarantine", {"line_text": "string", "reject_reason": "string"})
+        self.quarantine = self._table("quarantine", QUARANTINE)
         self._loads = self._table("loads", LOADS)
-        self.line_separator = line_separator
-
-    def watch(self, reader: DataStreamReader, source: str, folder: str) -> DataFrame:
-        """The lines of the folder's text files. Any usual line end separates them, unless one was named."""
-        lines = reader.text(folder, lineSep=self.line_separator, recursiveFileLookup=True)
-        return lines.select(_file_name().alias("file_name"), F.col("value").alias("line_text"))
 
     def writer(self, lines: DataFrame) -> DataStreamWriter:
         return for_each_batch(parsing.parse_lines(lines), self._load)
@@ -72,6 +72,45 @@ class FeedIngest(StreamJob):
         self._loads.replace_partition(_per_file(lines), batch)
 
 
+class FeedFolderIngest(FeedIngest):
+    """The same for a folder of raw UTF-8 text files, which must hold one record per line.
+
+    That lets Spark split large files. A record with a line break inside quotes is therefore rejected,
+    as two lines. A byte-order mark at the start of a file is no part of its first line, and lines
+    have no numbers. Spark does not read files whose name begins with ``_`` or ``.``, as it takes them
+    for unfinished. Such ``.csv`` files are logged, and listed in the report without any counts.
+    """
+
+    name = "order_feed"
+    sources = ("order_csv",)
+
+    def __init__(self, spark: SparkSession, output_dir: str):
+        super().__init__(spark, output_dir)
+        self._watched = None
+
+    def watch(self, reader: DataStreamReader, source: str, folder: str) -> DataFrame:
+        """The lines of the folder's text files."""
+        self._watched = folder
+        self.unread_files()
+        name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
+        return reader.text(folder).select(name, F.expr("bigint(null) AS line_number"), F.expr("value AS line_text"))
+
+    def unread_files(self) -> list[str]:
+        """The names of the watched folder's CSV files that Spark will not read. Each is logged."""
+        paths = folders.matching(self.spark, f"{self._watched}/[._]*.csv") if self._watched else []
+        for path in paths:
+            log.warning("%s is not loaded until its name no longer begins with _ or .", path)
+        return [path.rpartition("/")[2] for path in paths]
+
+    def result(self) -> DataFrame:
+        names = F.explode(F.lit(self.unread_files()).cast("array<string>")).alias("file_name")
+        return super().result().unionByName(self.spark.range(1).select(names), allowMissingColumns=True)
+
+    def _load(self, parsed: DataFrame, batch: int) -> None:
+        self.unread_files()
+        super()._load(parsed, batch)
+
+
 def _per_file(loads: DataFrame) -> DataFrame:
     return loads.groupBy("file_name").agg(
         *(F.sum(name).alias(name) for name in LINE_COUNTS),
@@ -79,14 +118,3 @@ def _per_file(loads: DataFrame) -> DataFrame:
         F.min("first_order_date").alias("first_order_date"),
         F.max("last_order_date").alias("last_order_date"),
     )
-
-
-def _file_name() -> Column:
-    """The name of a line's file. The path is percent-encoded, and a name in a ``file_name=`` folder once more."""
-
-    def decoded(text: Column) -> Column:
-        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
-    path = F.col("_metadata.file_path")
-    of_folder = F.regexp_extract(path, "/file_name=([^/]+)/[^/]+$", 1)
-    return F.when(of_folder != "", decoded(decoded(of_folder))).otherwise(decoded(F.substring_index(path, "/", -1)))

@@ -4,13 +4,21 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from ebbflow.session import setting
+from ebbflow.sources import folders
 from ebbflow.sources.schemas import SOURCE_TABLES, ddl
 
+# History tells how large the state can get, and so how many partitions it needs.
+ROWS_PER_STATE_PARTITION = 20_000_000
+
+# How often a running job is asked whether it is still the one for today.
+POLL_SECONDS = 5
+
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -31,6 +39,44 @@ class StreamJob(ABC):
         # The first run fixes how many partitions the state has, for as long as the progress is kept.
         self.state_partitions = int(spark.conf.get(_PARTITIONS))
 
+    @classmethod
+    def for_day(cls, spark: SparkSession, output_dir: str, today: date) -> StreamJob:
+        """The job to run on a day. Most are the same on all days."""
+        return cls(spark, output_dir)
+
+    @classmethod
+    def serve(
+        cls,
+        spark: SparkSession,
+        landing_dir: str,
+        output_dir: str,
+        every: str | None = None,
+        today: Callable[[], date] = date.today,
+    ) -> None:
+        """Run the job as :meth:`start` does, and hand over to its successor when it is outdated.
+
+        Before its first run, a job learns from the files that have already landed.
+        """
+        while True:
+            job = cls.for_day(spark, output_dir, today())
+            if not folders.exists(spark, f"{job.progress_dir}/offsets/*") and SOURCE_TABLES.keys() >= {*job.sources}:
+                job.learn_from(*(job.watch(spark.read, source, f"{landing_dir}/{source}") for source in job.sources))
+            query = job.start(landing_dir, every)
+            while not job.is_outdated(today()):
+                if query.awaitTermination(POLL_SECONDS):
+                    return
+            query.stop()
+
+    def is_outdated(self, today: date) -> bool:
+        """Whether :meth:`for_day` would now give another job."""
+        return False
+
+    def learn_from(self, *history: DataFrame) -> None:
+        """Size the state and :meth:`prepare` the job from the stored rows of each source, before its first run."""
+        needed = history[0].count() // ROWS_PER_STATE_PARTITION
+        self.state_partitions = max(self.spark.sparkContext.defaultParallelism, needed)
+        self.prepare(*history)
+
     @abstractmethod
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
         """The job's work on one stream per source, up to its sink."""
@@ -42,8 +88,8 @@ class StreamJob(ABC):
     def prepare(self, *history: DataFrame) -> None:
         """Look at the stored rows of each source before the first run. Most jobs have no need to."""
 
-    def watch(self, reader: DataStreamReader, source: str, folder: str) -> DataFrame:
-        """A source's Parquet files as a stream with its declared schema."""
+    def watch(self, reader: DataStreamReader | DataFrameReader, source: str, folder: str) -> DataFrame:
+        """A source's Parquet files with its declared schema."""
         return reader.schema(ddl(SOURCE_TABLES[source])).parquet(folder)
 
     def start(self, landing_dir: str, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:

@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ebbflow.period import REPORTING_PERIOD, Period
 from ebbflow.sources.folders import new_folder
@@ -21,9 +20,6 @@ from ebbflow.streaming.job import StreamJob
 from ebbflow.streaming.replay import replay, replay_feed
 from ebbflow.streaming.sales import CustomerStates, DailySales
 
-# Ends the records of replayed CSV files if any record holds a line break of its own.
-RECORD_SEPARATOR = "\x1e\n"
-
 
 def stream_last_touch(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each user's last touch per day, kept current while web sessions stream in."""
@@ -54,9 +50,7 @@ def stream_customer_state(
 
 def stream_csv_folder_ingest(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """A load report per order CSV file, each of which is loaded exactly once as it arrives."""
-    broken_lines = read_source(spark, source_dir, "order_csv_lines").where(F.col("line_text").rlike("[\r\n]"))
-    separator = None if broken_lines.isEmpty() else RECORD_SEPARATOR
-    return _replayed(FeedIngest, spark, source_dir, output_dir, replay_feed, line_separator=separator)
+    return _replayed(FeedIngest, spark, source_dir, output_dir, replay_feed)
 
 
 def _replayed(

@@ -18,18 +18,14 @@ from ebbflow.streaming.job import StreamJob
 
 DELIVERIES = 3
 
-# The history also tells how large the state can get, and so how many partitions it needs.
-ROWS_PER_STATE_PARTITION = 20_000_000
-
 
 def replay(job: StreamJob, source_dir: str, landing_dir: str, deliveries: int = DELIVERIES) -> None:
     """Deliver the job's sources in the order of ``loaded_at``, all cut at the same days into parts of similar size."""
     _require_unused(job, landing_dir)
     sources = {name: read_source(job.spark, source_dir, name) for name in job.sources}
     quantiles = F.percentile_approx(F.to_date("loaded_at"), [part / deliveries for part in range(deliveries)], 100)
-    first_days, count = sources[job.sources[0]].agg(quantiles, F.count("*")).first()
-    job.state_partitions = max(job.spark.sparkContext.defaultParallelism, count // ROWS_PER_STATE_PARTITION)
-    job.prepare(*sources.values())
+    (first_days,) = sources[job.sources[0]].agg(quantiles).first()
+    job.learn_from(*sources.values())
 
     cuts = [loaded_since(datetime.combine(day, time.min)) for day in (first_days or [])[1:]]
     for from_cut, from_next_cut in pairwise([F.lit(True), *cuts, F.lit(False)]):
@@ -39,13 +35,13 @@ def replay(job: StreamJob, source_dir: str, landing_dir: str, deliveries: int =
 
 
 def replay_feed(job: FeedIngest, source_dir: str, landing_dir: str, deliveries: int = DELIVERIES) -> None:
-    """Deliver the stored lines of the flat order feed as the text files that they name."""
+    """Deliver the stored lines of the flat order feed, with the lines of each file together."""
     _require_unused(job, landing_dir)
-    lines = read_source(job.spark, source_dir, "order_csv_lines").select("file_name", "line_text")
+    (source,) = job.sources
+    lines = read_source(job.spark, source_dir, source)
     delivery_of_file = F.pmod(F.hash("file_name"), deliveries)
     for delivery in range(deliveries):
-        files = lines.where(delivery_of_file == delivery).write.mode("append").partitionBy("file_name")
-        files.text(f"{landing_dir}/{job.sources[0]}", lineSep=job.line_separator)
+        lines.where(delivery_of_file == delivery).write.mode("append").parquet(f"{landing_dir}/{source}")
         job.catch_up(landing_dir)
 
 

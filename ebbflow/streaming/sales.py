@@ -20,9 +20,9 @@ from ebbflow.operators.activity import CUSTOMER
 from ebbflow.period import Period
 from ebbflow.plans.sales import as_sales
 from ebbflow.sources.schemas import Schema
-from ebbflow.sources.tables import Table
+from ebbflow.sources.tables import KeyedTable, Table
 from ebbflow.streaming.hot_lines import HotLines
-from ebbflow.streaming.job import StreamJob, for_each_batch
+from ebbflow.streaming.job import StreamJob
 
 DAY_KEY = ("order_date", "brand", "product_type")
 DAILY_SALES: Schema = {
@@ -53,7 +53,7 @@ class DailySales(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
-        self.table = Table(spark, self.path, DAILY_SALES, "year")
+        self.table = KeyedTable(Table(spark, self.path, DAILY_SALES, "year"), DAY_KEY, ["line_rows"])
 
     def writer(self, order_lines: DataFrame) -> DataStreamWriter:
         totals = (
@@ -66,7 +66,7 @@ class DailySales(StreamJob):
             )
             .withColumn("year", F.year("order_date"))
         )
-        return for_each_batch(totals, lambda changed, _: self.table.upsert(changed, DAY_KEY, ["line_rows"]))
+        return totals.writeStream.outputMode("update").foreachBatch(self.table.apply)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("year")
@@ -85,10 +85,15 @@ class CustomerStates(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str, run_date: date | None = None):
         run_date = run_date or date.today()
         super().__init__(spark, f"{output_dir}/{run_date:%Y-%m}")
-        self.table = Table(spark, self.path, CUSTOMER_STATES, "bucket")
+        growing = [*TOTALS, "last_order_date"]
+        self.table = KeyedTable(Table(spark, self.path, CUSTOMER_STATES, "bucket"), [CUSTOMER], growing)
         self.hot_lines = HotLines(spark, self.progress_dir)
         self._month = Period(run_date, run_date)
 
+    @classmethod
+    def for_day(cls, spark: SparkSession, output_dir: str, today: date) -> StreamJob:
+        return cls(spark, output_dir, today)
+
     def prepare(self, order_lines: DataFrame) -> None:
         self.hot_lines.find(line=as_sales(order_lines).where(in_slice(self._month)))
 
@@ -112,8 +117,10 @@ class CustomerStates(StreamJob):
             .withColumn("lifecycle_overall", lifecycle_state())
             .withColumn("bucket", F.pmod(F.xxhash64(CUSTOMER), CUSTOMER_BUCKETS))
         )
-        growing = [*TOTALS, "last_order_date"]
-        return for_each_batch(states, lambda changed, _: self.table.upsert(changed, [CUSTOMER], growing))
+        return states.writeStream.outputMode("update").foreachBatch(self.table.apply)
+
+    def is_outdated(self, today: date) -> bool:
+        return today > self._month.end
 
     def result(self) -> DataFrame:
         return self.table.read().drop("bucket")

@@ -9,6 +9,7 @@ import pytest
 from ebbflow.catalog import all_queries
 from ebbflow.cli import main
 from ebbflow.jobs.classification import classification_table
+from ebbflow.jobs.enriched import enriched_table
 
 
 def test_list_describes_every_query(capsys):
@@ -31,6 +32,7 @@ def test_every_command_runs_on_sample_data(spark, tmp_path):
         f"refresh {folders} --start 2024-01-01 --run-date 2024-01-15",
         f"merge-late {folders} --loaded-from 2025-01-01",
         f"load-month --output {output} --run-date 2024-02-15",
+        f"load-marts --output {output} --run-date 2024-02-15",
         f"backfill --output {output} --name spring --start 2024-03-01 --run-date 2024-04-15",
         f"upsert-orders {folders}",
         f"state-history {folders} --run-date 2024-01-15 --rebuild",
@@ -45,6 +47,6 @@ def test_every_command_runs_on_sample_data(spark, tmp_path):
 
     classification = classification_table(spark, str(output))
     assert classification.partitions_of(classification.read()) == [date(2024, month, 1) for month in (1, 2, 3, 4)]
-    assert rows("customer_orders") == rows("current_orders") == rows("order_feed/orders") > 12
+    assert enriched_table(spark, str(output)).read().count() == rows("current_orders") == rows("order_feed/orders") > 12
     assert rows("results/customer_snapshot") == 12
     assert rows("state_history") > 0

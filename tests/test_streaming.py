@@ -5,16 +5,17 @@ from __future__ import annotations
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from ebbflow.feed.parsing import HEADER
 from ebbflow.streaming.attribution import LastTouches, OrderAttribution
 from ebbflow.streaming.crm import CrmMatches
-from ebbflow.streaming.feed import FeedIngest
+from ebbflow.streaming.feed import FeedFolderIngest, FeedIngest
 from ebbflow.streaming.job import StreamJob
 from ebbflow.streaming.replay import replay
 from ebbflow.streaming.sales import CustomerStates, DailySales
-from tests.comparing import multiset, partition_files
+from tests.comparing import data_files, multiset
 from tests.rows import contact, frame, header, land, line, visit, write_sources
 from tests.test_feed import record
 
@@ -43,7 +44,7 @@ def test_a_late_session_replaces_the_last_touch_only_if_it_ranks_higher(spark, o
     job = LastTouches(spark, output)
     early = [visit(5, "2022-01-01", "Mail"), visit(5, "2022-01-02", "Mail"), visit(None, "2025-06-01", "Search")]
     job.catch_up(land(landing, web_sessions=[*early, visit(1, "2021-12-31", "Old")]))
-    june = partition_files(job.table)["2025-06-01"]
+    earlier_files = data_files(output)
 
     late = [visit(4, "2022-01-01", "Social"), visit(6, "2022-01-02", None), visit(9, "2022-01-02", "X", user_id=None)]
     job.catch_up(land(landing, web_sessions=late))
@@ -54,7 +55,7 @@ def test_a_late_session_replaces_the_last_touch_only_if_it_ranks_higher(spark, o
         (date(2022, 1, 2), 6, None): 1,
         (date(2025, 6, 1), None, "Search"): 1,
     }
-    assert partition_files(job.table)["2025-06-01"] == june
+    assert earlier_files < data_files(output)
 
 
 def test_orders_are_attributed_whichever_side_comes_first(spark, output, landing):
@@ -72,6 +73,38 @@ def test_orders_are_attributed_whichever_side_comes_first(spark, output, landing
     assert attributed == {(1, "Mail"): 1, (2, "Search"): 1, (3, "Unidentified"): 1}
 
 
+@pytest.mark.parametrize("kind", [LastTouches, OrderAttribution, CustomerStates])
+def test_a_batch_of_one_row_writes_one_row_and_touches_no_file(spark, output, landing, kind):
+    def news_of(customers: str, number: int) -> dict:
+        return {
+            "web_sessions": [visit(number, "2025-12-01", "Mail", name) for name in customers],
+            "order_headers": [header(ord(name), "2025-12-01", "a", name) for name in customers if number == 1],
+            "order_lines": [line(f"{name}{number}", "2025-12-01", name) for name in customers],
+        }
+
+    job = kind.for_day(spark, output, date(2025, 12, 15))
+    job.catch_up(land(landing, **news_of("abcdefgh", 1)))
+    before = data_files(output)
+    job.catch_up(land(landing, **news_of("c", 2)))
+    assert before < data_files(output)
+    assert max(pq.read_metadata(path).num_rows for path in data_files(output) - before) == 1
+    assert job.result().count() == 8
+
+
+def test_a_served_job_learns_from_its_files_and_goes_on_into_the_next_month(spark, output, landing):
+    land(landing, order_lines=[line("a", "2025-11-30"), line("b", "2025-12-01")])
+    november, december = (CustomerStates(spark, output, date(2025, month, 1)) for month in (11, 12))
+
+    def today() -> date:
+        return date(2025, 12, 1) if Path(november.progress_dir).exists() else date(2025, 11, 30)
+
+    CustomerStates.serve(spark, str(landing), output, today=today)
+    assert december.result().select("total_roll", "total_curr", "lifecycle_overall").collect() == [(1, 1, "recurring")]
+    assert Path(december.progress_dir, "hot_lines").exists()
+    state_partitions = list(Path(december.progress_dir, "state", "0").glob("[0-9]*"))
+    assert len(state_partitions) == spark.sparkContext.defaultParallelism
+
+
 def test_daily_sales_count_repeated_rows_but_not_repeated_batches(spark, output, landing):
     job, sale = DailySales(spark, output), line("a", "2022-01-01", brand_name=None)
     job.catch_up(land(landing, order_lines=[sale, line("b", "2025-12-31", revenue_amount=None, quantity=None)]))
@@ -131,8 +164,25 @@ def test_crm_matches_include_rows_with_a_placeholder_arrival(spark, output, land
     assert job.result().count() == 1
 
 
+def test_a_crm_row_that_comes_out_of_order_is_quarantined(spark, output, landing):
+    job = CrmMatches(spark, output)
+    lines = [line("a", "2022-03-01"), line("b", "2022-03-10")]
+    job.catch_up(land(landing, order_lines=lines, crm_interactions=[contact("z", "2022-03-10")]))
+    job.catch_up(land(landing, crm_interactions=[contact("a", "2022-03-05"), contact("b", "2022-03-09")]))
+    repeat_last_batch(job, landing)
+    assert multiset(job.result().select("order_line_id")) == {("b",): 1}
+    assert multiset(job.quarantine.read().select("order_line_id", "journey")) == {("a", "welcome"): 1}
+
+
+def test_landed_records_are_judged_like_those_of_a_batch_load(spark, output, landing):
+    records = [("", f"\ufeff{HEADER}"), ("_late.csv", record(product_category='"two\nlines"'))]
+    job = FeedIngest(spark, output)
+    job.catch_up(land(landing, order_csv_lines=[{"file_name": name, "line_text": text} for name, text in records]))
+    assert sorted(row[:5] for row in job.result().collect()) == [("", 0, 0, 0, 1), ("_late.csv", 0, 1, 0, 0)]
+
+
 def test_every_feed_file_is_loaded_once(spark, output, landing):
-    job, folder = FeedIngest(spark, output), landing / "order_csv"
+    job, folder = FeedFolderIngest(spark, output), landing / "order_csv"
     folder.mkdir(parents=True)
     sale = record(order_date="2024-01-02", revenue_amount="1.50")
     (folder / "a+b é.csv").write_bytes("\r\n".join([HEADER, sale, "", sale, HEADER]).encode())
@@ -140,10 +190,12 @@ def test_every_feed_file_is_loaded_once(spark, output, landing):
 
     # These lines are corrupted on purpose.
     (folder / "bad.csv").write_text(f'{HEADER}\n"open\n{record(quantity="many")}\n')
+    (folder / "_late.csv").write_text(sale)
     job.catch_up(str(landing))
     repeat_last_batch(job, landing)
 
     assert multiset(job.result()) == {
+        ("_late.csv", *[None] * 7): 1,
         ("a+b é.csv", 3, 2, 0, 0, 3, date(2024, 1, 2), date(2024, 1, 2)): 1,
         ("bad.csv", 1, 0, 1, 1, 0, None, None): 1,
     }
