@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from configparser import ConfigParser
 from itertools import product
+from pathlib import Path
 
 import pytest
 
@@ -10,7 +12,7 @@ from ebbflow.catalog import all_queries, queries_in
 from ebbflow.definitions import definition, definition_files
 from ebbflow.jobs import queries as table_jobs
 from ebbflow.streaming import queries as streams
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, executed_plans
 
 QUERIES = all_queries()
 DEFINED = [name for name in QUERIES if name in definition_files()]
@@ -25,19 +27,18 @@ ON_SAMPLE_DATA = [name for name in DEFINED if name not in queries_in(table_jobs)
 @pytest.mark.parametrize(
     ("name", "sources"), [*product(DEFINED, ["messy_dir"]), *product(ON_SAMPLE_DATA, ["small_dir"])]
 )
-def test_query_returns_what_its_definition_states(spark, request, capsys, name, sources):
+def test_query_returns_what_its_definition_states(spark, request, name, sources):
     source_dir = request.getfixturevalue(sources)
-    result = QUERIES[name](spark, source_dir)
-    assert assert_matches_sql(result, definition(name), source_dir) > 0
-
-    result.explain()
-    plan = capsys.readouterr().out
-    assert [operator for operator in UNSCALABLE if operator in plan] == []
+    with executed_plans(spark) as plans:
+        assert assert_matches_sql(QUERIES[name](spark, source_dir), definition(name), source_dir) > 0
+    assert plans and [operator for operator in UNSCALABLE if operator in "".join(plans)] == []
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_sources(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
+def test_query_has_its_columns_even_with_empty_sources(spark, empty_dir, name):
+    result, declared = QUERIES[name](spark, empty_dir), ConfigParser()
+    declared.read(Path(__file__).with_name("result_columns.ini"))
+    assert ", ".join(map(" ".join, result.dtypes)).split() == declared["columns"][name].split()
     if name in DEFINED:
         assert_matches_sql(result, definition(name), empty_dir)
     else:
