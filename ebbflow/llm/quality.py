@@ -35,7 +35,7 @@ class QualityModel:
 
     @classmethod
     def fit(
-        cls, sample: Sample, filters: int = 16, width: int = 4, hidden: int = 16, steps: int = 400, seed: int = 0
+        cls, sample: Sample, filters: int = 32, width: int = 4, hidden: int = 16, steps: int = 400, seed: int = 0
     ) -> QualityModel:
         """Learn from whole texts, where label 1 means good. Without any, every text scores 0.5."""
         random = np.random.default_rng(seed)
@@ -46,7 +46,7 @@ class QualityModel:
             "output": np.zeros(hidden, np.float32),
             "bias": np.zeros(1, np.float32),
         }
-        optimiser = Adam(weights, dict.fromkeys(weights, 0.02), steps)
+        optimiser = Adam(weights, dict.fromkeys(weights, 0.01), steps)
         for chosen in minibatches(random, len(sample.labels), _TEXTS_PER_STEP, steps):
             seen = Pass(weights, sample.texts.take(chosen), learning=True)
             optimiser.step(seen.gradients((sigmoid(seen.logits) - sample.labels[chosen]) / len(chosen)))
