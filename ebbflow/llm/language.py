@@ -24,6 +24,7 @@ from ebbflow.llm.arrays import as_bytes, in_slices, offsets_of, places_in
 from ebbflow.llm.texts import for_each_text
 
 UNDETERMINED = "und"
+MAX_LANGUAGES = 1000
 
 _BUCKET_BITS = 16
 _SPAN_TRIGRAMS = 24
@@ -46,15 +47,22 @@ class LanguageModel:
 
     @classmethod
     def fit(cls, docs: DataFrame) -> LanguageModel:
-        """Count the trigrams of every ``text`` by its ``lang``. Rows without either are left out."""
-        labelled = docs.select("lang", F.make_valid_utf8("text").alias("text")).where("lang IS NOT NULL AND text != ''")
-        parts = labelled.mapInArrow(_count_trigrams, "lang string, bucket long, count long")
-        totals = parts.groupBy("lang", "bucket").agg(F.sum("count").alias("count")).toArrow()
+        """Count the trigrams of every ``text`` by its ``lang``. Rows without either are left out.
 
-        languages = sorted(pc.unique(totals["lang"]).to_pylist())
-        rows = pc.index_in(totals["lang"], pa.array(languages, pa.string())).to_numpy()
+        The model is sent to every task, so more than ``MAX_LANGUAGES`` labels are refused.
+        """
+        labelled = docs.select("lang", F.make_valid_utf8("text").alias("text")).where("lang IS NOT NULL AND text != ''")
+        parts = labelled.mapInArrow(_count_trigrams, "lang string, bucket int, count long")
+        totals = parts.groupBy("lang", "bucket").agg(F.sum("count").alias("count"))
+        tables = totals.groupBy("lang").agg(F.collect_list(F.struct("bucket", "count")).alias("seen"))
+        tables = tables.orderBy("lang").limit(MAX_LANGUAGES + 1).toArrow()
+        if len(tables) > MAX_LANGUAGES:
+            raise ValueError(f"lang has more than {MAX_LANGUAGES} values, which cannot all be languages")
+
+        languages = tables["lang"].to_pylist()
         counts = np.full((len(languages) + 1, 1 << _BUCKET_BITS), _SMOOTHING)
-        counts[rows, totals["bucket"].to_numpy()] += totals["count"].to_numpy()
+        for own, seen in zip(counts, tables["seen"]):
+            own[seen.values.field("bucket").to_numpy()] += seen.values.field("count").to_numpy()
         return cls(languages, np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32))
 
     def identify(self, text: Column | str) -> Column:
@@ -170,5 +178,5 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             for part in in_slices(texts, _SLICE_BYTES):
                 counts[language] += np.bincount(_trigrams(texts[part])[0], minlength=1 << _BUCKET_BITS)
     for language, own in counts.items():
-        seen = np.flatnonzero(own)
+        seen = np.flatnonzero(own).astype(np.int32)
         yield pa.record_batch({"lang": pa.repeat(language, len(seen)), "bucket": seen, "count": own[seen]})
