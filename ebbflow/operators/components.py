@@ -77,4 +77,6 @@ def _pieces(edges: DataFrame, seed: int) -> DataFrame:
 
     kind = edges.schema["a"].dataType.simpleString()
     hashes = [F.xxhash64(F.lit(seed), end).alias(f"hash_{end}") for end in ("a", "b")]
-    return edges.hint("rebalance", "b").select("a", "b", *hashes).mapInArrow(contract, f"node {kind}, piece {kind}")
+    # Sorted, a task that is run again cuts the same shares, and so names the same pieces.
+    dealt = edges.hint("rebalance", "b").sortWithinPartitions("b", "a")
+    return dealt.select("a", "b", *hashes).mapInArrow(contract, f"node {kind}, piece {kind}")
