@@ -38,6 +38,9 @@ BLOCK_SETS = 512
 _SHINGLES_PER_SET = 2048
 _SHINGLES_AT_ONCE = 4096
 
+# Up to this many ids are broadcast, to keep the sets that no tile needs out of the shuffles.
+_BROADCAST_IDS = 2_000_000
+
 # Every step is stored, so its shuffle files can go as soon as it ends.
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -56,7 +59,7 @@ def similarity_classes(
         edges = join.scratch.keep(join.links(join.first_tiles(), spanning=True))
         classes = join.scratch.keep(connected_components(edges.union(join.copies()), join.scratch))
         if join.has_large_circles():
-            further = join.links(join.further_tiles(classes), spanning=True)
+            further = join.links(join.further_tiles(classes), spanning=True, min_blocks=2)
             classes = connected_components(further.union(classes), join.scratch)
         sizes = join.profiles.groupBy("doc_id").agg(F.max("size").alias("n_shingles"))
         labelled = sizes.join(classes.toDF("doc_id", "component_id"), "doc_id", "left")
@@ -152,15 +155,21 @@ class _Join:
         seated = lookup(members, circles.where(outer > 0), ["leader"], "inner").withColumn("block", block)
         return _tiles(seated.withColumn("other", F.explode(others)).where("other != block"))
 
-    def links(self, tiles: DataFrame, spanning: bool) -> DataFrame:
-        """The links ``(a, b)`` between different teams of each tile: all of them, or enough to connect the same."""
-        similarity, keys = self._similarity, ["digest", "doc_id"]
-        with_prefixes = lookup(tiles, self._open.select(*keys, "size", "prefixes"), keys, "inner")
+    def links(self, tiles: DataFrame, spanning: bool, min_blocks: int = 1) -> DataFrame:
+        """The links ``(a, b)`` between different teams of each tile: all of them, or enough to connect the same.
+
+        The tiles must come from circles of at least ``min_blocks`` blocks.
+        """
+        similarity, keys, sets = self._similarity, ["digest", "doc_id"], self._open
+        members = self._members.where(F.col("blocks") >= min_blocks).select("doc_id")
+        if members.count() <= _BROADCAST_IDS:
+            sets = sets.join(F.broadcast(members), "doc_id", "left_semi")
+        with_prefixes = lookup(tiles, sets.select(*keys, "size", "prefixes"), keys, "inner")
         filtered = with_prefixes.groupBy("tile").applyInArrow(
             lambda tile: _filter_tile(tile, similarity),
             "tile string, digest binary, doc_id long, size long, seat long, candidates binary",
         )
-        with_sets = lookup(filtered, self._open.select(*keys, "shared"), keys, "inner")
+        with_sets = lookup(filtered, sets.select(*keys, "shared"), keys, "inner")
         return with_sets.groupBy("tile").applyInArrow(
             lambda tile: _verify_tile(tile, similarity, spanning), "a long, b long"
         )
