@@ -189,6 +189,8 @@ def _tiles(seated: DataFrame) -> DataFrame:
 
 def _filter_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """The sets that pass all filters with some other. Each gets a ``seat``, and a bit per seat for its candidates."""
+    # Seats must not depend on the order of arrival, or a task that is run again would hand out others.
+    tile = tile.sort_by([("digest", "ascending"), ("doc_id", "ascending")])
     sizes, teams, ratio = tile["size"].to_numpy(), tile["team"].to_numpy(), similarity.ratio
     large_enough = ratio.denominator * sizes[:, None] >= ratio.numerator * sizes
     candidates = large_enough & large_enough.T & (teams[:, None] != teams)
