@@ -8,7 +8,9 @@ texts AS (
         ) AS words
     FROM documents
 ),
-placed AS (SELECT doc_id, len(words) AS words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
+placed AS (
+    SELECT doc_id, len(words) AS words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
+),
 shingles AS (
     SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word) OVER reading, lead(word, 2) OVER reading) AS shingle
     FROM placed

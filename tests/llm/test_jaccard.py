@@ -64,17 +64,14 @@ def test_pairs_hold_every_link_between_different_sets(spark):
 def test_further_orders_rule_out_candidates_but_no_link(spark):
     texts, similarity = families(), Similarity(3, 0.9)
     described = profiles(documents(spark, list(texts.items())), similarity, chunk_bytes=10_000).dropna().collect()
+    pairs = list(combinations(sorted(described, reverse=True), 2))
     sharing = [
-        {(max(a.doc_id, b.doc_id), min(a.doc_id, b.doc_id)) for a, b in combinations(described, 2) if shared(a, b, order)}
+        {(a.doc_id, b.doc_id) for a, b in pairs if set(a.prefixes[order]) & set(b.prefixes[order])}
         for order in range(similarity.orders)
     ]
     assert brute_force(texts, similarity)[1] <= set.intersection(*sharing) < sharing[0]
 
 
-def shared(a, b, order: int) -> bool:
-    return not set(a.prefixes[order]).isdisjoint(b.prefixes[order])
-
-
 ODD_ROWS = [
     ((1, "One  two"), 1, 1),
     ((2, "\tone\nTWO "), 1, 1),

@@ -19,7 +19,15 @@ from ebbflow.llm.production import tokenizer_file
 from ebbflow.llm.tokens import Encoder
 from tests.llm.corpus import documents, prose, with_clashing_columns
 
-ODD_TEXTS = ["", " \n", "It's  ΟΔΟΣ İ", "é ́e", "a b   c\x1fd\x00", "<|endoftext|> x<|ENDOFTEXT|>", "字" * 99]
+ODD_TEXTS = [
+    "",
+    " \n",
+    "It's  ΟΔΟΣ İ",
+    "e\N{COMBINING ACUTE ACCENT} \N{COMBINING ACUTE ACCENT}e",
+    "a\N{NO-BREAK SPACE}b \N{EM SPACE} c\x1fd\x00",
+    "<|endoftext|> x<|ENDOFTEXT|>",
+    "字" * 99,
+]
 
 
 def assert_gapless(pieces: list, capacity: int) -> int:

@@ -55,7 +55,9 @@ def test_query_runs_no_python_and_compares_no_pairs(spark, small_dir, name):
     assert plans and [node for node in unwanted if node in "".join(plans)] == []
 
 
-@pytest.mark.parametrize(("name", "label", "folds", "fold"), [("toxicity", "toxic", 4, 2), ("quality", "quality", 5, 0)])
+@pytest.mark.parametrize(
+    ("name", "label", "folds", "fold"), [("toxicity", "toxic", 4, 2), ("quality", "quality", 5, 0)]
+)
 def test_classifier_beats_the_commoner_label_on_held_out_documents(spark, medium_dir, name, label, folds, fold):
     truth = dict(read_table(spark, medium_dir, "labels").select("doc_id", label).collect())
     rows = QUERIES[f"{name}_scores"](spark, medium_dir).collect()
