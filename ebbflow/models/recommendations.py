@@ -28,12 +28,14 @@ CATEGORIES_PER_PART = 256
 def next_categories(history: DataFrame, scratch: Scratch, count: int = 3) -> DataFrame:
     """For every customer of the sales in ``history``, the ``count`` best categories that they have not bought."""
     bought = scratch.keep(history.select(CUSTOMER, CATEGORY).dropna().distinct())
-    catalogue, sizes = scratch.keep_all(_by_popularity(bought), bought.groupBy(CUSTOMER).agg(F.count("*").alias("size")))
+    sizes = bought.groupBy(CUSTOMER).agg(F.count("*").alias("size"))
+    catalogue, sizes = scratch.keep_all(_by_popularity(bought), sizes)
     bought = lookup(lookup(bought, catalogue, [CATEGORY], "inner"), sizes, [CUSTOMER], "inner")
     bought = scratch.keep(bought.select(CUSTOMER, "rank", F.ceil(F.col("size") / CATEGORIES_PER_PART).alias("parts")))
+    affinities = scratch.keep(_affinities(bought, scratch))
 
     # Rows multiply from here on, so they are spread first.
-    related = lookup(bought.repartition(CUSTOMER, _part()), scratch.keep(_affinities(bought, scratch)), ["rank"], "inner")
+    related = lookup(bought.repartition(CUSTOMER, _part()), affinities, ["rank"], "inner")
     # Who has bought n categories lacks at least ``count`` of the n + ``count`` most popular.
     popular = sizes.selectExpr(CUSTOMER, f"explode(sequence(0L, size + {count - 1}))", "0L", "false")
     candidates = (

@@ -176,7 +176,7 @@ def _fit(cells: pd.DataFrame) -> pd.DataFrame:
         return error
 
     effect = _ridge(grams.sum(axis=0), signals.sum(axis=0), min(PENALTIES, key=held_out_error))
-    return pd.DataFrame({"journey": [cells.journey.iloc[0]], "outcome": [outcome.round(6)], "effect": [effect.round(6)]})
+    return pd.DataFrame([{"journey": cells.journey.iloc[0], "outcome": outcome.round(6), "effect": effect.round(6)}])
 
 
 def _ridge(gram: np.ndarray, products: np.ndarray, penalty: float) -> np.ndarray:

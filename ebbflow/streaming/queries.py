@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ebbflow.period import REPORTING_PERIOD, Period
 from ebbflow.sources.folders import new_folder
-from ebbflow.sources.warehouse import read_source
 from ebbflow.streaming.attribution import LastTouches, OrderAttribution
 from ebbflow.streaming.crm import CrmMatches
 from ebbflow.streaming.feed import FeedIngest

@@ -71,7 +71,10 @@ def messy_tables(seed: int = 7, lines: int = 900) -> dict[str, list[dict]]:
     }
     tables = {name: _spoiled(random, rows) for name, rows in tables.items()}
     tables["order_csv_lines"] = _feed(random, tables["order_lines"][: lines // 2])
-    return tables | {"crm_sends": _spoiled(random, [_send(random, number) for number in range(lines)])}
+    tables["crm_sends"] = _spoiled(random, [_send(random, number) for number in range(lines)])
+    for name, rows in _bundles(random, first_number=lines).items():
+        tables[name] += _spoiled(random, rows)
+    return tables
 
 
 def _arrival(random: Random, day: date) -> datetime:
@@ -112,6 +115,19 @@ def _header(random: Random, lines: list[dict], number: int) -> dict:
     }
 
 
+def _bundles(random: Random, first_number: int) -> dict[str, list[dict]]:
+    """Orders of four lines each from a few categories, so that some sets of categories are frequent."""
+    categories = LINE_VALUES["product_category"][-4:]
+    lines = [_line(random, first_number + n, []) | {"product_category": categories[n % 4]} for n in range(96)]
+    headers = [
+        _header(random, lines, start)
+        | {"order_id": first_number + start}
+        | {"fulfilled_product_ids": ";".join(line["order_line_id"] for line in lines[start : start + 4])}
+        for start in range(0, len(lines), 4)
+    ]
+    return {"order_lines": lines, "order_headers": headers}
+
+
 def _session(random: Random, header: dict) -> dict:
     day = header["created_at"].date() - timedelta(days=random.choice([0, 0, 0, 1, 29, 30, 31, -1]))
     return {

@@ -7,6 +7,7 @@ from itertools import product
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 
 from ebbflow.catalog import all_queries, queries_in
 from ebbflow.definitions import definition, definition_files
@@ -24,6 +25,12 @@ UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 ON_SAMPLE_DATA = [name for name in DEFINED if name not in queries_in(table_jobs) | queries_in(streams)]
 
 
+def assert_has_its_columns(result: DataFrame, name: str) -> None:
+    declared = ConfigParser()
+    declared.read(Path(__file__).with_name("result_columns.ini"))
+    assert ", ".join(map(" ".join, result.dtypes)).split() == declared["columns"][name].split()
+
+
 @pytest.mark.parametrize(
     ("name", "sources"), [*product(DEFINED, ["messy_dir"]), *product(ON_SAMPLE_DATA, ["small_dir"])]
 )
@@ -36,9 +43,8 @@ def test_query_returns_what_its_definition_states(spark, request, name, sources)
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_has_its_columns_even_with_empty_sources(spark, empty_dir, name):
-    result, declared = QUERIES[name](spark, empty_dir), ConfigParser()
-    declared.read(Path(__file__).with_name("result_columns.ini"))
-    assert ", ".join(map(" ".join, result.dtypes)).split() == declared["columns"][name].split()
+    result = QUERIES[name](spark, empty_dir)
+    assert_has_its_columns(result, name)
     if name in DEFINED:
         assert_matches_sql(result, definition(name), empty_dir)
     else:
