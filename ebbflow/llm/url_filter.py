@@ -91,9 +91,8 @@ def rule_index(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
         regex.alias("regex"),
         F.explode_outer(whole_tokens).alias("token"),
     )
-    counts = url_tokens.select("token").join(choices.select("token").distinct(), "token").groupBy("token").count()
     rarest = F.min(F.struct(F.coalesce("count", F.lit(0)), "token"))["token"]
-    counted = lookup(choices, counts, ["token"])
+    counted = lookup(choices, url_tokens.groupBy("token").count(), ["token"])
     return counted.groupBy("rule", "verdict", "regex").agg(F.coalesce(rarest, F.lit(_ANY_TOKEN)).alias("token"))
 
 
