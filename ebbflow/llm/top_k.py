@@ -29,7 +29,8 @@ from ebbflow.llm.vectors import as_matrix, is_finite, one_per_id
 from ebbflow.operators.ranking import top_per_group
 from ebbflow.sources.folders import Scratch
 
-BLOCK_ROWS = 4096
+# Each side is sent once per block of the other, so blocks are as large as a task can easily hold.
+BLOCK_ROWS = 32_768
 
 _QUERIES_AT_ONCE = 64
 
@@ -60,7 +61,8 @@ def top_inner_products(
         side.agg(F.count("*"), F.max(F.size("embedding"))).first() for side in (queries, vectors)
     )
     width = max(query_width or 0, row_width or 0)
-    blocks = {"query_block": ceil(query_count / block_rows) or 1, "row_block": ceil(row_count / block_rows) or 1}
+    query_blocks, cores = ceil(query_count / block_rows) or 1, vectors.sparkSession.sparkContext.defaultParallelism
+    blocks = {"query_block": query_blocks, "row_block": ceil(max(row_count / block_rows, cores / query_blocks))}
 
     def in_tasks(asking: DataFrame, phase: Callable) -> DataFrame:
         def search(own_queries: pa.Table, own_rows: pa.Table) -> pa.Table:
