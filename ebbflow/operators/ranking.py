@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbflow.operators.joins import lookup
+from ebbflow.sources.folders import Scratch
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -57,6 +58,14 @@ def with_rank(rows: DataFrame, group: Sequence[str], order: Sequence[str], band:
     )
 
 
+def with_sum_ahead(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], weight: Column, scratch: Scratch
+) -> DataFrame:
+    """The ``ahead`` of :func:`with_rank` for an order without natural bands. Spark cuts it into even ranges."""
+    ranged = scratch.keep(rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()))
+    return with_rank(ranged, group, order, F.col("_range"), weight).drop("_range", "total")
+
+
 def with_rank_by(rows: DataFrame, level: Column, keys: Sequence[str]) -> DataFrame:
     """:func:`with_rank` over all rows by rising ``level``, a whole number with a limited number of values.
 
