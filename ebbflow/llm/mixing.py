@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbflow.operators.joins import lookup
-from ebbflow.operators.ranking import with_rank
+from ebbflow.operators.ranking import with_sum_ahead
 from ebbflow.sources.folders import Scratch
 
 MAX_REPEATS = 3
@@ -30,7 +30,7 @@ _FRACTION_BITS = 24
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """A ``weight`` for every ``source``: the cycle's values in turn, by code point of the name, null last."""
     sources = docs.select("source").distinct().withColumn("unnamed", F.isnull("source"))
-    ranked = _with_sum_ahead(sources, [], ["unnamed", "source"], F.lit(1), Scratch(docs.sparkSession))
+    ranked = with_sum_ahead(sources, [], ["unnamed", "source"], F.lit(1), Scratch(docs.sparkSession))
     weight = F.lit([float(value) for value in cycle])[(F.col("ahead") % len(cycle)).cast("int")]
     return ranked.select("source", weight.alias("weight"))
 
@@ -64,7 +64,7 @@ def plan_mix(
     expecting = lookup(documents, targets, ["source"], "inner", nulls_match=True).withColumn(
         "expected", F.when(F.col("size") > 0, expected).otherwise(0)
     )
-    lined_up = _with_sum_ahead(expecting, ["source"], ["words", "lot", "doc_id"], F.col("expected"), scratch)
+    lined_up = with_sum_ahead(expecting, ["source"], ["words", "lot", "doc_id"], F.col("expected"), scratch)
 
     begin = F.col("ahead") + F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(1 << _FRACTION_BITS))
     copies = F.shiftright(begin + F.col("expected"), _FRACTION_BITS) - F.shiftright(begin, _FRACTION_BITS)
@@ -99,11 +99,3 @@ def _with_targets(sources: DataFrame, share: float, max_repeats: int) -> DataFra
         if raised is None or raised <= per_weight:
             return sources.withColumn("target", F.least(most, F.col("weight") * per_weight))
         per_weight = raised
-
-
-def _with_sum_ahead(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], weight: Column, scratch: Scratch
-) -> DataFrame:
-    """Add ``ahead``, the weight of the group's earlier rows. Spark cuts the order into even ranges to sum in."""
-    ranged = scratch.keep(rows.repartitionByRange(*group, *order).withColumn("range", F.spark_partition_id()))
-    return with_rank(ranged, group, order, F.col("range"), weight).drop("range", "total")
