@@ -56,11 +56,8 @@ def overall_states(sales: DataFrame, period: Period) -> DataFrame:
 
 def dimension_states(sales: DataFrame, period: Period) -> DataFrame:
     """Every customer's counts and state per month within each brand, payment method, product type and modality."""
-    keys = [CUSTOMER, "dimension", "dimension_value"]
-    values = [F.col(column).alias(dimension) for dimension, column in DIMENSIONS.items()]
-    stacked = sales.unpivot([CUSTOMER, "order_line_id", "order_date"], values, "dimension", "dimension_value")
-    counts = rolling_counts(stacked.where("dimension_value IS NOT NULL"), period, keys)
-    return counts.select("analysis_month", *keys, *TOTALS, "state")
+    counts = rolling_counts(sales, period, [CUSTOMER], DIMENSIONS)
+    return counts.select("analysis_month", CUSTOMER, "dimension", "dimension_value", *TOTALS, "state")
 
 
 def current_state(period: Period) -> Column:

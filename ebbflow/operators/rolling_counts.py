@@ -8,7 +8,7 @@ later steps handle a few rows per customer and month, however many lines the cus
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,13 +18,21 @@ from ebbflow.functions.states import lifecycle_state, slice_parts
 from ebbflow.operators.activity import months_in_slice
 from ebbflow.period import Period
 
+_LEVEL = ("dimension", "dimension_value")
 
-def rolling_counts(sales: DataFrame, period: Period, keys: Sequence[str]) -> DataFrame:
+
+def rolling_counts(
+    sales: DataFrame, period: Period, keys: Sequence[str], dimensions: Mapping[str, str] | None = None
+) -> DataFrame:
     """One row per key and ``analysis_month`` with rows in its slice.
 
     It holds ``total_hist``, ``total_roll`` and ``total_curr``, the ``state`` they stand for, and the
-    slice's ``first_order_date`` and ``last_order_date``.
+    slice's ``first_order_date`` and ``last_order_date``. With ``dimensions``, from names to columns,
+    there is such a row for every ``dimension`` and non-null ``dimension_value`` of a key.
     """
+    occurrences = _occurrences(sales.where(in_slice(period)), keys, dimensions or {})
+    if dimensions:
+        keys, occurrences = [*keys, *_LEVEL], occurrences.where("dimension_value IS NOT NULL")
     in_part = slice_parts("analysis - month", period)
     counted_before = slice_parts("analysis - previous_month", period)
     totals = [
@@ -32,8 +40,7 @@ def rolling_counts(sales: DataFrame, period: Period, keys: Sequence[str]) -> Dat
         for part in in_part
     ]
     return (
-        _occurrences(sales.where(in_slice(period)), keys)
-        .repartition(*keys)
+        occurrences.repartition(*keys)
         .withColumn("analysis", F.explode(months_in_slice(period)))
         .groupBy(*keys, "analysis")
         .agg(*totals, F.min("first_date").alias("first_order_date"), F.max("last_date").alias("last_order_date"))
@@ -42,12 +49,28 @@ def rolling_counts(sales: DataFrame, period: Period, keys: Sequence[str]) -> Dat
     )
 
 
-def _occurrences(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Count line ids per key, ``month`` and the ``previous_month`` in which they occurred."""
-    lines = sales.groupBy(*keys, "order_line_id").agg(F.sort_array(F.collect_set("order_date")).alias("dates"))
-    days = lines.select(*keys, "order_line_id", "dates", F.posexplode("dates").alias("index", "day"))
+def _occurrences(sales: DataFrame, keys: Sequence[str], dimensions: Mapping[str, str]) -> DataFrame:
+    """Count line ids per key, level, ``month`` and the ``previous_month`` in which they occurred.
+
+    A line is shuffled once, and only then repeated for its dimensions.
+    """
+    sale = F.struct("order_date", *dimensions.values())
+    lines = sales.groupBy(*keys, "order_line_id").agg(F.collect_set(sale).alias("sales"))
+    per_level = [
+        f"'{name}', sort_array(arrays_zip(sales.{column}, sales.order_date))::array<struct<value string, day date>>"
+        for name, column in dimensions.items()
+    ]
+    if dimensions:
+        lines = lines.selectExpr("*", f"stack({len(per_level)}, {', '.join(per_level)}) AS (dimension, seen)")
+        before = "if(get(seen, index - 1).value = sale.value, get(seen, index - 1).day, null)"
+        days = {"dimension_value": "sale.value", "day": "sale.day", "previous_day": before}
+    else:
+        lines = lines.withColumn("seen", F.sort_array("sales.order_date"))
+        days = {"day": "sale", "previous_day": "get(seen, index - 1)"}
+    months = [month_number("day").alias("month"), month_number("previous_day").alias("previous_month")]
     return (
-        days.withColumn("previous_day", F.expr("get(dates, index - 1)"))
-        .groupBy(*keys, month_number("day").alias("month"), month_number("previous_day").alias("previous_month"))
+        lines.select("*", F.posexplode("seen").alias("index", "sale"))
+        .withColumns({name: F.expr(value) for name, value in days.items()})
+        .groupBy(*keys, *(_LEVEL if dimensions else ()), *months)
         .agg(F.count("order_line_id").alias("ids"), F.min("day").alias("first_date"), F.max("day").alias("last_date"))
     )
