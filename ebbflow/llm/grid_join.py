@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import cache
 from itertools import combinations_with_replacement, product
-from math import ceil, sqrt
+from math import sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from ebbflow.llm.vectors import as_matrix, one_per_id
 from ebbflow.operators.components import connected_components, lowest_connected
 from ebbflow.operators.joins import lookup
+from ebbflow.operators.ranking import with_sum_ahead
 from ebbflow.sources.folders import Scratch
 
 BLOCK_ROWS = 8192
@@ -83,7 +84,7 @@ def principal_axes(vectors: DataFrame, width: int, count: int) -> np.ndarray:
     return np.linalg.eigh(scatter).eigenvectors[:, ::-1][:, :count].copy()
 
 
-def in_grid_order(vectors: DataFrame, axes: np.ndarray, epsilon: float, blocks: int) -> DataFrame:
+def in_grid_order(vectors: DataFrame, axes: np.ndarray, epsilon: float, block_rows: int, scratch: Scratch) -> DataFrame:
     """Add each vector's ``point`` on the axes, and its ``block``: an interval of the order by cells.
 
     The order goes on within a cell, so blocks are even however many vectors share one.
@@ -95,7 +96,8 @@ def in_grid_order(vectors: DataFrame, axes: np.ndarray, epsilon: float, blocks:
 
     projected = vectors.withColumn("point", F.arrow_udf(project, "array<double>")("embedding"))
     cells = projected.withColumn("cell", F.transform("point", lambda value: F.floor(value / epsilon)))
-    return cells.repartitionByRange(blocks, "cell", "point", "node").withColumn("block", F.spark_partition_id())
+    ranked = with_sum_ahead(cells, [], ["cell", "point", "node"], F.lit(1), scratch)
+    return ranked.select(*projected.columns, F.expr(f"int(ahead div {block_rows}) AS block"))
 
 
 def close_blocks(ordered: DataFrame, axes: int, epsilon: float, scratch: Scratch) -> DataFrame:
@@ -150,12 +152,12 @@ def close_leaves(points: np.ndarray, left: range, right: range, epsilon: float,
 
 def _links(distinct: DataFrame, min_cosine: float, grid_axes: int, block_rows: int, scratch: Scratch) -> DataFrame:
     """For every linked ``node`` in each pair of blocks: its ``links`` there, and a ``root`` that they lead to."""
-    count, width = distinct.agg(F.count("*"), F.max(F.size("embedding"))).first()
-    if not count:
+    (width,) = distinct.agg(F.max(F.size("embedding"))).first()
+    if width is None:
         return distinct.selectExpr("node", "node AS root", "copies AS links")
     epsilon = sqrt(max(2 - 2 * min_cosine, 0)) + _MARGIN
     axes = principal_axes(distinct, width, grid_axes)
-    ordered = scratch.keep(in_grid_order(distinct, axes, epsilon, ceil(count / block_rows)).drop("cell"))
+    ordered = scratch.keep(in_grid_order(distinct, axes, epsilon, block_rows, scratch))
     pairs = scratch.keep(close_blocks(ordered, axes.shape[1], epsilon, scratch))
     visits = pairs.withColumn("block", F.explode(F.array_distinct(F.array("a", "b"))))
     tasks = ordered.drop("point").join(visits, "block").groupBy("a", "b")
