@@ -136,5 +136,24 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert Counter(corpus_pipeline.run(spark, corpus).collect()) == Counter(pieces)
 
 
+@pytest.mark.parametrize(
+    ("name", "ids"),
+    [
+        ("language_id", [1, 1, 2, None]),
+        ("line_dedup", [1, 1, 2, None]),
+        ("jaccard_join", [1, 3, 4, None]),
+        ("source_mixing", [1, 1, 2, None]),
+        ("best_fit_packing", [1, 1, 2, 3, 4, None]),
+    ],
+)
+def test_a_stage_takes_odd_rows_that_no_earlier_stage_has_seen(spark, tmp_path, name, ids):
+    repeated = {"doc_id": 1, "text": "ska vik", "lang": "north"}
+    rows = [repeated, repeated, {"doc_id": 2, "text": "Ska vik"}, {"doc_id": 3}, {"doc_id": 4, "text": ""}]
+    corpus = write_corpus(tmp_path, documents=[*rows, {"text": "vik ska vik"}])
+    docs = with_clashing_columns(read_table(spark, corpus, "documents"))
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, corpus)
+    assert Counter(row.doc_id for row in result.collect()) == Counter(ids)
+
+
 def test_the_pipeline_copes_with_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).isEmpty()
