@@ -26,6 +26,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Texts that are null or have no letter go. A document is judged by its text alone, so one with a
     null ``lang`` can stay. If no document has a ``lang``, all texts with a letter do.
     """
+    production.use_small_batches(spark)
     model = LanguageModel.fit(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -50,6 +51,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize every row, null texts as empty, and return its pieces with their ids and places in the sequences."""
+    production.use_small_batches(spark)
     return pack_documents(docs, production.tokenizer_file(), production.SEQUENCE_TOKENS, production.END_ID)
 
 

@@ -26,6 +26,14 @@ URL_RULES = (
     ("block", "net/fr/"),
 )
 
+# Spark and Python each hold several copies of a batch, which by default may have 64 MB of text.
+ARROW_BATCH_BYTES = 4 << 20
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand texts to Python a few megabytes at a time from now on. No result depends on it."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+
 
 def read_table(spark: SparkSession, corpus_dir: str, table: str) -> DataFrame:
     """One of ``documents``, ``labels``, ``pages`` and ``embeddings``."""

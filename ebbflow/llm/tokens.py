@@ -42,6 +42,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
             for part in in_slices(batch["text"], _SLICE_BYTES):
                 ids, offsets = shared.value["encoder"].encode(batch["text"][part])
                 yield _cut(batch["doc_id"][part], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, capacity)
+            pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"))
     return texts.mapInArrow(tokenize, "doc_id long, piece int, start long, length long, ids binary")
