@@ -4,6 +4,7 @@ A text is covered by overlapping chunks. Learned filters slide over the bytes of
 each keeps its strongest response there. The mean of those over the chunks tells how much of the
 text shows a pattern, their maximum whether any part does. A small dense layer turns both into one
 probability. Bytes need no tokenizer, and show the markup, symbols and shouting that words hide.
+A filter is too narrow to see that a word comes twice, so such a repeat is read as ditto marks.
 
 The network is fitted on a bounded sample. Scoring is one scan of the corpus without any shuffle.
 """
@@ -16,13 +17,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 
-from ebbflow.llm.arrays import Windows, as_bytes
+from ebbflow.llm.arrays import Windows, Words, as_bytes, places_in
 from ebbflow.llm.learning import Adam, Sample, Weights, minibatches, random_weights, sigmoid
 from ebbflow.llm.texts import for_each_text
 
 CHUNK_BYTES = 256
 
+# No UTF-8 text has either of these bytes.
+_DITTO = 255
 _PADDING = 256
+
 _CHUNKS_AT_ONCE = 32
 _TEXTS_PER_STEP = 24
 
@@ -71,7 +75,7 @@ class Pass:
 
     def __init__(self, weights: Weights, texts: pa.Array, learning: bool = False):
         filters = weights["filters"]
-        data, offsets = as_bytes(texts)
+        data, offsets = with_dittos(texts)
         chunks = Windows.over(offsets, CHUNK_BYTES, overlap=2 * len(filters))
         peaks, self._causes = [], []
         for start in range(0, len(chunks.starts), _CHUNKS_AT_ONCE):
@@ -113,6 +117,17 @@ class Pass:
         return np.repeat(per_text, self._counts, axis=0)
 
 
+def with_dittos(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts between blanks, and the texts' offsets. A word like the one before it is all dittos."""
+    data, offsets = as_bytes(texts, b" ", b" ")
+    data, words = data.copy(), Words.of(texts)
+    hashes = words.hashes()
+    repeats = (hashes == np.roll(hashes, 1)) & (places_in(np.diff(words.offsets)) > 0)
+    starts, lengths = words.starts[repeats], words.lengths[repeats]
+    data[np.repeat(starts, lengths) + places_in(lengths)] = _DITTO
+    return data, offsets
+
+
 def _convolved(filters: np.ndarray, contents: np.ndarray) -> np.ndarray:
     """The ``[position, chunk, filter]`` responses. On one-hot bytes, a convolution is a sum of table look-ups."""
     positions = len(contents) - len(filters) + 1

@@ -34,6 +34,11 @@ def junk(random: Random, count: int) -> str:
     return random.choice([" | ".join(text), "### ".join(text), "!! ".join(text).upper()])
 
 
+def stuttering(random: Random, count: int) -> str:
+    """Text whose words are doubled on purpose, for the test."""
+    return " ".join(f"{word} {word}" for word in prose(random, count // 2).split())
+
+
 def sample_of(seed: int, negative: Callable, positive: Callable, count: int = 160) -> Sample:
     random = Random(seed)
     texts = [(positive if number % 2 else negative)(random, random.randint(10, 300)) for number in range(count)]
@@ -69,6 +74,17 @@ def test_quality_is_judged_beyond_a_good_beginning(goodness):
     assert good.as_py() > 0.5 > bad.as_py()
 
 
+def test_quality_tells_doubled_words_from_prose():
+    model, unseen = QualityModel.fit(sample_of(1, stuttering, prose), steps=60), sample_of(2, stuttering, prose)
+    assert np.mean((model.probabilities(unseen.texts).to_numpy() >= 0.3) == unseen.labels) >= 0.97
+
+
+def test_only_a_repeat_within_a_text_becomes_dittos():
+    data, offsets = quality.with_dittos(pa.array(["øy øy\nøy la", "la lab la", None, ""]))
+    read = [bytes(text).replace(b"\xff", b'"').decode() for text in np.split(data, offsets[1:-1])]
+    assert read == [' øy """\n""" la ', " la lab la ", "  ", "  "]
+
+
 def test_windows_overlap_and_cover_every_item():
     lengths = [0, 1, 8, 9, 14, 15, 100]
     windows = Windows.over(offsets_of(lengths), width=8, overlap=2)
