@@ -25,6 +25,7 @@ from ebbflow.llm.texts import for_each_text
 WINDOW_WORDS = 64
 OVERLAP_WORDS = 8
 
+_KINDS = ("words", "characters")
 _GRAM_BYTES = 5
 _EMBEDDING_SIZE = 4
 _MIN_TEXTS = 3
@@ -98,7 +99,7 @@ class ToxicityModel:
         readings = [_Reading(sample.texts[part]) for part in in_slices(sample.texts, _SLICE_BYTES)]
         weights = recurrent.initial_weights(random, 2 * _EMBEDDING_SIZE, hidden)
         rates, vocabularies = dict.fromkeys(weights, 0.03), {}
-        for kind in ("words", "characters"):
+        for kind in _KINDS:
             vocabularies[kind], evidence = _evidence(readings, kind, sample.labels)
             # The last row stands for everything unknown.
             weights[kind] = random_weights(random, 0.01, len(evidence) + 1, _EMBEDDING_SIZE)
@@ -121,6 +122,15 @@ class ToxicityModel:
         """
         return for_each_text(self.probabilities, "double", text)
 
+    def worst_passage(self, text: Column | str) -> Column:
+        """The words of the window that decides a text's :meth:`score`, in lower case. Empty if it has no words."""
+
+        def passages(texts: pa.Array) -> pa.Array:
+            windows = self._worst_windows(_Reading(texts), trained=True)
+            return pc.ascii_trim_whitespace(pc.replace_substring(windows, "  ", " "))
+
+        return for_each_text(passages, "string", text)
+
     def probabilities(self, texts: pa.Array) -> pa.Array:
         """:meth:`score` for the texts of one task."""
         reading = _Reading(texts)
@@ -134,7 +144,7 @@ class ToxicityModel:
         seen = self._pass(self._embedded(reading), contents)
         gradients, of_inputs = seen.gradients((sigmoid(seen.logits) - labels) / len(labels))
         of_words = _added_up(of_inputs.mT.reshape(contents.size, -1), contents.ravel(), reading.distinct + 1)
-        for kind, of_part in zip(self.vocabularies, np.hsplit(of_words[:-1], 2)):
+        for kind, of_part in zip(_KINDS, np.hsplit(of_words[:-1], 2)):
             of_features = np.repeat(of_part, np.diff(reading.features[kind][1]), axis=0)
             gradients[kind] = _added_up(of_features, self._rows(reading, kind), len(self.weights[kind]))
         return gradients
@@ -147,7 +157,7 @@ class ToxicityModel:
         """The input for every distinct word, and zeros for padding after them."""
         parts = [
             np.add.reduceat(self.weights[kind].take(self._rows(reading, kind), axis=0), reading.features[kind][1][:-1])
-            for kind in self.vocabularies
+            for kind in _KINDS
         ]
         return np.pad(np.hstack(parts), ((0, 1), (0, 0)))
 
@@ -155,9 +165,13 @@ class ToxicityModel:
         return recurrent.Pass(self.weights, embedded.take(contents, axis=0).mT, contents < len(embedded) - 1)
 
     def _window_logits(self, reading: _Reading) -> np.ndarray:
-        embedded, starts = self._embedded(reading), range(0, len(reading.windows.starts), _WINDOWS_AT_ONCE)
-        groups = (reading.contents(slice(start, start + _WINDOWS_AT_ONCE)) for start in starts)
-        return np.concatenate([self._pass(embedded, contents).logits for contents in groups])
+        """Windows go in groups of one size. Rounding follows a product's shape, and would otherwise vary by task."""
+        embedded, logits = self._embedded(reading), []
+        for start in range(0, len(reading.windows.starts), _WINDOWS_AT_ONCE):
+            contents = reading.contents(slice(start, start + _WINDOWS_AT_ONCE))
+            filled = np.pad(contents, ((0, 0), (0, _WINDOWS_AT_ONCE - contents.shape[1])), "edge")
+            logits.append(self._pass(embedded, filled).logits[: contents.shape[1]])
+        return np.concatenate(logits)
 
     def _worst_windows(self, reading: _Reading, trained: bool) -> pa.Array:
         """The worst window of every text. Before any training, that is the one with the most evidence."""

@@ -67,6 +67,21 @@ def test_insults_count_anywhere_and_in_unseen_forms(toxicity):
     assert min(toxic) > 0.5 > harmless
 
 
+def test_a_toxicity_score_does_not_depend_on_the_other_texts_of_its_task(toxicity):
+    texts = sample_of(6, prose, insulting).texts
+    alone = [toxicity.probabilities(texts[place : place + 1])[0].as_py() for place in range(0, len(texts), 4)]
+    assert toxicity.probabilities(texts).to_pylist()[::4] == pytest.approx(alone, rel=1e-9)
+
+
+def test_the_worst_passage_is_the_one_that_gives_the_score(spark, toxicity):
+    text = f"{prose(Random(8), 900)} GRUMBLOT, zapfwit! {prose(Random(9), 900)}"
+    docs = documents(spark, list(enumerate([text, "Ska,\nvik!", "...", None])))
+    passage, *others = (row[0] for row in docs.select(toxicity.worst_passage("text")).collect())
+    assert others == ["ska vik", "", ""] and "grumblot" in passage and len(passage.split(" ")) == 64
+    whole, alone = toxicity.probabilities(pa.array([text, passage])).to_pylist()
+    assert whole == pytest.approx(alone)
+
+
 def test_quality_is_judged_beyond_a_good_beginning(goodness):
     random = Random(4)
     beginning = prose(random, 1000)
