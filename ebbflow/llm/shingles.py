@@ -128,7 +128,7 @@ def profiles(docs: DataFrame, similarity: Similarity, chunk_bytes: int = CHUNK_B
         return pa.Table.from_pylist([_profile(*document, similarity) for document in own], _PROFILE)
 
     def in_chunks():
-        chunk = F.pmod(F.xxhash64("doc_id"), F.lit(chunks)).cast("int").alias("chunk")
+        chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).cast("int").alias("chunk")
         return texts.select(chunk, *(F.col(name).alias(name) for name in texts.columns)).groupBy("chunk")
 
     questions = in_chunks().applyInArrow(ask, "sender int, bucket int, shingles binary, counts binary")

@@ -7,6 +7,7 @@ from itertools import combinations
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from ebbflow.llm.jaccard import drop_near_duplicates, similar_pairs, similarity_classes
 from ebbflow.llm.shingles import Similarity, profiles
@@ -72,6 +73,13 @@ def test_further_orders_rule_out_candidates_but_no_link(spark):
     assert brute_force(texts, similarity)[1] <= set.intersection(*sharing) < sharing[0]
 
 
+def test_the_texts_of_one_id_spread_over_tasks(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    docs = documents(spark, [(7, text) for text in families().values()])
+    per_task = multiset(profiles(docs, Similarity(), chunk_bytes=10_000).select(F.spark_partition_id()))
+    assert per_task.total() == len(families()) and max(per_task.values()) < 0.6 * per_task.total()
+
+
 ODD_ROWS = [
     ((1, "One  two"), 1, 1),
     ((2, "\tone\nTWO "), 1, 1),
