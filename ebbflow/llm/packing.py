@@ -15,7 +15,7 @@ from math import ceil
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import AtomicType, LongType, StructField, StructType
 
 from ebbflow.llm.texts import measure
 from ebbflow.llm.tokens import token_pieces
@@ -81,6 +81,24 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
     return best_fit(token_pieces(docs, tokenizer_file, capacity, end_id), capacity, shards_for(docs, capacity))
 
 
+def assemble_sequences(pieces: DataFrame) -> DataFrame:
+    """Join the result of :func:`pack_documents` into a row per ``sequence_id``, with its ``length`` and its ``ids``.
+
+    ``pieces`` lists the ``offset``, ``length``, ``doc_id`` and ``piece`` of its parts in order, which
+    is what an attention mask needs. Sequences are not padded, and their capacity bounds every group.
+    """
+    places = ("offset", "length", "doc_id", "piece")
+    sequences = pieces.groupBy("sequence_id").agg(
+        F.sum("length").alias("length"), F.sort_array(F.collect_list(F.struct(*places, "ids"))).alias("parts")
+    )
+    return sequences.select(
+        "sequence_id",
+        "length",
+        F.aggregate("parts.ids", F.lit(b""), lambda joined, ids: F.concat(joined, ids)).alias("ids"),
+        F.transform("parts", lambda part: part.dropFields("ids")).alias("pieces"),
+    )
+
+
 def shards_for(docs: DataFrame, capacity: int, pieces_per_shard: int = PIECES_PER_SHARD) -> int:
     """Enough shards for the documents' pieces, known before tokenizing: a token covers at least a byte."""
     rows, size = measure(docs)
@@ -92,6 +110,7 @@ def best_fit(pieces: DataFrame, capacity: int, shards: int) -> DataFrame:
 
     Sequences are filled from 0 without gaps. Equally long pieces go in order of id and number, so
     reruns agree. Other columns pass through, except that the two new ones replace their namesakes.
+    All plain columns choose a piece's shard, so an id that is null or shared by many fills none alone.
     """
     pieces = pieces.drop("sequence_id", "offset")
     schema = StructType([*pieces.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
@@ -108,6 +127,7 @@ def best_fit(pieces: DataFrame, capacity: int, shards: int) -> DataFrame:
             rows = rows.append_column("sequence_id", pa.array(sequence_ids, pa.int64()))
             yield rows.append_column("offset", pa.array(offsets, pa.int64()))
 
-    shard = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards)).cast("int")
-    dealt = pieces.select(F.struct("*").alias("row"), shard.alias("shard")).repartitionById(shards, "shard")
+    lot = F.xxhash64(*(F.col("row")[field.name] for field in pieces.schema if isinstance(field.dataType, AtomicType)))
+    shard = F.pmod(lot, F.lit(shards)).cast("int")
+    dealt = pieces.select(F.struct("*").alias("row")).withColumn("shard", shard).repartitionById(shards, "shard")
     return dealt.sortWithinPartitions(F.desc("row.length"), "row.doc_id", "row.piece", "row").mapInArrow(place, schema)

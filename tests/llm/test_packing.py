@@ -14,7 +14,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from ebbflow.llm.packing import OpenSequences, best_fit, pack_documents
+from ebbflow.llm.packing import OpenSequences, assemble_sequences, best_fit, pack_documents
 from ebbflow.llm.production import tokenizer_file
 from ebbflow.llm.tokens import Encoder
 from tests.llm.corpus import documents, prose, with_clashing_columns
@@ -87,5 +87,25 @@ def test_odd_documents_come_back_from_their_pieces(spark):
     assert all(len(piece.ids) == 4 * piece.length for piece in pieces)
 
 
+def test_pieces_without_ids_of_their_own_spread_over_the_shards(spark):
+    pieces = spark.range(1200).selectExpr("nullif(id % 2, 0) AS doc_id", "0 AS piece", "9L AS length", "id AS `a.b`")
+    per_shard = Counter(piece.sequence_id % 4 for piece in best_fit(pieces, 128, shards=4).collect())
+    assert per_shard.total() == 1200 and max(per_shard.values()) < 400
+
+
+def test_a_sequence_holds_the_ids_of_its_pieces_at_their_offsets(spark):
+    rows = [*enumerate([*ODD_TEXTS, None, prose(Random(4), 300)]), (None, "nameless"), (None, "nameless")]
+    pieces = pack_documents(documents(spark, rows), tokenizer_file(), 64, end_id=1)
+    found = Counter()
+    for sequence in assemble_sequences(pieces).collect():
+        offsets, lengths, *_ = zip(*sequence.pieces)
+        assert [*offsets, sequence.length] == [0, *accumulate(lengths)]
+        assert len(sequence.ids) == 4 * sequence.length <= 4 * 64
+        for offset, length, id_, piece in sequence.pieces:
+            found[id_, piece, sequence.ids[4 * offset : 4 * (offset + length)]] += 1
+    assert found == Counter((piece.doc_id, piece.piece, piece.ids) for piece in pieces.collect())
+
+
 def test_no_documents(spark):
-    assert pack_documents(documents(spark, []), tokenizer_file(), 64, end_id=1).isEmpty()
+    pieces = pack_documents(documents(spark, []), tokenizer_file(), 64, end_id=1)
+    assert pieces.isEmpty() and assemble_sequences(pieces).isEmpty()
