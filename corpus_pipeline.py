@@ -3,10 +3,14 @@
 A stage takes a session, the documents that the stage before it kept, and the corpus folder. All
 but the last return the columns that they were given, further ones included, whatever their names.
 Every stage reads texts to their end, and gives no rows for no rows.
+
+``python corpus_pipeline.py CORPUS_DIR OUTPUT_DIR`` stores the sequences, and resumes if it is run again.
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +19,10 @@ from ebbflow.llm.boilerplate import drop_boilerplate
 from ebbflow.llm.jaccard import drop_near_duplicates
 from ebbflow.llm.language import LanguageModel
 from ebbflow.llm.mixing import cyclic_weights, mix
-from ebbflow.llm.packing import pack_documents
+from ebbflow.llm.packing import assemble_sequences, pack_documents
 from ebbflow.llm.shingles import Similarity
+from ebbflow.llm.storage import stored_once
+from ebbflow.session import build_session
 from ebbflow.sources.folders import Scratch
 
 
@@ -74,3 +80,33 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             earlier.remove()
         earlier = scratch
     return docs
+
+
+def build(spark: SparkSession, corpus_dir: str, output_dir: str) -> DataFrame:
+    """Store every stage under its name in ``output_dir``, then the assembled ``sequences``, and return those.
+
+    A further call goes on after the last stage that was finished, and needs none of those before it.
+    So an output folder belongs to one state of one corpus.
+    """
+
+    def after(stages: list) -> DataFrame:
+        if not stages:
+            return production.read_table(spark, corpus_dir, "documents")
+        *earlier, (name, stage) = stages
+        return stored_once(spark, f"{output_dir}/{name}", lambda: stage(spark, after(earlier), corpus_dir))
+
+    return stored_once(spark, f"{output_dir}/sequences", lambda: assemble_sequences(after(STAGES)))
+
+
+def main() -> None:
+    """Run :func:`build` from the command line, and show how many sequences and tokens it made."""
+    parser = ArgumentParser(description="Turn a corpus into packed training sequences.")
+    parser.add_argument("corpus_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output_dir", help="a new folder, or that of an interrupted run on the same corpus")
+    arguments = parser.parse_args()
+    sequences = build(build_session(), arguments.corpus_dir, arguments.output_dir)
+    sequences.agg(F.count("*").alias("sequences"), F.sum("length").alias("tokens")).show()
+
+
+if __name__ == "__main__":
+    main()
