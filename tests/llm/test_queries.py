@@ -155,5 +155,24 @@ def test_a_stage_takes_odd_rows_that_no_earlier_stage_has_seen(spark, tmp_path,
     assert Counter(row.doc_id for row in result.collect()) == Counter(ids)
 
 
+def test_an_interrupted_build_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    rows = [{"doc_id": id_, "text": prose(Random(id_), 400), "lang": "north", "source": "a"} for id_ in range(12)]
+    corpus, output = write_corpus(tmp_path, documents=rows), str(tmp_path / "output")
+
+    def build_failing_at(*names: str):
+        def failing(*_):
+            raise InterruptedError
+
+        with monkeypatch.context() as patch:
+            stages = [(name, failing if name in names else stage) for name, stage in corpus_pipeline.STAGES]
+            patch.setattr(corpus_pipeline, "STAGES", stages)
+            return corpus_pipeline.build(spark, corpus, output)
+
+    with pytest.raises(InterruptedError):
+        build_failing_at("jaccard_join")
+    sequences = build_failing_at("language_id", "line_dedup").collect()
+    assert sorted(part.doc_id for sequence in sequences for part in sequence.pieces) == list(range(12))
+
+
 def test_the_pipeline_copes_with_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).isEmpty()
