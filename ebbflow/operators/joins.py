@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from ebbflow.operators.salting import ROWS_PER_TASK, Salts, hot_keys
 
+# These joins drop rows without a key, so those need not gather in one partition first.
+_MATCHES_ONLY = ("inner", "semi", "left_semi")
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", nulls_match: bool = False
@@ -25,7 +28,10 @@ def lookup(
     So aggregate such copies before joining them.
     """
     if not nulls_match:
-        table = table.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+        has_key = " AND ".join(f"{key} IS NOT NULL" for key in keys)
+        table = table.where(has_key)
+        if how in _MATCHES_ONLY:
+            rows = rows.where(has_key)
     renamed = {key: f"_lookup_{key}" for key in keys}
     same_key = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())

@@ -29,6 +29,15 @@ def test_lookup_matches_null_keys_only_on_request(spark, nulls_match, for_null):
     assert multiset(found) == {("a", "letter"): 1, ("", None): 1, (None, for_null): 1}
 
 
+@pytest.mark.parametrize("how", ["inner", "semi"])
+def test_lookup_leaves_rows_that_cannot_match_in_the_scan(spark, tmp_path, capsys, how):
+    spark.range(9).selectExpr("nullif(id % 3, 0) AS key").write.parquet(str(tmp_path / "rows"))
+    found = lookup(spark.read.parquet(str(tmp_path / "rows")), spark.range(2).toDF("key"), ["key"], how)
+    assert multiset(found) == {(1,): 3}
+    found.explain("formatted")
+    assert "PushedFilters: [IsNotNull(key)]" in capsys.readouterr().out
+
+
 def test_lookup_lets_spark_split_a_hot_key_against_an_aggregate(spark, settings, capsys):
     settings(
         {
