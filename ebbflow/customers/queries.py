@@ -35,6 +35,11 @@ def cohort_retention(spark: SparkSession, source_dir: str, period: Period = REPO
     return retention.cohort_retention(read_sales(spark, source_dir), period)
 
 
+def revenue_bridge(spark: SparkSession, source_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
+    """How much of each year's change in revenue is due to new, returned, lost, expanded and contracted customers."""
+    return retention.revenue_bridge(read_sales(spark, source_dir), period)
+
+
 def churned_customer_profile(spark: SparkSession, source_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
     """One-time buyers and regulars among each month's churned customers, their value and their returns."""
     return retention.churned_profile(read_sales(spark, source_dir), period)

@@ -51,6 +51,42 @@ def cohort_retention(sales: DataFrame, period: Period) -> DataFrame:
     )
 
 
+def revenue_bridge(sales: DataFrame, period: Period) -> DataFrame:
+    """How the revenue of each year differs from that of the year before, by the ``movement`` of its customers.
+
+    Years are counted back from the period's last month and named after their own last month. Both
+    years must lie in the period. A customer with lines in only one of them is new, returned or lost.
+    """
+    year_end = F.expr(f"int({period.last} - ({period.last} - month) div 12 * 12) AS year_end")
+    customer_years = (
+        sales.where(until_end(period))
+        .groupBy(CUSTOMER, year_end)
+        .agg(money_sum().alias("spent"))
+        .withColumn("first_year", F.min("year_end").over(Window.partitionBy(CUSTOMER)))
+        .selectExpr("*", "stack(2, year_end, null, spent, year_end + 12, spent, null) AS (analysis, earlier, later)")
+        .where(F.col("analysis").between(period.first + 23, period.last))
+        .groupBy(CUSTOMER, "first_year", "analysis")
+        .agg(F.max("earlier").alias("earlier"), F.max("later").alias("later"))
+    )
+    movement = (
+        F.when(F.expr("analysis = first_year"), "new")
+        .when(F.isnull("earlier"), "returned")
+        .when(F.isnull("later"), "lost")
+        .when(F.expr("later > earlier"), "expanded")
+        .when(F.expr("later < earlier"), "contracted")
+        .otherwise("steady")
+    )
+    return (
+        customer_years.groupBy(month_date("analysis").alias("analysis_month"), movement.alias("movement"))
+        .agg(
+            F.count("*").alias("customers"),
+            money_sum("earlier").alias("previous_revenue"),
+            money_sum("later").alias("revenue"),
+        )
+        .withColumn("revenue_change", money(F.col("revenue") - F.col("previous_revenue")))
+    )
+
+
 def churned_profile(sales: DataFrame, period: Period) -> DataFrame:
     """Each month's churned customers as one-time or repeat buyers, with their past revenue and later returns."""
     measures = [F.count_distinct("order_date").alias("days"), money_sum().alias("revenue")]
