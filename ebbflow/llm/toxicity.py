@@ -33,6 +33,9 @@ _WINDOWS_AT_ONCE = 256
 _TEXTS_PER_STEP = 64
 _SLICE_BYTES = 1 << 20
 
+# Far more than single precision can be off by in a window's log odds.
+_MARGIN = 1e-4
+
 # Which bytes belong to words: ASCII letters and digits, and all of any other character.
 _IN_WORD = np.array([chr(byte).isalnum() or byte > 127 for byte in range(256)])
 
@@ -59,7 +62,7 @@ class _Reading:
         }
         self._data, self._spans = blanked, np.column_stack([starts, starts + lengths])
 
-    def contents(self, windows: slice) -> np.ndarray:
+    def contents(self, windows: np.ndarray | slice) -> np.ndarray:
         """The word numbers of some windows, a column for each. Padding has the number after the last word's."""
         return self.windows.contents(self.numbers, windows, self.distinct)
 
@@ -132,10 +135,18 @@ class ToxicityModel:
         return for_each_text(passages, "string", text)
 
     def probabilities(self, texts: pa.Array) -> pa.Array:
-        """:meth:`score` for the texts of one task."""
+        """:meth:`score` for the texts of one task.
+
+        In single precision, rounding depends on a window's place among the others. So that only
+        rules windows out, and those that may be their text's worst are read again in double precision.
+        """
         reading = _Reading(texts)
-        logits = np.maximum.reduceat(self._window_logits(reading), reading.windows.offsets[:-1])
-        return pa.array(sigmoid(logits.astype(np.float64)))
+        embedded, offsets = self._embedded(reading), reading.windows.offsets
+        rough = self._window_logits(reading, embedded, np.arange(offsets[-1]))
+        worst = np.repeat(np.maximum.reduceat(rough, offsets[:-1]), np.diff(offsets))
+        close = np.flatnonzero(rough >= worst - _MARGIN)
+        logits = self._window_logits(reading, embedded.astype(np.float64), close)
+        return pa.array(sigmoid(np.maximum.reduceat(logits, np.searchsorted(close, offsets[:-1]))))
 
     def gradients(self, windows: pa.Array, labels: np.ndarray) -> Weights:
         """The gradients of the mean cross-entropy on texts of one window each."""
@@ -164,21 +175,17 @@ class ToxicityModel:
     def _pass(self, embedded: np.ndarray, contents: np.ndarray) -> recurrent.Pass:
         return recurrent.Pass(self.weights, embedded.take(contents, axis=0).mT, contents < len(embedded) - 1)
 
-    def _window_logits(self, reading: _Reading) -> np.ndarray:
-        """Windows go in groups of one size. Rounding follows a product's shape, and would otherwise vary by task."""
-        embedded, logits = self._embedded(reading), []
-        for start in range(0, len(reading.windows.starts), _WINDOWS_AT_ONCE):
-            contents = reading.contents(slice(start, start + _WINDOWS_AT_ONCE))
-            filled = np.pad(contents, ((0, 0), (0, _WINDOWS_AT_ONCE - contents.shape[1])), "edge")
-            logits.append(self._pass(embedded, filled).logits[: contents.shape[1]])
-        return np.concatenate(logits)
+    def _window_logits(self, reading: _Reading, embedded: np.ndarray, windows: np.ndarray) -> np.ndarray:
+        groups = np.split(windows, range(_WINDOWS_AT_ONCE, len(windows), _WINDOWS_AT_ONCE))
+        return np.concatenate([self._pass(embedded, reading.contents(group)).logits for group in groups])
 
     def _worst_windows(self, reading: _Reading, trained: bool) -> pa.Array:
         """The worst window of every text. Before any training, that is the one with the most evidence."""
+        embedded, windows = self._embedded(reading), np.arange(len(reading.windows.starts))
         if trained:
-            scores = self._window_logits(reading)
+            scores = self._window_logits(reading, embedded, windows)
         else:
-            scores = self._embedded(reading).sum(axis=1)[reading.contents(slice(None))].sum(axis=0)
+            scores = embedded.sum(axis=1)[reading.contents(windows)].sum(axis=0)
         firsts = reading.windows.offsets[:-1]
         worst = firsts + [own.argmax() for own in np.split(scores, firsts[1:])]
         return pa.array([reading.spelled(window) for window in worst], pa.string())
