@@ -24,7 +24,7 @@ def match_outcomes(order_lines: DataFrame, crm_interactions: DataFrame) -> DataF
     END"""
     messages = crm_interactions.groupBy(*CRM_KEY, "journey", "channel").count()
     return (
-        lookup(lookup(messages, pairs, CRM_KEY), line_ids, ["order_line_id"])
+        lookup(lookup(messages, pairs, CRM_KEY), line_ids, ["order_line_id"], scatter_by=["customer_cpf"])
         .groupBy("journey", "channel", F.expr(outcome).alias("outcome"))
         .agg(F.sum("count").alias("interactions"))
         .withColumn("share", share_within("interactions", ["journey", "channel"]))

@@ -55,7 +55,7 @@ def acquisition_retention(sales: DataFrame, latest_order: DataFrame, as_of: date
         )
     )
     return (
-        with_attribution(customers, latest_order)
+        with_attribution(customers, latest_order, scatter_by=[CUSTOMER])
         .groupBy("first_year", "order_origin", "channel_group")
         .agg(
             F.count("*").alias("customers"),

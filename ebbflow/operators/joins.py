@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbflow.operators.salting import ROWS_PER_TASK, Salts, hot_keys
@@ -14,7 +14,12 @@ _MATCHES_ONLY = ("inner", "semi", "left_semi")
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", nulls_match: bool = False
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    nulls_match: bool = False,
+    scatter_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join ``table`` to ``rows`` on equally named keys, in a form whose hot keys Spark can split.
 
@@ -26,14 +31,20 @@ def lookup(
 
     It tells hot keys by their compressed size, and exact copies of a row compress to almost nothing.
     So aggregate such copies before joining them.
+
+    Rows whose null key cannot match, but which the join keeps, are dealt to tasks by their columns
+    ``scatter_by``. Without those they count as one more key.
     """
-    if not nulls_match:
-        has_key = " AND ".join(f"{key} IS NOT NULL" for key in keys)
-        table = table.where(has_key)
-        if how in _MATCHES_ONLY:
-            rows = rows.where(has_key)
     renamed = {key: f"_lookup_{key}" for key in keys}
     same_key = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
+    if not nulls_match:
+        table = table.where(_all_present(keys))
+        if how in _MATCHES_ONLY:
+            rows = rows.where(_all_present(keys))
+        elif scatter_by:
+            # The table's side is always 0, but Spark would not partition on a comparison with a constant.
+            lot = F.when(_all_present(keys), 0).otherwise(F.hash(*scatter_by))
+            same_key &= lot == F.when(_all_present(renamed.values()), 0)
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
@@ -42,17 +53,23 @@ def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup(rows, keys, keys.columns, "semi")
 
 
-def fan_out(rows: DataFrame, table: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def fan_out(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    rows_per_task: int = ROWS_PER_TASK,
+    scatter_by: Sequence[str] = (),
+) -> DataFrame:
     """A left :func:`lookup` in a table that may hold any number of rows for one key.
 
     Spark cannot split the right side of a left join, so its keys are counted first and the hot ones salted.
     """
     salts = Salts(hot_keys(table, keys, rows_per_task))
     if not salts.needed:
-        return lookup(rows, table, keys)
+        return lookup(rows, table, keys, scatter_by=scatter_by)
     lot = F.hash(*table.columns, F.spark_partition_id())
     salted = table.withColumns({"_salt": salts.one(lot), "_matched": F.lit(True)})
-    joined = lookup(rows.withColumn("_salt", salts.every()), salted, [*keys, "_salt"])
+    joined = lookup(rows.withColumn("_salt", salts.every()), salted, [*keys, "_salt"], scatter_by=scatter_by)
     # A hot key has matches, though not under every salt.
     return joined.where(F.col("_matched") | ~salts.is_hot).drop("_salt", "_matched")
 
@@ -80,3 +97,7 @@ def as_of_lookup(
     )
     current = F.expr(f"{key} = _key AND {block(row_date)} = _block AND {row_date} BETWEEN {event_date} AND _until")
     return rows.join(spans, current, "left").drop("_key", "_block", "_until")
+
+
+def _all_present(names: Iterable[str]) -> Column:
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in names))

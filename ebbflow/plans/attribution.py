@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,9 @@ TOUCH_ORDER = ("ga_session_id", "channel_group", "campaign_non_direct")
 # The most recent order of a line wins; the other columns settle rebookings on the same day.
 LATEST_ORDER = ("order_date", "order_id", "channel_group", "campaign_non_direct", "order_origin")
 
+# What tells order lines apart if they have no id.
+BUYER_DAY = ("customer_cpf", "order_date")
+
 
 def touches(web_sessions: DataFrame, since: date = HISTORY_START) -> DataFrame:
     """The sessions of signed-in users, each a candidate for the last touch of its day."""
@@ -104,9 +108,12 @@ def latest_orders(order_headers: DataFrame, web_sessions: DataFrame, since: date
     return latest_of(attributed_lines(listed_lines(order_headers, since), last_touches(web_sessions, since)))
 
 
-def with_attribution(lines: DataFrame, latest_order: DataFrame) -> DataFrame:
-    """Add channel, campaign and origin to order lines. A line without an order was sold in store."""
+def with_attribution(lines: DataFrame, latest_order: DataFrame, scatter_by: Sequence[str] = BUYER_DAY) -> DataFrame:
+    """Add channel, campaign and origin to order lines. A line without an order was sold in store.
+
+    Lines without an id are dealt to tasks by their columns ``scatter_by``.
+    """
     by_line = latest_order.selectExpr(
         "product_order_id AS order_line_id", "channel_group", "campaign_non_direct", "order_origin"
     )
-    return lookup(lines, by_line, ["order_line_id"]).fillna(IN_STORE, "order_origin")
+    return lookup(lines, by_line, ["order_line_id"], scatter_by=scatter_by).fillna(IN_STORE, "order_origin")

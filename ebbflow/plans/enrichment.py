@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from ebbflow.operators.joins import fan_out
 from ebbflow.period import HISTORY_START
-from ebbflow.plans.attribution import latest_orders, with_attribution
+from ebbflow.plans.attribution import BUYER_DAY, latest_orders, with_attribution
 from ebbflow.plans.sales import prepared_lines
 from ebbflow.sources.schemas import CUSTOMER_ORDERS
 from ebbflow.sources.warehouse import Sources
@@ -30,4 +30,5 @@ def enrich_lines(lines: DataFrame, latest_order: DataFrame, crm_interactions: Da
     contacts = crm_interactions.selectExpr(
         *CRM_KEY, "journey AS crm_journey", "channel AS crm_channel", "interaction_group AS crm_interaction_group"
     )
-    return fan_out(with_attribution(lines, latest_order), contacts, CRM_KEY).select(*CUSTOMER_ORDERS)
+    attributed = with_attribution(lines, latest_order)
+    return fan_out(attributed, contacts, CRM_KEY, scatter_by=BUYER_DAY).select(*CUSTOMER_ORDERS)

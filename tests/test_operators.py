@@ -38,6 +38,15 @@ def test_lookup_leaves_rows_that_cannot_match_in_the_scan(spark, tmp_path, capsy
     assert "PushedFilters: [IsNotNull(key)]" in capsys.readouterr().out
 
 
+def test_lookup_scatters_the_rows_without_a_key_and_keeps_them_all(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(0, 2000, 1, 2).selectExpr("if(id < 100, id, NULL) AS key", "id")
+    table = spark.range(50).selectExpr("int(nullif(id, 0)) AS key", "-id AS found")
+    joined = lookup(rows, table, ["key"], scatter_by=["id"])
+    assert multiset(joined) == multiset(rows.join(table, "key", "left"))
+    assert max(multiset(joined.select(F.spark_partition_id())).values()) < 600
+
+
 def test_lookup_lets_spark_split_a_hot_key_against_an_aggregate(spark, settings, capsys):
     settings(
         {
