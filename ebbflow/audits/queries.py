@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbflow.audits import crm, orders, rows
+from ebbflow.audits import arrivals, campaigns, crm, orders, rows
 from ebbflow.plans.sales import read_sales
 from ebbflow.sources.folders import Scratch, new_folder
 from ebbflow.sources.warehouse import read_source, read_sources
@@ -45,3 +45,13 @@ def crm_match_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 def crm_fanout_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """By how much the one-to-many CRM join inflates each month's revenue in the enriched table."""
     return crm.fanout(read_sales(spark, source_dir), read_source(spark, source_dir, "crm_interactions"))
+
+
+def crm_balance_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each campaign's treated and control groups were alike in size and in their recent purchases."""
+    return campaigns.group_balance(read_sales(spark, source_dir), read_source(spark, source_dir, "crm_sends"))
+
+
+def source_arrival_delays(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many days each month's rows took to reach the warehouse, and how many came after the month was closed."""
+    return arrivals.arrival_delays(read_sources(spark, source_dir))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbflow.customers import households, profiles, retention
+from ebbflow.customers import concentration, households, profiles, retention
 from ebbflow.period import REPORTING_PERIOD, Period
 from ebbflow.plans.sales import read_sales
 from ebbflow.sources.folders import Scratch
@@ -40,6 +40,11 @@ def revenue_bridge(spark: SparkSession, source_dir: str, period: Period = REPORT
     return retention.revenue_bridge(read_sales(spark, source_dir), period)
 
 
+def revenue_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The share of each year's revenue that comes from its best twentieth of customers, from the next, and so on."""
+    return concentration.revenue_tiers(read_sales(spark, source_dir), Scratch(spark))
+
+
 def churned_customer_profile(spark: SparkSession, source_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
     """One-time buyers and regulars among each month's churned customers, their value and their returns."""
     return retention.churned_profile(read_sales(spark, source_dir), period)

@@ -1,12 +1,14 @@
-"""The revenue bridge, on customers whose movements are known."""
+"""The revenue bridge and the revenue tiers, on customers whose purchases are known."""
 
 from __future__ import annotations
 
 from datetime import date
 
+from ebbflow.customers.concentration import revenue_tiers
 from ebbflow.customers.retention import revenue_bridge
 from ebbflow.period import Period
 from ebbflow.plans.sales import as_sales
+from ebbflow.sources.folders import Scratch
 from tests.comparing import multiset
 from tests.rows import frame, line
 
@@ -32,3 +34,14 @@ def test_the_bridge_follows_years_that_end_with_the_period(spark):
     revenues = {name: [int(amount or 0) for amount in own[1:3]] for name, own in amounts.items() if name != "long gone"}
     june = date(2025, 6, 1)
     assert multiset(bridge) == {(june, name, 1, old, new, new - old): 1 for name, (old, new) in revenues.items()}
+
+
+def test_tiers_are_equally_large_across_ties_and_refunds(spark):
+    spends = zip("aabcdef", ["4", "3", "2", "2", "2", None, "-3"])
+    lines = [line(None, "2024-05-05", customer, revenue_amount=amount) for customer, amount in spends]
+    tiers = revenue_tiers(as_sales(frame(spark, "order_lines", lines)), Scratch(spark), tiers=3)
+    assert sorted(multiset(tiers)) == [
+        (2024, 1, 2, 2, 9, 0.9, 0.9),
+        (2024, 2, 2, 2, 4, 0.4, 1.3),
+        (2024, 3, 2, -3, -3, -0.3, 1.0),
+    ]
