@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbflow.functions.attributes import APP
 from ebbflow.period import REPORTING_PERIOD, Period
 from ebbflow.plans import attribution, marts
-from ebbflow.plans.classification import Classification
+from ebbflow.plans.classification import DETAILS, LINE, Classification
 from ebbflow.plans.enrichment import enrich
 from ebbflow.plans.labels import Labels
 from ebbflow.plans.sales import prepared_lines, read_sales
@@ -47,7 +49,7 @@ def customer_classification_counted_once(
     spark: SparkSession, source_dir: str, period: Period = REPORTING_PERIOD
 ) -> DataFrame:
     """The classification without pairing, whose revenue adds up to that of the enriched rows in each slice."""
-    return _classification(spark, source_dir, period, multiply_pairs=False).rows()
+    return _classification(spark, source_dir, period, multiply_pairs=False).unsorted_rows()
 
 
 def mart_lifecycle_distribution(spark: SparkSession, source_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
@@ -55,7 +57,8 @@ def mart_lifecycle_distribution(spark: SparkSession, source_dir: str, period: Pe
 
     Customers and revenue survive a roll-up, so the classification is not broken down by details first.
     """
-    return marts.lifecycle_distribution(_classification(spark, source_dir, period, details=["order_month"]).rows())
+    classification = _classification(spark, source_dir, period, details=["order_month"])
+    return marts.lifecycle_distribution(classification.rows())
 
 
 def mart_cross_sell_candidates(spark: SparkSession, source_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
@@ -71,5 +74,9 @@ def mart_churn_rate_by_brand(spark: SparkSession, source_dir: str, period: Perio
     return marts.churn_rate_without_table(_classification(spark, source_dir, period))
 
 
-def _classification(spark: SparkSession, source_dir: str, period: Period, **options) -> Classification:
-    return Classification(enrich(read_sources(spark, source_dir)), period, Scratch(spark), **options)
+def _classification(
+    spark: SparkSession, source_dir: str, period: Period, multiply_pairs: bool = True, details: Sequence[str] = DETAILS
+) -> Classification:
+    enriched = enrich(read_sources(spark, source_dir)).select(*LINE, "order_date", *details, "revenue", "unit_volume")
+    scratch = Scratch(spark)
+    return Classification(scratch.keep(enriched), period, scratch, multiply_pairs, details)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -66,6 +67,12 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
     plans.extend(execution.physicalPlanDescription() for execution in since)
 
 
+def shuffled_columns(plans: list[str]) -> set[str]:
+    """The names of the columns that go through any shuffle or sort of :func:`executed_plans`."""
+    inputs = re.findall(r"\) (?:Exchange|Sort)\b.*\nInput \[\d+\]: (.*)", "\n".join(plans))
+    return set(re.findall(r"(\w+)#", " ".join(inputs)))
+
+
 def multiset(rows: DataFrame) -> Counter:
     """A result's rows with their numbers of copies."""
     return Counter(tuple(row.values()) for row in rows.toArrow().to_pylist())
