@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ebbflow.functions.calendar import in_slice, month_date, month_number
 from ebbflow.functions.states import lifecycle_state, slice_parts
 from ebbflow.operators.activity import months_in_slice
+from ebbflow.operators.placement import tasks_for
 from ebbflow.period import Period
 
 _LEVEL = ("dimension", "dimension_value")
@@ -30,7 +31,9 @@ def rolling_counts(
     slice's ``first_order_date`` and ``last_order_date``. With ``dimensions``, from names to columns,
     there is such a row for every ``dimension`` and non-null ``dimension_value`` of a key.
     """
-    occurrences = _occurrences(sales.where(in_slice(period)), keys, dimensions or {})
+    sales, dimensions = sales.where(in_slice(period)), dimensions or {}
+    tasks = tasks_for(sales, period.slices_per_purchase * max(len(dimensions), 1))
+    occurrences = _occurrences(sales, keys, dimensions)
     if dimensions:
         keys, occurrences = [*keys, *_LEVEL], occurrences.where("dimension_value IS NOT NULL")
     in_part = slice_parts("analysis - month", period)
@@ -40,7 +43,7 @@ def rolling_counts(
         for part in in_part
     ]
     return (
-        occurrences.repartition(*keys)
+        occurrences.repartition(tasks, *keys)
         .withColumn("analysis", F.explode(months_in_slice(period)))
         .groupBy(*keys, "analysis")
         .agg(*totals, F.min("first_date").alias("first_order_date"), F.max("last_date").alias("last_order_date"))
