@@ -18,6 +18,7 @@ from ebbflow.operators.activity import (
     months_in_slice,
     with_next_month,
 )
+from ebbflow.operators.placement import tasks_for
 from ebbflow.operators.timelines import customer_timelines, per_month_and_state, with_timeline
 from ebbflow.period import Period
 
@@ -27,7 +28,8 @@ STORE_LEVELS = {"store": ("region", "store"), "region": ("region",), "total": ()
 
 def slice_revenue(sales: DataFrame, period: Period) -> DataFrame:
     """Every customer's ``revenue`` per ``month``, once for each ``analysis`` month whose slice holds it."""
-    activity = monthly_activity(sales, period, measures=[money_sum().alias("revenue")])
+    tasks = tasks_for(sales, period.slices_per_purchase)
+    activity = monthly_activity(sales, period, measures=[money_sum().alias("revenue")], tasks=tasks)
     return with_timeline(with_next_month(activity), period).withColumn("analysis", F.explode(months_in_slice(period)))
 
 
