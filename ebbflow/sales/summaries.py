@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ebbflow.functions.measures import money, money_sum, whole_sum
 from ebbflow.operators.activity import CUSTOMER
+from ebbflow.operators.placement import tasks_for
 
 MIX_DIMENSIONS = ("order_year", "payment_detail", "product_type", "fulfillment_modality", "age_bracket")
 
@@ -43,7 +44,8 @@ def mix_cube(sales: DataFrame, dimensions: Sequence[str] = MIX_DIMENSIONS) -> Da
     """
     sales = sales.withColumn("order_year", F.year("order_date"))
     amounts = sales.groupBy(*dimensions).agg(*_amounts())
-    buyers = sales.select(CUSTOMER, *dimensions).distinct().repartition(CUSTOMER)
+    tasks = tasks_for(sales, 2 ** len(dimensions))
+    buyers = sales.select(CUSTOMER, *dimensions).distinct().repartition(tasks, CUSTOMER)
     customers = (
         _in_every_subset(buyers, dimensions)
         .distinct()
