@@ -9,12 +9,18 @@ from ebbflow.functions.attributes import listed_line_ids
 from ebbflow.functions.eligibility import line_checks, passes
 from ebbflow.operators.components import linked_groups
 from ebbflow.operators.joins import lookup
+from ebbflow.operators.placement import tasks_for
+from ebbflow.operators.salting import Salts, hot_keys
 from ebbflow.plans.attribution import valid_orders
 from ebbflow.sources.folders import Scratch
 
 
 def reconcile_lines(order_lines: DataFrame, order_headers: DataFrame) -> DataFrame:
-    """Eligible line ids that no valid order lists, listed ids that were never billed, and ids in several orders."""
+    """Eligible line ids that no valid order lists, listed ids that were never billed, and ids in several orders.
+
+    Nearly all ids differ, so a task that aggregated them as it reads would hold its whole input. They are
+    dealt to tasks first. A hot id is split by its orders, and its parts are added up at the end.
+    """
     billed = order_lines.where("order_line_id IS NOT NULL").select(
         "order_line_id", passes(line_checks()).eqNullSafe(True).alias("eligible")
     )
@@ -24,14 +30,24 @@ def reconcile_lines(order_lines: DataFrame, order_headers: DataFrame) -> DataFra
         WHEN line_rows = 0 THEN 'no_line'
         WHEN order_count > 1 THEN 'several_orders'
     END"""
+    mentions = billed.unionByName(listed, allowMissingColumns=True)
+    salts = Salts(hot_keys(mentions, ["order_line_id"]))
     return (
-        billed.unionByName(listed, allowMissingColumns=True)
-        .groupBy("order_line_id")
+        mentions.withColumn("salt", salts.one(F.hash(F.coalesce("order_id", F.spark_partition_id()))))
+        .repartition(tasks_for(mentions), "order_line_id", "salt")
+        .groupBy("order_line_id", "salt")
         .agg(
             F.count("eligible").alias("line_rows"),
             F.count_distinct("order_id").alias("order_count"),
             F.bool_or("eligible").alias("eligible"),
         )
+        .where(salts.is_hot | F.expr(finding).isNotNull())
+        .groupBy("order_line_id")
+        .agg(
+            F.sum("line_rows").alias("line_rows"),
+            F.sum("order_count").alias("order_count"),
+            F.bool_or("eligible").alias("eligible"),
+        )
         .selectExpr("order_line_id", f"{finding} AS finding", "line_rows", "order_count")
         .where("finding IS NOT NULL")
     )
