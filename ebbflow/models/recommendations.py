@@ -4,15 +4,23 @@ A category's score is the log of its number of buyers, plus its affinity to ever
 customer has: the log of how much more often the two share a buyer than chance would have it. Only
 pairs with a common buyer are stored, and they are counted and applied by joins, so the catalogue
 may be of any size and no basket, however large, has to fit one task.
+
+A popular category shares buyers with nearly all others, so scoring everything would pair every customer
+with the whole catalogue. The most popular categories are scored first instead. Only the customers for
+whom another one could still score higher go on to a wider choice, so the offers are the same.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ebbflow.functions.measures import whole_sum
 from ebbflow.operators.activity import CUSTOMER
-from ebbflow.operators.joins import lookup
+from ebbflow.operators.joins import among, lookup
+from ebbflow.operators.placement import tasks_for
 from ebbflow.operators.ranking import top_per_group, with_rank_by
 from ebbflow.sources.folders import Scratch
 
@@ -24,6 +32,10 @@ PRIOR_BUYERS = 10
 # A basket is paired with itself in parts of about this many categories.
 CATEGORIES_PER_PART = 256
 
+# How many categories are scored for everyone, and by what factor that choice is widened. No offer depends on these.
+FIRST_CHOICE = 32
+WIDENING = 32
+
 
 def next_categories(history: DataFrame, scratch: Scratch, count: int = 3) -> DataFrame:
     """For every customer of the sales in ``history``, the ``count`` best categories that they have not bought."""
@@ -33,21 +45,67 @@ def next_categories(history: DataFrame, scratch: Scratch, count: int = 3) -> Dat
     bought = lookup(lookup(bought, catalogue, [CATEGORY], "inner"), sizes, [CUSTOMER], "inner")
     bought = scratch.keep(bought.select(CUSTOMER, "rank", F.ceil(F.col("size") / CATEGORIES_PER_PART).alias("parts")))
     affinities = scratch.keep(_affinities(bought, scratch))
-
+    priors = scratch.keep(catalogue.select("rank", _exact_log(F.col("buyers")).alias("prior")))
+
+    choice, categories, settled = FIRST_CHOICE, priors.count(), []
+    while True:
+        within = scratch.keep(affinities.where(F.col("other") < choice))
+        best = scratch.keep(_best_of(min(choice, categories), bought, sizes, within, priors, count))
+        if choice >= categories:
+            break
+        last = best.where(F.col("position") == count).select(CUSTOMER, "score")
+        beatable = lookup(_ceilings(choice, bought, affinities, priors), last, [CUSTOMER])
+        in_doubt, left = scratch.keep_counted(beatable.where("score IS NULL OR score < ceiling").select(CUSTOMER))
+        if not left:
+            break
+        settled.append(lookup(best, in_doubt, [CUSTOMER], "anti"))
+        bought, sizes = scratch.keep_all(among(bought, in_doubt), among(sizes, in_doubt))
+        choice *= WIDENING
+    offers = reduce(DataFrame.unionByName, settled, best)
+    return lookup(offers, catalogue, ["rank"], "inner").select(CUSTOMER, "position", CATEGORY)
+
+
+def _best_of(
+    choice: int, bought: DataFrame, sizes: DataFrame, affinities: DataFrame, priors: DataFrame, count: int
+) -> DataFrame:
+    """Each customer's best unbought categories of the ``choice`` most popular, from the affinities to those."""
     # Rows multiply from here on, so they are spread first.
-    related = lookup(bought.repartition(CUSTOMER, _part()), affinities, ["rank"], "inner")
+    tasks = tasks_for(bought, choice)
+    parts = bought.withColumn("part", _part()).repartition(tasks, CUSTOMER, "part")
+    related = lookup(parts, affinities, ["rank"], "inner").groupBy(CUSTOMER, "part", "other")
     # Who has bought n categories lacks at least ``count`` of the n + ``count`` most popular.
-    popular = sizes.selectExpr(CUSTOMER, f"explode(sequence(0L, size + {count - 1}))", "0L", "false")
+    popular = sizes.selectExpr(CUSTOMER, f"explode(sequence(0L, least(size + {count}, {choice}) - 1))", "0L", "false")
     candidates = (
-        related.selectExpr(CUSTOMER, "other AS rank", "affinity", "false AS owned")
+        related.agg(F.sum("affinity").alias("affinity"))
+        .selectExpr(CUSTOMER, "other AS rank", "affinity", "false AS owned")
         .union(popular)
         .union(bought.selectExpr(CUSTOMER, "rank", "0L", "true"))
+        .repartition(tasks, CUSTOMER)
         .groupBy(CUSTOMER, "rank")
         .agg(F.sum("affinity").alias("affinity"), F.bool_or("owned").alias("owned"))
     )
-    scored = lookup(candidates.where("NOT owned"), catalogue, ["rank"], "inner")
-    best_first = [F.desc(F.col("affinity") + _exact_log(F.col("buyers"))), F.asc("rank")]
-    return top_per_group(scored, [CUSTOMER], best_first, count).select(CUSTOMER, "position", CATEGORY)
+    unbought = lookup(candidates.where("NOT owned"), priors.where(F.col("rank") < choice), ["rank"], "inner")
+    scored = unbought.selectExpr(CUSTOMER, "rank", "affinity + prior AS score")
+    return top_per_group(scored, [CUSTOMER], [F.desc("score"), F.asc("rank")], count)
+
+
+def _ceilings(choice: int, bought: DataFrame, affinities: DataFrame, priors: DataFrame) -> DataFrame:
+    """For each customer, a ``ceiling`` on the scores of all categories beyond the ``choice`` most popular.
+
+    A bought category adds no more than its greatest affinity to any of those. And the popular categories
+    of a basket together lift none higher than all popular categories that favour it would.
+    """
+    popular = F.col("rank") < choice
+    favouring = affinities.where((F.col("other") >= choice) & (F.col("affinity") > 0))
+    terms = priors.where(~popular).selectExpr("rank AS other", "prior", "prior AS affinity")
+    terms = terms.unionByName(favouring.where(popular).drop("rank"), allowMissingColumns=True)
+    lifted = terms.groupBy("other").agg(F.max("prior").alias("prior"), F.sum("affinity").alias("score"))
+    best_prior, best_lifted = lifted.agg(F.max("prior"), F.max("score")).first()
+
+    gains = lookup(bought, favouring.groupBy("rank").agg(F.max("affinity").alias("gain")), ["rank"])
+    of_popular, of_others = (whole_sum(F.when(side, F.col("gain"))) for side in (popular, ~popular))
+    ceiling = F.least(of_popular + best_prior, F.lit(best_lifted)) + of_others
+    return gains.groupBy(CUSTOMER).agg(ceiling.alias("ceiling"))
 
 
 def _by_popularity(bought: DataFrame) -> DataFrame:

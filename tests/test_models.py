@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ebbflow.definitions import definition
-from ebbflow.models import queries
+from ebbflow.models import queries, recommendations
 from ebbflow.models.outlook import Outlook
 from ebbflow.models.queries import BACKTEST_CUTOFF
 from ebbflow.models.recommendations import next_categories
@@ -158,6 +158,27 @@ def test_a_category_far_down_the_long_tail_is_learned_and_recommended(spark, scr
     assert {category for customer, _, category in offers if customer == "house"} == {"rare tea", "rare pot"}
 
 
+def test_few_customers_meet_the_whole_catalogue_and_no_offer_changes(spark, scratch, monkeypatch):
+    random, best_of, customers = Random(3), recommendations._best_of, []
+    bought = [(f"regular {number}", f"common {kind}") for number in range(900) for kind in random.sample(range(12), 3)]
+    bought += [(f"regular {random.randrange(900)}", f"rare {number % 100}") for number in range(150)]
+    bought += [(f"other {number}", f"niche {number % 30}") for number in range(900)]
+    bought += [(f"fan {number}", f"set {kind}") for number in range(20) for kind in random.sample(range(9), 8)]
+    bought += [("house", f"common {number}") for number in range(12)]
+    history = spark.createDataFrame(bought, "customer_cpf string, product_category string")
+
+    def counting(choice, bought, sizes, *rest):
+        customers.append(sizes.count())
+        return best_of(choice, bought, sizes, *rest)
+
+    monkeypatch.setattr(recommendations, "_best_of", counting)
+    offers = multiset(next_categories(history, scratch))
+    assert 0 < customers[1] < customers[0] / 10
+    assert any(category.startswith("set") for _, _, category in offers)
+    monkeypatch.setattr(recommendations, "FIRST_CHOICE", 1000)
+    assert offers == multiset(next_categories(history, scratch))
+
+
 def learned_uplifts(spark, scratch, journeys: list[str], effect: Callable[[str, str], float]) -> dict:
     """What the model makes of one trial for each of the journeys, with a planted effect by kind of customer."""
     random, sends = Random(5), []
