@@ -58,7 +58,7 @@ def mart_lifecycle_distribution(spark: SparkSession, source_dir: str, period: Pe
     Customers and revenue survive a roll-up, so the classification is not broken down by details first.
     """
     classification = _classification(spark, source_dir, period, details=["order_month"])
-    return marts.lifecycle_distribution(classification.rows())
+    return marts.lifecycle_distribution(classification.unsorted_rows(by_customer=True))
 
 
 def mart_cross_sell_candidates(spark: SparkSession, source_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
