@@ -29,6 +29,9 @@ STORE_LEVELS = {"store": ("region", "store"), "region": ("region",), "total": ()
 def slice_revenue(sales: DataFrame, period: Period) -> DataFrame:
     """Every customer's ``revenue`` per ``month``, once for each ``analysis`` month whose slice holds it."""
     tasks = tasks_for(sales, period.slices_per_purchase)
+    if tasks <= sales.sparkSession.sparkContext.defaultParallelism:
+        # Spark may then use even fewer tasks, and sketches over these rows lose less in merging.
+        tasks = None
     activity = monthly_activity(sales, period, measures=[money_sum().alias("revenue")], tasks=tasks)
     return with_timeline(with_next_month(activity), period).withColumn("analysis", F.explode(months_in_slice(period)))
 
