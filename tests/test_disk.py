@@ -11,7 +11,9 @@ from pathlib import Path
 import pytest
 
 from ebbflow.jobs import classification, enriched
+from ebbflow.period import Period
 from ebbflow.sources.warehouse import read_sources
+from tests.comparing import executed_plans, shuffled_columns
 from tests.rows import contact, header, line, visit, write_sources
 
 JUNE = date(2025, 6, 1)
@@ -54,3 +56,13 @@ def test_a_build_and_a_month_load_leave_no_shuffle_files(spark, source_dir, tabl
         enriched.build(read_sources(spark, source_dir), tables[0])
         classification.load_month(*tables, JUNE)
     assert tables[1].read().count() == 2
+
+
+def test_a_backfill_groups_its_lines_once_and_leaves_no_shuffle_files(spark, source_dir, tables):
+    enriched.build(read_sources(spark, source_dir), tables[0])
+    with leaving_no_shuffle_files(spark), executed_plans(spark) as plans:
+        classification.backfill(*tables, Period(JUNE, date(2025, 7, 1)), "summer", months_per_step=1)
+    writes = [plan for plan in plans if tables[1].path in plan]
+    assert len(writes) == 2
+    assert "has_id" in shuffled_columns(plans) - shuffled_columns(writes)
+    assert tables[1].read().count() == 4
