@@ -5,18 +5,20 @@ from __future__ import annotations
 import time
 from collections.abc import Iterator
 from contextlib import contextmanager
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 
 from ebbflow.jobs import classification, enriched
+from ebbflow.jobs.refresh import publish_marts
 from ebbflow.period import Period
-from ebbflow.sources.warehouse import read_sources
+from ebbflow.sources.warehouse import loaded_since, read_sources
 from tests.comparing import executed_plans, shuffled_columns
 from tests.rows import contact, header, line, visit, write_sources
 
 JUNE = date(2025, 6, 1)
+LAST_RUN = datetime(2025, 12, 15)
 
 
 @pytest.fixture(scope="module")
@@ -66,3 +68,14 @@ def test_a_backfill_groups_its_lines_once_and_leaves_no_shuffle_files(spark, sou
     assert len(writes) == 2
     assert "has_id" in shuffled_columns(plans) - shuffled_columns(writes)
     assert tables[1].read().count() == 4
+
+
+def test_a_late_merge_and_the_marts_leave_no_shuffle_files(spark, source_dir, tables, tmp_path):
+    sources = read_sources(spark, source_dir)
+    enriched.build(sources.where(~loaded_since(LAST_RUN)), tables[0])
+    with leaving_no_shuffle_files(spark):
+        enriched.merge_late_rows(sources, LAST_RUN, tables[0])
+    classification.load_month(*tables, JUNE)
+    with leaving_no_shuffle_files(spark):
+        marts = publish_marts(tables[1], str(tmp_path), [JUNE])
+    assert marts["mart_lifecycle_distribution"].collect() == [(JUNE, "new", 1, 20)]
