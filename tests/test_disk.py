@@ -10,11 +10,12 @@ from pathlib import Path
 
 import pytest
 
+from ebbflow.definitions import definition
 from ebbflow.jobs import classification, enriched
 from ebbflow.jobs.refresh import publish_marts
 from ebbflow.period import Period
 from ebbflow.sources.warehouse import loaded_since, read_sources
-from tests.comparing import executed_plans, shuffled_columns
+from tests.comparing import assert_matches_sql, executed_plans, shuffled_columns
 from tests.rows import contact, header, line, visit, write_sources
 
 JUNE = date(2025, 6, 1)
@@ -79,3 +80,13 @@ def test_a_late_merge_and_the_marts_leave_no_shuffle_files(spark, source_dir, ta
     with leaving_no_shuffle_files(spark):
         marts = publish_marts(tables[1], str(tmp_path), [JUNE])
     assert marts["mart_lifecycle_distribution"].collect() == [(JUNE, "new", 1, 20)]
+
+
+def test_a_large_load_is_written_a_year_at_a_time(spark, messy_dir, tables, monkeypatch):
+    monkeypatch.setattr(classification, "LARGE_LOAD_ROWS", 100)
+    enriched.build(read_sources(spark, messy_dir), tables[0])
+    with executed_plans(spark) as plans:
+        classification.load_months(*tables, Period(date(2024, 3, 1), date(2025, 12, 1)))
+    assert sum(tables[1].path in plan for plan in plans) == 2
+    sql = f"{definition('customer_classification')} WHERE analysis_month >= '2024-03-01'"
+    assert assert_matches_sql(tables[1].read(), sql, messy_dir) > 0
