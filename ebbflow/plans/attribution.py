@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ebbflow.functions import attributes
 from ebbflow.functions.attributes import APP, CALL_CENTER, DIGITAL, IN_STORE, UNIDENTIFIED
 from ebbflow.functions.eligibility import header_checks, passes, session_checks
-from ebbflow.operators.joins import lookup
+from ebbflow.operators.joins import lookup, with_totals
 from ebbflow.operators.placement import gather
 from ebbflow.operators.ranking import latest_per_key
 from ebbflow.period import HISTORY_START
@@ -83,8 +83,12 @@ def attributed_lines(listed: DataFrame, last_touch: DataFrame) -> DataFrame:
 
     Only digital orders get a channel, while the campaign is kept for every origin.
     """
+    return _attributed(with_same_day_touch(listed, last_touch))
+
+
+def _attributed(touched: DataFrame) -> DataFrame:
     is_digital = F.col("order_origin") == DIGITAL
-    return with_same_day_touch(listed, last_touch).select(
+    return touched.select(
         "order_date",
         "customer_id",
         "order_id",
@@ -105,8 +109,17 @@ def latest_of(attributed: DataFrame) -> DataFrame:
 
 
 def latest_orders(order_headers: DataFrame, web_sessions: DataFrame, since: date = HISTORY_START) -> DataFrame:
-    """For every listed line id, the most recent valid order with its attribution."""
-    return latest_of(attributed_lines(listed_lines(order_headers, since), last_touches(web_sessions, since)))
+    """For every listed line id, the most recent valid order with its attribution.
+
+    A day's orders and sessions meet in one shuffle, which serves both to pick the last touch and to attach it.
+    """
+    day = ["customer_id", "order_date"]
+    sessions = touches(web_sessions, since).withColumnsRenamed(dict(zip(TOUCH_KEY, day)))
+    both = listings(order_headers, since).unionByName(sessions, allowMissingColumns=True)
+    is_session = F.isnull("product_order_id")
+    last_touch = F.max(F.when(is_session, F.struct(*TOUCH_ORDER)))
+    listed = with_totals(gather(both, day, scatter_by=["order_id"]), day, {"touch": last_touch}).where(~is_session)
+    return latest_of(_attributed(listed.drop(*TOUCH_ORDER).select("*", "touch.*")))
 
 
 def with_attribution(lines: DataFrame, latest_order: DataFrame, scatter_by: Sequence[str] = BUYER_DAY) -> DataFrame:

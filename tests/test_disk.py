@@ -14,6 +14,7 @@ from ebbflow.definitions import definition
 from ebbflow.jobs import classification, enriched
 from ebbflow.jobs.refresh import publish_marts
 from ebbflow.period import Period
+from ebbflow.plans import attribution
 from ebbflow.sources.warehouse import loaded_since, read_sources
 from tests.comparing import assert_matches_sql, executed_plans, shuffled_columns
 from tests.rows import contact, header, line, visit, write_sources
@@ -90,3 +91,12 @@ def test_a_large_load_is_written_a_year_at_a_time(spark, messy_dir, tables, monk
     assert sum(tables[1].path in plan for plan in plans) == 2
     sql = f"{definition('customer_classification')} WHERE analysis_month >= '2024-03-01'"
     assert assert_matches_sql(tables[1].read(), sql, messy_dir) > 0
+
+
+def test_the_latest_orders_take_one_shuffle_by_day_and_one_by_line(spark, source_dir, settings, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    sources = read_sources(spark, source_dir)
+    latest = attribution.latest_orders(sources.order_headers, sources.web_sessions)
+    latest.explain()
+    assert capsys.readouterr().out.count("Exchange") == 2
+    assert sorted(latest.select("product_order_id", "channel_group").collect()) == [("a", "Mail"), ("b", "Mail")]
