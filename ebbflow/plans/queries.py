@@ -14,6 +14,7 @@ from ebbflow.plans.classification import DETAILS, LINE, Classification
 from ebbflow.plans.enrichment import enrich
 from ebbflow.plans.labels import Labels
 from ebbflow.plans.sales import prepared_lines, read_sales
+from ebbflow.session import freeing_shuffles
 from ebbflow.sources.folders import Scratch
 from ebbflow.sources.warehouse import read_orders_and_sessions, read_source, read_sources
 
@@ -78,5 +79,6 @@ def _classification(
     spark: SparkSession, source_dir: str, period: Period, multiply_pairs: bool = True, details: Sequence[str] = DETAILS
 ) -> Classification:
     enriched = enrich(read_sources(spark, source_dir)).select(*LINE, "order_date", *details, "revenue", "unit_volume")
-    scratch = Scratch(spark)
-    return Classification(scratch.keep(enriched), period, scratch, multiply_pairs, details)
+    scratch = Scratch(spark, compact=True)
+    with freeing_shuffles(spark):
+        return Classification(scratch.keep(enriched), period, scratch, multiply_pairs, details)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import time
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -13,8 +14,9 @@ import pytest
 from ebbflow.definitions import definition
 from ebbflow.jobs import classification, enriched
 from ebbflow.jobs.refresh import publish_marts
-from ebbflow.period import Period
+from ebbflow.period import Period, number_of_month
 from ebbflow.plans import attribution
+from ebbflow.plans.queries import mart_churn_rate_by_brand
 from ebbflow.sources.warehouse import loaded_since, read_sources
 from tests.comparing import assert_matches_sql, executed_plans, shuffled_columns
 from tests.rows import contact, header, line, visit, write_sources
@@ -100,3 +102,12 @@ def test_the_latest_orders_take_one_shuffle_by_day_and_one_by_line(spark, source
     latest.explain()
     assert capsys.readouterr().out.count("Exchange") == 2
     assert sorted(latest.select("product_order_id", "channel_group").collect()) == [("a", "Mail"), ("b", "Mail")]
+
+
+def test_the_churn_rate_reads_only_the_timelines_that_can_be_churned(spark, messy_dir):
+    rates = mart_churn_rate_by_brand(spark, messy_dir)
+    with executed_plans(spark) as plans:
+        assert assert_matches_sql(rates, definition("mart_churn_rate_by_brand"), messy_dir) > 0
+    filters = re.findall(r"PushedFilters: (.*)\nReadSchema: .*timeline_", "\n".join(plans))
+    old_enough = f"LessThanOrEqual(month,{number_of_month(date(2023, 12, 1))})"
+    assert filters and all(old_enough in pushed or "any_mixed" in pushed for pushed in filters)
