@@ -111,3 +111,14 @@ def test_the_churn_rate_reads_only_the_timelines_that_can_be_churned(spark, mess
     filters = re.findall(r"PushedFilters: (.*)\nReadSchema: .*timeline_", "\n".join(plans))
     old_enough = f"LessThanOrEqual(month,{number_of_month(date(2023, 12, 1))})"
     assert filters and all(old_enough in pushed or "any_mixed" in pushed for pushed in filters)
+
+
+def test_a_late_merge_keeps_its_copies_of_the_table_narrow_and_compact(spark, source_dir, tables):
+    sources = read_sources(spark, source_dir)
+    enriched.build(sources.where(~loaded_since(LAST_RUN)), tables[0])
+    with executed_plans(spark) as plans:
+        changes = enriched.merge_late_rows(sources, LAST_RUN, tables[0]).changes
+    copies = re.findall(r"Arguments: file:.* Parquet, (.*customer_birthdate.*)", "\n".join(plans))
+    assert copies and all("compression=zstd" in copy for copy in copies)
+    assert {"order_week" in copy for copy in copies if "stale" in copy} == {False}
+    assert changes.collect() == [(date(2025, 6, 10), 1, 2, 1, 0)]
