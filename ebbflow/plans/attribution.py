@@ -130,4 +130,6 @@ def with_attribution(lines: DataFrame, latest_order: DataFrame, scatter_by: Sequ
     by_line = latest_order.selectExpr(
         "product_order_id AS order_line_id", "channel_group", "campaign_non_direct", "order_origin"
     )
+    # An order in store without a touch says the same as no order, so it need not be joined.
+    by_line = by_line.where(f"order_origin != '{IN_STORE}' OR coalesce(channel_group, campaign_non_direct) IS NOT NULL")
     return lookup(lines, by_line, ["order_line_id"], scatter_by=scatter_by).fillna(IN_STORE, "order_origin")

@@ -7,11 +7,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from ebbflow.functions.calendar import order_periods
 from ebbflow.operators.codebook import Codebook
 from ebbflow.operators.joins import fan_out
 from ebbflow.operators.placement import PLACE, gather
 from ebbflow.period import HISTORY_START
-from ebbflow.plans.attribution import BUYER_DAY, latest_orders, with_attribution
+from ebbflow.plans.attribution import BUYER_DAY, latest_orders, touches, valid_orders, with_attribution
 from ebbflow.plans.sales import LINE_TEXTS, as_sales, prepared_lines
 from ebbflow.sources.schemas import CUSTOMER_ORDERS
 from ebbflow.sources.warehouse import Sources
@@ -20,22 +21,25 @@ CRM_KEY = ("customer_cpf", "order_line_id")
 
 
 def enrich(
-    sources: Sources, since: date = HISTORY_START, arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    sources: Sources, since: date = HISTORY_START, arrange: Callable[[DataFrame], DataFrame] | None = None
 ) -> DataFrame:
     """The enriched rows of the four sources.
 
-    Lines are shuffled once for their sums and both joins, with their texts packed. ``arrange`` may
-    shuffle or sort the enriched rows before they are unpacked.
+    Lines are shuffled once for their sums and both joins, with their texts packed and without their month
+    and week. ``arrange`` may shuffle or sort the enriched rows in that form, with the joined texts packed too.
     """
     codebook = Codebook.of(as_sales(sources.order_lines, since), LINE_TEXTS)
 
     def by_line(portions: DataFrame) -> DataFrame:
-        return gather(codebook.pack(portions), ["order_line_id"], BUYER_DAY)
+        return gather(codebook.pack(portions.drop(*order_periods())), ["order_line_id"], BUYER_DAY)
 
     lines = prepared_lines(sources.order_lines, since, arrange=by_line)
     latest_order = latest_orders(sources.order_headers, sources.web_sessions, since)
     enriched = enrich_lines(lines, latest_order, sources.crm_interactions)
-    return codebook.unpack(arrange(enriched)).select(*CUSTOMER_ORDERS)
+    if arrange:
+        joined = _codes_of_joined_texts(sources, since)
+        enriched = joined.unpack(arrange(joined.pack(enriched)))
+    return codebook.unpack(enriched).withColumns(order_periods()).select(*CUSTOMER_ORDERS)
 
 
 def enrich_lines(lines: DataFrame, latest_order: DataFrame, crm_interactions: DataFrame) -> DataFrame:
@@ -43,8 +47,20 @@ def enrich_lines(lines: DataFrame, latest_order: DataFrame, crm_interactions: Da
 
     Each copy carries the line's full revenue. Attribution never multiplies a line. Packed texts stay packed.
     """
-    contacts = crm_interactions.selectExpr(
+    attributed = with_attribution(lines, latest_order)
+    return fan_out(attributed, _contacts(crm_interactions), CRM_KEY, scatter_by=BUYER_DAY).drop(PLACE)
+
+
+def _contacts(crm_interactions: DataFrame) -> DataFrame:
+    return crm_interactions.selectExpr(
         *CRM_KEY, "journey AS crm_journey", "channel AS crm_channel", "interaction_group AS crm_interaction_group"
     )
-    attributed = with_attribution(lines, latest_order)
-    return fan_out(attributed, contacts, CRM_KEY, scatter_by=BUYER_DAY).drop(PLACE)
+
+
+def _codes_of_joined_texts(sources: Sources, since: date) -> Codebook:
+    """Codes for the texts that lines get from orders, sessions and CRM interactions."""
+    origins = valid_orders(sources.order_headers, since).select("order_origin")
+    channels = touches(sources.web_sessions, since).select("channel_group", "campaign_non_direct")
+    contacts = _contacts(sources.crm_interactions).drop(*CRM_KEY)
+    texts = origins.unionByName(channels, allowMissingColumns=True).unionByName(contacts, allowMissingColumns=True)
+    return Codebook.of(texts, texts.columns).only(texts.columns, "joined")

@@ -122,3 +122,13 @@ def test_a_late_merge_keeps_its_copies_of_the_table_narrow_and_compact(spark, so
     assert copies and all("compression=zstd" in copy for copy in copies)
     assert {"order_week" in copy for copy in copies if "stale" in copy} == {False}
     assert changes.collect() == [(date(2025, 6, 10), 1, 2, 1, 0)]
+
+
+def test_a_build_deals_its_rows_to_dates_without_texts_month_or_week(spark, source_dir, tables):
+    with executed_plans(spark) as plans:
+        enriched.build(read_sources(spark, source_dir), tables[0])
+    by_date = re.findall(r"\) Exchange\nInput .*\nArguments: .*REBALANCE", "\n".join(plans))
+    assert "revenue" in shuffled_columns(by_date)
+    assert shuffled_columns(by_date).isdisjoint({"order_origin", "channel_group", "crm_journey"})
+    assert shuffled_columns(plans).isdisjoint({"order_month", "order_week"})
+    assert assert_matches_sql(tables[0].read(), definition("customer_orders"), source_dir) == 2
